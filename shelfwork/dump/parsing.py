@@ -1,0 +1,197 @@
+"""Typing the lines of a dump and judging its records.
+
+Category paths and reviews stay one row per line, and a record is reduced to a row of fixed
+width, so the length of a record does not matter.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfwork.dump.framing import RECORD, announced_reviews, frame_lines
+from shelfwork.functions.text import matches, null_if_empty, strip, token, tokens
+from shelfwork.functions.values import (
+    to_count,
+    to_day,
+    to_integer,
+    to_number,
+    to_record_id,
+    too_long,
+)
+from shelfwork.model import MAX_CODE_LENGTH
+from shelfwork.storage.scratch import materialize
+
+# The labels of the dump format. Each is followed by a colon and comes once per record at most.
+LABELS = ("Id", "ASIN", "title", "group", "salesrank", "similar", "reviews")
+DISCONTINUED_LINE = "discontinued product"
+
+REVIEW_FIELDS = ("review_date", "customer_id", "rating", "votes", "helpful")
+
+_PATH = r"(?:\|++[^|]*\[[^\[\]|]+\](?![^|]))++\|*+"
+_LONG_CATEGORY_ID = rf"\[[^\[\]|]{{{MAX_CODE_LENGTH + 1},}}\](?![^|])"
+
+
+@dataclass(frozen=True)
+class Dump:
+    """A parsed dump: some or all of its records, and the typed lines of all of them."""
+
+    records: DataFrame
+    lines: DataFrame
+
+    def with_records(self, records: DataFrame) -> Dump:
+        return replace(self, records=records)
+
+    def well_formed(self) -> Dump:
+        return self.with_records(well_formed(self.records))
+
+    def paths(self) -> DataFrame:
+        """One row per category path of the records, as text."""
+        paths = self.lines.where("kind = 'path'").selectExpr(*RECORD, "line_no", "value AS path")
+        return paths.join(self.records.select(*RECORD, "asin"), list(RECORD))
+
+    def reviews(self, *record_columns: str) -> DataFrame:
+        """One row per review of the records, with the given columns of its record."""
+        reviews = self.lines.where("kind = 'review'").select(*RECORD, "line_no", *REVIEW_FIELDS)
+        return reviews.join(self.records.select(*RECORD, *record_columns), list(RECORD))
+
+
+def parse_dump(lines: DataFrame) -> Dump:
+    """Parse dump lines once, for jobs that need category paths or reviews."""
+    typed = materialize(type_lines(frame_lines(lines)))
+    return Dump(materialize(_records(typed)), typed)
+
+
+def dump_records(lines: DataFrame) -> DataFrame:
+    """One row per record, with its attributes, similar codes, review figures and ``faults``."""
+    return _records(type_lines(frame_lines(lines)))
+
+
+def well_formed(records: DataFrame) -> DataFrame:
+    return records.where("size(faults) = 0")
+
+
+def record_faults(records: DataFrame) -> DataFrame:
+    """One row per record and fault."""
+    return records.select(*RECORD, F.explode("faults").alias("error"), "asin")
+
+
+def type_lines(framed: DataFrame) -> DataFrame:
+    """Give each line its ``kind``, and its ``value`` or its review fields.
+
+    The kinds are the labels, ``discontinued``, ``path``, ``bad_path`` and ``review``. A line
+    that means nothing has none; neither has a review line that does not parse.
+    """
+    text, label = F.col("text"), F.col("label")
+    is_labelled = label.isin(*LABELS) & (label != text)
+    is_path = text.startswith("|")
+    review_parses = F.expr(
+        "review_date IS NOT NULL AND rating IS NOT NULL AND votes IS NOT NULL"
+        " AND (helpful IS NOT NULL OR size(tokens) < 9)"
+    )
+    kind = (
+        F.when(review_parses, "review")
+        .when(is_labelled, label)
+        .when(is_path, F.when(matches(text, _PATH), "path").otherwise("bad_path"))
+        .when(text == DISCONTINUED_LINE, "discontinued")
+    )
+    value = F.when(is_labelled, strip(F.substr(text, F.length(label) + 2))).when(is_path, text)
+    return (
+        framed.withColumns(
+            {
+                "label": F.substring_index(text, ":", 1),
+                "tokens": F.when(F.col("is_review"), tokens(text)),
+            }
+        )
+        .withColumns(
+            {
+                "review_date": to_day(token("tokens", 1)),
+                "customer_id": token("tokens", 3),
+                "rating": to_integer(token("tokens", 5)),
+                "votes": to_integer(token("tokens", 7)),
+                "helpful": to_integer(token("tokens", 9)),
+            }
+        )
+        .select(*RECORD, "line_no", kind.alias("kind"), value.alias("value"), *REVIEW_FIELDS)
+    )
+
+
+def _records(typed: DataFrame) -> DataFrame:
+    live = ~F.col("discontinued")
+    return _read_values(_gather(typed)).select(
+        *RECORD,
+        "asin",
+        "id",
+        F.when(live, null_if_empty("title_text")).alias("title"),
+        F.when(live, null_if_empty("group_text")).alias("product_group"),
+        F.when(live, F.col("rank")).alias("sales_rank"),
+        F.when(live, F.col("total")).alias("review_total"),
+        "discontinued",
+        F.expr("coalesce(listed, array()) AS similar_asins"),
+        "total",
+        "downloaded",
+        "declared_avg_rating",
+        "actual_avg_rating",
+        "first_review_line",
+        _faults().alias("faults"),
+    )
+
+
+def _gather(typed: DataFrame) -> DataFrame:
+    """One row per record: the first value of each label, and totals over its other lines."""
+    label_counts = ", ".join(f"count_if(kind = '{label}')" for label in LABELS)
+    long_code = F.when(F.expr("kind = 'review'"), too_long("customer_id")).when(
+        F.expr("kind = 'path'"), F.col("value").rlike(_LONG_CATEGORY_ID)
+    )
+    return typed.groupBy("record_no", "file_name").agg(
+        *(
+            F.expr(f"min_by(value, line_no) FILTER (WHERE kind = '{label}') AS {label.lower()}_text")
+            for label in LABELS
+        ),
+        F.expr(f"greatest({label_counts}) > 1 AS repeats_label"),
+        F.expr("count_if(kind = 'discontinued') > 0 AS discontinued"),
+        F.expr("count_if(kind = 'bad_path') > 0 AS has_bad_path"),
+        F.expr("count_if(kind = 'review') AS n_reviews"),
+        F.expr("min(line_no) FILTER (WHERE kind = 'review') AS first_review_line"),
+        F.expr("avg(rating) FILTER (WHERE kind = 'review') AS actual_avg_rating"),
+        F.bool_or(long_code).alias("has_long_code"),
+    )
+
+
+def _read_values(gathered: DataFrame) -> DataFrame:
+    """Convert the labels' values; each is null where its text does not parse."""
+    return (
+        gathered.withColumns({"similar": tokens("similar_text"), "summary": tokens("reviews_text")})
+        .withColumns(
+            {
+                "id": to_record_id(F.col("id_text")),
+                "asin": null_if_empty("asin_text"),
+                "rank": to_integer(F.col("salesrank_text")),
+                "n_similar": to_count(token("similar", 1)),
+                "total": to_count(token("summary", 2)),
+                "downloaded": announced_reviews(F.col("summary")),
+                "declared_avg_rating": to_number(token("summary", 7)),
+            }
+        )
+        .withColumn(
+            "listed", F.expr("IF(n_similar < size(similar), slice(similar, 2, n_similar), NULL)")
+        )
+    )
+
+
+def _faults() -> Column:
+    """The names of a record's faults. Two records run together are not examined any further."""
+    conditions = {
+        "bad_id": F.expr("id IS NULL"),
+        "missing_asin": F.expr("asin IS NULL"),
+        "bad_sales_rank": F.expr("salesrank_text IS NOT NULL AND rank IS NULL"),
+        "bad_similar_count": F.expr("similar_text IS NOT NULL AND listed IS NULL"),
+        "bad_category": F.col("has_bad_path"),
+        "bad_review_summary": F.expr("reviews_text IS NOT NULL AND downloaded IS NULL"),
+        "bad_review_line": F.expr("n_reviews < downloaded"),
+        "too_long": F.col("has_long_code") | too_long("asin") | F.exists("listed", too_long),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    return F.when(F.col("repeats_label"), F.array(F.lit("merged_records"))).otherwise(found)
