@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -17,10 +18,13 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run a handful of steps at once, so that one's last tasks do not leave the cluster idle.
 
-    The steps inherit the caller's job group. All of them end before a failure is raised.
+    The steps inherit the caller's job group and context. All end before a failure is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
 
 

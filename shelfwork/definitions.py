@@ -1,15 +1,16 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder. They state what a query returns without regard
-for scale, and the tests hold the Spark jobs to them. A file may begin with a line such as
+for scale, and the tests hold the Spark jobs to them. A file may begin with lines such as
 ``-- uses: dump/records, dump/paths`` to read other definitions under their file names.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def definition(name: str) -> str:
@@ -27,10 +28,9 @@ def with_dependencies(sql: str) -> str:
 
 
 def _dependencies(sql: str) -> dict[str, str]:
-    first_line = sql.partition("\n")[0]
     used: dict[str, str] = {}
-    if first_line.startswith(_USES):
-        for name in first_line.removeprefix(_USES).replace(",", " ").split():
+    for names in _USES.findall(sql):
+        for name in names.split(", "):
             text = _read(name)
             used |= {**_dependencies(text), name: text}
     return used

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwork.dump.framing import BLOCK_BITS, RECORD
 from shelfwork.dump.parsing import Dump
 from shelfwork.functions.text import null_if_empty
-from shelfwork.operators.running import aggregate_before
+from shelfwork.operators.running import number_rows
 
 
 def path_nodes(path: Column) -> Column:
@@ -40,18 +40,16 @@ def category_links(dump: Dump) -> DataFrame:
 
 def numbered_nodes(dump: Dump) -> DataFrame:
     """One row per node of every path, with the path's number in its record and its own in it."""
-    paths = aggregate_before(
+    paths = number_rows(
         dump.paths(),
-        "paths_before",
-        F.sum,
-        F.lit(1),
+        "path_no",
         group=["record_no", "file_name"],
         order=["line_no"],
         chunk=[F.shiftright("line_no", BLOCK_BITS)],
     )
     return paths.select("*", F.posexplode(path_nodes(F.col("path"))).alias("i", "node")).selectExpr(
         *RECORD,
-        "int(coalesce(paths_before, 0) + 1) AS path_no",
+        "int(path_no) AS path_no",
         "i + 1 AS pos",
         "asin",
         "node.category_id",

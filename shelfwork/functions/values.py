@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import matches
-from shelfwork.model import MAX_CODE_LENGTH, Field
+from shelfwork.model import MAX_CODE_LENGTH
 
 
 def _convert(text: Column, pattern: str, sql_type: str) -> Column:
@@ -45,10 +45,10 @@ def too_long(code: Column | str) -> Column:
     return F.length(code) > MAX_CODE_LENGTH
 
 
-def to_field(text: Column, field: Field) -> Column:
-    """The text as a value of the field's declared type."""
-    if field.kind == "text":
+def to_field(text: Column, kind: str) -> Column:
+    """The text as a value of a field of the given kind."""
+    if kind == "text":
         return text
-    if field.kind == "code":
+    if kind == "code":
         return F.when(~too_long(text), text)
-    return to_day(text) if field.kind == "date" else to_integer(text, field.kind)
+    return to_day(text) if kind == "date" else to_integer(text, kind)

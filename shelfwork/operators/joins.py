@@ -1,8 +1,10 @@
-"""Joins that recur throughout the library."""
+"""Joins and unions that recur throughout the library."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,14 @@ from shelfwork.session import shuffle_partitions
 MIN_HOT_ROWS = 20_000
 
 
-def of_known_products(frame: DataFrame, products: DataFrame, column: str = "asin") -> DataFrame:
-    """The rows whose ``column`` is the asin of one of ``products``."""
-    known = products.select(F.col("asin").alias("_known"))
-    return frame.join(known, F.col(column) == F.col("_known"), "left_semi")
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames that have the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
+
+
+def of_known_products(frame: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose ``asin`` is that of one of ``products``."""
+    return frame.join(products.select("asin"), "asin", "left_semi")
 
 
 def with_keys_of(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,6 +40,7 @@ def _filter_by_keys(frame: DataFrame, other: DataFrame, key: Sequence[str], how:
     return frame.join(keys, [F.expr(f"{column} <=> _other_{column}") for column in key], how)
 
 
+@dataclass(frozen=True)
 class SaltedTable:
     """A table prepared for many joins on one key, some of whose values may be very common.
 
@@ -42,20 +49,27 @@ class SaltedTable:
     iterative job, so here the rows of hot keys are spread by a salt instead.
     """
 
-    def __init__(self, rows: DataFrame, key: str, row_count: int):
-        self._key = key
-        self._salts = shuffle_partitions(rows.sparkSession)
-        # A hot key outweighs an average partition, so there are fewer of them than partitions.
-        limit = max(MIN_HOT_ROWS, row_count // self._salts + 1)
-        hot = rows.groupBy(key).count().where(F.col("count") > limit)
-        self._hot_keys = [row[key] for row in hot.collect()] if row_count > limit else []
-        self._rows = rows
+    rows: DataFrame
+    key: str
+    hot_keys: list
+
+    def with_rows(self, rows: DataFrame) -> SaltedTable:
+        """A subset of the rows, salted alike."""
+        return replace(self, rows=rows)
 
     def join(self, other: DataFrame) -> DataFrame:
         """The inner join with ``other``, which must have few rows per key."""
-        if not self._hot_keys:
-            return self._rows.join(other, self._key)
-        salts = F.when(F.col(self._key).isin(self._hot_keys), self._salts).otherwise(1)
-        salted = self._rows.withColumn("_salt", F.pmod(F.hash(*self._rows.columns), salts))
+        if not self.hot_keys:
+            return self.rows.join(other, self.key)
+        is_hot = F.col(self.key).isin(self.hot_keys)
+        salts = F.when(is_hot, shuffle_partitions(other.sparkSession)).otherwise(1)
+        salted = self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), salts))
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [self._key, "_salt"]).drop("_salt")
+        return salted.join(copies, [self.key, "_salt"]).drop("_salt")
+
+
+def salt_hot_keys(rows: DataFrame, key: str, row_count: int) -> SaltedTable:
+    """Find the keys that outweigh an average shuffle partition; there are fewer than partitions."""
+    limit = max(MIN_HOT_ROWS, row_count // shuffle_partitions(rows.sparkSession) + 1)
+    hot = rows.groupBy(key).count().where(f"count > {limit}")
+    return SaltedTable(rows, key, [row[key] for row in hot.collect()] if row_count > limit else [])

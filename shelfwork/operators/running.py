@@ -51,3 +51,21 @@ def aggregate_before(
         .where("NOT _is_opening")
         .select(*frame.columns, name)
     )
+
+
+def number_rows(
+    frame: DataFrame,
+    name: str,
+    *,
+    group: Sequence[str],
+    order: Sequence[str],
+    chunk: Sequence[Column],
+) -> DataFrame:
+    """Number each group's rows from 1. See ``aggregate_before`` for ``chunk``."""
+    counted = aggregate_before(frame, name, F.sum, F.lit(1), group=group, order=order, chunk=chunk)
+    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
+
+
+def magnitude(column: str) -> Column:
+    """A ``chunk`` for numbers of unknown range: it steps up whenever they grow by about 1%."""
+    return F.expr(f"floor(100 * asinh({column}))")

@@ -23,6 +23,11 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     return decode_dump_text(scan_text(spark.read, path))
 
 
+def stream_dump_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The undecoded lines of the dumps that are moved into ``inbox``, as a stream."""
+    return scan_text(spark.readStream, inbox)
+
+
 def decode_dump_text(scanned: DataFrame) -> DataFrame:
     """Turn the output of ``scan_text`` into ``file_name``, ``segment``, ``line_id`` and ``line``.
 

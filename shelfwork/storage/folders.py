@@ -21,6 +21,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._hadoop_path).toString()
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in it."""
+        self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if it does not exist."""
         if not self.exists():

@@ -8,6 +8,9 @@ Whatever is not discarded earlier is removed when the application ends.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfwork.storage.folders import OwnFolder
 
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -33,6 +38,8 @@ def save(frame: DataFrame, **totals: Column) -> Saved:
     """Write ``frame`` to scratch, computing the aggregates in ``totals`` in the same pass."""
     spark = frame.sparkSession
     folder = OwnFolder(spark, _shared_root(spark), "shelfwork-table")
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
     observation = Observation()
     if totals:
         frame = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
@@ -47,6 +54,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save(frame).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard every table that is saved within the block once the block ends."""
+    folders: list[OwnFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for output that need not outlive the application."""
     folder = OwnFolder(spark, _shared_root(spark), f"shelfwork-{purpose}")
