@@ -71,7 +71,7 @@ def _paths_sparing_hubs(first: DataFrame, second: DataFrame, hubs: DataFrame, k:
 
 def edge_affinity(edges: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
     """Whether each edge is mutual, stays within a product group, and is backed by categories."""
-    link_counts = links.groupBy("asin").agg(F.count("*").alias("n_links"))
+    link_counts = links.groupBy("asin").agg(F.count_distinct("category_id").alias("n_links"))
     ends = materialize(
         products.select("asin", "product_group").join(link_counts, "asin", "left").fillna(0)
     )
@@ -90,7 +90,7 @@ def edge_affinity(edges: DataFrame, products: DataFrame, links: DataFrame) -> Da
         .withColumn("asin", F.expr("IF(asin = low, high, low)"))
         .join(links, ["asin", "category_id"], "left_semi")
         .groupBy("low", "high")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count_distinct("category_id").alias("shared"))
     )
     return (
         pairs.join(shared, ["low", "high"], "left")

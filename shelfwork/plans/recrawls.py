@@ -61,23 +61,22 @@ def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataF
     )
     crawled = dump_catalog(dump, first_review_id=highest_id + 1)
 
-    def replacing(table: Table, crawled_rows: DataFrame) -> DataFrame:
+    def replacing(table: Table) -> DataFrame:
         kept = stored[table].join(crawled.products, "asin", "left_anti")
-        return kept.select(table.columns).union(crawled_rows.select(table.columns))
+        return kept.select(table.columns).union(crawled[table].select(table.columns))
 
     def adding(table: Table) -> DataFrame:
         added = crawled[table].join(stored[table], list(table.key), "left_anti")
         return stored[table].select(table.columns).union(added.select(table.columns))
 
-    products = replacing(PRODUCTS, crawled.products)
-    links = crawled.product_categories.select(PRODUCT_CATEGORIES.columns).distinct()
-    staged_edges = replacing(SIMILAR_PRODUCTS, crawled.similar_products)
+    products = replacing(PRODUCTS)
+    staged_edges = replacing(SIMILAR_PRODUCTS)
     merged = Catalog(
         products=products,
         categories=adding(CATEGORIES),
-        product_categories=replacing(PRODUCT_CATEGORIES, links),
+        product_categories=replacing(PRODUCT_CATEGORIES).distinct(),
         category_closure=adding(CATEGORY_CLOSURE),
-        reviews=replacing(REVIEWS, crawled.reviews),
+        reviews=replacing(REVIEWS),
         similar_products=known_edges(staged_edges, products),
     )
     run_together(

@@ -67,6 +67,6 @@ def top_sellers_by_category(catalog: Catalog, k: int = 10) -> DataFrame:
         return top_k_per_group(rows, ["category_id"], ["sales_rank", "asin"], k)
 
     ranks = ranked_products(catalog.products).select("asin", "sales_rank")
-    contenders = best(catalog.product_categories.join(ranks, "asin")).drop("rank")
+    contenders = best(catalog.product_categories.join(ranks, "asin").distinct()).drop("rank")
     winners = best(copy_to_ancestors(contenders, catalog).distinct())
     return winners.select("category_id", "rank", "asin", "sales_rank")

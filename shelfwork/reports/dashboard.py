@@ -141,6 +141,7 @@ def category_helpfulness(catalog: Catalog, metric: Metric = "helpful") -> DataFr
     means = (
         of_known_products(per_product, catalog.products)
         .join(catalog.product_categories, "asin")
+        .distinct()
         .groupBy("category_id")
         .agg(pooled_mean(metric).alias("avg_helpfulness"))
     )

@@ -18,6 +18,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return connect(data_dir).sql(sql).fetchall()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in the frame's order."""
     return [_plain(row) for row in (frame.select(*columns) if columns else frame).collect()]
