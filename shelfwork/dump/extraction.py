@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from shelfwork.dump.categories import path_nodes
 from shelfwork.dump.framing import RECORD
 from shelfwork.dump.parsing import REVIEW_FIELDS, Dump, well_formed
-from shelfwork.model import PRODUCT_ATTRIBUTES, REVIEW_CONTENT
+from shelfwork.model import PRODUCT_ATTRIBUTES, REVIEWS
 from shelfwork.operators.ranking import first_per_key
-from shelfwork.operators.running import aggregate_before
-
-# Review ids are added up in runs of 2 ** RECORD_RUN_BITS records.
-RECORD_RUN_BITS = 14
+from shelfwork.operators.running import RUN_BITS, aggregate_before
 
 _PRODUCT = (*RECORD, "asin", "id", *PRODUCT_ATTRIBUTES, "discontinued")
 
@@ -50,7 +47,8 @@ def review_summaries(records: DataFrame) -> DataFrame:
 def numbered_reviews(dump: Dump, scope: Sequence[str] = (), first_id: int = 0) -> DataFrame:
     """The reviews, numbered in dump order without gaps, anew for each value of ``scope``.
 
-    Only the records' review counts are added up in order; the reviews are never sorted.
+    Only the records' review counts are added up in order; the reviews are never sorted. Each
+    review also has its file, record and line, and its position ``pos`` in the record.
     """
     records = aggregate_before(
         dump.records.where("downloaded > 0"),
@@ -59,13 +57,14 @@ def numbered_reviews(dump: Dump, scope: Sequence[str] = (), first_id: int = 0) -
         F.col("downloaded"),
         group=scope,
         order=RECORD,
-        chunk=[F.col("file_name"), F.shiftright("record_no", RECORD_RUN_BITS)],
+        chunk=[F.col("file_name"), F.shiftright("record_no", RUN_BITS)],
     )
-    review_id = f"{first_id} + coalesce(reviews_before, 0) + (line_no - first_review_line)"
     return (
         dump.with_records(records)
         .reviews("asin", "reviews_before", "first_review_line")
-        .selectExpr(*scope, f"{review_id} AS review_id", *REVIEW_CONTENT)
+        .withColumn("pos", F.expr("int(line_no - first_review_line + 1)"))
+        .withColumn("review_id", F.expr(f"{first_id} + coalesce(reviews_before, 0) + (pos - 1)"))
+        .select(*RECORD, "line_no", "pos", *REVIEWS.columns)
     )
 
 

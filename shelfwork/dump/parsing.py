@@ -78,6 +78,15 @@ def record_faults(records: DataFrame) -> DataFrame:
     return records.select(*RECORD, F.explode("faults").alias("error"), "asin")
 
 
+def line_census(lines: DataFrame) -> DataFrame:
+    """Per file and kind, the non-blank lines within records, and the first of them."""
+    return (
+        type_lines(frame_lines(lines).where("text != ''"))
+        .groupBy("file_name", F.expr("coalesce(kind, 'ignored') AS kind"))
+        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
+    )
+
+
 def type_lines(framed: DataFrame) -> DataFrame:
     """Give each line its ``kind``, and its ``value`` or its review fields.
 

@@ -1,6 +1,6 @@
 """Queries over the ``dump_lines`` table of a data folder.
 
-Apart from ``find_malformed`` they look only at well-formed records, repeated ones included.
+Those that extract or build rows look only at well-formed records, repeated ones included.
 """
 
 from __future__ import annotations
@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.dump import categories, extraction
-from shelfwork.dump.parsing import Dump, dump_records, parse_dump, record_faults, well_formed
+from shelfwork.dump.framing import RECORD
+from shelfwork.dump.parsing import (
+    Dump,
+    dump_records,
+    line_census,
+    parse_dump,
+    record_faults,
+    well_formed,
+)
+from shelfwork.model import REVIEWS
 from shelfwork.sources.tables import read_table
 from shelfwork.storage.scratch import materialize
 
@@ -23,6 +32,11 @@ def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.product_rows(_records(spark, data_dir))
 
 
+def discontinued_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that mark a product as discontinued. It stays a valid target for edges."""
+    return _records(spark, data_dir).where("discontinued").select(*RECORD, "asin", "id")
+
+
 def extract_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw edges from each product to the codes it lists as similar."""
     return extraction.listed_edges(_records(spark, data_dir)).select("asin", "similar_asin")
@@ -35,7 +49,13 @@ def extract_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews, numbered from 0 in dump order."""
-    return extraction.numbered_reviews(_dump(spark, data_dir))
+    return extraction.numbered_reviews(_dump(spark, data_dir)).select(REVIEWS.columns)
+
+
+def review_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each review id comes from, to trace a review back to its line of the dump."""
+    numbered = extraction.numbered_reviews(_dump(spark, data_dir))
+    return numbered.select("review_id", "asin", "pos", *RECORD, "line_no")
 
 
 def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +88,11 @@ def find_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_faults(dump_records(read_table(spark, data_dir, "dump_lines")))
 
 
+def count_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the lines of each file's records are read as. Many ignored ones mean a format change."""
+    return line_census(read_table(spark, data_dir, "dump_lines"))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed(dump_records(read_table(spark, data_dir, "dump_lines")))
 

@@ -43,12 +43,5 @@ def fill_lists(scores: DataFrame, excluded: DataFrame, priors: DataFrame, k: int
 
 
 def _best_priors(priors: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` products with their ``place``. A hash spreads the many ties."""
-    placed = number_rows(
-        priors.withColumns({"deficit": -F.col("score"), "lot": F.xxhash64("asin")}),
-        "place",
-        group=[],
-        order=["deficit", "lot", "asin"],
-        chunk=[F.col("deficit"), F.shiftright("lot", 54)],
-    )
-    return materialize(placed.where(F.col("place") <= count).select("place", "asin", "score"))
+    placed = number_rows(priors, "place", group=[], order=[F.desc("score"), "asin"])
+    return materialize(placed.where(F.col("place") <= count))

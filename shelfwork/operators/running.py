@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A good length for the runs that are windowed on their own is 2 ** RUN_BITS rows.
+RUN_BITS = 14
+
 
 def earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window of all rows before the current one."""
@@ -58,14 +61,18 @@ def number_rows(
     name: str,
     *,
     group: Sequence[str],
-    order: Sequence[str],
-    chunk: Sequence[Column],
+    order: Sequence[Column | str],
+    chunk: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1. See ``aggregate_before`` for ``chunk``."""
-    counted = aggregate_before(frame, name, F.sum, F.lit(1), group=group, order=order, chunk=chunk)
-    return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
+    """Number each group's rows from 1, in an ``order`` that has no ties.
 
-
-def magnitude(column: str) -> Column:
-    """A ``chunk`` for numbers of unknown range: it steps up whenever they grow by about 1%."""
-    return F.expr(f"floor(100 * asinh({column}))")
+    Where no ``chunk`` is known to cut groups evenly (see ``aggregate_before``), the rows are
+    range-sorted and saved, and cut by where they came to lie.
+    """
+    rows = frame
+    if chunk is None:
+        in_order = frame.sort(*group, *order)
+        rows = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
+        order, chunk = ["_place"], [F.shiftright("_place", RUN_BITS)]
+    counted = aggregate_before(rows, name, F.sum, F.lit(1), group=group, order=order, chunk=chunk)
+    return counted.selectExpr(*frame.columns, f"coalesce({name}, 0) + 1 AS {name}")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import mean_parts, or_zero, pooled_mean
 from shelfwork.model import ANONYMOUS_CUSTOMER
-from shelfwork.operators.running import earlier_rows
+from shelfwork.operators.running import earlier_rows, number_rows
+from shelfwork.reports.dashboard import most_active_first, reviews_by_group_and_customer
 
 
 def signed_reviews(reviews: DataFrame) -> DataFrame:
@@ -82,6 +83,12 @@ def _interests(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def activity_places(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Every customer's place, by number of reviews, within each product group they review in."""
+    counts = reviews_by_group_and_customer(reviews, products)
+    return number_rows(counts, "rank", group=["product_group"], order=most_active_first())
+
+
 def cohort_retention(reviews: DataFrame) -> DataFrame:
     """Of the customers who began in each month, the share that reviews in each later month."""
     active_months = (

@@ -45,6 +45,10 @@ def most_helpful_first(key: str) -> list[Column]:
     return [F.desc_nulls_last("avg_helpfulness"), F.asc(key)]
 
 
+def most_active_first() -> list[Column]:
+    return [F.desc("review_count"), F.asc_nulls_last("customer_id")]
+
+
 def reviews_of(reviews: DataFrame, asin: str) -> DataFrame:
     return reviews.where(F.col("asin") == asin)
 
@@ -163,8 +167,7 @@ def reviews_by_group_and_customer(reviews: DataFrame, products: DataFrame) -> Da
 
 def most_active_customers(counts: DataFrame, k: int) -> DataFrame:
     """Rank review counts by group and customer, and keep the first ``k`` of each group."""
-    order = [F.desc("review_count"), F.asc_nulls_last("customer_id")]
-    return top_k_per_group(counts, ["product_group"], order, k)
+    return top_k_per_group(counts, ["product_group"], most_active_first(), k)
 
 
 def top_reviewers_by_group(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:

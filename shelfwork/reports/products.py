@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.measures import mean_of_parts, mean_parts, pooled_mean
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import top_k_per_group
-from shelfwork.operators.running import magnitude, number_rows
+from shelfwork.operators.running import number_rows
 from shelfwork.reports.dashboard import (
     best_first,
     edges_to_better_sellers,
@@ -31,13 +31,15 @@ def review_highlights(reviews: DataFrame, k: int = 5) -> DataFrame:
 
 def better_sellers_in_order(edges: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's better-selling similar products, numbered from the best seller on."""
-    return number_rows(
-        materialize(edges_to_better_sellers(edges, products)),
-        "position",
-        group=["asin"],
-        order=["similar_rank", "similar_asin"],
-        chunk=[magnitude("similar_rank")],
-    ).withColumn("position", F.col("position").cast("int"))
+    better = edges_to_better_sellers(edges, products)
+    numbered = number_rows(better, "position", group=["asin"], order=["similar_rank", "similar_asin"])
+    return numbered.withColumn("position", F.col("position").cast("int"))
+
+
+def sales_places(products: DataFrame) -> DataFrame:
+    """Every ranked product's place within its group."""
+    ranked = ranked_products(products).select("product_group", "asin", "sales_rank")
+    return number_rows(ranked, "rank", group=["product_group"], order=["sales_rank", "asin"])
 
 
 def top_rated_by_group(

@@ -75,6 +75,36 @@ def rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.RATING_COUNT.over(read_table(spark, data_dir, "reviews"))
 
 
+def sales_places_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full best-seller list of each product group."""
+    return products.sales_places(read_table(spark, data_dir, "products"))
+
+
+def customer_places_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full list of customers of each product group, by their number of reviews in it."""
+    return customers.activity_places(*read_tables(spark, data_dir, "reviews", "products"))
+
+
+def helpfulness_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean number of helpful votes per review, for every reviewed product."""
+    return dashboard.product_helpfulness(*read_tables(spark, data_dir, "reviews", "products"))
+
+
+def helpfulness_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean number of helpful votes per review, for every category with reviewed products."""
+    return dashboard.category_helpfulness(read_catalog(spark, data_dir))
+
+
+def catalog_daily_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating of all reviews day by day, as a yardstick for a single product's."""
+    return trends.overall_daily_rating(read_table(spark, data_dir, "reviews"))
+
+
+def similar_rank_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every similar-product edge with the sales ranks of both its ends."""
+    return dashboard.edges_with_ranks(*read_tables(spark, data_dir, "similar_raw", "products"))
+
+
 def review_highlights_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst reviews of every product, ready for product pages."""
     return products.review_highlights(read_table(spark, data_dir, "reviews"))

@@ -1,7 +1,4 @@
--- uses: graph/known_edges
-SELECT e.asin, e.similar_asin, own.sales_rank, other.sales_rank AS similar_rank,
-       (row_number() OVER (PARTITION BY e.asin ORDER BY other.sales_rank, e.similar_asin))::INTEGER AS position
-FROM known_edges e
-JOIN products own ON own.asin = e.asin
-JOIN products other ON other.asin = e.similar_asin
-WHERE other.sales_rank < own.sales_rank
+-- uses: reports/similar_rank_pairs
+SELECT *, (row_number() OVER (PARTITION BY asin ORDER BY similar_rank, similar_asin))::INTEGER AS position
+FROM similar_rank_pairs
+WHERE similar_rank < sales_rank

@@ -1,8 +1,2 @@
-SELECT category_id, title, avg(helpful) AS avg_helpfulness
-FROM reviews
-SEMI JOIN products USING (asin)
-JOIN product_categories USING (asin)
-JOIN categories USING (category_id)
-GROUP BY ALL
-ORDER BY avg_helpfulness DESC NULLS LAST, category_id
-LIMIT 5
+-- uses: reports/helpfulness_by_category
+SELECT * FROM helpfulness_by_category ORDER BY avg_helpfulness DESC NULLS LAST, category_id LIMIT 5

@@ -1,5 +1,2 @@
-SELECT asin, title, avg(helpful) AS avg_helpfulness
-FROM products JOIN reviews USING (asin)
-GROUP BY ALL
-ORDER BY avg_helpfulness DESC NULLS LAST, asin
-LIMIT 10
+-- uses: reports/helpfulness_by_product
+SELECT * FROM helpfulness_by_product ORDER BY avg_helpfulness DESC NULLS LAST, asin LIMIT 10

@@ -14,6 +14,15 @@ from shelfwork.operators.joins import union_all
 from shelfwork.reports.dashboard import with_product_group
 
 
+def overall_daily_rating(reviews: DataFrame) -> DataFrame:
+    """The number and mean rating of all reviews of each day, in date order."""
+    return (
+        reviews.groupBy("review_date")
+        .agg(F.count("*").alias("n_reviews"), F.avg("rating").alias("avg_rating"))
+        .sort(F.asc_nulls_last("review_date"))
+    )
+
+
 def rating_history(reviews: DataFrame) -> DataFrame:
     """Every product's mean rating per reviewed day: that day, the last 30 days and so far."""
     so_far = _days_back(Window.unboundedPreceding, 0)

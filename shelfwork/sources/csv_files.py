@@ -80,13 +80,9 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
             "split_start",
             F.monotonically_increasing_id().alias("counter"),
         )
-    )
-    place = [*CSV_FILE, "split_start"]
-    run_of_lines = [*map(F.col, place), F.shiftright("counter", 16)]
-    numbered = number_rows(
-        scanned, "line_id", group=[], order=[*place, "counter"], chunk=run_of_lines
-    )
-    return numbered.select("line_id", *CSV_FILE, "line")
+    ).where(F.col("table_name").isin(*TABLES))
+    numbered = number_rows(scanned, "line_id", group=[], order=[*CSV_FILE, "split_start", "counter"])
+    return materialize(numbered.select("line_id", *CSV_FILE, "line"))
 
 
 def data_lines(csv_lines: DataFrame) -> DataFrame:

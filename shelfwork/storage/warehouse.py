@@ -36,6 +36,17 @@ class Warehouse:
         if not self.database.isidentifier():
             raise ValueError(f"not a valid database name: {self.database!r}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> Warehouse:
+        """Register a warehouse that was loaded earlier, perhaps by another application."""
+        missing = TABLES.keys() - set(Folder(spark, folder).names())
+        if missing:
+            raise FileNotFoundError(f"{folder} lacks the tables {', '.join(sorted(missing))}")
+        warehouse = cls(spark, folder, database)
+        warehouse.create_tables()
+        warehouse.publish_views()
+        return warehouse
+
     def create_tables(self) -> None:
         """Declare the database and those of the six tables that it does not have yet."""
         self.spark.sql(
