@@ -12,6 +12,7 @@ from shelfwork.operators.running import number_rows
 from shelfwork.reports.dashboard import (
     best_first,
     edges_to_better_sellers,
+    ranked_products,
     with_product_group,
     worst_first,
 )
