@@ -31,9 +31,12 @@ def listed_edges(records: DataFrame) -> DataFrame:
     return records.select(*RECORD, "asin", F.explode("similar_asins").alias("similar_asin"))
 
 
-def review_summaries(records: DataFrame) -> DataFrame:
+def review_summaries(dump: Dump) -> DataFrame:
     """The declared review figures of each record that has them, beside the mean it really has."""
-    return records.where("downloaded IS NOT NULL").selectExpr(
+    reviews = dump.lines.where("kind = 'review'")
+    means = reviews.groupBy(*RECORD).agg(F.avg("rating").alias("actual_avg_rating"))
+    declared = dump.records.where("downloaded IS NOT NULL")
+    return declared.join(means, list(RECORD), "left").selectExpr(
         *RECORD,
         "asin",
         "total",
@@ -61,8 +64,8 @@ def numbered_reviews(dump: Dump, scope: Sequence[str] = (), first_id: int = 0) -
     )
     return (
         dump.with_records(records)
-        .reviews("asin", "reviews_before", "first_review_line")
-        .withColumn("pos", F.expr("int(line_no - first_review_line + 1)"))
+        .reviews("asin", "reviews_before", "downloaded")
+        .withColumn("pos", F.expr("downloaded - reviews_left"))
         .withColumn("review_id", F.expr(f"{first_id} + coalesce(reviews_before, 0) + (pos - 1)"))
         .select(*RECORD, "line_no", "pos", *REVIEWS.columns)
     )

@@ -8,12 +8,11 @@ follows the state that every block starts in. A second pass then reads all block
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import or_zero
-from shelfwork.functions.text import strip, token, tokens
-from shelfwork.functions.values import to_count
+from shelfwork.functions.text import GAP, TOKEN, strip
 from shelfwork.operators.running import earlier_rows
 
 HEADER_LINES = 2
@@ -26,14 +25,18 @@ RECORD = ("file_name", "record_no")
 
 _BLOCK = ("block", "segment", "file_name")
 
+_OPENING = f"^(?:{GAP})?Id:"
+_SUMMARY = rf"^(?:{GAP})?reviews:(?:{GAP})?{TOKEN}{GAP}(\d+){GAP}{TOKEN}{GAP}(\d+)(?!{TOKEN})"
+
 
 def frame_lines(lines: DataFrame) -> DataFrame:
     """Place each line in its record, leaving out lines that belong to none.
 
     ``lines`` has ``file_name``, ``line`` and a ``line_id`` that ascends within the file, or
     within its ``segment`` if there is such a column. The result has ``file_name``, ``record_no``
-    and ``line_no`` (both counted from 1 in the file), the stripped ``text``, and ``is_review``
-    for an indented line that the record's ``reviews:`` line announced.
+    and ``line_no`` (both counted from 1 in the file), the stripped ``text``, and whether it was
+    ``indented``. A sound ``reviews:`` line and the lines it announces have ``reviews_left``, the
+    number of announced lines after them.
     """
     marked = _mark(lines)
     so_far = (
@@ -43,6 +46,7 @@ def frame_lines(lines: DataFrame) -> DataFrame:
     )
     records = F.expr(f"coalesce(records_before, int(opens_record AND line_no > {HEADER_LINES}))")
     last_review = F.expr("coalesce(last_review_before, line_no + announced)")
+    reviews_left = F.expr("IF(line_no <= last_review, int(last_review - line_no), NULL)")
     return (
         marked.unionByName(_opening_states(marked), allowMissingColumns=True)
         .withColumn("line_no", F.sum(F.expr("coalesce(lines_before, 1)")).over(so_far))
@@ -53,7 +57,13 @@ def frame_lines(lines: DataFrame) -> DataFrame:
             }
         )
         .where("line_id IS NOT NULL AND record_no > 0")
-        .selectExpr(*RECORD, "line_no", "text", "indented AND line_no <= last_review AS is_review")
+        .select(
+            *RECORD,
+            "line_no",
+            strip("line").alias("text"),
+            F.col("line").startswith("   ").alias("indented"),
+            reviews_left.alias("reviews_left"),
+        )
     )
 
 
@@ -72,37 +82,36 @@ def record_texts(lines: DataFrame) -> DataFrame:
     )
 
 
-def announced_reviews(summary_tokens: Column) -> Column:
-    """D in ``total: T downloaded: D``; null unless both T and D are counts."""
-    return F.when(to_count(token(summary_tokens, 2)).isNotNull(), to_count(token(summary_tokens, 4)))
-
-
 def _mark(lines: DataFrame) -> DataFrame:
-    """What a line says on its own. ``announced`` is set where a run of review lines is reset."""
-    text = F.col("text")
-    opens_record = text.startswith("Id:")
-    summary = tokens(strip(F.substr(text, F.lit(len("reviews:") + 1))))
-    announced = F.when(opens_record, 0).when(
-        text.startswith("reviews:"), or_zero(announced_reviews(summary))
-    )
+    """What a line says on its own: if it opens a record, and the review lines it announces.
+
+    An ``Id:`` line announces -1, which ends any run of review lines before that line itself.
+    """
+    line = F.col("line")
+    opens_record = line.contains("Id:") & line.rlike(_OPENING)
+    total, downloaded = (F.regexp_extract(line, _SUMMARY, n).try_cast("int") for n in (1, 2))
+    is_summary = line.contains("reviews:") & total.isNotNull()
     return lines.select(
         "file_name",
         "segment" if "segment" in lines.columns else F.lit(0).alias("segment"),
         F.shiftright("line_id", BLOCK_BITS).alias("block"),
         "line_id",
-        strip("line").alias("text"),
-        F.col("line").startswith("   ").alias("indented"),
-    ).withColumns({"opens_record": opens_record, "announced": announced})
+        "line",
+        opens_record.alias("opens_record"),
+        F.when(opens_record, -1).when(is_summary, downloaded).alias("announced"),
+    )
 
 
 def _opening_states(marked: DataFrame) -> DataFrame:
     """Per block: the lines and records before it, and the last review line announced so far."""
+    announcer = "IF(announced IS NULL, NULL, line_id)"
     blocks = (
         marked.groupBy(*_BLOCK)
         .agg(
             F.expr("sort_array(collect_list(line_id)) AS ids"),
             F.expr("collect_list(line_id) FILTER (WHERE opens_record) AS opening_ids"),
-            F.expr("max(struct(line_id, announced)) FILTER (WHERE announced IS NOT NULL) AS reset"),
+            F.expr(f"max({announcer}) AS announcer"),
+            F.expr(f"max_by(announced, {announcer}) AS announced"),
         )
         .selectExpr(
             *_BLOCK,
@@ -110,7 +119,7 @@ def _opening_states(marked: DataFrame) -> DataFrame:
             "size(opening_ids) AS n_openings",
             f"transform(slice(ids, 1, {HEADER_LINES}), id -> array_contains(opening_ids, id))"
             " AS first_lines_open",
-            "array_position(ids, reset.line_id) + reset.announced AS last_review",
+            "array_position(ids, announcer) + announced AS last_review",
         )
     )
     earlier_blocks = earlier_rows(["file_name"], ["segment", "block"])

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.dump.framing import RECORD, announced_reviews, frame_lines
+from shelfwork.dump.framing import RECORD, frame_lines
 from shelfwork.functions.text import matches, null_if_empty, strip, token, tokens
 from shelfwork.functions.values import (
     to_count,
@@ -32,6 +32,13 @@ REVIEW_FIELDS = ("review_date", "customer_id", "rating", "votes", "helpful")
 
 _PATH = r"(?:\|++[^|]*\[[^\[\]|]+\](?![^|]))++\|*+"
 _LONG_CATEGORY_ID = rf"\[[^\[\]|]{{{MAX_CODE_LENGTH + 1},}}\](?![^|])"
+_LONG_CODE = f"(?:^| )[^ ]{{{MAX_CODE_LENGTH + 1}}}"
+
+# The typed lines that a record's row depends on. Of its sound reviews that is only the last.
+_BEARS_ON_RECORD = (
+    "kind NOT IN ('path', 'review') OR fault IS NOT NULL OR reviews_left = 0"
+    " OR (reviews_left > 0 AND NOT kind <=> 'review')"
+)
 
 
 @dataclass(frozen=True)
@@ -54,13 +61,14 @@ class Dump:
 
     def reviews(self, *record_columns: str) -> DataFrame:
         """One row per review of the records, with the given columns of its record."""
-        reviews = self.lines.where("kind = 'review'").select(*RECORD, "line_no", *REVIEW_FIELDS)
+        reviews = self.lines.where("kind = 'review'").drop("kind", "value", "fault")
         return reviews.join(self.records.select(*RECORD, *record_columns), list(RECORD))
 
 
-def parse_dump(lines: DataFrame) -> Dump:
-    """Parse dump lines once, for jobs that need category paths or reviews."""
-    typed = materialize(type_lines(frame_lines(lines)))
+def parse_dump(lines: DataFrame, paths: bool = True, reviews: bool = True) -> Dump:
+    """Parse dump lines once and save them. Sound paths or reviews are left out if not asked for."""
+    wanted = f"({paths} AND kind = 'path') OR ({reviews} AND kind = 'review')"
+    typed = materialize(type_lines(frame_lines(lines)).where(f"{_BEARS_ON_RECORD} OR {wanted}"))
     return Dump(materialize(_records(typed)), typed)
 
 
@@ -88,32 +96,30 @@ def line_census(lines: DataFrame) -> DataFrame:
 
 
 def type_lines(framed: DataFrame) -> DataFrame:
-    """Give each line its ``kind``, and its ``value`` or its review fields.
+    """Give each line its ``kind``, its ``value`` or review fields, and its ``fault`` if it has one.
 
-    The kinds are the labels, ``discontinued``, ``path``, ``bad_path`` and ``review``. A line
-    that means nothing has none; neither has a review line that does not parse.
+    The kinds are the labels, ``discontinued``, ``path`` and ``review``. A line that means
+    nothing has none; neither has an announced line that does not parse as a review.
     """
-    text, label = F.col("text"), F.col("label")
-    is_labelled = label.isin(*LABELS) & (label != text)
+    text, label = F.col("text"), F.substring_index("text", ":", 1)
     is_path = text.startswith("|")
-    review_parses = F.expr(
-        "review_date IS NOT NULL AND rating IS NOT NULL AND votes IS NOT NULL"
-        " AND (helpful IS NOT NULL OR size(tokens) < 9)"
-    )
-    kind = (
-        F.when(review_parses, "review")
+    is_labelled = label.isin(*LABELS) & (label != text)
+    own_kind = (
+        F.when(is_path, "path")
         .when(is_labelled, label)
-        .when(is_path, F.when(matches(text, _PATH), "path").otherwise("bad_path"))
         .when(text == DISCONTINUED_LINE, "discontinued")
+        .when(F.expr("indented AND reviews_left IS NOT NULL"), "review")
     )
-    value = F.when(is_labelled, strip(F.substr(text, F.length(label) + 2))).when(is_path, text)
-    return (
-        framed.withColumns(
-            {
-                "label": F.substring_index(text, ":", 1),
-                "tokens": F.when(F.col("is_review"), tokens(text)),
-            }
-        )
+    value = F.when(F.col("kind").isin(*LABELS), strip(F.expr("substr(text, length(kind) + 2)")))
+    is_bad_review = (
+        "kind = 'review' AND (review_date IS NULL OR rating IS NULL OR votes IS NULL"
+        " OR (helpful IS NULL AND size(tokens) >= 9))"
+    )
+    typed = (
+        framed.withColumn("kind", own_kind)
+        .withColumn("value", value.otherwise(text))
+        .withColumn("tokens", F.when(F.expr("kind = 'review'"), tokens("value")))
+        .withColumn("similar", F.when(F.expr("kind = 'similar'"), tokens("value")))
         .withColumns(
             {
                 "review_date": to_day(token("tokens", 1)),
@@ -121,86 +127,82 @@ def type_lines(framed: DataFrame) -> DataFrame:
                 "rating": to_integer(token("tokens", 5)),
                 "votes": to_integer(token("tokens", 7)),
                 "helpful": to_integer(token("tokens", 9)),
+                "listed": _listed_codes(F.col("similar")),
             }
         )
-        .select(*RECORD, "line_no", kind.alias("kind"), value.alias("value"), *REVIEW_FIELDS)
+        .withColumn("kind", F.expr(f"IF({is_bad_review}, NULL, kind)"))
+        .withColumns({"value": F.expr("IF(kind != 'review', value, NULL)"), "fault": _line_fault()})
+    )
+    # A generator keeps later filters from being pushed down, where they would parse each line anew.
+    parsed = F.inline(F.array(F.struct("kind", "value", "fault", *REVIEW_FIELDS)))
+    return typed.select(*RECORD, "line_no", "reviews_left", parsed)
+
+
+def _listed_codes(similar_tokens: Column) -> Column:
+    """The first N codes of ``N A B ...``; null unless N is a count and there are that many."""
+    count = to_count(token(similar_tokens, 1))
+    return F.when(count < F.size(similar_tokens), F.slice(similar_tokens, 2, count))
+
+
+def _line_fault() -> Column:
+    value = F.col("value")
+    rules = (
+        ("review", too_long("customer_id"), "too_long"),
+        ("path", ~matches(value, _PATH), "bad_category"),
+        ("path", value.rlike(_LONG_CATEGORY_ID), "too_long"),
+        ("Id", F.isnull(to_record_id(value)), "bad_id"),
+        ("ASIN", too_long(value), "too_long"),
+        ("salesrank", F.isnull(to_integer(value)), "bad_sales_rank"),
+        ("similar", F.isnull("listed"), "bad_similar_count"),
+        ("similar", F.array_join("listed", " ").rlike(_LONG_CODE), "too_long"),
+        ("reviews", F.isnull("reviews_left"), "bad_review_summary"),
+    )
+    return F.coalesce(
+        *(F.when(F.expr(f"kind = '{kind}'") & holds, fault) for kind, holds, fault in rules)
     )
 
 
 def _records(typed: DataFrame) -> DataFrame:
-    live = ~F.col("discontinued")
-    return _read_values(_gather(typed)).select(
+    label = F.when(F.col("kind").isin(*LABELS), F.col("kind"))
+    gathered = (
+        typed.where(_BEARS_ON_RECORD)
+        .groupBy("record_no", "file_name")
+        .agg(
+            *(
+                F.expr(f"min_by(value, line_no) FILTER (WHERE kind = '{name}') AS {name.lower()}_text")
+                for name in LABELS
+            ),
+            (F.count(label) > F.size(F.collect_set(label))).alias("repeats_label"),
+            F.collect_set("fault").alias("line_faults"),
+            F.expr("count_if(kind = 'discontinued') > 0 AS discontinued"),
+            F.expr("min(reviews_left) > 0 AS lacks_review_lines"),
+            F.expr(
+                "bool_or(reviews_left IS NOT NULL AND coalesce(kind, '') NOT IN ('reviews', 'review'))"
+                " AS has_bad_review"
+            ),
+        )
+    )
+    # Two records that have run together are not examined any further.
+    faults = """IF(repeats_label, array('merged_records'), sort_array(concat(
+        line_faults,
+        IF(coalesce(asin_text, '') = '', array('missing_asin'), array()),
+        IF(lacks_review_lines OR has_bad_review, array('bad_review_line'), array()))))"""
+    live, summary = ~F.col("discontinued"), F.col("summary")
+    total = to_count(token(summary, 2))
+    return gathered.withColumns(
+        {"similar": tokens("similar_text"), "summary": tokens("reviews_text")}
+    ).select(
         *RECORD,
-        "asin",
-        "id",
+        null_if_empty("asin_text").alias("asin"),
+        to_record_id(F.col("id_text")).alias("id"),
         F.when(live, null_if_empty("title_text")).alias("title"),
         F.when(live, null_if_empty("group_text")).alias("product_group"),
-        F.when(live, F.col("rank")).alias("sales_rank"),
-        F.when(live, F.col("total")).alias("review_total"),
+        F.when(live, to_integer(F.col("salesrank_text"))).alias("sales_rank"),
+        F.when(live, total).alias("review_total"),
         "discontinued",
-        F.expr("coalesce(listed, array()) AS similar_asins"),
-        "total",
-        "downloaded",
-        "declared_avg_rating",
-        "actual_avg_rating",
-        "first_review_line",
-        _faults().alias("faults"),
+        F.coalesce(_listed_codes(F.col("similar")), F.array()).alias("similar_asins"),
+        total.alias("total"),
+        to_count(token(summary, 4)).alias("downloaded"),
+        to_number(token(summary, 7)).alias("declared_avg_rating"),
+        F.expr(faults).alias("faults"),
     )
-
-
-def _gather(typed: DataFrame) -> DataFrame:
-    """One row per record: the first value of each label, and totals over its other lines."""
-    label_counts = ", ".join(f"count_if(kind = '{label}')" for label in LABELS)
-    long_code = F.when(F.expr("kind = 'review'"), too_long("customer_id")).when(
-        F.expr("kind = 'path'"), F.col("value").rlike(_LONG_CATEGORY_ID)
-    )
-    return typed.groupBy("record_no", "file_name").agg(
-        *(
-            F.expr(f"min_by(value, line_no) FILTER (WHERE kind = '{label}') AS {label.lower()}_text")
-            for label in LABELS
-        ),
-        F.expr(f"greatest({label_counts}) > 1 AS repeats_label"),
-        F.expr("count_if(kind = 'discontinued') > 0 AS discontinued"),
-        F.expr("count_if(kind = 'bad_path') > 0 AS has_bad_path"),
-        F.expr("count_if(kind = 'review') AS n_reviews"),
-        F.expr("min(line_no) FILTER (WHERE kind = 'review') AS first_review_line"),
-        F.expr("avg(rating) FILTER (WHERE kind = 'review') AS actual_avg_rating"),
-        F.bool_or(long_code).alias("has_long_code"),
-    )
-
-
-def _read_values(gathered: DataFrame) -> DataFrame:
-    """Convert the labels' values; each is null where its text does not parse."""
-    return (
-        gathered.withColumns({"similar": tokens("similar_text"), "summary": tokens("reviews_text")})
-        .withColumns(
-            {
-                "id": to_record_id(F.col("id_text")),
-                "asin": null_if_empty("asin_text"),
-                "rank": to_integer(F.col("salesrank_text")),
-                "n_similar": to_count(token("similar", 1)),
-                "total": to_count(token("summary", 2)),
-                "downloaded": announced_reviews(F.col("summary")),
-                "declared_avg_rating": to_number(token("summary", 7)),
-            }
-        )
-        .withColumn(
-            "listed", F.expr("IF(n_similar < size(similar), slice(similar, 2, n_similar), NULL)")
-        )
-    )
-
-
-def _faults() -> Column:
-    """The names of a record's faults. Two records run together are not examined any further."""
-    conditions = {
-        "bad_id": F.expr("id IS NULL"),
-        "missing_asin": F.expr("asin IS NULL"),
-        "bad_sales_rank": F.expr("salesrank_text IS NOT NULL AND rank IS NULL"),
-        "bad_similar_count": F.expr("similar_text IS NOT NULL AND listed IS NULL"),
-        "bad_category": F.col("has_bad_path"),
-        "bad_review_summary": F.expr("reviews_text IS NOT NULL AND downloaded IS NULL"),
-        "bad_review_line": F.expr("n_reviews < downloaded"),
-        "too_long": F.col("has_long_code") | too_long("asin") | F.exists("listed", too_long),
-    }
-    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-    return F.when(F.col("repeats_label"), F.array(F.lit("merged_records"))).otherwise(found)

@@ -44,43 +44,45 @@ def extract_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's declared review figures beside the mean rating of the reviews it holds."""
-    return extraction.review_summaries(_records(spark, data_dir))
+    return extraction.review_summaries(_dump(spark, data_dir, paths=False))
 
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews, numbered from 0 in dump order."""
-    return extraction.numbered_reviews(_dump(spark, data_dir)).select(REVIEWS.columns)
+    numbered = extraction.numbered_reviews(_dump(spark, data_dir, paths=False))
+    return numbered.select(REVIEWS.columns)
 
 
 def review_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each review id comes from, to trace a review back to its line of the dump."""
-    numbered = extraction.numbered_reviews(_dump(spark, data_dir))
+    numbered = extraction.numbered_reviews(_dump(spark, data_dir, paths=False))
     return numbered.select("review_id", "asin", "pos", *RECORD, "line_no")
 
 
 def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category path, split into its nodes from the root down."""
-    return categories.numbered_nodes(_dump(spark, data_dir))
+    return categories.numbered_nodes(_dump(spark, data_dir, reviews=False))
 
 
 def extract_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A link from each product to the last category of each of its paths."""
-    return categories.category_links(_dump(spark, data_dir)).select("asin", "category_id")
+    links = categories.category_links(_dump(spark, data_dir, reviews=False))
+    return links.select("asin", "category_id")
 
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table. The first name seen for an id wins."""
-    return categories.first_named_categories(categories.distinct_paths(_dump(spark, data_dir)))
+    return categories.first_named_categories(_paths(spark, data_dir))
 
 
 def build_category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ancestor-descendant pairs of the categories, with the steps between them."""
-    return categories.closure_pairs(categories.distinct_paths(_dump(spark, data_dir)))
+    return categories.closure_pairs(_paths(spark, data_dir))
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories with several names or parents, which loading the first one seen would hide."""
-    return categories.conflicting_categories(categories.distinct_paths(_dump(spark, data_dir)))
+    return categories.conflicting_categories(_paths(spark, data_dir))
 
 
 def find_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +99,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed(dump_records(read_table(spark, data_dir, "dump_lines")))
 
 
-def _dump(spark: SparkSession, data_dir: str) -> Dump:
-    return parse_dump(read_table(spark, data_dir, "dump_lines")).well_formed()
+def _dump(spark: SparkSession, data_dir: str, paths: bool = True, reviews: bool = True) -> Dump:
+    return parse_dump(read_table(spark, data_dir, "dump_lines"), paths, reviews).well_formed()
+
+
+def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.distinct_paths(_dump(spark, data_dir, reviews=False))

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 # The white space of Latin-1. Spark's own trim removes only the space itself.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
 
+# Patterns. The characters are listed singly because Java matches that much faster than ranges.
+GAP = f"[{WHITE_SPACE}]+"
+TOKEN = f"[^{WHITE_SPACE}]+"
+
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and rarely needed once the spaces are gone.
+    trimmed, blanks = F.trim(text), F.lit(WHITE_SPACE)
+    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
+    has_more = F.contains(blanks, first) | F.contains(blanks, last)
+    return F.when(has_more, F.btrim(trimmed, blanks)).otherwise(trimmed)
 
 
-def tokens(stripped_text: Column | str) -> Column:
+def tokens(text: Column | str) -> Column:
     """The pieces between runs of white space."""
-    return F.split(stripped_text, f"[{WHITE_SPACE}]+")
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
 def token(all_tokens: Column | str, number: int) -> Column:

@@ -14,6 +14,7 @@ from shelfwork.storage.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 
+_COMPRESSED = ("gz", "bz2")
 _PARTS_FOLDER = "file_name="
 _MAX_PART_BYTES = 2**40
 
@@ -35,14 +36,20 @@ def decode_dump_text(scanned: DataFrame) -> DataFrame:
     unpacked once and every later step sees the same ids.
     """
     in_parts = F.col("folder").startswith(_PARTS_FOLDER)
-    file_name = F.when(in_parts, unescape(F.substr("folder", F.lit(len(_PARTS_FOLDER) + 1))))
-    part = F.when(in_parts, F.regexp_extract("file", r"^part-(\d+)", 1).cast("bigint"))
+    file_name = (
+        F.when(in_parts, unescape(F.substr("folder", F.lit(len(_PARTS_FOLDER) + 1))))
+        .when(F.col("suffix").isin(*_COMPRESSED), F.expr("left(file, length(file) - length(suffix) - 1)"))
+        .otherwise(F.col("file"))
+    )
+    part = F.when(in_parts, F.expr("bigint(substring_index(substr(file, length('part-') + 1), '-', 1))"))
+    is_ascii = F.expr("octet_length(value) = length(value) AND is_valid_utf8(value)")
+    decoded = F.decode(F.col("value").cast("binary"), ENCODING)
     return materialize(
-        scanned.select(
-            file_name.otherwise(F.regexp_replace("file", r"\.(gz|bz2)\z", "")).alias("file_name"),
+        scanned.withColumn("suffix", F.substring_index("file", ".", -1)).select(
+            file_name.alias("file_name"),
             (part.otherwise(0) * _MAX_PART_BYTES + F.col("split_start")).alias("segment"),
             F.monotonically_increasing_id().alias("line_id"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+            F.when(is_ascii, F.col("value")).otherwise(decoded).alias("line"),
         )
     )
 

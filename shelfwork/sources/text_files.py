@@ -13,8 +13,9 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     Columns: ``folder`` and ``file`` (the last two parts of the file's path), ``split_start``
     (the byte at which the piece that one task reads begins) and ``value``.
     """
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        unescape(F.expr("split_part(_metadata.file_path, '/', -2)")).alias("folder"),
+        unescape(folder).alias("folder"),
         unescape(F.col("_metadata.file_name")).alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         "value",
