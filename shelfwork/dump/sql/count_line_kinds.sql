@@ -1,13 +1,10 @@
--- uses: dump/record_lines, dump/review_lines, dump/line_nodes
-WITH paths AS (
-    SELECT file_name, line_no, CASE WHEN bool_or(category_id IS NULL) THEN 'bad_path' ELSE 'path' END AS path_kind
-    FROM line_nodes
-    GROUP BY file_name, line_no
-)
+-- uses: dump/record_lines, dump/review_lines
 SELECT file_name,
-       CASE WHEN rating IS NOT NULL THEN 'review' WHEN text = 'discontinued product' THEN 'discontinued'
-            ELSE coalesce(nullif(label, ''), path_kind, 'ignored') END AS kind,
+       CASE WHEN rating IS NOT NULL THEN 'review'
+            WHEN starts_with(text, '|') THEN 'path'
+            WHEN text = 'discontinued product' THEN 'discontinued'
+            ELSE coalesce(nullif(label, ''), 'ignored') END AS kind,
        count(*) AS n_lines, min(line_no) AS first_line_no
-FROM record_lines LEFT JOIN review_lines USING (file_name, line_no) LEFT JOIN paths USING (file_name, line_no)
+FROM record_lines LEFT JOIN review_lines USING (file_name, line_no)
 WHERE text <> ''
 GROUP BY file_name, kind
