@@ -12,6 +12,12 @@ from shelfwork.reports.customers import signed_reviews
 from shelfwork.storage.scratch import materialize, save
 
 
+def audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each known product (``item``) with each customer (``member``) who signed a review of it."""
+    pairs = signed_reviews(reviews).select("asin", "customer_id").distinct()
+    return of_known_products(pairs, products).toDF("item", "member")
+
+
 def co_reviewed(
     reviews: DataFrame, products: DataFrame, similar_raw: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -19,10 +25,9 @@ def co_reviewed(
 
     ``listed`` tells whether the product already names the other one as similar.
     """
-    audiences = of_known_products(signed_reviews(reviews), products)
     listed = similar_raw.selectExpr("asin", "similar_asin AS other_asin", "true AS listed")
     return (
-        top_overlaps(audiences.selectExpr("asin AS item", "customer_id AS member"), k)
+        top_overlaps(materialize(audiences(reviews, products)), k)
         .selectExpr(
             "item AS asin",
             "other_item AS other_asin",
@@ -35,51 +40,69 @@ def co_reviewed(
     )
 
 
-def review_rings(
-    reviews: DataFrame, days: int = 7, min_share: float = 0.1, min_lift: float = 20.0
-) -> DataFrame:
+def review_rings(reviews: DataFrame, days: int = 7, min_share: float = 0.5) -> DataFrame:
     """Groups of customers who give the same products like ratings within days of each other.
 
     A *wave* is the low (1-2), middling (3) or high (4-5) ratings of one product in one period.
     Periods last twice ``days`` and overlap by half, so reviews at most ``days`` apart always share
-    one. Customers are *in step* if they are together in two waves of different products, and
-    those waves overlap at least ``min_lift`` times as much as chance would have it. Busy
+    one. Customers are *in step* if they are together in two waves of different products. Busy
     customers fall into step by accident, so only those count who are in step on at least
-    ``min_share`` of their products. A ring is a connected group of them.
+    ``min_share`` of their products. A ring is a connected group of them. It is waves that are
+    paired and never customers, so the work does not grow with the square of a ring's size.
 
     Returns one row per member. ``ring`` is the ring's smallest customer id, and ``ring_score``,
     the sum of its members' shares, puts large rings of single-purpose accounts first.
     """
+    waves = _waves_of_possible_members(reviews, days, min_share)
+    in_step = materialize(
+        _members_of_both(overlapping_pairs(waves).where("item.asin != other_item.asin"), waves)
+    )
+    suspects = materialize(
+        in_step.selectExpr("member", "stack(2, item.asin, other_item.asin) AS asin")
+        .groupBy("member")
+        .agg(F.count_distinct("asin").alias("products_in_step"))
+        .withColumn("share_in_step", F.expr("products_in_step / member.n_products"))
+        .where(F.col("share_in_step") >= min_share)
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return _rings(in_step.join(suspects, "member"), suspects)
+
+
+def _waves_of_possible_members(reviews: DataFrame, days: int, min_share: float) -> DataFrame:
+    """Each wave (``item``) with those of its customers (``member``) who could be in a ring.
+
+    Nobody is in step in a wave of their own, which rules out most customers before any pairing.
+    """
     rated = signed_reviews(reviews).where(
         "asin IS NOT NULL AND review_date IS NOT NULL AND rating BETWEEN 1 AND 5"
     )
-    customers = save(
+    repeat_customers = materialize(
         rated.groupBy("customer_id")
         .agg(F.count_distinct("asin").alias("n_products"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        count=F.count("*"),
+        .where("n_products > 1")
     )
-    period = f"floor(unix_date(review_date) / {days})"
+    half_period = f"floor(unix_date(review_date) / {days})"
+    wave, member = ["asin", "period", "stance"], ["customer_id", "n_products"]
     waves = materialize(
-        rated.join(customers.rows.where("n_products > 1"), "customer_id")
-        .withColumn("period", F.expr(f"explode(array({period} - 1, {period}))"))
-        .selectExpr("struct(asin, period, int(sign(rating - 3)) AS stance) AS item", "node AS member")
-        .distinct()
+        rated.join(repeat_customers, "customer_id").selectExpr(
+            *member,
+            "asin",
+            f"stack(2, {half_period} - 1, {half_period}) AS period",
+            "int(sign(rating - 3)) AS stance",
+        )
     )
-    wave_pairs = overlapping_pairs(waves).where(
-        f"item.asin != other_item.asin"
-        f" AND shared / size / other_size * {customers.totals['count']} >= {min_lift}"
+    crowded = materialize(waves.groupBy(wave).count().where("count > 1"))
+    in_company = materialize(waves.join(crowded, wave, "left_semi"))
+    possible = materialize(
+        in_company.groupBy(member)
+        .agg(F.count_distinct("asin").alias("n_shared"))
+        .where(f"n_shared >= greatest(2, {min_share} * n_products)")
     )
-    in_step = materialize(_members_of_both(wave_pairs, waves))
-    suspects = materialize(
-        in_step.selectExpr("node", "stack(2, item.asin, other_item.asin) AS asin")
-        .groupBy("node")
-        .agg(F.count_distinct("asin").alias("products_in_step"))
-        .join(customers.rows, "node")
-        .withColumn("share_in_step", F.expr("products_in_step / n_products"))
-        .where(F.col("share_in_step") >= min_share)
+    return materialize(
+        in_company.distinct()
+        .join(possible, member, "left_semi")
+        .select(F.struct(wave).alias("item"), F.struct(member).alias("member"))
     )
-    return _rings(in_step.join(suspects, "node", "left_semi"), suspects)
 
 
 def _members_of_both(wave_pairs: DataFrame, waves: DataFrame) -> DataFrame:
@@ -91,7 +114,6 @@ def _members_of_both(wave_pairs: DataFrame, waves: DataFrame) -> DataFrame:
         )
         .join(waves, "item")
         .join(waves.withColumnRenamed("item", "other_item"), ["other_item", "member"], "left_semi")
-        .withColumnRenamed("member", "node")
     )
 
 
@@ -101,7 +123,8 @@ def _rings(in_step: DataFrame, suspects: DataFrame) -> DataFrame:
     anchors = materialize(in_step.groupBy(wave_pair).agg(F.min("node").alias("target")))
     links = in_step.join(anchors, wave_pair).where("node != target").select("node", "target")
     links = save(links.distinct(), count=F.count("*"))
-    members = suspects.join(connected_components(links.rows, links.totals["count"]), "node")
+    labels = connected_components(links.rows, links.totals["count"])
+    members = suspects.join(labels, "node").withColumn("customer_id", F.col("member.customer_id"))
     rings = materialize(
         members.groupBy("label").agg(
             F.min("customer_id").alias("ring"),

@@ -57,7 +57,9 @@ def _paths_sparing_hubs(first: DataFrame, second: DataFrame, hubs: DataFrame, k:
     )
     elsewhere = first.join(main_hubs, ["asin", "via"], "left_anti").join(second, "via")
     hub_edges = second.join(hubs, "via", "left_semi")
-    first_targets = top_k_per_group(hub_edges, ["via"], ["candidate_asin"], k + HUB_DEGREE)
+    first_targets = materialize(
+        top_k_per_group(hub_edges, ["via"], ["candidate_asin"], k + HUB_DEGREE)
+    )
     questions = union_all(
         rows.select("asin", "via", "candidate_asin")
         for rows in (

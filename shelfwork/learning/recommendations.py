@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.graph.co_reviews import audiences
 from shelfwork.learning.shortlists import fill_lists
-from shelfwork.operators.joins import of_known_products
 from shelfwork.operators.overlap import top_overlaps
-from shelfwork.reports.customers import signed_reviews
 from shelfwork.storage.scratch import materialize, save
 
 # The model's size: how many nearest neighbors it keeps for each product.
@@ -26,12 +25,7 @@ def recommend(
     The model is item-based nearest neighbors. Each reviewed product votes for its neighbors with
     the share of its customers who also reviewed them, and overall popularity fills the list.
     """
-    history = save(
-        of_known_products(signed_reviews(reviews), products)
-        .selectExpr("asin AS item", "customer_id AS member")
-        .distinct(),
-        count=F.count("*"),
-    )
+    history = save(audiences(reviews, products), count=F.count("*"))
     active = materialize(history.rows.groupBy("member").count().where(f"count >= {min_history}"))
     served = history.rows.join(active, "member", "left_semi")
     neighbors = materialize(

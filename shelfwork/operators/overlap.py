@@ -36,8 +36,9 @@ class _Sets:
 def overlapping_pairs(memberships: DataFrame) -> DataFrame:
     """All pairs of items that have at least two members in common, each pair once.
 
-    ``memberships`` has ``item`` and ``member``. The result has ``item``, ``other_item``, their
-    ``size`` and ``other_size``, and the number of members ``shared``.
+    ``memberships`` holds distinct pairs of ``item`` and ``member``, and is read several times.
+    The result has ``item``, ``other_item``, their ``size`` and ``other_size``, and the number of
+    members ``shared``.
     """
     # With one tag per item, one of any two shared members brings the pair together.
     sets = _tag_items(memberships, n_tags=1)
@@ -57,7 +58,6 @@ def top_overlaps(memberships: DataFrame, k: int) -> DataFrame:
 
 def _tag_items(memberships: DataFrame, n_tags: int) -> _Sets:
     """Number members and items, the latter in order, leaving out those that cannot be in a pair."""
-    memberships = materialize(memberships.select("item", "member").distinct())
     members = materialize(
         memberships.groupBy("member")
         .agg(F.count("*").alias("degree"))

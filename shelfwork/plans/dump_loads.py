@@ -43,7 +43,8 @@ def ingest(
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     dump, rejected_records = split_records(parse_dump(read_dump_files(spark, path)))
-    rows = without_dangling_edges(dump_catalog(dump))
+    listed = dump_catalog(dump)
+    rows = without_dangling_edges(listed)
     links, edges, reviews = run_together(
         spark,
         partial(_count_copies, rows, PRODUCT_CATEGORIES),
@@ -65,6 +66,7 @@ def ingest(
     run_together(
         spark,
         partial(warehouse.load, catalog),
+        partial(warehouse.stage_edges, listed.similar_products),
         *(partial(warehouse.quarantine, name, bad_rows) for name, bad_rows in rejected.items()),
     )
     return warehouse

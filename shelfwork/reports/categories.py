@@ -13,12 +13,13 @@ from shelfwork.functions.measures import mean_parts, pooled_mean
 from shelfwork.model import Catalog
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.reports.dashboard import ranked_products
+from shelfwork.storage.scratch import materialize
 
 
 def copy_to_ancestors(linked: DataFrame, catalog: Catalog) -> DataFrame:
     """Repeat each row for every known category at or above its ``category_id``."""
     known = catalog.categories.selectExpr("category_id AS ancestor_id")
-    ancestry = (
+    ancestry = materialize(
         catalog.category_closure.where("ancestor_id != descendant_id")
         .join(known, "ancestor_id", "left_semi")
         .selectExpr("ancestor_id", "descendant_id AS category_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,9 @@ class SummaryView:
     def over(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("asin").agg(*map(F.expr, self.aggregates))
 
-    def sql(self, database: str) -> str:
-        aggregates = ", ".join(self.aggregates)
-        return f"SELECT asin, {aggregates} FROM {database}.{self.table.name} GROUP BY asin"
+    def sql(self, database: str, scope: Sequence[str] = ()) -> str:
+        key, aggregates = ", ".join([*scope, "asin"]), ", ".join(self.aggregates)
+        return f"SELECT {key}, {aggregates} FROM {database}.{self.table.name} GROUP BY {key}"
 
 
 SIMILAR_COUNT = SummaryView("similar_count", SIMILAR_PRODUCTS, ("count(*) AS total_similar",))

@@ -33,8 +33,8 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    # By default the writer takes '#' for a comment sign and quotes a line that starts with it.
-    rows.write.options(**_DIALECT, comment="\0").csv(path, mode="overwrite")
+    # The writer quotes a first field that starts with the comment sign, by default '#'.
+    rows.write.options(**_DIALECT, comment="\uffff").csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,9 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
             {"folder": self.folder},
         )
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if location != unquote(self.folder):
+            raise ValueError(f"database {self.database} belongs to another folder: {location}")
         scope = "".join(f"{column} string, " for column in self.scope)
         for name, table in TABLES.items():
             self.spark.sql(
@@ -64,9 +68,8 @@ class Warehouse:
     def publish_views(self) -> None:
         """Define the summary views. They store nothing and follow their tables."""
         for view in VIEWS:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.database}.{view.name} AS {view.sql(self.database)}"
-            )
+            query = view.sql(self.database, self.scope)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view.name} AS {query}")
 
     def load(self, catalog: Catalog) -> None:
         """Replace the rows of all tables, parents before children, and publish the views."""
@@ -80,8 +83,9 @@ class Warehouse:
         writer.insertInto(f"{self.database}.{table.name}", overwrite=True)
 
     def stage_edges(self, edges: DataFrame) -> None:
-        """Keep the unchecked edges that the edge table was drawn from."""
-        edges.write.parquet(f"{self.folder}/similar_raw", mode="overwrite")
+        """Keep the edges as they were listed, since a later crawl may bring missing targets."""
+        writer = edges.select(SIMILAR_PRODUCTS.columns).write
+        writer.parquet(f"{self.folder}/similar_raw", mode="overwrite")
 
     def staged_edges(self) -> DataFrame:
         """The unchecked edges if they were kept, else those of the edge table."""

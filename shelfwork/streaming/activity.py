@@ -98,8 +98,13 @@ class ReviewSessions(StreamJob):
                 .groupBy("customer_id")
                 .agg(F.min("since").alias("since"))
             )
-            events = self._events.read(before=batch + 1).join(starts, "customer_id")
-            rebuilt = sessions(events.where("seen_at >= since"), self._gap_minutes)
+            events = materialize(
+                self._events.read(before=batch + 1)
+                .join(starts, "customer_id")
+                .where("seen_at >= since")
+                .select("customer_id", "seen_at", "asin")
+            )
+            rebuilt = sessions(events, self._gap_minutes)
             merge_replacing(self._sessions, batch, reopened, rebuilt)
 
     def result(self) -> DataFrame:

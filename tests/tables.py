@@ -40,3 +40,8 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     for name in SCHEMAS.keys() - {"similar_products"}:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """Every file under the folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
