@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.model import EXAMPLE_PRODUCT
 from shelfwork.plans import catalog_loads, csv_loads, dump_loads, publishing, recrawls
-from shelfwork.quality.constraints import IntegrityError
+from shelfwork.quality.constraints import IntegrityError, require_none
 from shelfwork.session import build_session
 from shelfwork.sources.csv_files import read_export_files
 from shelfwork.sources.dump_files import read_dump_files, stream_dump_files
@@ -39,7 +39,7 @@ _STREAMS = {
 _OPTIONS = {
     "input": {"required": True, "help": "the file or folder to read"},
     "output": {"required": True, "help": "the folder to write to"},
-    "warehouse": {"required": True, "help": "the folder of a loaded catalog"},
+    "warehouse": {"required": True, "help": "the folder that holds the loaded tables"},
     "data": {"required": True, "help": "a folder of <table>.parquet tables"},
     "on-error": {"choices": ("fail", "quarantine"), "default": "fail", "help": "on bad input"},
     "product": {"default": EXAMPLE_PRODUCT, "help": "the asin to report on"},
@@ -60,33 +60,39 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load dump files into the six tables and three views."""
-    return dump_loads.ingest(spark, args.input, args.output, args.on_error).row_counts()
+    return dump_loads.ingest(spark, args.input, args.warehouse, args.on_error).row_counts()
 
 
 def _to_csv(spark: SparkSession, args: Namespace) -> None:
     """Convert dump files into six CSV datasets."""
-    dump_loads.convert_to_csv(spark, args.input, args.output)
+    print(dump_loads.convert_to_csv(spark, args.input, args.output))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load CSV exports that lie at <input>/<export>/<table>.csv."""
-    load = csv_loads.load_until_failure if args.on_error == "fail" else csv_loads.load_with_quarantine
-    return load(read_export_files(spark, args.input), args.output)
+    """Load CSV exports: those of to-csv, or files <input>/<export>/<table>.csv."""
+    lines = read_export_files(spark, args.input)
+    if args.on_error == "quarantine":
+        return csv_loads.load_with_quarantine(lines, args.warehouse)
+    statuses = csv_loads.load_until_failure(lines, args.warehouse)
+    require_none(statuses.where("status = 'failed'"), "some exports stopped at a faulty table")
+    return statuses
 
 
 def _load_tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a data folder's catalog table by table, going on from where an earlier run stopped."""
-    source = read_catalog(spark, args.data)
-    catalog_loads.resume_load(source, args.output)
-    return catalog_loads.load_report(source, args.output)
+    source, warehouse = read_catalog(spark, args.data), Warehouse(spark, args.warehouse)
+    catalog_loads.resume_load(source, warehouse)
+    return catalog_loads.load_report(source, warehouse)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a copy of a warehouse with newer dump files merged in."""
-    old = Warehouse.open(spark, args.warehouse)
-    stored = replace(old.catalog(), similar_products=old.staged_edges())
-    lines = read_dump_files(spark, args.input)
-    return recrawls.merge_dump(lines, stored, Warehouse(spark, args.output)).groupBy("action").count()
+    """Merge newer dump files into a warehouse."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    stored = warehouse.catalog()
+    if warehouse.location("similar_raw"):
+        stored = replace(stored, similar_products=warehouse.dataset("similar_raw"))
+    actions = recrawls.merge_dump(read_dump_files(spark, args.input), stored, warehouse)
+    return actions.groupBy("action").count()
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> Mapping[str, DataFrame]:
@@ -133,11 +139,11 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
-    command("ingest", _ingest, "input", "output", "on-error")
+    command("ingest", _ingest, "input", "warehouse", "on-error")
     command("to-csv", _to_csv, "input", "output")
-    command("load-csv", _load_csv, "input", "output", "on-error")
-    command("load-tables", _load_tables, "data", "output")
-    command("merge", _merge, "input", "warehouse", "output")
+    command("load-csv", _load_csv, "input", "warehouse", "on-error")
+    command("load-tables", _load_tables, "data", "warehouse")
+    command("merge", _merge, "input", "warehouse")
     command("dashboard", _dashboard, "warehouse", "output", "product", "metric")
     command("sql", _sql, "warehouse").add_argument("statement")
 

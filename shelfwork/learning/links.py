@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.learning.shortlists import fill_lists
 from shelfwork.operators.joins import union_all
-from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.ranking import first_per_key, top_k_per_group
 from shelfwork.storage.scratch import materialize, save
 
 # Why a product may belong on a subject's list. None of them looks at the subject's own list.
@@ -16,7 +16,7 @@ SIGNALS = (
     "lists_it",  # the product lists the subject
     "listed_beside_it",  # a third product lists both
     "lists_its_lister",  # the product lists one that lists the subject
-    "leads_its_category",  # the product is among the most listed in a category of the subject
+    "leads_its_category",  # the product is among the most listed in the subject's category
 )
 
 # The model's size: how many nearest neighbors it keeps for each product and category.
@@ -37,27 +37,31 @@ def suggest_links(
         (F.count("*") / saved.totals["count"]).alias("score")
     )
     priors = materialize(products.select("asin").join(listings, "asin", "left").fillna(0))
-    candidates = materialize(_candidates(edges, links, priors))
+    candidates = materialize(_candidates(edges, _narrowest_links(links), priors, wanted))
+
+    weights = _fit(candidates.where("NOT is_wanted"))
+    score = sum(F.col(signal) * weight for signal, weight in zip(SIGNALS, weights))
+    scores = candidates.where("is_wanted").withColumn("score", score)
+    themselves = wanted.selectExpr("asin AS subject", "asin")
+    return fill_lists(scores, themselves, priors, k).toDF("asin", "rank", "suggested_asin")
 
-    weights = _fit(candidates, edges.toDF("subject", "asin"))
-    subjects = wanted.selectExpr("asin AS subject", "asin")
-    scores = candidates.join(subjects, "subject", "left_semi").withColumn(
-        "score", sum(F.col(signal) * weight for signal, weight in zip(SIGNALS, weights))
-    )
-    return fill_lists(scores, subjects, priors, k).toDF("asin", "rank", "suggested_asin")
 
+def _narrowest_links(links: DataFrame) -> DataFrame:
+    """Each product's link to its smallest category, which is the one that says most about it."""
+    sizes = materialize(links.groupBy("category_id").count().where("count > 1"))
+    narrowest = first_per_key(links.join(sizes, "category_id"), ["asin"], ["count", "category_id"])
+    return materialize(narrowest.select("asin", "category_id"))
 
-def _candidates(edges: DataFrame, links: DataFrame, priors: DataFrame) -> DataFrame:
-    """Pairs of ``subject`` and ``asin`` with the strength of each signal."""
+
+def _candidates(
+    edges: DataFrame, links: DataFrame, priors: DataFrame, wanted: DataFrame
+) -> DataFrame:
+    """Pairs of ``subject`` and ``asin``, with each signal's strength and if they are ``listed``."""
     # Per signal: how a subject gets to a go-between, and the products that this stands for.
-    listers = edges.toDF("via", "subject")
     routes = {
-        "listed_beside_it": (listers, edges.toDF("via", "asin")),
-        "lists_its_lister": (listers, edges.toDF("asin", "via")),
-        "leads_its_category": (
-            links.selectExpr("asin AS subject", "category_id AS via"),
-            links.selectExpr("asin", "category_id AS via"),
-        ),
+        "listed_beside_it": (edges.toDF("via", "subject"), edges.toDF("via", "asin")),
+        "lists_its_lister": (edges.toDF("via", "subject"), edges.toDF("asin", "via")),
+        "leads_its_category": (links.toDF("subject", "via"), links.toDF("asin", "via")),
     }
     starts, ends = (
         union_all(route[side].withColumn("signal", F.lit(name)) for name, route in routes.items())
@@ -67,23 +71,30 @@ def _candidates(edges: DataFrame, links: DataFrame, priors: DataFrame) -> DataFr
     nearest = materialize(
         top_k_per_group(ends.join(priors, "asin"), go_between, [F.desc("score"), "asin"], NEIGHBORS)
     )
+    direct = edges.selectExpr(
+        "stack(2, similar_asin, asin, 'lists_it', asin, similar_asin, 'listed')"
+        " AS (subject, asin, signal)"
+    )
+    flags = wanted.selectExpr("asin AS subject", "true AS is_wanted")
+    evidence = union_all(
+        rows.selectExpr("subject", "asin", "signal", "is_wanted IS NOT NULL AS is_wanted")
+        for rows in (
+            starts.join(flags, "subject", "left").join(nearest, go_between),
+            direct.join(flags, "subject", "left"),
+        )
+    )
     return (
-        starts.join(nearest, go_between)
-        .select("subject", "asin", "signal")
-        .union(edges.selectExpr("similar_asin", "asin", "'lists_it'"))
-        .where("subject != asin")
-        .groupBy("subject", "asin")
-        .agg(*(F.expr(f"log1p(count_if(signal = '{name}')) AS {name}") for name in SIGNALS))
+        evidence.where("subject != asin")
+        .groupBy("subject", "asin", "is_wanted")
+        .agg(
+            *(F.expr(f"log1p(count_if(signal = '{name}')) AS {name}") for name in SIGNALS),
+            F.expr("count_if(signal = 'listed') AS listed"),
+        )
     )
 
 
-def _fit(candidates: DataFrame, listed: DataFrame) -> list[float]:
-    """The signal weights that best tell which candidates are on the lists that exist."""
-    examples = (
-        candidates.join(listed.select("subject").distinct(), "subject", "left_semi")
-        .join(listed.withColumn("listed", F.lit(1)), ["subject", "asin"], "left")
-        .fillna(0)
-    )
+def _fit(examples: DataFrame) -> list[float]:
+    """The signal weights that best tell which candidates are listed, from the normal equations."""
     terms = (*SIGNALS, "listed")
     sums = examples.selectExpr([f"coalesce(sum({a} * {b}), 0)" for a in SIGNALS for b in terms])
     equations = np.reshape(sums.first(), (len(SIGNALS), len(terms)))

@@ -64,7 +64,9 @@ def _tag_items(memberships: DataFrame, n_tags: int) -> _Sets:
         .where("degree > 1")
         .withColumn("member_no", F.monotonically_increasing_id())
     )
-    useful = memberships.join(members, "member").selectExpr("item", "member_no AS member", "degree")
+    useful = materialize(
+        memberships.join(members, "member").selectExpr("item", "member_no AS member", "degree")
+    )
     items = materialize(
         top_k_per_group(useful, ["item"], [F.desc("degree"), "member"], max(n_tags, 2))
         .groupBy("item")
@@ -77,7 +79,8 @@ def _tag_items(memberships: DataFrame, n_tags: int) -> _Sets:
         .sort("item")
         .select("item", F.monotonically_increasing_id().alias("node"), "size", "tags")
     )
-    return _Sets(items, useful.join(items, "item").select("member", "degree", "node", "tags"), n_tags)
+    entries = useful.join(items, "item").select("member", "degree", "node", "tags")
+    return _Sets(items, entries, n_tags)
 
 
 def _meetings(sets: _Sets) -> DataFrame:

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.concurrency import run_together
 from shelfwork.graph.edges import edges_to_products, known_edges
 from shelfwork.model import SIMILAR_PRODUCTS, TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
-from shelfwork.storage.folders import Folder, publishing
 from shelfwork.storage.scratch import materialize
-from shelfwork.storage.warehouse import Warehouse, in_storage_order
-
-# A finished table holds an empty marker file: this, followed by the run that wrote it.
-_WRITTEN_BY = "_WRITTEN_BY_RUN_"
+from shelfwork.storage.warehouse import Warehouse
 
 
 def with_known_edges(catalog: Catalog) -> Catalog:
@@ -48,55 +43,49 @@ def load_edges(similar_raw: DataFrame, products: DataFrame, warehouse: Warehouse
         "IF(known, copies - 1, copies) AS copies",
         "IF(known, 'repeated_key', 'unknown_source') AS reason",
     )
-    warehouse.create_tables()
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(SIMILAR_PRODUCTS, staged.where("known")),
-        lambda: warehouse.quarantine(SIMILAR_PRODUCTS.name, rejected),
-    )
+    warehouse.replace({SIMILAR_PRODUCTS: staged.where("known")}, quarantined_edges=rejected)
     return warehouse.table(SIMILAR_PRODUCTS.name)
 
 
-def resume_load(source: Catalog, target: str) -> list[str]:
-    """Load the tables that ``target`` does not have yet, parents first, and return their names.
+def resume_load(source: Catalog, warehouse: Warehouse) -> list[str]:
+    """Load the tables that earlier runs have not finished, parents first; return their names.
 
-    A table is written out of sight and moved into place together with the marker of its run,
-    so a load that stops at any point can be finished by calling this again.
+    Each table is a load of its own, published together with a record of all that are finished.
+    So a run that stops at any point can be completed by calling this again.
     """
-    spark = source.products.sparkSession
-    finished = finished_tables(spark, target)
+    finished = finished_tables(warehouse)
     run = max(finished.values(), default=0) + 1
     missing = [name for name in TABLES if name not in finished]
     for name in missing:
-        table = TABLES[name]
-        with publishing(spark, target, name) as draft:
-            in_storage_order(table, consistent_rows(source, table)).write.parquet(draft)
-            Folder(spark, draft).touch(f"{_WRITTEN_BY}{run}")
+        finished[name] = run
+        entries = ", ".join(f"{number} AS {table}" for table, number in finished.items())
+        warehouse.replace(
+            {TABLES[name]: consistent_rows(source, TABLES[name])},
+            finished_tables=warehouse.spark.sql(f"SELECT {entries}"),
+        )
     return missing
 
 
-def finished_tables(spark: SparkSession, target: str) -> dict[str, int]:
+def finished_tables(warehouse: Warehouse) -> dict[str, int]:
     """The tables that ``resume_load`` has finished, each with the run that wrote it."""
-    return {
-        name: int(entry.removeprefix(_WRITTEN_BY))
-        for name in TABLES
-        for entry in Folder(spark, f"{target}/{name}").names()
-        if entry.startswith(_WRITTEN_BY)
-    }
-
-
-def load_report(source: Catalog, target: str) -> DataFrame:
-    """Per finished table: the rows it has, the source rows left out, and the run that wrote it."""
-    spark = source.products.sparkSession
-
-    def report(table: Table, run: int) -> DataFrame:
-        written = spark.read.schema(table.schema).parquet(f"{target}/{table.name}")
-        both = written.selectExpr("true AS written").union(source[table].selectExpr("false"))
-        return both.selectExpr(
-            f"'{table.name}' AS table_name",
+    if warehouse.location("finished_tables") is None:
+        return {}
+    return warehouse.dataset("finished_tables").first().asDict()
+
+
+def load_report(source: Catalog, warehouse: Warehouse) -> DataFrame:
+    """Per table: the rows it has, the source rows left out, and the run that wrote it, if any."""
+    warehouse.register()
+    runs = finished_tables(warehouse)
+    return union_all(
+        warehouse.table(name)
+        .selectExpr("true AS written")
+        .union(source[table].selectExpr("false"))
+        .selectExpr(
+            f"'{name}' AS table_name",
             "count_if(written) AS row_count",
             "count_if(NOT written) - count_if(written) AS left_out",
-            f"{run} AS written_by_run",
         )
-
-    return union_all(report(TABLES[name], run) for name, run in finished_tables(spark, target).items())
+        .withColumn("written_by_run", F.lit(runs.get(name)).cast("int"))
+        for name, table in TABLES.items()
+    )

@@ -11,16 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwork.concurrency import map_together, run_together
+from shelfwork.concurrency import map_together
 from shelfwork.functions.values import to_field
-from shelfwork.model import (
-    CHILD_TABLES,
-    PARENT_TABLES,
-    SIMILAR_PRODUCTS,
-    TABLES,
-    Catalog,
-    Table,
-)
+from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, TABLES, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.sources.csv_files import CSV_FILE, data_lines, field_text
@@ -51,16 +44,18 @@ def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def import_table(csv_lines: DataFrame, table: Table, target: str) -> DataFrame:
-    """Write one table's lines as typed rows, without checking keys, and return those.
+    """Load one table's lines as typed rows, without checking keys; return them with line ids.
 
-    Lines that do not parse are kept with their text at ``target/quarantine/lines``.
+    Lines that do not parse are kept with their text, in the dataset ``quarantined_lines``.
     """
     own_lines = csv_lines.where(F.col("table_name") == table.name)
     lines = materialize(typed_lines(data_lines(own_lines), table))
+    rows = lines.where("fault IS NULL")
     rejected = lines.where("fault IS NOT NULL").selectExpr(*_LINE, "fault AS outcome")
-    Warehouse(lines.sparkSession, target).quarantine("lines", rejected)
+    warehouse = Warehouse(lines.sparkSession, target, scope=_EXPORT)
+    warehouse.replace({table: rows}, quarantined_lines=rejected)
     others = [column for column in table.columns if column not in table.key]
-    return lines.where("fault IS NULL").select("line_id", *_EXPORT, *table.key, *others)
+    return rows.select("line_id", *_EXPORT, *table.key, *others)
 
 
 def judge_lines(csv_lines: DataFrame) -> dict[Table, DataFrame]:
@@ -81,10 +76,9 @@ def load_with_quarantine(csv_lines: DataFrame, target: str) -> DataFrame:
     judged = judge_lines(csv_lines)
     outcomes = _outcomes(judged)
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.load(Catalog(**{t.name: _loaded(lines) for t, lines in judged.items()})),
-        lambda: warehouse.quarantine("lines", outcomes.where("outcome != 'loaded'")),
+    warehouse.replace(
+        {table: _loaded(lines) for table, lines in judged.items()},
+        quarantined_lines=outcomes.where("outcome != 'loaded'"),
     )
     return outcomes.groupBy(*CSV_FILE, "outcome").agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
@@ -104,7 +98,7 @@ def load_until_failure(csv_lines: DataFrame, target: str) -> DataFrame:
         return _loaded(judged[table]).join(exports, "export_name", "left_semi")
 
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
-    warehouse.load(Catalog(**{name: accepted(table) for name, table in TABLES.items()}))
+    warehouse.replace({table: accepted(table) for table in judged})
     stored = warehouse.row_counts().withColumnRenamed("row_count", "rows_loaded")
     return files.join(stored, list(CSV_FILE), "left").fillna(0)
 

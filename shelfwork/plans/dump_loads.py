@@ -38,7 +38,8 @@ def ingest(
 
     Malformed records, later records of an asin, and further copies of a link or an edge either
     fail the load before anything is written or go to the quarantine. Edges to products that are
-    not in the dump are normal, and are dropped.
+    not in the dump are normal. They are kept only in the dataset ``similar_raw``, in case a later
+    crawl brings their target.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
@@ -52,39 +53,35 @@ def ingest(
         partial(materialize, rows.reviews),
     )
     catalog = replace(rows, product_categories=links, similar_products=edges, reviews=reviews)
-    rejected = {
-        "records": rejected_records,
-        PRODUCT_CATEGORIES.name: _further_copies(links),
-        SIMILAR_PRODUCTS.name: _further_copies(edges),
+    quarantine = {
+        "quarantined_records": rejected_records,
+        "quarantined_links": _further_copies(links),
+        "quarantined_edges": _further_copies(edges),
     }
     if on_error == "fail":
-        for name, bad_rows in rejected.items():
-            require_none(bad_rows, f"the dump has {name} that cannot be loaded")
+        for bad_rows in quarantine.values():
+            require_none(bad_rows, "the dump has rows that cannot be loaded")
     require_none(constraint_violations(catalog), "the dump breaks the catalog's constraints")
 
     warehouse = Warehouse(spark, target, database)
-    run_together(
-        spark,
-        partial(warehouse.load, catalog),
-        partial(warehouse.stage_edges, listed.similar_products),
-        *(partial(warehouse.quarantine, name, bad_rows) for name, bad_rows in rejected.items()),
-    )
+    similar_raw = listed.similar_products.select(SIMILAR_PRODUCTS.columns)
+    warehouse.load(catalog, similar_raw=similar_raw, **quarantine)
     return warehouse
 
 
 @scratch_scope()
-def convert_to_csv(spark: SparkSession, path: str, folder: str) -> None:
-    """Write the well-formed records at ``path`` as six CSV datasets under ``folder``.
+def convert_to_csv(spark: SparkSession, path: str, folder: str) -> str:
+    """Publish the well-formed records at ``path`` as a CSV export under ``folder``; return its path.
 
     Nothing is deduplicated or pruned; that is left to whoever loads the files. The malformed
-    records are listed at ``folder/quarantine/records``.
+    records are listed beside them, in ``quarantined_records``.
     """
     dump = parse_dump(read_dump_files(spark, path))
-    malformed = dump.records.where("size(faults) > 0").select(*RECORD, "id", "asin", "faults")
-    run_together(
-        spark,
-        lambda: export_catalog(dump_catalog(dump.well_formed()), folder),
-        lambda: malformed.write.parquet(f"{folder}/quarantine/records", mode="overwrite"),
+    malformed = dump.records.where("size(faults) > 0")
+    return export_catalog(
+        dump_catalog(dump.well_formed()),
+        folder,
+        quarantined_records=malformed.selectExpr(*RECORD, "id", "asin", "faults AS reasons"),
     )
 
 

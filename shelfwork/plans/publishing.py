@@ -8,6 +8,7 @@ from shelfwork.concurrency import map_together
 from shelfwork.model import Catalog
 from shelfwork.plans.dump_loads import OnError, ingest
 from shelfwork.reports.dashboard import Metric, all_reports
+from shelfwork.storage.folders import NumberedFolders
 from shelfwork.storage.warehouse import Warehouse
 
 _PRODUCTS_WITH_VIEWS = """
@@ -51,15 +52,17 @@ def group_summaries(warehouse: Warehouse) -> DataFrame:
 def save_dashboard(
     catalog: Catalog, asin: str, folder: str, metric: Metric = "helpful"
 ) -> dict[str, DataFrame]:
-    """Run the eight reports side by side, save each at ``folder/<name>``, and read them back."""
+    """Publish the eight reports as a new ``dashboard_<n>`` under ``folder`` and read them back."""
     spark = catalog.products.sparkSession
     reports = all_reports(catalog, asin, metric)
-
-    def save(name: str) -> DataFrame:
-        reports[name].write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
-
-    return map_together(spark, save, reports)
+    dashboards = NumberedFolders(spark, folder, "dashboard")
+    with dashboards.publishing() as draft:
+        map_together(spark, lambda name: reports[name].write.parquet(f"{draft}/{name}"), reports)
+    saved = dashboards.latest()
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{saved}/{name}")
+        for name, rows in reports.items()
+    }
 
 
 def dashboard_from_dump(
@@ -70,6 +73,6 @@ def dashboard_from_dump(
     metric: Metric = "votes",
     on_error: OnError = "quarantine",
 ) -> dict[str, DataFrame]:
-    """Load dump files into ``target/catalog`` and save its dashboard at ``target/dashboard``."""
-    warehouse = ingest(spark, path, f"{target}/catalog", on_error)
-    return save_dashboard(warehouse.catalog(), asin, f"{target}/dashboard", metric)
+    """Load dump files into the warehouse at ``target`` and save their dashboard there too."""
+    warehouse = ingest(spark, path, target, on_error)
+    return save_dashboard(warehouse.catalog(), asin, target, metric)

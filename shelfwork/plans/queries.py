@@ -56,8 +56,7 @@ def import_products_csv(spark: SparkSession, data_dir: str, target: str | None =
 def export_tables_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the stored tables as CSV and profile every column as it reads back."""
     target = target or scratch_folder(spark, "csv")
-    export_catalog(read_catalog(spark, data_dir), target)
-    read_back = import_catalog(spark, target)
+    read_back = import_catalog(spark, export_catalog(read_catalog(spark, data_dir), target))
     return column_profiles({name: read_back[table] for table, name in STORED_NAMES.items()})
 
 

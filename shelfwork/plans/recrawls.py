@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.concurrency import run_together
 from shelfwork.dump.extraction import first_records
 from shelfwork.dump.parsing import dump_records, parse_dump
 from shelfwork.graph.edges import known_edges
@@ -46,19 +45,15 @@ def product_differences(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataFrame:
-    """Write ``stored`` with the dump merged in to another warehouse; return each asin's ``action``.
+    """Load ``stored`` with the dump merged in into the warehouse; return each asin's ``action``.
 
     A crawled product replaces the stored one together with its links, edges and reviews. Stored
     categories and closure pairs stay as they are, and new ones are added. Added reviews are
     numbered on from the highest stored id. Edges that lead to no product yet are kept in the
-    warehouse's staged edges, since a later crawl may bring their target.
+    dataset ``similar_raw``, since a later crawl may bring their target.
     """
-    spark = warehouse.spark
-    (dump, rejected), highest_id = run_together(
-        spark,
-        lambda: split_records(parse_dump(lines)),
-        lambda: stored.reviews.selectExpr("coalesce(max(review_id), -1)").first()[0],
-    )
+    dump, rejected = split_records(parse_dump(lines))
+    highest_id = stored.reviews.selectExpr("coalesce(max(review_id), -1)").first()[0]
     crawled = dump_catalog(dump, first_review_id=highest_id + 1)
 
     def replacing(table: Table) -> DataFrame:
@@ -79,12 +74,7 @@ def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataF
         reviews=replacing(REVIEWS),
         similar_products=known_edges(staged_edges, products),
     )
-    run_together(
-        spark,
-        lambda: warehouse.load(merged),
-        lambda: warehouse.stage_edges(staged_edges),
-        lambda: warehouse.quarantine("records", rejected),
-    )
+    warehouse.load(merged, similar_raw=staged_edges, quarantined_records=rejected)
     return (
         stored.products.selectExpr("asin", "true AS was_stored")
         .join(crawled.products.selectExpr("asin", "true AS was_crawled"), "asin", "full")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.measures import mean_of_parts, mean_parts, or_zero, pooled_mean
 from shelfwork.operators.joins import union_all
 from shelfwork.reports.dashboard import with_product_group
+from shelfwork.storage.scratch import materialize
 
 
 def overall_daily_rating(reviews: DataFrame) -> DataFrame:
@@ -59,10 +60,9 @@ def review_bursts(
 
 def group_month_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Dated reviews by product group and month, with a subtotal per group and a grand total."""
-    # The three levels share this one shuffle. A rollup would lose the total of an empty input.
     per_customer = (
         with_product_group(reviews.where("review_date IS NOT NULL"), products)
-        .groupBy("product_group", F.trunc("review_date", "month").alias("month"), "customer_id")
+        .groupBy("customer_id", "product_group", F.trunc("review_date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_reviews"),
             *mean_parts("rating"),
@@ -70,15 +70,37 @@ def group_month_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
             F.expr("sum(votes) FILTER (WHERE helpful IS NOT NULL) AS votes"),
         )
     )
+    # Marking each customer's first row per level turns distinct counts into sums. A customer has
+    # at most one row per group and month here.
+    in_order = Window.partitionBy("customer_id").orderBy("product_group", "month")
+    is_first = F.row_number().over(in_order) == 1
+    same_group = F.col("product_group").eqNullSafe(F.lag("product_group").over(in_order))
+    first_in = {"month": F.lit(True), "group": is_first | ~same_group, "all": is_first}
+    measures = ("n_reviews", "rating_sum", "rating_count", "helpful", "votes")
+    months = materialize(
+        per_customer.withColumns(
+            {f"new_to_{level}": F.when(first_in[level], F.col("customer_id")) for level in first_in}
+        )
+        .groupBy("product_group", "month")
+        .agg(
+            *(F.sum(measure).alias(measure) for measure in measures),
+            *(F.count(f"new_to_{level}").alias(f"new_to_{level}") for level in first_in),
+        )
+    )
+    # Spark's own rollup would lose the grand total when there are no reviews.
+    levels = {"month": ["product_group", "month"], "group": ["product_group"], "all": []}
+    return union_all(_subtotals(months, level, key) for level, key in levels.items())
+
+
+def _subtotals(months: DataFrame, level: str, key: list[str]) -> DataFrame:
     figures = {
         "n_reviews": or_zero(F.sum("n_reviews")),
-        "n_customers": F.count_distinct("customer_id"),
+        "n_customers": or_zero(F.sum(f"new_to_{level}")),
         "avg_rating": pooled_mean("rating"),
         "helpful_share": F.try_divide(F.sum("helpful"), F.sum("votes")),
     }
-    levels = {"month": ["product_group", "month"], "group": ["product_group"], "all": []}
-    return union_all(
-        per_customer.groupBy(*key)
+    return (
+        months.groupBy(key)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .selectExpr(
             f"'{level}' AS level",
@@ -86,7 +108,6 @@ def group_month_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
             "month AS review_month" if "month" in key else "date(NULL) AS review_month",
             *figures,
         )
-        for level, key in levels.items()
     )
 
 

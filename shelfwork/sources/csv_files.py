@@ -7,16 +7,20 @@ and white space are ordinary characters, and an empty field is null.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.concurrency import map_together
+from shelfwork.concurrency import run_together
 from shelfwork.functions.csv import split_line
 from shelfwork.functions.text import null_if_empty
 from shelfwork.model import TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
+from shelfwork.operators.repeats import flag_repeats
 from shelfwork.operators.running import number_rows
-from shelfwork.sources.text_files import scan_text
+from shelfwork.sources.text_files import path_part, scan_text
+from shelfwork.storage.folders import NumberedFolders
 from shelfwork.storage.scratch import materialize
 
 # The lines of one export and table make up a file.
@@ -34,7 +38,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     # The writer quotes a first field that starts with the comment sign, by default '#'.
-    rows.write.options(**_DIALECT, comment="\uffff").csv(path, mode="overwrite")
+    rows.write.options(**_DIALECT, comment="\uffff").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -43,13 +47,21 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return reader.csv(path, multiLine=True, mode="FAILFAST")
 
 
-def export_catalog(catalog: Catalog, folder: str) -> None:
-    """Write each table as a CSV dataset at ``folder/<table>``, replacing an earlier export."""
-    map_together(
-        catalog.products.sparkSession,
-        lambda table: write_csv(catalog[table].select(table.columns), f"{folder}/{table.name}"),
-        TABLES.values(),
-    )
+def export_catalog(catalog: Catalog, folder: str, **datasets: DataFrame) -> str:
+    """Publish a new ``export_<n>`` under ``folder`` with a CSV dataset per table; return its path.
+
+    ``datasets`` are stored with it as Parquet, under their names.
+    """
+    spark = catalog.products.sparkSession
+    exports = NumberedFolders(spark, folder, "export")
+    tables = {name: catalog[table].select(table.columns) for name, table in TABLES.items()}
+    with exports.publishing() as draft:
+        run_together(
+            spark,
+            *(partial(write_csv, rows, f"{draft}/{name}") for name, rows in tables.items()),
+            *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in datasets.items()),
+        )
+    return exports.latest()
 
 
 def import_catalog(spark: SparkSession, folder: str) -> Catalog:
@@ -68,20 +80,32 @@ def exported_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of unchecked files ``folder/<export>/<table>.csv``, plain or compressed.
+    """The lines of the unchecked exports under ``folder``, in the form of the ``csv_lines`` table.
 
-    The result has the columns of the ``csv_lines`` table. Bytes that are not UTF-8 become U+FFFD.
+    A table is a file ``<export>/<table>.csv``, or a folder ``<export>/<table>`` of parts as
+    ``export_catalog`` leaves it. Files may be compressed. Bytes that are not UTF-8 become U+FFFD.
     """
+    file, parent = path_part(1), path_part(2)
+    is_part = file.startswith("part-")
     scanned = materialize(
-        scan_text(spark.read, folder).select(
-            F.col("folder").alias("export_name"),
-            F.substring_index("file", ".", 1).alias("table_name"),
+        scan_text(spark.read, folder, "*.csv*").select(
+            F.when(is_part, path_part(3)).otherwise(parent).alias("export_name"),
+            F.when(is_part, parent).otherwise(F.substring_index(file, ".", 1)).alias("table_name"),
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
+            file.alias("file"),
             "split_start",
             F.monotonically_increasing_id().alias("counter"),
         )
     ).where(F.col("table_name").isin(*TABLES))
-    numbered = number_rows(scanned, "line_id", group=[], order=[*CSV_FILE, "split_start", "counter"])
+    headers = (
+        scanned.where("split_start = 0")
+        .groupBy(*CSV_FILE, "file")
+        .agg(F.min("counter").alias("counter"))
+    )
+    later_headers = flag_repeats(headers, CSV_FILE, ["file"]).where("is_repeat")
+    lines = scanned.join(later_headers, "counter", "left_anti")
+    order = [*CSV_FILE, "file", "split_start", "counter"]
+    numbered = number_rows(lines, "line_id", group=[], order=order)
     return materialize(numbered.select("line_id", *CSV_FILE, "line"))
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.sources.text_files import scan_text, unescape
+from shelfwork.sources.text_files import path_part, scan_text, unescape
 from shelfwork.storage.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 
-_COMPRESSED = ("gz", "bz2")
+_COMPRESSION_SUFFIXES = (".gz", ".bz2")
 _PARTS_FOLDER = "file_name="
 _MAX_PART_BYTES = 2**40
 
@@ -35,19 +35,19 @@ def decode_dump_text(scanned: DataFrame) -> DataFrame:
     A dump's lines are in order by segment, then line id. They are saved, so that each file is
     unpacked once and every later step sees the same ids.
     """
-    in_parts = F.col("folder").startswith(_PARTS_FOLDER)
-    file_name = (
-        F.when(in_parts, unescape(F.substr("folder", F.lit(len(_PARTS_FOLDER) + 1))))
-        .when(F.col("suffix").isin(*_COMPRESSED), F.expr("left(file, length(file) - length(suffix) - 1)"))
-        .otherwise(F.col("file"))
-    )
-    part = F.when(in_parts, F.expr("bigint(substring_index(substr(file, length('part-') + 1), '-', 1))"))
+    folder, file = F.col("folder"), F.col("file")
+    in_parts = folder.startswith(_PARTS_FOLDER)
+    file_name = F.when(in_parts, unescape(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1))))
+    for suffix in _COMPRESSION_SUFFIXES:
+        file_name = file_name.when(file.endswith(suffix), F.left(file, F.length(file) - len(suffix)))
+    part_no = F.substring_index(F.substring_index(file, "-", 2), "-", -1).cast("bigint")
+    segment = F.when(in_parts, part_no * _MAX_PART_BYTES).otherwise(0) + F.col("split_start")
     is_ascii = F.expr("octet_length(value) = length(value) AND is_valid_utf8(value)")
     decoded = F.decode(F.col("value").cast("binary"), ENCODING)
     return materialize(
-        scanned.withColumn("suffix", F.substring_index("file", ".", -1)).select(
-            file_name.alias("file_name"),
-            (part.otherwise(0) * _MAX_PART_BYTES + F.col("split_start")).alias("segment"),
+        scanned.withColumns({"folder": path_part(2), "file": path_part(1)}).select(
+            file_name.otherwise(file).alias("file_name"),
+            segment.alias("segment"),
             F.monotonically_increasing_id().alias("line_id"),
             F.when(is_ascii, F.col("value")).otherwise(decoded).alias("line"),
         )

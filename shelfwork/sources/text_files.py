@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The undecoded lines of all files under ``path``, compressed or not.
+def scan_text(
+    reader: DataFrameReader | DataStreamReader, path: str, names: str | None = None
+) -> DataFrame:
+    """The undecoded lines of the files under ``path``, or of those that match the glob ``names``.
 
-    Columns: ``folder`` and ``file`` (the last two parts of the file's path), ``split_start``
-    (the byte at which the piece that one task reads begins) and ``value``.
+    Columns: the file's ``path``, ``split_start`` (the byte at which the piece that one task reads
+    begins) and ``value``. Compressed files are unpacked.
     """
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        unescape(folder).alias("folder"),
-        unescape(F.col("_metadata.file_name")).alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        "value",
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    return lines.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value"
     )
 
 
+def path_part(from_end: int) -> Column:
+    """A part of the scanned ``path``: 1 is the file's name, 2 that of its folder, and so on."""
+    return unescape(F.substring_index(F.substring_index("path", "/", -from_end), "/", 1))
+
+
 def unescape(name: Column) -> Column:
     """Undo the percent-escapes in a part of a path."""
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfwork.operators.joins import with_keys_of, without_keys_of
 from shelfwork.operators.ranking import last_per_key
-from shelfwork.storage.folders import Folder, publishing
+from shelfwork.storage.folders import NumberedFolders
 
 # The batch number of the rows that a table starts from. Streams count their batches from 0.
 SEED_BATCH = -1
@@ -26,13 +26,11 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._folder = Folder(spark, folder)
+        self._folders = NumberedFolders(spark, folder, "batch")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the published batches, in ascending order."""
-        names = [name for name in self._folder.names() if name.startswith("batch_")]
-        numbers = sorted(int(name.removeprefix("batch_")) for name in names)
-        return [batch for batch in numbers if before is None or batch < before]
+        return [batch for batch in self._folders.numbers() if before is None or batch < before]
 
     def append(self, batch: int, rows: DataFrame) -> None:
         published = self.batches()
@@ -40,17 +38,16 @@ class AppendTable:
             return
         if published and batch < published[-1]:
             raise ValueError(f"batch {batch} cannot follow batch {published[-1]}")
-        with publishing(self.spark, self._folder.path, f"batch_{batch}") as draft:
+        with self._folders.publishing(batch) as draft:
             rows.select(self.schema.names).write.parquet(draft)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_batch(*self.batches(before))
 
     def read_batch(self, *batches: int) -> DataFrame:
-        paths = [f"{self._folder.path}/batch_{batch}" for batch in batches]
-        if not paths:
+        if not batches:
             return self.spark.sql("SELECT 0 LIMIT 0").to(self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folders.path, batches))
 
 
 class KeyedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,10 +25,6 @@ class Folder:
     def absolute_path(self) -> str:
         return self._files.makeQualified(self._hadoop_path).toString()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in it."""
-        self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
-
     def names(self) -> list[str]:
         """The sorted names of its entries; none if it does not exist."""
         if not self.exists():
@@ -57,16 +54,41 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._hadoop_path)
 
 
-@contextmanager
-def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
-    """Give a hidden path to write to, and rename it to ``parent/name`` if all goes well.
+class NumberedFolders:
+    """Folders ``<prefix>_<number>`` under one parent, each written once and never changed.
 
-    Readers see the whole folder or none of it wherever renaming is atomic, as on HDFS.
+    This is how the library stores output without ever deleting what was there before. There
+    must be only one writer at a time.
     """
-    draft = OwnFolder(spark, parent, "_draft")
-    try:
-        yield draft.path
-        draft.move_to(Folder(spark, f"{parent}/{name}"))
-    except Exception:
-        draft.remove()
-        raise
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._parent = Folder(spark, parent)
+        self._prefix = prefix
+
+    def numbers(self) -> list[int]:
+        """The numbers of the published folders, in ascending order."""
+        names = (re.fullmatch(rf"{self._prefix}_(-?\d+)", name) for name in self._parent.names())
+        return sorted(int(name[1]) for name in names if name)
+
+    def path(self, number: int) -> str:
+        return f"{self._parent.path}/{self._prefix}_{number}"
+
+    def latest(self) -> str:
+        return self.path(self.numbers()[-1])
+
+    @contextmanager
+    def publishing(self, number: int | None = None) -> Iterator[str]:
+        """Give a hidden path to write to, which becomes this or the next folder if all goes well.
+
+        Readers see the whole folder or none of it wherever renaming is atomic, as on HDFS.
+        """
+        spark = self._parent.spark
+        if number is None:
+            number = max(self.numbers(), default=0) + 1
+        draft = OwnFolder(spark, self._parent.path, "_draft")
+        try:
+            yield draft.path
+            draft.move_to(Folder(spark, self.path(number)))
+        except Exception:
+            draft.remove()
+            raise

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.concurrency import map_together
-from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, TABLES, Catalog, Table
+from shelfwork.concurrency import map_together, run_together
+from shelfwork.model import CHILD_TABLES, PARENT_TABLES, TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.reports.views import VIEWS
-from shelfwork.storage.folders import Folder
+from shelfwork.storage.folders import Folder, NumberedFolders
 
 
 class Warehouse:
     """The tables under one folder, as a database of the session's catalog.
 
+    Each load is published whole or not at all as a new folder ``load_<n>``, and a table points
+    to the latest load that has it. Earlier loads are left in place for their owner to expire.
+
     Without a ``database`` name, one is derived from the folder so that two warehouses never
     collide. ``scope`` names text columns that every table gets in front of its own, for a
     warehouse that holds many independent catalogs.
@@ -32,74 +36,69 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = Folder(spark, folder).absolute_path()
-        self.database = database or f"catalog_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        self.scope = tuple(scope)
+        digest = hashlib.sha256(self.folder.encode()).hexdigest()
+        self.database = database or f"catalog_{digest[:16]}"
         if not self.database.isidentifier():
             raise ValueError(f"not a valid database name: {self.database!r}")
+        self.scope = tuple(scope)
+        self._loads = NumberedFolders(spark, self.folder, "load")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> Warehouse:
         """Register a warehouse that was loaded earlier, perhaps by another application."""
-        missing = TABLES.keys() - set(Folder(spark, folder).names())
-        if missing:
-            raise FileNotFoundError(f"{folder} lacks the tables {', '.join(sorted(missing))}")
-        warehouse = cls(spark, folder, database)
-        warehouse.create_tables()
-        warehouse.publish_views()
+        stored_columns = cls(spark, folder).dataset("products").columns
+        scope = [column for column in stored_columns if column not in TABLES["products"].columns]
+        warehouse = cls(spark, folder, database, scope)
+        warehouse.register()
         return warehouse
 
-    def create_tables(self) -> None:
-        """Declare the database and those of the six tables that it does not have yet."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
-            {"folder": self.folder},
-        )
-        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
-        if location != unquote(self.folder):
-            raise ValueError(f"database {self.database} belongs to another folder: {location}")
-        scope = "".join(f"{column} string, " for column in self.scope)
-        for name, table in TABLES.items():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({scope}{table.schema})"
-                " USING parquet LOCATION :folder",
-                {"folder": f"{self.folder}/{name}"},
+    def load(self, catalog: Catalog, **datasets: DataFrame) -> None:
+        """Replace the rows of all six tables; see ``replace``."""
+        self.replace({table: catalog[table] for table in TABLES.values()}, **datasets)
+
+    def replace(self, tables: Mapping[Table, DataFrame], **datasets: DataFrame) -> None:
+        """Replace the rows of some tables in one load, writing parents before children.
+
+        ``datasets`` are stored with the load under their names, such as the rows it rejected.
+        """
+        with self._loads.publishing() as draft:
+            run_together(
+                self.spark,
+                partial(self._write_tables, tables, draft),
+                *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in datasets.items()),
             )
+        self.register()
 
-    def publish_views(self) -> None:
-        """Define the summary views. They store nothing and follow their tables."""
+    def register(self) -> None:
+        """Declare the tables if absent, point them to their latest rows, and define the views."""
+        self._sql_at(f"CREATE DATABASE IF NOT EXISTS {self.database}", self.folder)
+        home = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if home != unquote(self.folder):
+            raise ValueError(f"database {self.database} belongs to another folder: {home}")
+
+        scope = "".join(f"{column} string, " for column in self.scope)
+        for table in TABLES.values():
+            name = f"{self.database}.{table.name}"
+            location = self.location(table.name) or f"{self.folder}/not_loaded"
+            if self.spark.catalog.tableExists(name):
+                self._sql_at(f"ALTER TABLE {name} SET", location)
+            else:
+                self._sql_at(f"CREATE TABLE {name} ({scope}{table.schema}) USING parquet", location)
         for view in VIEWS:
             query = view.sql(self.database, self.scope)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view.name} AS {query}")
 
-    def load(self, catalog: Catalog) -> None:
-        """Replace the rows of all tables, parents before children, and publish the views."""
-        self.create_tables()
-        for tables in (PARENT_TABLES, CHILD_TABLES):
-            map_together(self.spark, lambda table: self.replace(table, catalog[table]), tables)
-        self.publish_views()
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        writer = in_storage_order(table, rows, self.scope).write
-        writer.insertInto(f"{self.database}.{table.name}", overwrite=True)
-
-    def stage_edges(self, edges: DataFrame) -> None:
-        """Keep the edges as they were listed, since a later crawl may bring missing targets."""
-        writer = edges.select(SIMILAR_PRODUCTS.columns).write
-        writer.parquet(f"{self.folder}/similar_raw", mode="overwrite")
+    def location(self, name: str) -> str | None:
+        """Where the latest rows of a table or dataset lie, if any load has it."""
+        paths = (f"{self._loads.path(load)}/{name}" for load in reversed(self._loads.numbers()))
+        return next((path for path in paths if Folder(self.spark, path).exists()), None)
 
-    def staged_edges(self) -> DataFrame:
-        """The unchecked edges if they were kept, else those of the edge table."""
-        staged = Folder(self.spark, f"{self.folder}/similar_raw")
-        if not staged.exists():
-            return self.table(SIMILAR_PRODUCTS.name)
-        return self.spark.read.schema(SIMILAR_PRODUCTS.schema).parquet(staged.path)
-
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Keep the rows that the latest load rejected at ``quarantine/<name>``."""
-        rows.write.parquet(f"{self.folder}/quarantine/{name}", mode="overwrite")
-
-    def quarantined(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/quarantine/{name}")
+    def dataset(self, name: str) -> DataFrame:
+        """The latest rows that were stored with a load under this name."""
+        location = self.location(name)
+        if location is None:
+            raise FileNotFoundError(f"no load in {self.folder} has {name}")
+        return self.spark.read.parquet(location)
 
     def table(self, name: str) -> DataFrame:
         """A table or view by its name."""
@@ -115,8 +114,16 @@ class Warehouse:
         )
         return rows.groupBy(rows.columns).count().withColumnRenamed("count", "row_count")
 
+    def _write_tables(self, tables: Mapping[Table, DataFrame], folder: str) -> None:
+        def write(table: Table) -> None:
+            fields = (f"{field.sql_type}({field.name}) AS {field.name}" for field in table.fields)
+            # Sorted files let a lookup of one product skip nearly all of their pages.
+            lookup = "asin" if "asin" in table.columns else table.key[0]
+            rows = tables[table].selectExpr(*self.scope, *fields)
+            rows.sortWithinPartitions(*self.scope, lookup).write.parquet(f"{folder}/{table.name}")
+
+        for generation in (PARENT_TABLES, CHILD_TABLES):
+            map_together(self.spark, write, (table for table in generation if table in tables))
 
-def in_storage_order(table: Table, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The table's columns, each file sorted so that looking up one product skips most pages."""
-    lookup = "asin" if "asin" in table.columns else table.key[0]
-    return rows.select(*scope, *table.columns).sortWithinPartitions(*scope, lookup)
+    def _sql_at(self, statement: str, location: str) -> None:
+        self.spark.sql(f"{statement} LOCATION :location", {"location": location})

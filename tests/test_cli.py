@@ -3,28 +3,40 @@ from __future__ import annotations
 import pytest
 
 from shelfwork.cli import main, named_queries
+from shelfwork.model import TABLES
+from shelfwork.storage.warehouse import Warehouse
+from tests.comparison import assert_rows
 from tests.golden import GOLDEN_DUMP, P1, write_dump
 
 
 def test_load_merge_ask_and_report(spark, tmp_path, capsys):
-    first, second, reports = (str(tmp_path / name) for name in ("first", "second", "reports"))
-    main(["ingest", "--input", write_dump(tmp_path / "dump.gz"), "--output", first])
+    catalog, reports = str(tmp_path / "catalog"), str(tmp_path / "reports")
+    main(["ingest", "--input", write_dump(tmp_path / "dump.gz"), "--warehouse", catalog])
     recrawl = write_dump(tmp_path / "new.txt", "\n\nId: 6\nASIN: ZZZZZZZZZZ")
-    main(["merge", "--input", recrawl, "--warehouse", first, "--output", second])
+    main(["merge", "--input", recrawl, "--warehouse", catalog])
     capsys.readouterr()
 
-    main(["sql", "--warehouse", second, "SELECT max(total_similar) AS most FROM similar_count"])
+    main(["sql", "--warehouse", catalog, "SELECT max(total_similar) AS most FROM similar_count"])
     assert "|   5|" in capsys.readouterr().out
-    main(["dashboard", "--warehouse", second, "--product", P1, "--output", reports])
+    main(["dashboard", "--warehouse", catalog, "--product", P1, "--output", reports])
     assert "| 2001-07-04|       3.5|" in capsys.readouterr().out
-    assert len(list((tmp_path / "reports").iterdir())) == 8
+    assert len(list((tmp_path / "reports" / "dashboard_1").iterdir())) == 8
+
+
+def test_a_dump_is_loaded_by_way_of_csv(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 3})
+    exports, catalog = str(tmp_path / "exports"), str(tmp_path / "catalog")
+    main(["to-csv", "--input", write_dump(tmp_path / "dump.gz"), "--output", exports])
+    main(["load-csv", "--input", exports, "--warehouse", catalog])
+    expected = [("export_1", *table) for table in zip(TABLES, [6, 6, 5, 12, 8, 5])]
+    assert_rows(Warehouse.open(spark, catalog).row_counts(), expected)
 
 
 def test_a_faulty_dump_ends_with_a_message(spark, tmp_path):
     dump = write_dump(tmp_path / "dump.gz", GOLDEN_DUMP.replace("Id:   3", "Id: three"))
     with pytest.raises(SystemExit, match="bad_id"):
-        main(["ingest", "--input", dump, "--output", str(tmp_path / "catalog")])
-    with pytest.raises(SystemExit, match="lacks the tables"):
+        main(["ingest", "--input", dump, "--warehouse", str(tmp_path / "catalog")])
+    with pytest.raises(SystemExit, match="no load"):
         main(["sql", "--warehouse", str(tmp_path / "catalog"), "SELECT 1"])
 
 

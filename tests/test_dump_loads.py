@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwork.definitions import definition
 from shelfwork.dump import framing
@@ -148,11 +149,20 @@ def test_loading_again_with_quarantine_replaces_the_rows(spark, golden, tmp_path
     for name in TABLES:
         assert_rows(warehouse.table(name), rows(golden.table(name)))
     assert_rows(
-        warehouse.quarantined("records").select("record_no", "reasons"),
+        warehouse.dataset("quarantined_records").select("record_no", "reasons"),
         [(7, ["repeated_key"]), (8, ["bad_id", "missing_asin"])],
     )
-    assert_rows(warehouse.quarantined("product_categories"), [(P5, "2", 1, "repeated_key")])
-    assert_rows(warehouse.quarantined("similar_products"), [(P1, P2, 1, "repeated_key")])
+    assert_rows(warehouse.dataset("quarantined_links"), [(P5, "2", 1, "repeated_key")])
+    assert_rows(warehouse.dataset("quarantined_edges"), [(P1, P2, 1, "repeated_key")])
+
+
+def test_a_load_that_breaks_off_leaves_the_last_one_in_place(spark, golden):
+    catalog = golden.catalog()
+    failing = catalog.reviews.withColumn("votes", F.raise_error("outage"))
+    with pytest.raises(Exception, match="outage"):
+        golden.load(replace(catalog, products=catalog.products.limit(1), reviews=failing))
+    counts = Warehouse.open(spark, golden.folder).row_counts()
+    assert_rows(counts, list(zip(TABLES, [6, 6, 5, 12, 8, 5])))
 
 
 def test_constraint_violations(spark, golden):
@@ -183,26 +193,27 @@ def test_merging_a_recrawl_twice(spark, golden, tmp_path):
         "|Renamed[1]|Fresh[7]|Subjects[2]\nreviews: t 1 d 1\n   2020-1-1 c C9 r 5 v 0"
     )
     lines = read_dump_files(spark, write_dump(tmp_path / "recrawl.txt", recrawl))
-    once, twice = (Warehouse(spark, str(tmp_path / name)) for name in ("once", "twice"))
-    actions = merge_dump(lines, golden.catalog(), once)
+    merged = Warehouse(spark, str(tmp_path / "catalog"))
+    actions = merge_dump(lines, golden.catalog(), merged)
     assert_rows(actions.where("action != 'kept'"), [(P1, "replaced"), ("NEW", "inserted")])
-    assert_rows(once.table("reviews").select("review_id", "asin"), [(6, P2), (7, P3), (8, "NEW")])
-    assert_rows(once.table("categories").where("category_id IN (1, 7)"), [("Books", "1"), ("Fresh", "7")])
-    assert ("1", "2", 1) in rows(once.table("category_closure"))
-    assert ("NEW", "LATER") in rows(once.staged_edges())
-    assert_rows(constraint_violations(once.catalog()), [])
-    merge_dump(lines, once.catalog(), twice)
-    assert_rows(product_summaries(twice), rows(product_summaries(once)))
+    assert_rows(merged.table("reviews").select("review_id", "asin"), [(6, P2), (7, P3), (8, "NEW")])
+    assert_rows(merged.table("categories").where("category_id IN (1, 7)"), [("Books", "1"), ("Fresh", "7")])
+    assert ("1", "2", 1) in rows(merged.table("category_closure"))
+    assert ("NEW", "LATER") in rows(merged.dataset("similar_raw"))
+    assert_rows(constraint_violations(merged.catalog()), [])
+    after_first_merge = rows(product_summaries(merged))
+    merge_dump(lines, merged.catalog(), merged)
+    assert_rows(product_summaries(merged), after_first_merge)
 
 
 def test_csv_quotes_only_commas_and_quotes(spark, tmp_path):
     names = [f"{chr(code)}x{chr(code)}" for code in range(256) if chr(code) not in "\n\r|"]
     path = "".join(f"|{name}[{number}]" for number, name in enumerate(names))
     dump = write_dump(tmp_path / "d.gz", f"\n\nId: 1\nASIN: #1\nsimilar: 2 Z Z\n{path}\nId: bad")
-    convert_to_csv(spark, dump, str(tmp_path / "csv"))
+    export = convert_to_csv(spark, dump, str(tmp_path / "csv"))
     written = {",x,": '",x,"', '"x"': '"""x"""'}
     assert_rows(
-        exported_lines(spark, str(tmp_path / "csv")).where("table_name != 'category_closure'"),
+        exported_lines(spark, export).where("table_name != 'category_closure'"),
         [("categories", f"{written.get(name, name)},{number}") for number, name in enumerate(names)]
         + [("products", "1,#1,,,,"), ("product_categories", f"#1,{len(names) - 1}")]
         + [("similar_products", "#1,Z")] * 2,

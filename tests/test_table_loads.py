@@ -21,8 +21,7 @@ from tests.tables import file_stamps
 
 def test_csv_round_trip_changes_only_empty_strings(spark, odd_dir, tmp_path):
     catalog = read_catalog(spark, odd_dir)
-    export_catalog(catalog, str(tmp_path))
-    read_back = import_catalog(spark, str(tmp_path))
+    read_back = import_catalog(spark, export_catalog(catalog, str(tmp_path)))
     for table in TABLES.values():
         assert_rows(read_back[table], rows(catalog[table].replace("", None)))
 
@@ -47,17 +46,17 @@ def test_export_files_are_loaded_or_quarantined(spark, tmp_path):
     assert_rows(warehouse.table("products"), [("spring sale", 1, "a", "x�,", None, None, None)])
     assert_rows(warehouse.table("rating_count"), [("spring sale", "a", 1, 5.0)])
     assert_rows(
-        warehouse.quarantined("lines").select("line", "outcome"),
+        warehouse.dataset("quarantined_lines").select("line", "outcome"),
         [("2,a,,,,", "repeated_key"), ("x,b,,,,", "bad_value"), ("2,b,,,,,", "orphan")],
     )
 
 
 def test_a_stopped_load_is_finished_without_rewriting_anything(spark, odd_dir, tmp_path):
-    source, target = read_catalog(spark, odd_dir), str(tmp_path)
+    source, target = read_catalog(spark, odd_dir), Warehouse(spark, str(tmp_path))
     failing = source.reviews.withColumn("votes", F.expr("IF(rating = 3, raise_error('outage'), 0)"))
     with pytest.raises(Exception, match="outage"):
         catalog_loads.resume_load(replace(source, reviews=failing), target)
-    assert not (tmp_path / "reviews").exists()
+    assert target.table("reviews").isEmpty()
 
     after_stop = file_stamps(tmp_path)
     assert catalog_loads.resume_load(source, target) == ["reviews", "similar_products"]
@@ -71,7 +70,7 @@ def test_a_stopped_load_is_finished_without_rewriting_anything(spark, odd_dir, t
         kept = catalog_loads.consistent_rows(source, table).count()
         expected.append((table.name, kept, source[table].count() - kept, run))
     assert_rows(catalog_loads.load_report(source, target), expected)
-    violations = constraint_violations(Warehouse.open(spark, target).catalog())
+    violations = constraint_violations(target.catalog())
     assert_rows(violations.where("problem != 'bad_value'"), [])
 
 
@@ -86,14 +85,13 @@ def test_running_again_changes_nothing(spark, odd_dir, tmp_path, name):
 
 def test_views_follow_their_tables(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database="named_catalog")
-    warehouse.create_tables()
-    warehouse.publish_views()
+    warehouse.register()
     total = "SELECT sum(total_reviews) FROM named_catalog.rating_count"
     assert rows(spark.sql(total)) == [(None,)]
-    warehouse.replace(TABLES["reviews"], read_catalog(spark, odd_dir).reviews)
+    warehouse.replace({TABLES["reviews"]: read_catalog(spark, odd_dir).reviews})
     assert rows(spark.sql(total)) == [(500,)]
     with pytest.raises(ValueError, match="another folder"):
-        Warehouse(spark, str(tmp_path / "elsewhere"), database="named_catalog").create_tables()
+        Warehouse(spark, str(tmp_path / "elsewhere"), database="named_catalog").register()
 
 
 def test_upserts_ignore_the_order_and_repeats_of_batches(spark, odd_dir, tmp_path):
