@@ -118,7 +118,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job_class, feed, needs_products = _STREAMS[args.job]
     if needs_products and not args.data:
         raise SystemExit(f"{args.job} needs --data for the products table")
-    job = job_class(read_table(spark, args.data, "products") if needs_products else spark, args.output)
+    basis = read_table(spark, args.data, "products") if needs_products else spark
+    job = job_class(basis, args.output)
     stream = stream_feed(spark, feed, args.input) if feed else stream_dump_files(spark, args.input)
     if args.every:
         job.start(stream, args.every).awaitTermination()

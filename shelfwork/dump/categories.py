@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.dump.framing import BLOCK_BITS, RECORD
-from shelfwork.dump.parsing import Dump
+from shelfwork.dump.records import Dump
 from shelfwork.functions.text import null_if_empty
 from shelfwork.operators.running import number_rows
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.dump.categories import path_nodes
 from shelfwork.dump.framing import RECORD
-from shelfwork.dump.parsing import REVIEW_FIELDS, Dump, well_formed
+from shelfwork.dump.lines import REVIEW_TOKENS
+from shelfwork.dump.records import Dump, well_formed
 from shelfwork.model import PRODUCT_ATTRIBUTES, REVIEWS
 from shelfwork.operators.ranking import first_per_key
 from shelfwork.operators.running import RUN_BITS, aggregate_before
@@ -75,7 +76,7 @@ def nested_records(dump: Dump) -> DataFrame:
     """One wide row per record, with its similar codes, paths and reviews in written order."""
     paths = F.expr("collect_list(struct(line_no, value)) FILTER (WHERE kind = 'path')")
     reviews = F.expr(
-        f"collect_list(struct(line_no, struct({', '.join(REVIEW_FIELDS)}) AS review))"
+        f"collect_list(struct(line_no, struct({', '.join(REVIEW_TOKENS)}) AS review))"
         " FILTER (WHERE kind = 'review')"
     )
     # The Id line stands in for records without paths or reviews, which get empty lists.

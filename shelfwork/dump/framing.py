@@ -35,8 +35,8 @@ def frame_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``file_name``, ``line`` and a ``line_id`` that ascends within the file, or
     within its ``segment`` if there is such a column. The result has ``file_name``, ``record_no``
     and ``line_no`` (both counted from 1 in the file), the stripped ``text``, and whether it was
-    ``indented``. A sound ``reviews:`` line and the lines it announces have ``reviews_left``, the
-    number of announced lines after them.
+    ``indented``. A line ``is_announced`` if a ``reviews:`` line says that it is a review. Both
+    have ``reviews_left``, the number of announced lines after them.
     """
     marked = _mark(lines)
     so_far = (
@@ -63,6 +63,7 @@ def frame_lines(lines: DataFrame) -> DataFrame:
             strip("line").alias("text"),
             F.col("line").startswith("   ").alias("indented"),
             reviews_left.alias("reviews_left"),
+            F.expr("line_no <= last_review AND announced IS NULL AS is_announced"),
         )
     )
 

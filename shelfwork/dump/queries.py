@@ -9,14 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.dump import categories, extraction
 from shelfwork.dump.framing import RECORD
-from shelfwork.dump.parsing import (
-    Dump,
-    dump_records,
-    line_census,
-    parse_dump,
-    record_faults,
-    well_formed,
-)
+from shelfwork.dump.lines import line_census
+from shelfwork.dump.records import Dump, dump_records, parse_dump, record_faults, well_formed
 from shelfwork.model import REVIEWS
 from shelfwork.sources.tables import read_table
 from shelfwork.storage.scratch import materialize

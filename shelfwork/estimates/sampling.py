@@ -24,10 +24,11 @@ def sample_products(catalog: Catalog, fraction: float = 0.1, seed: int = 0) -> C
         return rows.where(uniform < fraction)
 
     products = drawn(catalog.products)
+    edges = drawn(drawn(catalog.similar_products), "similar_asin")
     return replace(
         catalog,
         products=products,
         product_categories=of_known_products(drawn(catalog.product_categories), products),
         reviews=of_known_products(drawn(catalog.reviews), products),
-        similar_products=known_edges(drawn(drawn(catalog.similar_products), "similar_asin"), products),
+        similar_products=known_edges(edges, products),
     )

@@ -54,11 +54,13 @@ def audience_overlap(reviews: DataFrame, products: DataFrame) -> DataFrame:
     later = audiences.where("number > 1").selectExpr(
         "product_group AS group_b", "sketch AS other", "explode(sequence(1, number - 1)) AS number"
     )
+    either = F.theta_union("sketch", "other", THETA_BITS)
+    both = F.theta_intersection("sketch", "other")
     return audiences.join(later, "number").select(
         F.col("product_group").alias("group_a"),
         "group_b",
-        F.theta_sketch_estimate(F.theta_union("sketch", "other", THETA_BITS)).alias("approx_either"),
-        F.theta_sketch_estimate(F.theta_intersection("sketch", "other")).alias("approx_both"),
+        F.theta_sketch_estimate(either).alias("approx_either"),
+        F.theta_sketch_estimate(both).alias("approx_both"),
     )
 
 
@@ -95,7 +97,9 @@ def frequent_keys(reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
     a second counts only those. The long tail of keys is never shuffled.
     """
     found = reviews.stat.freqItems(["customer_id", "asin"], min_share / 2)
-    candidates = _by_kind(found, "codes").selectExpr("kind", "explode(codes) AS code", "true AS found")
+    candidates = _by_kind(found, "codes").selectExpr(
+        "kind", "explode(codes) AS code", "true AS found"
+    )
     counts = (
         _by_kind(reviews.select("customer_id", "asin"), "code")
         .where("code IS NOT NULL")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from shelfwork.operators.joins import of_known_products
 
 
-def edges_to_products(edges: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def edges_to_products(
+    edges: DataFrame, products: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """The edges whose target is a product with the same ``scope`` values."""
     targets = products.selectExpr(*scope, "asin AS similar_asin")
     return edges.join(targets, [*scope, "similar_asin"], "left_semi").select(edges.columns)

@@ -63,9 +63,8 @@ def _nearby_leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
 def product_components(graph: ProductGraph) -> DataFrame:
     """Each product's family: all that a chain of edges joins it to, named by its smallest asin."""
     labels = connected_components(graph.edges, graph.edge_count)
-    members = materialize(
-        graph.nodes.join(labels, "node", "left").selectExpr("asin", "coalesce(label, node) AS label")
-    )
+    labelled = graph.nodes.join(labels, "node", "left")
+    members = materialize(labelled.selectExpr("asin", "coalesce(label, node) AS label"))
     families = materialize(
         members.groupBy("label").agg(
             F.min("asin").alias("component"), F.count("*").alias("component_size")

@@ -40,7 +40,7 @@ def shortest_depths(links: DataFrame) -> DataFrame:
 
 
 def closure_gaps(closure: DataFrame) -> DataFrame:
-    """The pairs that the closure's depth-1 rows imply, but that it lacks or has at another depth."""
+    """The pairs that the closure's depth-1 rows imply but that it lacks or misplaces."""
     stored = closure.selectExpr(
         "ancestor_id", "descendant_id", "depth AS stored_depth", "'other_depth' AS problem"
     )

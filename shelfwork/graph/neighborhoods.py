@@ -79,10 +79,13 @@ def edge_affinity(edges: DataFrame, products: DataFrame, links: DataFrame) -> Da
     )
     # Both directions of an edge are judged together. The end with fewer links asks the other.
     pairs = materialize(
-        edges.groupBy(
-            F.expr("least(asin, similar_asin) AS low"), F.expr("greatest(asin, similar_asin) AS high")
+        edges.selectExpr(
+            "least(asin, similar_asin) AS low",
+            "greatest(asin, similar_asin) AS high",
+            "asin < similar_asin AS up",
         )
-        .agg(F.expr("bool_or(asin < similar_asin) AS up"), F.expr("bool_or(asin > similar_asin) AS down"))
+        .groupBy("low", "high")
+        .agg(F.expr("bool_or(up) AS up"), F.expr("bool_or(NOT up) AS down"))
         .join(ends.toDF("low", "low_group", "low_links"), "low")
         .join(ends.toDF("high", "high_group", "high_links"), "high")
     )
@@ -136,6 +139,6 @@ def clustering(edges: DataFrame, products: DataFrame) -> DataFrame:
         products.select("asin")
         .join(degrees.toDF("asin", "degree"), "asin", "left")
         .join(triangles, "asin", "left")
-        .withColumn("clustering", F.expr("try_divide(2 * triangles, double(degree) * (degree - 1))"))
+        .withColumn("clustering", F.expr("try_divide(2 * triangles / degree, degree - 1)"))
         .fillna(0)
     )

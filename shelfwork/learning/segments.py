@@ -34,13 +34,13 @@ def customer_segments(reviews: DataFrame, n_segments: int = 8) -> DataFrame:
         ),
         count=F.count("*"),
         **{f"{name}_mean": F.expr(f"avg({value})") for name, value in _COORDINATES.items()},
-        **{f"{name}_spread": F.expr(f"stddev_pop({value})") for name, value in _COORDINATES.items()},
+        **{f"{name}_sd": F.expr(f"stddev_pop({value})") for name, value in _COORDINATES.items()},
     )
     totals = customers.totals
     if not totals["count"]:
         return customers.rows.withColumn("segment", F.lit(0))
     standardized = (
-        (F.expr(value) - totals[f"{name}_mean"]) / (totals[f"{name}_spread"] or 1.0)
+        (F.expr(value) - totals[f"{name}_mean"]) / (totals[f"{name}_sd"] or 1.0)
         for name, value in _COORDINATES.items()
     )
     placed = customers.rows.withColumn("features", array_to_vector(F.array(*standardized)))

@@ -24,10 +24,11 @@ def fill_lists(scores: DataFrame, excluded: DataFrame, priors: DataFrame, k: int
     subjects = save(
         excluded.groupBy("subject").agg((F.count("*") + k).alias("wanted")), most=F.max("wanted")
     )
+    page_end = f"least(first + {_PAGE - 1}, wanted)"
     fallbacks = (
         subjects.rows.withColumn("first", F.expr(f"explode(sequence(1, wanted, {_PAGE}))"))
         .repartition("subject", "first")
-        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PAGE - 1}, wanted)))"))
+        .withColumn("place", F.expr(f"explode(sequence(first, {page_end}))"))
         .join(_best_priors(priors, subjects.totals["most"] or 0), "place")
     )
     offers = union_all(rows.select("subject", "asin", "score") for rows in (scores, fallbacks))

@@ -16,7 +16,7 @@ SMOOTHING = 0.1
 
 
 def predict_groups(labelled: DataFrame, products: DataFrame) -> DataFrame:
-    """Learn from the titles and groups of ``labelled``, and add ``predicted_group`` to ``products``.
+    """Learn from the ``labelled`` titles, and add ``predicted_group`` to ``products``.
 
     The model is naive Bayes over the words of a title, whatever their case. If no training title
     has a word, it falls back on the most frequent group.

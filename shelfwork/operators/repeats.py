@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from shelfwork.storage.scratch import materialize
 
 
+def count_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct key with its number of ``copies``."""
+    return frame.groupBy(*key).agg(F.count("*").alias("copies"))
+
+
 def flag_repeats(
     frame: DataFrame, key: Sequence[str], order: Sequence[str], among: Column | None = None
 ) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from shelfwork.graph.edges import edges_to_products, known_edges
 from shelfwork.model import SIMILAR_PRODUCTS, TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
+from shelfwork.operators.repeats import count_copies
 from shelfwork.storage.scratch import materialize
 from shelfwork.storage.warehouse import Warehouse
 
 
 def with_known_edges(catalog: Catalog) -> Catalog:
-    return replace(catalog, similar_products=known_edges(catalog.similar_products, catalog.products))
+    return replace(catalog, similar_products=consistent_rows(catalog, SIMILAR_PRODUCTS))
 
 
 def consistent_rows(catalog: Catalog, table: Table) -> DataFrame:
@@ -35,7 +36,7 @@ def load_edges(similar_raw: DataFrame, products: DataFrame, warehouse: Warehouse
     Edges to unknown products are dropped. Edges from unknown products, and further copies of an
     edge, go to the quarantine with their number of ``copies``.
     """
-    counted = similar_raw.groupBy(*SIMILAR_PRODUCTS.key).agg(F.count("*").alias("copies"))
+    counted = count_copies(similar_raw, SIMILAR_PRODUCTS.key)
     sources = products.selectExpr("asin", "true AS known")
     staged = materialize(edges_to_products(counted, products).join(sources, "asin", "left"))
     rejected = staged.where("known IS NULL OR copies > 1").selectExpr(

@@ -26,7 +26,7 @@ _IS_FAULT = "outcome NOT IN ('loaded', 'pruned')"
 
 
 def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """One table's ``data_lines`` with typed fields and a ``fault``: bad_shape, bad_value or null."""
+    """One table's ``data_lines``, typed, with a ``fault``: bad_shape, bad_value or null."""
     values = [
         to_field(field_text(position), field.kind).alias(field.name)
         for position, field in enumerate(table.fields)

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.concurrency import run_together
+from shelfwork.concurrency import map_together
 from shelfwork.dump import categories, extraction
 from shelfwork.dump.framing import RECORD
-from shelfwork.dump.parsing import Dump, parse_dump
+from shelfwork.dump.records import Dump, parse_dump
 from shelfwork.graph.edges import edges_to_products
-from shelfwork.model import PRODUCT_CATEGORIES, SIMILAR_PRODUCTS, Catalog, Table
-from shelfwork.operators.repeats import flag_repeats
+from shelfwork.model import PRODUCT_CATEGORIES, REVIEWS, SIMILAR_PRODUCTS, Catalog
+from shelfwork.operators.repeats import count_copies, flag_repeats
 from shelfwork.quality.constraints import constraint_violations, require_none
 from shelfwork.sources.csv_files import export_catalog
 from shelfwork.sources.dump_files import read_dump_files
@@ -45,18 +44,18 @@ def ingest(
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     dump, rejected_records = split_records(parse_dump(read_dump_files(spark, path)))
     listed = dump_catalog(dump)
-    rows = without_dangling_edges(listed)
-    links, edges, reviews = run_together(
-        spark,
-        partial(_count_copies, rows, PRODUCT_CATEGORIES),
-        partial(_count_copies, rows, SIMILAR_PRODUCTS),
-        partial(materialize, rows.reviews),
-    )
-    catalog = replace(rows, product_categories=links, similar_products=edges, reviews=reviews)
+    tables = {
+        "product_categories": count_copies(listed.product_categories, PRODUCT_CATEGORIES.key),
+        "similar_products": edges_to_products(
+            count_copies(listed.similar_products, SIMILAR_PRODUCTS.key), listed.products
+        ),
+        "reviews": listed.reviews.select(REVIEWS.columns),
+    }
+    catalog = replace(listed, **map_together(spark, lambda name: materialize(tables[name]), tables))
     quarantine = {
         "quarantined_records": rejected_records,
-        "quarantined_links": _further_copies(links),
-        "quarantined_edges": _further_copies(edges),
+        "quarantined_links": _further_copies(catalog.product_categories),
+        "quarantined_edges": _further_copies(catalog.similar_products),
     }
     if on_error == "fail":
         for bad_rows in quarantine.values():
@@ -71,10 +70,10 @@ def ingest(
 
 @scratch_scope()
 def convert_to_csv(spark: SparkSession, path: str, folder: str) -> str:
-    """Publish the well-formed records at ``path`` as a CSV export under ``folder``; return its path.
+    """Publish the dump at ``path`` as a new CSV export under ``folder``; return its path.
 
-    Nothing is deduplicated or pruned; that is left to whoever loads the files. The malformed
-    records are listed beside them, in ``quarantined_records``.
+    Nothing is deduplicated or pruned; that is left to whoever loads the files. Malformed
+    records are left out, and listed beside them, in ``quarantined_records``.
     """
     dump = parse_dump(read_dump_files(spark, path))
     malformed = dump.records.where("size(faults) > 0")
@@ -109,15 +108,6 @@ def dump_catalog(dump: Dump, scope: Sequence[str] = (), first_review_id: int = 0
     )
 
 
-def without_dangling_edges(catalog: Catalog, scope: Sequence[str] = ()) -> Catalog:
-    edges = edges_to_products(catalog.similar_products, catalog.products, scope)
-    return replace(catalog, similar_products=edges)
-
-
-def _count_copies(catalog: Catalog, table: Table) -> DataFrame:
-    return materialize(catalog[table].groupBy(*table.key).agg(F.count("*").alias("copies")))
-
-
 def _further_copies(counted: DataFrame) -> DataFrame:
     return counted.where("copies > 1").withColumns(
         {"copies": F.col("copies") - 1, "reason": F.lit("repeated_key")}

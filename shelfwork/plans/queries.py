@@ -117,7 +117,8 @@ def refresh_rating_count(
 ) -> DataFrame:
     """Apply the review feed to a stored rating summary, and show the products it touched."""
     tables = read_tables(spark, data_dir, "reviews", "review_feed")
-    return review_updates.refresh_rating_summary(*tables, target or scratch_folder(spark, "ratings"))
+    target = target or scratch_folder(spark, "ratings")
+    return review_updates.refresh_rating_summary(*tables, target)
 
 
 def store_reviews_by_group_year(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.dump.extraction import first_records
-from shelfwork.dump.parsing import dump_records, parse_dump
+from shelfwork.dump.records import dump_records, parse_dump
 from shelfwork.graph.edges import known_edges
 from shelfwork.model import (
     CATEGORIES,

@@ -11,7 +11,7 @@ from shelfwork.functions.measures import mean_of_parts, mean_parts
 from shelfwork.model import REVIEWS
 from shelfwork.operators.ranking import last_per_key
 from shelfwork.storage.batched import KeyedTable
-from shelfwork.storage.merging import EVENT_ORDER, merge_newest, merge_sums, signed
+from shelfwork.storage.merging import EVENT_COLUMNS, EVENT_ORDER, merge_newest, merge_sums, signed
 from shelfwork.storage.scratch import materialize
 
 RATING_SUMS = "n_reviews bigint, rating_sum bigint, rating_count bigint"
@@ -19,8 +19,7 @@ RATING_SUMS = "n_reviews bigint, rating_sum bigint, rating_count bigint"
 
 def review_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Reviews, each with the event it was last set by; none for a row that is as first stored."""
-    schema = f"{REVIEWS.schema}, seen_at timestamp_ntz, event_id bigint"
-    return KeyedTable(spark, folder, schema, REVIEWS.key)
+    return KeyedTable(spark, folder, f"{REVIEWS.schema}, {EVENT_COLUMNS}", REVIEWS.key)
 
 
 def rating_summary_table(spark: SparkSession, folder: str) -> KeyedTable:

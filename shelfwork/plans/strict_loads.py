@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.dump.categories import category_links
 from shelfwork.dump.extraction import listed_edges
-from shelfwork.dump.parsing import Dump, parse_dump
+from shelfwork.dump.records import Dump, parse_dump
 from shelfwork.graph.edges import edges_to_products
-from shelfwork.model import PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
+from shelfwork.model import PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, Table
 from shelfwork.operators.joins import union_all
-from shelfwork.plans.dump_loads import dump_catalog, without_dangling_edges
+from shelfwork.operators.repeats import count_copies
+from shelfwork.plans.dump_loads import dump_catalog
 from shelfwork.storage.scratch import materialize
 from shelfwork.storage.warehouse import Warehouse
 
@@ -34,8 +37,10 @@ def load_faultless_files(lines: DataFrame, target: str) -> DataFrame:
     dump = parse_dump(lines)
     verdicts = materialize(_judge_files(lines, dump))
     accepted = dump.records.join(verdicts.where("status = 'loaded'"), "file_name", "left_semi")
+    listed = dump_catalog(dump.with_records(accepted), _FILE)
+    edges = edges_to_products(listed.similar_products, listed.products, _FILE)
     warehouse = Warehouse(lines.sparkSession, target, scope=_FILE)
-    warehouse.load(without_dangling_edges(dump_catalog(dump.with_records(accepted), _FILE), _FILE))
+    warehouse.load(replace(listed, similar_products=edges))
 
     written = (
         warehouse.row_counts()
@@ -52,14 +57,15 @@ def load_faultless_files(lines: DataFrame, target: str) -> DataFrame:
 
 def _judge_files(lines: DataFrame, dump: Dump) -> DataFrame:
     sound = dump.well_formed()
-    keyed_rows = {
-        PRODUCTS: sound.records,
-        PRODUCT_CATEGORIES: category_links(sound),
-        SIMILAR_PRODUCTS: edges_to_products(listed_edges(sound.records), sound.records, _FILE),
-    }
-    repeats = union_all(
-        rows.groupBy("file_name", *table.key).count().where("count > 1").select("file_name")
-        for table, rows in keyed_rows.items()
+
+    def repeated(rows: DataFrame, table: Table) -> DataFrame:
+        return count_copies(rows, [*_FILE, *table.key]).where("copies > 1")
+
+    repeated_edges = repeated(listed_edges(sound.records), SIMILAR_PRODUCTS)
+    repeats = (
+        repeated(sound.records, PRODUCTS),
+        repeated(category_links(sound), PRODUCT_CATEGORIES),
+        edges_to_products(repeated_edges, sound.records, _FILE),
     )
     findings = union_all(
         [
@@ -67,7 +73,7 @@ def _judge_files(lines: DataFrame, dump: Dump) -> DataFrame:
             dump.records.selectExpr(
                 "file_name", "IF(size(faults) = 0, 'sound', 'malformed') AS finding"
             ),
-            repeats.selectExpr("file_name", "'repeated_key' AS finding"),
+            *(keys.selectExpr("file_name", "'repeated_key' AS finding") for keys in repeats),
         ]
     )
     return findings.groupBy("file_name").agg(

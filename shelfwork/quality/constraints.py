@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.model import MAX_CODE_LENGTH, PARENT_TABLES, TABLES, Catalog, Table
@@ -29,41 +31,44 @@ def constraint_violations(catalog: Catalog) -> DataFrame:
     these entries settles all keys and foreign keys, with one scan per table and no join.
     """
     entries = union_all(
-        catalog[table].selectExpr(f"inline(array({', '.join(_entries(table))}))")
-        for table in TABLES.values()
+        catalog[table].select(F.inline(F.array(_entries(table)))) for table in TABLES.values()
     )
-    problem = F.expr(
-        "CASE WHEN bool_or(null_key) THEN 'null_key' WHEN bool_or(unfit) THEN 'bad_value'"
-        " WHEN sum(declared) > 1 THEN 'repeated_key' WHEN sum(declared) = 0 THEN 'missing_key' END"
+    declared = F.count_if("declares")
+    problem = (
+        F.when(F.bool_or("null_key"), "null_key")
+        .when(F.bool_or("unfit"), "bad_value")
+        .when(declared > 1, "repeated_key")
+        .when(declared == 0, "missing_key")
     )
     return (
-        entries.where("declared = 1 OR key_1 IS NOT NULL")
+        entries.where("declares OR key_1 IS NOT NULL")
         .groupBy("table_name", "key_1", "key_2")
         .agg(problem.alias("problem"))
         .where("problem IS NOT NULL")
     )
 
 
-def _entries(table: Table) -> list[str]:
-    def entry(owner: Table, key: tuple[str, ...], declared: int, null_key: str, unfit: str) -> str:
-        first, second = (*key, "NULL")[:2]
-        return (
-            f"struct('{owner.name}' AS table_name, string({first}) AS key_1,"
-            f" string({second}) AS key_2, {declared} AS declared,"
-            f" {null_key} AS null_key, {unfit} AS unfit)"
-        )
-
-    null_key = " OR ".join(f"{column} IS NULL" for column in table.key)
-    unfit = " OR ".join(
-        [f"length({f.name}) > {MAX_CODE_LENGTH}" for f in table.fields if f.kind == "code"]
-        + [f"{f.name} IS NULL" for f in table.fields if f.required]
-    )
+def _entries(table: Table) -> list[Column]:
+    """What a row declares, followed by what it asks for."""
+    null_key = [f"{column} IS NULL" for column in table.key]
+    unfit = [f"{field.name} IS NULL" for field in table.fields if field.required]
+    unfit += [f"length({f.name}) > {MAX_CODE_LENGTH}" for f in table.fields if f.kind == "code"]
     return [
-        entry(table, table.key, 1, null_key, unfit),
-        *(entry(parent, (column,), 0, "false", "false") for column, parent in table.foreign_keys),
+        _entry(table, table.key, True, " OR ".join(null_key), " OR ".join(unfit)),
+        *(_entry(parent, (column,), False) for column, parent in table.foreign_keys),
     ]
 
 
+def _entry(
+    owner: Table, key: Sequence[str], declares: bool, null_key: str = "false", unfit: str = "false"
+) -> Column:
+    first, second = key if len(key) == 2 else (key[0], "NULL")
+    return F.expr(
+        f"struct('{owner.name}' AS table_name, string({first}) AS key_1, string({second}) AS key_2,"
+        f" {declares} AS declares, {null_key} AS null_key, {unfit} AS unfit)"
+    )
+
+
 def orphan_values(catalog: Catalog) -> DataFrame:
     """Each value of a foreign key that its parent table lacks, with the rows that hold it.
 
@@ -80,7 +85,9 @@ def orphan_values(catalog: Catalog) -> DataFrame:
 def _pointers(catalog: Catalog, parent: Table) -> DataFrame:
     values = union_all(
         catalog[table].selectExpr(
-            f"'{table.name}' AS table_name", f"'{column}' AS column_name", f"{column} AS missing_value"
+            f"'{table.name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"{column} AS missing_value",
         )
         for table in TABLES.values()
         for column, target in table.foreign_keys

@@ -67,7 +67,9 @@ def with_product_group(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return reviews.join(products.select("asin", "product_group"), "asin")
 
 
-def best_reviews(reviews: DataFrame, asin: str, k: int = 5, metric: Metric = "helpful") -> DataFrame:
+def best_reviews(
+    reviews: DataFrame, asin: str, k: int = 5, metric: Metric = "helpful"
+) -> DataFrame:
     """One product's highest-rated reviews, the more helpful first among equals."""
     return review_scores(reviews_of(reviews, asin), metric).sort(best_first("helpfulness")).limit(k)
 

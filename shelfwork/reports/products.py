@@ -20,7 +20,7 @@ from shelfwork.storage.scratch import materialize
 
 
 def review_highlights(reviews: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` best and the ``k`` worst reviews of every product. A review may be on both sides."""
+    """The ``k`` best and the ``k`` worst reviews of every product. A review may be both."""
     reviews = reviews.where("asin IS NOT NULL")
     return union_all(
         top_k_per_group(reviews, ["asin"], order, k, rank="position").select(
@@ -33,7 +33,8 @@ def review_highlights(reviews: DataFrame, k: int = 5) -> DataFrame:
 def better_sellers_in_order(edges: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's better-selling similar products, numbered from the best seller on."""
     better = edges_to_better_sellers(edges, products)
-    numbered = number_rows(better, "position", group=["asin"], order=["similar_rank", "similar_asin"])
+    order = ["similar_rank", "similar_asin"]
+    numbered = number_rows(better, "position", group=["asin"], order=order)
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.concurrency import run_together
+from shelfwork.functions.barriers import computed_once
 from shelfwork.functions.csv import split_line
 from shelfwork.functions.text import null_if_empty
 from shelfwork.model import TABLES, Catalog, Table
@@ -117,10 +118,11 @@ def data_lines(csv_lines: DataFrame) -> DataFrame:
     """
     headers = materialize(csv_lines.groupBy(*CSV_FILE).agg(F.min("line_id").alias("line_id")))
     widths = ", ".join(f"'{name}', {len(table.fields)}" for name, table in TABLES.items())
+    is_well_shaped = f"size(fields) = map({widths})[table_name]"
     return (
         csv_lines.join(headers, "line_id", "left_anti")
-        .withColumn("fields", split_line(F.col("line")))
-        .withColumn("fields", F.expr(f"IF(size(fields) = map({widths})[table_name], fields, NULL)"))
+        .select("*", computed_once(split_line(F.col("line")).alias("fields")))
+        .withColumn("fields", F.expr(f"IF({is_well_shaped}, fields, NULL)"))
     )
 
 

@@ -39,7 +39,8 @@ def decode_dump_text(scanned: DataFrame) -> DataFrame:
     in_parts = folder.startswith(_PARTS_FOLDER)
     file_name = F.when(in_parts, unescape(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1))))
     for suffix in _COMPRESSION_SUFFIXES:
-        file_name = file_name.when(file.endswith(suffix), F.left(file, F.length(file) - len(suffix)))
+        without_suffix = F.left(file, F.length(file) - len(suffix))
+        file_name = file_name.when(file.endswith(suffix), without_suffix)
     part_no = F.substring_index(F.substring_index(file, "-", 2), "-", -1).cast("bigint")
     segment = F.when(in_parts, part_no * _MAX_PART_BYTES).otherwise(0) + F.col("split_start")
     is_ascii = F.expr("octet_length(value) = length(value) AND is_valid_utf8(value)")

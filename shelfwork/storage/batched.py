@@ -86,7 +86,8 @@ class KeyedTable:
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Insert or replace one row per key; drop a key whose row has ``removed`` set to true."""
         removed = "removed" if "removed" in changes.columns else "false AS removed"
-        self._changes.append(batch, changes.selectExpr(*self.columns, removed, f"{batch}L AS batch"))
+        changes = changes.selectExpr(*self.columns, removed, f"bigint({batch}) AS batch")
+        self._changes.append(batch, changes)
         _, change_sets = self._layers(before=batch + 1)
         if len(change_sets) >= self._snapshot_every:
             self.replace(batch, self.read(before=batch + 1))

@@ -11,6 +11,7 @@ from shelfwork.storage.batched import KeyedTable
 
 # Of two events about one thing, the newer has the greater values here.
 EVENT_ORDER = ("seen_at", "event_id")
+EVENT_COLUMNS = "seen_at timestamp_ntz, event_id bigint"
 
 
 def merge_newest(table: KeyedTable, batch: int, events: DataFrame) -> None:

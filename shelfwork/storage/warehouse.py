@@ -65,7 +65,7 @@ class Warehouse:
             run_together(
                 self.spark,
                 partial(self._write_tables, tables, draft),
-                *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in datasets.items()),
+                *(partial(datasets[name].write.parquet, f"{draft}/{name}") for name in datasets),
             )
         self.register()
 

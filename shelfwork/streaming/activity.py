@@ -10,7 +10,7 @@ from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.reports.customers import signed_reviews
 from shelfwork.storage.batched import AppendTable, KeyedTable
 from shelfwork.storage.merging import merge_replacing, merge_sums
-from shelfwork.storage.scratch import materialize, scratch_scope
+from shelfwork.storage.scratch import materialize, save, scratch_scope
 from shelfwork.streaming.job import StreamJob, first_deliveries
 
 _EVENT = "event_id bigint, seen_at timestamp_ntz, received_at timestamp_ntz, asin string"
@@ -25,19 +25,19 @@ class TrendingProducts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(folder)
-        activity = "window_start timestamp_ntz, asin string, n_events bigint"
         self._k = k
         self._events = AppendTable(spark, f"{folder}/events", f"{_EVENT}, rating int")
         self._counts = KeyedTable(
             spark,
             f"{folder}/counts",
-            f"{activity}, rating_sum bigint, rating_count bigint",
+            "window_start timestamp_ntz, asin string,"
+            " n_events bigint, rating_sum bigint, rating_count bigint",
             ["window_start", "asin"],
         )
         self._rankings = KeyedTable(
             spark,
             f"{folder}/rankings",
-            f"{activity}, avg_rating double, rank int",
+            "window_start timestamp_ntz, rank int, asin string, n_events bigint, avg_rating double",
             ["window_start", "rank"],
         )
 
@@ -53,7 +53,8 @@ class TrendingProducts(StreamJob):
 
         # Counts only rise, so a window's new leaders are among its old ones and those that rose.
         risen = self._counts.changed_in(batch).withColumn("avg_rating", mean_of_parts("rating"))
-        leaders = self._rankings.read(before=batch, matching=risen.select("window_start").distinct())
+        windows = risen.select("window_start").distinct()
+        leaders = self._rankings.read(before=batch, matching=windows)
         contenders = leaders.join(risen, self._counts.key, "left_anti").unionByName(
             risen, allowMissingColumns=True
         )
@@ -61,7 +62,7 @@ class TrendingProducts(StreamJob):
         self._rankings.commit(batch, top_k_per_group(contenders, ["window_start"], order, self._k))
 
     def result(self) -> DataFrame:
-        return self._rankings.read().select("window_start", "rank", "asin", "n_events", "avg_rating")
+        return self._rankings.read()
 
 
 class ReviewSessions(StreamJob):
@@ -88,25 +89,29 @@ class ReviewSessions(StreamJob):
         reach = F.expr(f"min(seen_at) - INTERVAL {self._gap_minutes} MINUTES AS since")
         with scratch_scope():
             touched = materialize(self._events.read_batch(batch).groupBy("customer_id").agg(reach))
-            reopened = (
+            reopened = materialize(
                 self._sessions.read(before=batch, matching=touched.select("customer_id"))
                 .join(touched, "customer_id")
                 .where("session_end >= since")
             )
-            starts = materialize(
-                touched.union(reopened.select("customer_id", "session_start"))
-                .groupBy("customer_id")
-                .agg(F.min("since").alias("since"))
-            )
-            events = materialize(
-                self._events.read(before=batch + 1)
-                .join(starts, "customer_id")
-                .where("seen_at >= since")
-                .select("customer_id", "seen_at", "asin")
-            )
-            rebuilt = sessions(events, self._gap_minutes)
+            starts = touched.union(reopened.select("customer_id", "session_start"))
+            rebuilt = sessions(self._logged_since(starts, batch), self._gap_minutes)
             merge_replacing(self._sessions, batch, reopened, rebuilt)
 
+    def _logged_since(self, starts: DataFrame, batch: int) -> DataFrame:
+        """Each customer's events from their earliest ``since`` on. Older files are skipped."""
+        first = save(
+            starts.groupBy("customer_id").agg(F.min("since").alias("since")),
+            earliest=F.min("since").cast("string"),
+        )
+        return materialize(
+            self._events.read(before=batch + 1)
+            .where(F.col("seen_at") >= F.lit(first.totals["earliest"]).cast("timestamp_ntz"))
+            .join(first.rows, "customer_id")
+            .where("seen_at >= since")
+            .select("customer_id", "seen_at", "asin")
+        )
+
     def result(self) -> DataFrame:
         return self._sessions.read()
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.dump.framing import RECORD
-from shelfwork.dump.parsing import dump_records, record_faults, well_formed
+from shelfwork.dump.records import dump_records, record_faults, well_formed
 from shelfwork.model import PRODUCT_ATTRIBUTES, PRODUCTS
 from shelfwork.sources.dump_files import decode_dump_text
 from shelfwork.sources.tables import SCHEMAS
 from shelfwork.storage.batched import AppendTable, KeyedTable
-from shelfwork.storage.merging import merge_newest
+from shelfwork.storage.merging import EVENT_COLUMNS, merge_newest
 from shelfwork.storage.scratch import materialize, scratch_scope
 from shelfwork.streaming.job import StreamJob
 
@@ -22,7 +22,7 @@ class ProductUpserts(StreamJob):
     def __init__(self, products: DataFrame, folder: str):
         super().__init__(folder)
         spark = products.sparkSession
-        schema = f"{PRODUCTS.schema}, seen_at timestamp_ntz, event_id bigint"
+        schema = f"{PRODUCTS.schema}, {EVENT_COLUMNS}"
         self.products = KeyedTable(spark, f"{folder}/products", schema, PRODUCTS.key)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["product_feed"])
         self.products.seed(products)

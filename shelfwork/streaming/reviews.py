@@ -11,7 +11,7 @@ from shelfwork.plans.review_updates import RATING_SUMS, rating_addends, review_t
 from shelfwork.reports.dashboard import most_active_customers
 from shelfwork.sources.tables import SCHEMAS
 from shelfwork.storage.batched import AppendTable, KeyedTable
-from shelfwork.storage.merging import merge_newest_with_changes, merge_sums
+from shelfwork.storage.merging import EVENT_COLUMNS, merge_newest_with_changes, merge_sums
 from shelfwork.storage.scratch import materialize, scratch_scope
 from shelfwork.streaming.job import StreamJob, first_deliveries
 
@@ -75,15 +75,15 @@ class MostActiveCustomers(StreamJob):
 
     def __init__(self, products: DataFrame, folder: str, k: int = 10):
         super().__init__(folder)
-        spark = products.sparkSession
+        spark, key = products.sparkSession, ["product_group", "customer_id"]
         customer = "product_group string, customer_id string"
-        state = f"review_id bigint, {customer}, is_known boolean, seen_at timestamp_ntz, event_id bigint"
+        review = f"review_id bigint, {customer}, is_known boolean, {EVENT_COLUMNS}"
         counts = f"{customer}, review_count bigint"
         self._k = k
         self._groups = products.selectExpr("asin", "product_group", "true AS is_known")
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", state, ["review_id"])
-        self._counts = KeyedTable(spark, f"{folder}/counts", counts, ["product_group", "customer_id"])
-        self._top = KeyedTable(spark, f"{folder}/top", f"{counts}, rank int", ["product_group", "rank"])
+        self._reviews = KeyedTable(spark, f"{folder}/reviews", review, ["review_id"])
+        self._counts = KeyedTable(spark, f"{folder}/counts", counts, key)
+        self._top = KeyedTable(spark, f"{folder}/top", f"{counts}, rank int", key)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         # A review is stored with its group, so it is taken back from where it was counted even
@@ -93,6 +93,7 @@ class MostActiveCustomers(StreamJob):
         addends = changes.groupBy(self._counts.key).agg(F.sum("sign").alias("review_count"))
         merge_sums(self._counts, batch, addends, count="review_count")
 
+        # A correction can lower a count, so any customer may be the next to move up.
         top = most_active_customers(self._counts.read(before=batch + 1), self._k)
         self._top.replace(batch, top)
 

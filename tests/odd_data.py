@@ -109,6 +109,7 @@ def _dump_lines(random: Random) -> list[tuple]:
             lines += _record(random)
     files["_crlf.gz.txt"] = [line + "\r" for line in files["_crlf.gz.txt"]]
     files["cut"] = ["", "", "Id: 1", "ASIN: X", "reviews: total: 2  downloaded: 2"]
+    files["labels as reviews"] = files["cut"] + ["   |no id", "   salesrank: x"]
     files["header only"] = ["Id: 1"]
     sound = ["", "", "Id: 1", "ASIN: X", "similar: 3 X Z Z", "|a[1]|b[2]", "reviews: t 1 d 1"]
     sound += ["   2020-1-1 c C1 r 5 v 1", "Id: 2", "ASIN: Y"]
@@ -145,24 +146,30 @@ def _record(random: Random) -> list[str]:
             str(random.randrange(9)),
             mostly(["helpful: 2", "helpful:", "", "x 1 more"], ["helpful: x"]),
         ]
-        return mostly(["   ", "    \t"], ["  ", "\t\t\t"]) + random.choice("  \t\xa0\x1c").join(fields)
+        indent = mostly(["   ", "    \t"], ["  ", "\t\t\t"])
+        return indent + random.choice("  \t\xa0\x1c").join(fields)
+
+    def path(depth: int) -> str:
+        start = mostly(["|", "||"], ["| |"])
+        return start + "|".join(node() for _ in range(depth)) + random.choice(" |")
 
     codes = [EXAMPLE_PRODUCT, "#1", "é", *(f"P{number:02}" for number in range(35, 75))]
-    similar = "  ".join(mostly(codes, ["s" * 51]) for _ in range(4))
+    four = "  ".join(mostly(codes, ["s" * 51]) for _ in range(4))
     count = random.randrange(4)
     summary = f"reviews: total: {random.randrange(5)}  downloaded: {count}"
+    longest_id = "Id: " + "9" * 18
+    titles = ["  title:", "title", '  title: Id: "a",\x85b\\ \x85', "title:  x  y"]
+    ranks = [f"salesrank: {rank}" for rank in range(-1, 9)]
+    meaningless = ["", "categories: 2", "discontinued product!"]
     lines = [
-        mostly(["Id:   7", " \tId:007\xa0", "Id: " + "9" * 18], ["Id:", "Id: -1", "Id: " + "9" * 19]),
+        mostly(["Id:   7", " \tId:007\xa0", longest_id], ["Id:", "Id: -1", longest_id + "9"]),
         mostly([f"ASIN: {code}" for code in codes], ["ASIN:", "asin: X", "ASIN: " + "x" * 51]),
-        mostly(["  title:", "title", '  title: Id: "a",\x85b\\ \x85', "title:  x  y"], ["ASIN: 2nd"]),
+        mostly(titles, ["ASIN: 2nd"]),
         mostly(["  group: Book", "group: Video Games", "group:", "groups: x"], ["title: twice"]),
-        mostly([f"salesrank: {rank}" for rank in range(-1, 9)] + [""], ["salesrank:", "salesrank: 1 2"]),
-        random.choice(["", "categories: 2", "discontinued product!"] * 3 + [" discontinued product"]),
-        mostly([f"  similar: {n}  {similar}" for n in (0, 3, 4)], ["similar:", f"similar: 5 {similar}"]),
-        *(
-            mostly(["|", "||"], ["| |"]) + "|".join(node() for _ in range(depth)) + random.choice(" |")
-            for depth in random.choices([1, 2, 4, 0], [10, 10, 10, 1], k=random.randrange(3))
-        ),
+        mostly([*ranks, ""], ["salesrank:", "salesrank: 1 2"]),
+        random.choice(meaningless * 3 + [" discontinued product"]),
+        mostly([f"  similar: {n}  {four}" for n in (0, 3, 4)], ["similar:", f"similar: 5 {four}"]),
+        *map(path, random.choices([1, 2, 4, 0], [10, 10, 10, 1], k=random.randrange(3))),
         mostly(
             [summary + ending for ending in ("", " avg rating: 4.5", " avg rating: 4.", " a r 3")],
             ["reviews:", "reviews: total: -1 downloaded: 1", "reviews: t 1 d 2147483647", ""],
@@ -187,7 +194,7 @@ def _csv_lines(random: Random) -> list[tuple]:
     for export, fault_rate in (("dirty", 0.1), ("Dirty", 0.03)):
         for name, table in TABLES.items():
             for _ in range(40):
-                fields = (values[field.kind][random.random() < fault_rate] for field in table.fields)
+                fields = (values[f.kind][random.random() < fault_rate] for f in table.fields)
                 lines.append((export, name, ",".join(map(random.choice, fields))))
     sound = {
         "products": ['"bad header', "1,a,,,,", "2,b,t,g,1,2"],

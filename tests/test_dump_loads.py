@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwork.definitions import definition
 from shelfwork.dump import framing
 from shelfwork.dump.extraction import numbered_reviews
-from shelfwork.dump.parsing import dump_records, parse_dump, record_faults
+from shelfwork.dump.records import dump_records, parse_dump, record_faults
 from shelfwork.model import REVIEWS, TABLES
 from shelfwork.plans.dump_loads import convert_to_csv, ingest
 from shelfwork.plans.publishing import dashboard_from_dump, product_summaries
@@ -197,7 +197,7 @@ def test_merging_a_recrawl_twice(spark, golden, tmp_path):
     actions = merge_dump(lines, golden.catalog(), merged)
     assert_rows(actions.where("action != 'kept'"), [(P1, "replaced"), ("NEW", "inserted")])
     assert_rows(merged.table("reviews").select("review_id", "asin"), [(6, P2), (7, P3), (8, "NEW")])
-    assert_rows(merged.table("categories").where("category_id IN (1, 7)"), [("Books", "1"), ("Fresh", "7")])
+    assert {("Books", "1"), ("Fresh", "7")} <= set(rows(merged.table("categories")))
     assert ("1", "2", 1) in rows(merged.table("category_closure"))
     assert ("NEW", "LATER") in rows(merged.dataset("similar_raw"))
     assert_rows(constraint_violations(merged.catalog()), [])

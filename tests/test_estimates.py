@@ -99,7 +99,8 @@ def test_sample_is_a_tenth_of_each_group_with_all_child_rows(spark, data_dir):
     ).fetchall()
     assert_rows(sample, expected)
     drawn = Counter(group for _, group, *_ in expected)
-    for group, n in database.sql("SELECT product_group, count(*) FROM products GROUP BY 1").fetchall():
+    sizes = database.sql("SELECT product_group, count(*) FROM products GROUP BY ALL")
+    for group, n in sizes.fetchall():
         assert abs(drawn[group] - n / 10) <= 2 + 1.5 * n**0.5
 
 

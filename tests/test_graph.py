@@ -148,7 +148,7 @@ def test_co_reviews_are_exact_with_many_prolific_customers(spark, tmp_path, monk
     random = Random(5)
     asins = [f"p{number:03}" for number in range(300)]
     sizes = [290, 200, 150, 90, 60, 40] + [random.randint(1, 5) for _ in range(150)]
-    reviewed = [(asin, f"c{n}") for n, size in enumerate(sizes) for asin in random.sample(asins, size)]
+    reviewed = [(a, f"c{n}") for n, size in enumerate(sizes) for a in random.sample(asins, size)]
     data_dir = write_tables(
         tmp_path,
         products=[(0, asin, None, None, None, None) for asin in asins],

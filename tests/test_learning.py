@@ -24,7 +24,7 @@ def ranked_lists(result):
 
 
 @pytest.mark.parametrize(
-    ("query", "target", "usable", "bounds", "error_ratio"),
+    ("query", "target", "usable", "bounds", "ratio"),
     [
         (
             queries.predict_ratings,
@@ -43,7 +43,7 @@ def ranked_lists(result):
     ],
     ids=["ratings", "helpfulness"],
 )
-def test_review_predictions(spark, data_dir, sample_dir, query, target, usable, bounds, error_ratio):
+def test_review_predictions(spark, data_dir, sample_dir, query, target, usable, bounds, ratio):
     dated = f"FROM reviews WHERE {usable} AND review_date"
     result = query(spark, data_dir)
     held_out = sql_rows(data_dir, f"SELECT review_id, {target} {dated} >= '2024-01-01'")
@@ -52,7 +52,7 @@ def test_review_predictions(spark, data_dir, sample_dir, query, target, usable,
     assert bounds[0] <= predicted.min() and predicted.max() <= bounds[1]
     if data_dir == sample_dir:
         [(mean,)] = sql_rows(data_dir, f"SELECT avg({target}) {dated} < '2024-01-01'")
-        assert np.linalg.norm(actual - predicted) <= error_ratio * np.linalg.norm(actual - mean)
+        assert np.linalg.norm(actual - predicted) <= ratio * np.linalg.norm(actual - mean)
 
 
 def test_recommendations(spark, data_dir, sample_dir):
@@ -117,13 +117,15 @@ def test_group_classifier(spark, data_dir, sample_dir):
     result = queries.classify_product_group(spark, data_dir)
     expected = sql_rows(data_dir, f"SELECT asin, product_group {titled} {held_out}")
     assert_rows(result.select("asin", "product_group"), expected)
-    trained = Counter(g for (g,) in sql_rows(data_dir, f"SELECT product_group {titled} NOT {held_out}"))
+    sizes = f"SELECT product_group, count(*) {titled} NOT {held_out} GROUP BY ALL"
+    trained = dict(sql_rows(data_dir, sizes))
     predictions = rows(result, "product_group", "predicted_group")
     assert {predicted for _, predicted in predictions} <= trained.keys()
     if data_dir == sample_dir:
         known = [(group, predicted) for group, predicted in predictions if group is not None]
         usual = max(trained, key=trained.get)
-        assert sum(g != predicted for g, predicted in known) <= 0.7 * sum(g != usual for g, _ in known)
+        mistakes = sum(group != predicted for group, predicted in known)
+        assert mistakes <= 0.7 * sum(group != usual for group, _ in known)
 
 
 @pytest.mark.parametrize(

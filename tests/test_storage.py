@@ -30,8 +30,9 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
 def test_a_batch_is_appended_once_and_whole(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert_rows(table.read(), [])
+    failing = spark.range(9).selectExpr("'a' AS key", "int(raise_error('outage')) AS value")
     with pytest.raises(Exception, match="outage"):
-        table.append(1, spark.range(9).selectExpr("'a' AS key", "int(raise_error('outage')) AS value"))
+        table.append(1, failing)
     for batch, value in [(1, 1), (1, 2), (10, 3)]:
         table.append(batch, frame(spark, SCHEMA, [("a", value)]))
     assert_rows(table.read(), [("a", 1), ("a", 3)])

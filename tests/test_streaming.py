@@ -126,9 +126,10 @@ def test_most_active_customers(replay, events, products, tmp_path):
     expected = []
     for group, of_group in grouped(reviews, lambda review: group_of[review.asin]).items():
         counts = Counter(review.customer_id for review in of_group)
-        ranked = sorted(counts, key=lambda customer: (-counts[customer], customer is None, customer))
+        ranked = sorted(counts, key=lambda c: (-counts[c], c is None, c))
         expected += [(group, rank, c, counts[c]) for rank, c in enumerate(ranked[:10], 1)]
-    assert_rows(replay(MostActiveCustomers(products, str(tmp_path)), "review_feed", events), expected)
+    job = MostActiveCustomers(products, str(tmp_path))
+    assert_rows(replay(job, "review_feed", events), expected)
 
 
 def test_trending_products(spark, replay, events, tmp_path):

@@ -105,7 +105,8 @@ def test_rebuilding_a_year_leaves_the_other_files_alone(spark, odd_dir, tmp_path
     reviews, products = read_tables(spark, odd_dir, "reviews", "products")
     review_archive.archive_reviews(reviews, products, str(tmp_path))
     before = file_stamps(tmp_path)
-    review_archive.archive_reviews(reviews.withColumn("rating", F.lit(9)), products, str(tmp_path), 2024)
+    corrected = reviews.withColumn("rating", F.lit(9))
+    review_archive.archive_reviews(corrected, products, str(tmp_path), 2024)
     changed = {path for path, _ in before.items() ^ file_stamps(tmp_path).items()}
     assert {path.parent.name for path in changed} == {"review_year=2024"}
     archive = review_archive.read_archive(spark, str(tmp_path))
