@@ -21,7 +21,9 @@ WITH own AS (
     SELECT 'most_helpful_categories',
            row_number() OVER (ORDER BY avg(votes) DESC NULLS LAST, category_id),
            category_id, avg(votes)
-    FROM known JOIN product_categories USING (asin) JOIN categories USING (category_id)
+    FROM known
+    JOIN (SELECT DISTINCT * FROM product_categories) USING (asin)
+    JOIN categories USING (category_id)
     GROUP BY category_id
 )
 SELECT report, position::INTEGER AS position, item, measure::DOUBLE AS measure

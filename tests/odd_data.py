@@ -47,9 +47,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "products": [(n % 55, asin, *_attributes(random)) for n, asin in enumerate(ASINS)],
         "categories": [(pick(TITLES), category_id) for category_id in CATEGORY_IDS],
         "category_closure": [(*pair, pick([1, 1, 1, 0, 2, None])) for pair in closure_pairs],
-        "product_categories": sorted(
-            {(pick(ASINS + ["unknown"]), pick(category_codes)) for _ in range(120)}
-        ),
+        "product_categories": [(pick(ASINS + ["stray"]), pick(category_codes)) for _ in range(120)],
         "similar_raw": [(pick(codes + [EXAMPLE_PRODUCT] * 5), pick(codes)) for _ in range(150)] * 2
         + [(None, None), ("A", "A")],
         "reviews": [(number * 3 - 20, *_review(random)) for number in range(500)],
