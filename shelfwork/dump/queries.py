@@ -13,12 +13,15 @@ from shelfwork.dump.lines import line_census
 from shelfwork.dump.records import Dump, dump_records, parse_dump, record_faults, well_formed
 from shelfwork.model import REVIEWS
 from shelfwork.sources.tables import read_table
-from shelfwork.storage.scratch import materialize
+from shelfwork.storage.datasets import publish_datasets
+from shelfwork.storage.scratch import scratch_folder
 
 
-def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each record as one nested, typed row and return the written dataset."""
-    return materialize(extraction.nested_records(_dump(spark, data_dir)))
+    records = extraction.nested_records(_dump(spark, data_dir))
+    target = target or scratch_folder(spark, "records")
+    return publish_datasets(spark, target, "parsed", records=records)["records"]
 
 
 def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import of_known_products
 
@@ -17,6 +18,21 @@ def edges_to_products(
     return edges.join(targets, [*scope, "similar_asin"], "left_semi").select(edges.columns)
 
 
+def missing_targets(similar_raw: DataFrame, products: DataFrame) -> DataFrame:
+    """The listed codes that are no product: how many products list each, and their best rank."""
+    return (
+        similar_raw.dropna()
+        .distinct()
+        .join(products.selectExpr("asin AS similar_asin"), "similar_asin", "left_anti")
+        .join(products, "asin")
+        .groupBy("similar_asin")
+        .agg(
+            F.count("*").alias("listed_by"),
+            F.expr("min(sales_rank) FILTER (WHERE sales_rank > 0) AS best_lister_rank"),
+        )
+    )
+
+
 def known_edges(similar_raw: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct staged edges whose ends are both products. An edge to itself stays."""
     edges = of_known_products(similar_raw.select("asin", "similar_asin").distinct(), products)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.graph import co_reviews, groups, hierarchy, neighborhoods, paths
-from shelfwork.graph.edges import edges_to_products, proper_edges
+from shelfwork.graph.edges import edges_to_products, missing_targets, proper_edges
 from shelfwork.graph.numbered import ProductGraph, product_graph
 from shelfwork.graph.pagerank import pagerank
 from shelfwork.reports.dashboard import top_sellers_by_group
@@ -20,6 +20,11 @@ def edges_with_known_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_to_products(*read_tables(spark, data_dir, "similar_raw", "products"))
 
 
+def products_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown codes that products list as similar, with figures to order the next crawl by."""
+    return missing_targets(*read_tables(spark, data_dir, "similar_raw", "products"))
+
+
 def two_hop_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five suggestions per product, from the similar products of its similar products."""
     edges = proper_edges(*read_tables(spark, data_dir, "similar_raw", "products"))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.concurrency import map_together
 from shelfwork.model import Catalog
 from shelfwork.plans.dump_loads import OnError, ingest
 from shelfwork.reports.dashboard import Metric, all_reports
-from shelfwork.storage.folders import NumberedFolders
+from shelfwork.storage.datasets import publish_datasets
 from shelfwork.storage.warehouse import Warehouse
 
 _PRODUCTS_WITH_VIEWS = """
@@ -53,16 +52,8 @@ def save_dashboard(
     catalog: Catalog, asin: str, folder: str, metric: Metric = "helpful"
 ) -> dict[str, DataFrame]:
     """Publish the eight reports as a new ``dashboard_<n>`` under ``folder`` and read them back."""
-    spark = catalog.products.sparkSession
     reports = all_reports(catalog, asin, metric)
-    dashboards = NumberedFolders(spark, folder, "dashboard")
-    with dashboards.publishing() as draft:
-        map_together(spark, lambda name: reports[name].write.parquet(f"{draft}/{name}"), reports)
-    saved = dashboards.latest()
-    return {
-        name: spark.read.schema(rows.schema).parquet(f"{saved}/{name}")
-        for name, rows in reports.items()
-    }
+    return publish_datasets(catalog.products.sparkSession, folder, "dashboard", **reports)
 
 
 def dashboard_from_dump(

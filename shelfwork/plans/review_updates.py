@@ -47,10 +47,11 @@ def upsert_reviews(reviews: DataFrame, batches: Iterable[DataFrame], folder: str
     for batch, events in enumerate(batches):
         merge_newest(table, batch, events)
     merged = table.read()
+    seeded = table.read(before=0).selectExpr("review_id", "'updated' AS action")
     kept = merged.where("event_id IS NULL").selectExpr(*REVIEWS.columns, "'kept' AS action")
     changed = (
         merged.where("event_id IS NOT NULL")
-        .join(reviews.selectExpr("review_id", "'updated' AS action"), "review_id", "left")
+        .join(seeded, "review_id", "left")
         .selectExpr(*REVIEWS.columns, "coalesce(action, 'inserted') AS action")
     )
     return kept.union(changed)

@@ -8,7 +8,8 @@ from shelfwork.graph.edges import known_edges
 from shelfwork.model import EXAMPLE_PRODUCT
 from shelfwork.reports import categories, customers, dashboard, history, products, trends, views
 from shelfwork.sources.tables import read_catalog, read_table, read_tables
-from shelfwork.storage.scratch import materialize
+from shelfwork.storage.datasets import publish_datasets
+from shelfwork.storage.scratch import scratch_folder
 
 
 def best_reviews(spark: SparkSession, data_dir: str, asin: str = EXAMPLE_PRODUCT) -> DataFrame:
@@ -156,10 +157,11 @@ def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(read_table(spark, data_dir, "reviews"))
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each product's versions with their validity periods and return the written table."""
-    tables = read_tables(spark, data_dir, "products", "product_feed")
-    return materialize(history.product_versions(*tables))
+    versions = history.product_versions(*read_tables(spark, data_dir, "products", "product_feed"))
+    target = target or scratch_folder(spark, "history")
+    return publish_datasets(spark, target, "history", versions=versions)["versions"]
 
 
 def rank_at_review_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.operators.running import number_rows
 from shelfwork.sources.text_files import path_part, scan_text
+from shelfwork.storage.datasets import write_datasets
 from shelfwork.storage.folders import NumberedFolders
 from shelfwork.storage.scratch import materialize
 
@@ -60,7 +61,7 @@ def export_catalog(catalog: Catalog, folder: str, **datasets: DataFrame) -> str:
         run_together(
             spark,
             *(partial(write_csv, rows, f"{draft}/{name}") for name, rows in tables.items()),
-            *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in datasets.items()),
+            partial(write_datasets, spark, draft, datasets),
         )
     return exports.latest()
 

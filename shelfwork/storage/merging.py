@@ -15,13 +15,18 @@ EVENT_COLUMNS = "seen_at timestamp_ntz, event_id bigint"
 
 
 def merge_newest(table: KeyedTable, batch: int, events: DataFrame) -> None:
-    """Store each key's newest event, unless the table holds that event or a newer one."""
-    stored = table.read(before=batch, matching=events.select(table.key))
-    contenders = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        events.select(*table.columns, F.lit(False).alias("is_stored"))
+    """Store each key's newest event, unless the table holds that event or a newer one.
+
+    Rows that no event has set yet lose to any event, so the files that hold only those are skipped.
+    """
+    stored = (
+        table.read(before=batch, matching=events.select(table.key))
+        .where("event_id IS NOT NULL")
+        .selectExpr(*table.key, *EVENT_ORDER, "true AS is_stored")
     )
+    contenders = events.select(table.columns).unionByName(stored, allowMissingColumns=True)
     newest = last_per_key(contenders, table.key, [*EVENT_ORDER, "is_stored"])
-    table.commit(batch, newest.where("NOT is_stored"))
+    table.commit(batch, newest.where("is_stored IS NULL"))
 
 
 def signed(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -43,8 +43,10 @@ def save(frame: DataFrame, **totals: Column) -> Saved:
     observation = Observation()
     if totals:
         frame = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    frame.write.parquet(folder.path)
-    folder.remove_at_exit()
+    try:
+        frame.write.parquet(folder.path)
+    finally:
+        folder.remove_at_exit()
     rows = spark.read.schema(frame.schema).parquet(folder.path)
     return Saved(rows, observation.get if totals else {}, folder)
 

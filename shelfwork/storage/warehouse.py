@@ -13,6 +13,7 @@ from shelfwork.concurrency import map_together, run_together
 from shelfwork.model import CHILD_TABLES, PARENT_TABLES, TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.reports.views import VIEWS
+from shelfwork.storage.datasets import write_datasets
 from shelfwork.storage.folders import Folder, NumberedFolders
 
 
@@ -65,7 +66,7 @@ class Warehouse:
             run_together(
                 self.spark,
                 partial(self._write_tables, tables, draft),
-                *(partial(datasets[name].write.parquet, f"{draft}/{name}") for name in datasets),
+                partial(write_datasets, self.spark, draft, datasets),
             )
         self.register()
 
