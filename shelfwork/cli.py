@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.model import EXAMPLE_PRODUCT
@@ -165,7 +166,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         result = args.run(build_session(), args)
-    except (IntegrityError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, IntegrityError) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, Mapping):
         for name, rows in result.items():

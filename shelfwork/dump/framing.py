@@ -39,6 +39,7 @@ def frame_lines(lines: DataFrame) -> DataFrame:
     have ``reviews_left``, the number of announced lines after them.
     """
     marked = _mark(lines)
+    # A block's opening state has no line id, so it comes first and starts the running values.
     so_far = (
         Window.partitionBy(*_BLOCK)
         .orderBy(F.asc_nulls_first("line_id"))

@@ -43,7 +43,10 @@ def customers_by_category(catalog: Catalog) -> DataFrame:
 
 
 def audience_overlap(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """For each pair of product groups, the estimated customers of either and of both."""
+    """For each pair of product groups, the estimated customers of either and of both.
+
+    There are only a few groups, so it is their sketches that are paired, never their customers.
+    """
     sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), THETA_BITS)
     audiences = materialize(
         with_product_group(signed_reviews(reviews), products.where("product_group IS NOT NULL"))

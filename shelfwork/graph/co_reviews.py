@@ -9,7 +9,7 @@ from shelfwork.graph.groups import connected_components
 from shelfwork.operators.joins import of_known_products
 from shelfwork.operators.overlap import overlapping_pairs, top_overlaps
 from shelfwork.reports.customers import signed_reviews
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
 
 def audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -18,6 +18,7 @@ def audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return of_known_products(pairs, products).toDF("item", "member")
 
 
+@tidies_scratch
 def co_reviewed(
     reviews: DataFrame, products: DataFrame, similar_raw: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -40,6 +41,7 @@ def co_reviewed(
     )
 
 
+@tidies_scratch
 def review_rings(reviews: DataFrame, days: int = 7, min_share: float = 0.5) -> DataFrame:
     """Groups of customers who give the same products like ratings within days of each other.
 
@@ -122,8 +124,7 @@ def _rings(in_step: DataFrame, suspects: DataFrame) -> DataFrame:
     wave_pair = ["item", "other_item"]
     anchors = materialize(in_step.groupBy(wave_pair).agg(F.min("node").alias("target")))
     links = in_step.join(anchors, wave_pair).where("node != target").select("node", "target")
-    links = save(links.distinct(), count=F.count("*"))
-    labels = connected_components(links.rows, links.totals["count"])
+    labels = connected_components(materialize(links.distinct()))
     members = suspects.join(labels, "node").withColumn("customer_id", F.col("member.customer_id"))
     rings = materialize(
         members.groupBy("label").agg(

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfwork.graph.numbered import ProductGraph, both_ways, undirected
 from shelfwork.operators.joins import salt_hot_keys
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # How many edges a label travels before the graph is contracted.
 STEPS_PER_CONTRACTION = 4
 
+# Iterations within one job share a single shuffle of the edges.
 VOTES_PER_JOB = 5
 
 
-def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
+@tidies_scratch
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give the nodes of ``edges`` (node, target) a ``label`` that is one node of their component.
 
     Each pass merges every node into the nearby node with the least hash, and goes on with the
@@ -23,18 +25,15 @@ def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
     long chain takes only a logarithmic number of passes, each cheaper than the last.
     """
     mergers: list[DataFrame] = []
-    while edge_count or not mergers:
-        merger = materialize(_nearby_leaders(edges, edge_count, seed=len(mergers)))
+    while not mergers or not edges.isEmpty():
+        merger = materialize(_nearby_leaders(edges, seed=len(mergers)))
         mergers.append(merger)
-        contracted = save(
-            undirected(
-                edges.join(merger, "node")
-                .join(merger.selectExpr("node AS target", "label AS target_label"), "target")
-                .selectExpr("label AS node", "target_label AS target")
-            ),
-            count=F.count("*"),
+        between_leaders = (
+            edges.join(merger, "node")
+            .join(merger.selectExpr("node AS target", "label AS target_label"), "target")
+            .selectExpr("label AS node", "target_label AS target")
         )
-        edges, edge_count = contracted.rows, contracted.totals["count"]
+        edges = materialize(undirected(between_leaders))
 
     labels = mergers.pop()
     for merger in reversed(mergers):
@@ -45,10 +44,10 @@ def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
     return labels
 
 
-def _nearby_leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the least hash within a few edges of it."""
     neighbors = both_ways(edges)
-    salted = salt_hot_keys(neighbors, "node", 2 * edge_count)
+    salted = salt_hot_keys(neighbors, "node")
     offers = neighbors.withColumn("label", F.col("node"))
     for _ in range(STEPS_PER_CONTRACTION):
         labels = (
@@ -60,9 +59,10 @@ def _nearby_leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     return labels
 
 
+@tidies_scratch
 def product_components(graph: ProductGraph) -> DataFrame:
     """Each product's family: all that a chain of edges joins it to, named by its smallest asin."""
-    labels = connected_components(graph.edges, graph.edge_count)
+    labels = connected_components(graph.edges)
     labelled = graph.nodes.join(labels, "node", "left")
     members = materialize(labelled.selectExpr("asin", "coalesce(label, node) AS label"))
     families = materialize(
@@ -73,17 +73,16 @@ def product_components(graph: ProductGraph) -> DataFrame:
     return members.join(families, "label").drop("label")
 
 
+@tidies_scratch
 def product_communities(graph: ProductGraph, iterations: int = 10) -> DataFrame:
     """Each product's community by label propagation.
 
     In every iteration all products at once take the label that is most frequent among their
     neighbors and themselves, the smallest of equals.
     """
-    voters = save(
-        both_ways(undirected(graph.edges)).union(graph.nodes.selectExpr("node", "node AS target")),
-        count=F.count("*"),
-    )
-    salted = salt_hot_keys(voters.rows, "node", voters.totals["count"])
+    themselves = graph.nodes.selectExpr("node", "node AS target")
+    voters = materialize(both_ways(undirected(graph.edges)).union(themselves))
+    salted = salt_hot_keys(voters, "node")
     labels = graph.nodes.selectExpr("node", "node AS label")
     for iteration in range(1, iterations + 1):
         labels = (
@@ -95,7 +94,6 @@ def product_communities(graph: ProductGraph, iterations: int = 10) -> DataFrame:
         )
         if iteration % VOTES_PER_JOB == 0 or iteration == iterations:
             labels = materialize(labels)
-    voters.discard()
     communities = materialize(
         labels.groupBy("label")
         .agg(F.count("*").alias("community_size"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.storage.scratch import save
+from shelfwork.operators.totals import total
+from shelfwork.storage.scratch import discard_all_but, materialize, tidies_scratch
 
 
+@tidies_scratch
 def shortest_depths(links: DataFrame) -> DataFrame:
     """The fewest links from each ``ancestor_id`` to each other category that it leads to.
 
@@ -15,28 +17,24 @@ def shortest_depths(links: DataFrame) -> DataFrame:
     is covered. Only shortest chains are kept, so cycles cannot keep it going.
     """
     proper = links.where("ancestor_id != descendant_id")
-    chains = save(
-        proper.selectExpr("ancestor_id", "descendant_id", "1 AS depth"), deepest=F.max("depth")
-    )
+    chains = materialize(proper.selectExpr("ancestor_id", "descendant_id", "1 AS depth"))
     reach = 1
-    while chains.totals["deepest"] == reach:
-        longest = chains.rows.where(f"depth = {reach}").selectExpr(
-            "ancestor_id AS start_id", "descendant_id AS ancestor_id"
-        )
+    while total(chains, "max(depth)") == reach:
         longer = (
-            longest.join(chains.rows, "ancestor_id")
+            chains.where(f"depth = {reach}")
+            .selectExpr("ancestor_id AS start_id", "descendant_id AS ancestor_id")
+            .join(chains, "ancestor_id")
             .where("start_id != descendant_id")
             .selectExpr("start_id", "descendant_id", f"depth + {reach}")
         )
-        shortest = (
-            chains.rows.union(longer)
+        chains = materialize(
+            chains.union(longer)
             .groupBy("ancestor_id", "descendant_id")
             .agg(F.min("depth").alias("depth"))
         )
-        previous, chains = chains, save(shortest, deepest=F.max("depth"))
-        previous.discard()
+        discard_all_but(chains)
         reach *= 2
-    return chains.rows.withColumnRenamed("depth", "shortest_depth")
+    return chains.withColumnRenamed("depth", "shortest_depth")
 
 
 def closure_gaps(closure: DataFrame) -> DataFrame:

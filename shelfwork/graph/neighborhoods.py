@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.graph.numbered import both_ways, undirected
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import top_k_per_group
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.storage.scratch import materialize
 
 # A product that lists more similar products than this is a hub.
 HUB_DEGREE = 64
@@ -17,16 +17,12 @@ HUB_DEGREE = 64
 def two_hop_candidates(edges: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` products it has most two-edge paths but no edge to."""
     edges = materialize(edges)
-    hubs = save(
-        edges.groupBy(F.expr("asin AS via")).count().where(f"count > {HUB_DEGREE}"),
-        count=F.count("*"),
-    )
-    first = edges.toDF("asin", "via")
-    second = edges.toDF("via", "candidate_asin")
-    if hubs.totals["count"]:
-        paths = _paths_sparing_hubs(first, second, hubs.rows, k)
-    else:
+    first, second = edges.toDF("asin", "via"), edges.toDF("via", "candidate_asin")
+    hubs = materialize(second.groupBy("via").count().where(f"count > {HUB_DEGREE}"))
+    if hubs.isEmpty():
         paths = first.join(second, "via")
+    else:
+        paths = _paths_sparing_hubs(first, second, hubs, k)
     # A direct edge joins the paths as a row without a product in between, and rules its pair out.
     candidates = (
         paths.unionByName(edges.toDF("asin", "candidate_asin"), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.storage.scratch import save
+from shelfwork.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,6 @@ class ProductGraph:
 
     nodes: DataFrame
     edges: DataFrame
-    node_count: int
-    edge_count: int
 
     def asins(self, node_column: str, asin_column: str) -> DataFrame:
         """A table to join on ``node_column`` for its asin."""
@@ -31,16 +29,15 @@ class ProductGraph:
 def product_graph(similar_raw: DataFrame, products: DataFrame) -> ProductGraph:
     """Number the products, and keep the distinct staged edges between two different ones."""
     in_order = products.select("asin").sort("asin")
-    nodes = save(in_order.withColumn("node", F.monotonically_increasing_id()), count=F.count("*"))
-    edges = save(
+    nodes = materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
+    edges = materialize(
         similar_raw.where("asin != similar_asin")
-        .join(nodes.rows, "asin")
-        .join(nodes.rows.selectExpr("asin AS similar_asin", "node AS target"), "similar_asin")
+        .join(nodes, "asin")
+        .join(nodes.selectExpr("asin AS similar_asin", "node AS target"), "similar_asin")
         .select("node", "target")
-        .distinct(),
-        count=F.count("*"),
+        .distinct()
     )
-    return ProductGraph(nodes.rows, edges.rows, nodes.totals["count"], edges.totals["count"])
+    return ProductGraph(nodes, edges)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

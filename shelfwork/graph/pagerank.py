@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.graph.numbered import ProductGraph
 from shelfwork.operators.joins import salt_hot_keys, union_all
-from shelfwork.storage.scratch import materialize
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
+# Steps within one job share a single shuffle of the edges.
 STEPS_PER_JOB = 4
 
 
@@ -20,7 +21,9 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     one even spread is followed down the edges instead, several steps to a job, and the scores
     are a weighted sum of where it stood after each step.
     """
-    waves = _follow_even_spread(graph, iterations, damping)
+    even_share = 1 / max(graph.nodes.count(), 1)
+    start = graph.nodes.select("node", F.lit(even_share).alias("mass"))
+    waves = _follow(start, graph.edges, iterations, damping)
     totals = dict(waves.groupBy("step").sum("mass").collect())
     remaining = [totals.get(step, 0.0) for step in range(iterations + 1)]
 
@@ -32,27 +35,26 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     weight = F.get(F.lit(spread[::-1]), "step")
     inflow = waves.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("inflow"))
     in_degrees = graph.edges.groupBy(F.expr("target AS node")).agg(F.count("*").alias("in_degree"))
-    even_share = spread[-1] / max(graph.node_count, 1)
     return (
         graph.nodes.join(inflow, "node", "left")
         .join(in_degrees, "node", "left")
         .fillna(0)
-        .select("asin", (F.col("inflow") + even_share).alias("score"), "in_degree")
+        .select("asin", (F.col("inflow") + spread[-1] * even_share).alias("score"), "in_degree")
     )
 
 
-def _follow_even_spread(graph: ProductGraph, steps: int, damping: float) -> DataFrame:
-    """The ``mass`` on each node after each ``step``, of a total of 1 that starts out evenly."""
-    shares = materialize(graph.edges.groupBy("node").agg((damping / F.count("*")).alias("share")))
+@tidies_scratch
+def _follow(wave: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The ``mass`` on each node after each ``step``, of what starts out as in ``wave``."""
+    shares = materialize(edges.groupBy("node").agg((damping / F.count("*")).alias("share")))
     # Saying that no target is null gives a step the same plan wherever it is used, so that
     # Spark computes it once for both the saved table and the next step.
-    weighted = materialize(graph.edges.join(shares, "node")).where("target IS NOT NULL")
-    edges = salt_hot_keys(weighted, "node", graph.edge_count)
-    wave = graph.nodes.select("node", F.lit(1 / max(graph.node_count, 1)).alias("mass"))
+    weighted = materialize(edges.join(shares, "node")).where("target IS NOT NULL")
+    salted = salt_hot_keys(weighted, "node")
     saved, pending = [], []
     for step in range(1, steps + 1):
         wave = (
-            edges.join(wave)
+            salted.join(wave)
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(mass * share) AS mass"))
         )

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.graph.numbered import ProductGraph
-from shelfwork.operators.joins import salt_hot_keys, union_all
+from shelfwork.operators.joins import SaltedTable, salt_hot_keys, union_all
 from shelfwork.operators.ranking import first_per_key
+from shelfwork.operators.totals import total
 from shelfwork.reports.dashboard import edges_to_better_sellers, ranked_products
-from shelfwork.storage.scratch import save
+from shelfwork.storage.scratch import discard_all_but, materialize, tidies_scratch
 
 LEVELS_PER_JOB = 4
 JUMPS_PER_JOB = 3
 
 
+@tidies_scratch
 def hops_to_goals(graph: ProductGraph, goals: DataFrame) -> DataFrame:
     """Each product's fewest ``hops`` to one of the asins in ``goals``, and the smallest such goal.
 
@@ -22,35 +24,39 @@ def hops_to_goals(graph: ProductGraph, goals: DataFrame) -> DataFrame:
     levels, over only those edges that start at a product not yet reached.
     """
     starts = graph.nodes.join(goals, "asin", "left_semi")
-    reached = save(starts.selectExpr("node", "node AS goal", "0 AS hops"))
-    backwards = graph.edges.selectExpr("target AS node", "node AS source")
-    salted = salt_hot_keys(backwards, "node", graph.edge_count)
-    depth = deepest = 0
-    while deepest == depth:
-        done = reached.rows.selectExpr("node AS source")
-        open_edges = salted.with_rows(backwards.join(done, "source", "left_anti"))
-        level, levels = reached.rows.where(f"hops = {depth}"), []
-        for _ in range(LEVELS_PER_JOB):
-            depth += 1
-            level = (
-                open_edges.join(level)
-                .where("source IS NOT NULL")
-                .groupBy(F.expr("source AS node"))
-                .agg(F.expr("min(goal) AS goal"))
-            )
-            levels.append(level.withColumn("hops", F.lit(depth)))
-        nearest = (
-            union_all(levels)
-            .groupBy("node")
-            .agg(F.expr("min_by(goal, hops) AS goal"), F.expr("min(hops) AS hops"))
-        )
-        previous, reached = reached, save(reached.rows.union(nearest), deepest=F.max("hops"))
-        previous.discard()
-        deepest = reached.totals["deepest"]
-    named = reached.rows.join(graph.asins("goal", "goal_asin"), "goal")
+    reached = materialize(starts.selectExpr("node", "node AS goal", "0 AS hops"))
+    backwards = salt_hot_keys(graph.edges.selectExpr("target AS node", "node AS source"), "node")
+    depth = 0
+    while total(reached, "max(hops)") == depth:
+        unreached = backwards.rows.join(reached.selectExpr("node AS source"), "source", "left_anti")
+        further = _next_levels(backwards.with_rows(unreached), reached, depth)
+        reached = materialize(reached.union(further))
+        discard_all_but(reached)
+        depth += LEVELS_PER_JOB
+    named = reached.join(graph.asins("goal", "goal_asin"), "goal")
     return graph.nodes.join(named, "node", "left").select("asin", "hops", "goal_asin")
 
 
+def _next_levels(backwards: SaltedTable, reached: DataFrame, depth: int) -> DataFrame:
+    """The nodes within a few edges of those at ``depth``, each at the first level it occurs in."""
+    level, levels = reached.where(f"hops = {depth}"), []
+    for hops in range(depth + 1, depth + LEVELS_PER_JOB + 1):
+        # The next join would add this filter anyway. With it, both uses of a level share a plan.
+        level = (
+            backwards.join(level)
+            .where("source IS NOT NULL")
+            .groupBy(F.expr("source AS node"))
+            .agg(F.expr("min(goal) AS goal"))
+        )
+        levels.append(level.withColumn("hops", F.lit(hops)))
+    return (
+        union_all(levels)
+        .groupBy("node")
+        .agg(F.expr("min_by(goal, hops) AS goal"), F.expr("min(hops) AS hops"))
+    )
+
+
+@tidies_scratch
 def better_seller_chains(edges: DataFrame, products: DataFrame) -> DataFrame:
     """Where each ranked product ends up by moving to its best-selling, better similar product.
 
@@ -61,29 +67,29 @@ def better_seller_chains(edges: DataFrame, products: DataFrame) -> DataFrame:
     successors = first_per_key(
         edges_to_better_sellers(edges, ranked), ["asin"], ["similar_rank", "similar_asin"]
     )
-    pointers = save(
+    pointers = materialize(
         successors.selectExpr(
             "asin", "similar_asin AS final_asin", "similar_rank AS final_rank", "1 AS hops"
-        ),
-        longest=F.max("hops"),
+        )
     )
     reach = 1
-    while pointers.totals["longest"] == reach:
-        onward = pointers.rows.toDF("final_asin", "next_asin", "next_rank", "more_hops")
-        longer = pointers.rows
+    while total(pointers, "max(hops)") == reach:
+        longer = pointers
         for _ in range(JUMPS_PER_JOB):
-            longer = longer.join(onward, "final_asin", "left").selectExpr(
-                "asin",
-                "coalesce(next_asin, final_asin) AS final_asin",
-                "coalesce(next_rank, final_rank) AS final_rank",
-                "hops + coalesce(more_hops, 0) AS hops",
-            )
-        previous, pointers = pointers, save(longer, longest=F.max("hops"))
-        previous.discard()
+            longer = _jump(longer, pointers)
+        pointers = materialize(longer)
+        discard_all_but(pointers)
         reach *= JUMPS_PER_JOB + 1
-    return ranked.join(pointers.rows, "asin", "left").selectExpr(
+    unmoved = ("asin", "asin AS final_asin", "sales_rank AS final_rank", "0 AS hops")
+    return _jump(ranked.selectExpr(*unmoved), pointers)
+
+
+def _jump(chains: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Extend each chain by the pointer at its end, if there is one."""
+    onward = pointers.toDF("final_asin", "next_asin", "next_rank", "more_hops")
+    return chains.join(onward, "final_asin", "left").selectExpr(
         "asin",
-        "coalesce(final_asin, asin) AS final_asin",
-        "coalesce(final_rank, sales_rank) AS final_rank",
-        "coalesce(hops, 0) AS hops",
+        "coalesce(next_asin, final_asin) AS final_asin",
+        "coalesce(next_rank, final_rank) AS final_rank",
+        "hops + coalesce(more_hops, 0) AS hops",
     )

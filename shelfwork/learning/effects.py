@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import clamp, or_zero
+from shelfwork.operators.totals import total
 from shelfwork.storage.scratch import materialize
 
 # Each factor in the order it is fitted, with the number of average rows that its effects are
@@ -44,7 +45,7 @@ def fit_effects(
 
     Without any rows, the model always predicts ``default``.
     """
-    mean = rows.agg(F.avg(target)).first()[0]
+    mean = total(rows, f"avg({target})")
     model = EffectsModel(default if mean is None else mean, {})
     for factor, damping in factors.items():
         effect = F.expr(f"sum({target} - prediction) / (count(*) + {damping}) AS effect")

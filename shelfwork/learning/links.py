@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwork.learning.shortlists import fill_lists
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import first_per_key, top_k_per_group
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # Why a product may belong on a subject's list. None of them looks at the subject's own list.
 SIGNALS = (
@@ -23,6 +23,7 @@ SIGNALS = (
 NEIGHBORS = 8
 
 
+@tidies_scratch
 def suggest_links(
     edges: DataFrame, products: DataFrame, links: DataFrame, wanted: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -31,10 +32,9 @@ def suggest_links(
     The signals are weighted by a least-squares fit to the lists that exist. The most listed
     products fill up where the signals find too few.
     """
-    saved = save(edges, count=F.count("*"))
-    edges = saved.rows
+    edges = materialize(edges)
     listings = edges.groupBy(F.col("similar_asin").alias("asin")).agg(
-        (F.count("*") / saved.totals["count"]).alias("score")
+        (F.count("*") / edges.count()).alias("score")
     )
     priors = materialize(products.select("asin").join(listings, "asin", "left").fillna(0))
     candidates = materialize(_candidates(edges, _narrowest_links(links), priors, wanted))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.graph.co_reviews import audiences
 from shelfwork.learning.shortlists import fill_lists
 from shelfwork.operators.overlap import top_overlaps
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.storage.scratch import materialize
 
 # The model's size: how many nearest neighbors it keeps for each product.
 NEIGHBORS = 10
@@ -25,16 +25,16 @@ def recommend(
     The model is item-based nearest neighbors. Each reviewed product votes for its neighbors with
     the share of its customers who also reviewed them, and overall popularity fills the list.
     """
-    history = save(audiences(reviews, products), count=F.count("*"))
-    active = materialize(history.rows.groupBy("member").count().where(f"count >= {min_history}"))
-    served = history.rows.join(active, "member", "left_semi")
+    history = materialize(audiences(reviews, products))
+    active = materialize(history.groupBy("member").count().where(f"count >= {min_history}"))
+    served = history.join(active, "member", "left_semi")
     neighbors = materialize(
-        top_overlaps(history.rows, NEIGHBORS).selectExpr(
+        top_overlaps(history, NEIGHBORS).selectExpr(
             "item", "other_item AS asin", f"shared / (size + {DAMPING}) AS score"
         )
     )
-    popularity = history.rows.groupBy(F.col("item").alias("asin")).agg(
-        (F.count("*") / history.totals["count"]).alias("score")
+    popularity = history.groupBy(F.col("item").alias("asin")).agg(
+        (F.count("*") / history.count()).alias("score")
     )
     lists = fill_lists(
         scores=served.join(neighbors, "item").withColumnRenamed("member", "subject"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.concurrency import map_together
 from shelfwork.reports.customers import signed_reviews
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.storage.scratch import materialize
 
-_COORDINATES = {"volume": "ln(n_reviews)", "stars": "avg_rating", "attention": "log1p(avg_votes)"}
+_MEASURES = ("ln(n_reviews)", "avg_rating", "log1p(avg_votes)")
 
 # k-means can settle on a poor split, so it is started several times and the best one kept.
 STARTS = 3
@@ -23,7 +23,7 @@ def customer_segments(reviews: DataFrame, n_segments: int = 8) -> DataFrame:
     The three measures are standardized and clustered by k-means. Very many customers share the
     same figures, so each distinct point takes part once, weighted by its customers.
     """
-    customers = save(
+    customers = materialize(
         signed_reviews(reviews)
         .where("rating BETWEEN 1 AND 5 AND votes >= 0")
         .groupBy("customer_id")
@@ -31,19 +31,16 @@ def customer_segments(reviews: DataFrame, n_segments: int = 8) -> DataFrame:
             F.count("*").alias("n_reviews"),
             F.avg("rating").alias("avg_rating"),
             F.avg("votes").alias("avg_votes"),
-        ),
-        count=F.count("*"),
-        **{f"{name}_mean": F.expr(f"avg({value})") for name, value in _COORDINATES.items()},
-        **{f"{name}_sd": F.expr(f"stddev_pop({value})") for name, value in _COORDINATES.items()},
+        )
     )
-    totals = customers.totals
-    if not totals["count"]:
-        return customers.rows.withColumn("segment", F.lit(0))
-    standardized = (
-        (F.expr(value) - totals[f"{name}_mean"]) / (totals[f"{name}_sd"] or 1.0)
-        for name, value in _COORDINATES.items()
-    )
-    placed = customers.rows.withColumn("features", array_to_vector(F.array(*standardized)))
+    if customers.isEmpty():
+        return customers.withColumn("segment", F.lit(0))
+    scales = customers.selectExpr([f"array(avg({m}), stddev_pop({m}))" for m in _MEASURES]).first()
+    standardized = [
+        (F.expr(measure) - mean) / (deviation or 1.0)
+        for measure, (mean, deviation) in zip(_MEASURES, scales)
+    ]
+    placed = customers.withColumn("features", array_to_vector(F.array(standardized)))
     points = materialize(placed.groupBy("features").count())
 
     def cluster(seed: int) -> KMeansModel:

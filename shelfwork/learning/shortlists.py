@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.operators.running import number_rows
-from shelfwork.storage.scratch import materialize, save
+from shelfwork.operators.totals import total
+from shelfwork.storage.scratch import materialize
 
 # One task lists at most this many fallback products for one subject.
 _PAGE = 1024
@@ -21,15 +22,13 @@ def fill_lists(scores: DataFrame, excluded: DataFrame, priors: DataFrame, k: int
     (subject, asin, score) are added up per pair. ``priors`` (asin, score) covers all products:
     each subject also gets its best ones, as many as it takes to be left with ``k``.
     """
-    subjects = save(
-        excluded.groupBy("subject").agg((F.count("*") + k).alias("wanted")), most=F.max("wanted")
-    )
+    subjects = materialize(excluded.groupBy("subject").agg((F.count("*") + k).alias("wanted")))
     page_end = f"least(first + {_PAGE - 1}, wanted)"
     fallbacks = (
-        subjects.rows.withColumn("first", F.expr(f"explode(sequence(1, wanted, {_PAGE}))"))
+        subjects.withColumn("first", F.expr(f"explode(sequence(1, wanted, {_PAGE}))"))
         .repartition("subject", "first")
         .withColumn("place", F.expr(f"explode(sequence(first, {page_end}))"))
-        .join(_best_priors(priors, subjects.totals["most"] or 0), "place")
+        .join(_best_priors(priors, total(subjects, "max(wanted)") or 0), "place")
     )
     offers = union_all(rows.select("subject", "asin", "score") for rows in (scores, fallbacks))
     allowed = (

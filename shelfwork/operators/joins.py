@@ -68,8 +68,9 @@ class SaltedTable:
         return salted.join(copies, [self.key, "_salt"]).drop("_salt")
 
 
-def salt_hot_keys(rows: DataFrame, key: str, row_count: int) -> SaltedTable:
+def salt_hot_keys(rows: DataFrame, key: str) -> SaltedTable:
     """Find the keys that outweigh an average shuffle partition; there are fewer than partitions."""
+    row_count = rows.count()
     limit = max(MIN_HOT_ROWS, row_count // shuffle_partitions(rows.sparkSession) + 1)
     hot = rows.groupBy(key).count().where(f"count > {limit}")
     return SaltedTable(rows, key, [row[key] for row in hot.collect()] if row_count > limit else [])

@@ -17,7 +17,7 @@ from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, TABLE
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.sources.csv_files import CSV_FILE, data_lines, field_text
-from shelfwork.storage.scratch import materialize
+from shelfwork.storage.scratch import materialize, tidies_scratch
 from shelfwork.storage.warehouse import Warehouse
 
 _EXPORT = ("export_name",)
@@ -85,6 +85,7 @@ def load_with_quarantine(csv_lines: DataFrame, target: str) -> DataFrame:
     )
 
 
+@tidies_scratch
 def load_until_failure(csv_lines: DataFrame, target: str) -> DataFrame:
     """Load each export's tables in order, each whole or not at all, up to the first that fails.
 

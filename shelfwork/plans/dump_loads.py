@@ -16,7 +16,7 @@ from shelfwork.dump.records import Dump, parse_dump
 from shelfwork.graph.edges import edges_to_products
 from shelfwork.model import PRODUCT_CATEGORIES, REVIEWS, SIMILAR_PRODUCTS, Catalog
 from shelfwork.operators.repeats import count_copies, flag_repeats
-from shelfwork.quality.constraints import constraint_violations, require_none
+from shelfwork.quality.constraints import IntegrityError, constraint_violations, require_none
 from shelfwork.sources.csv_files import export_catalog
 from shelfwork.sources.dump_files import read_dump_files
 from shelfwork.storage.scratch import materialize, scratch_scope
@@ -60,6 +60,8 @@ def ingest(
     if on_error == "fail":
         for bad_rows in quarantine.values():
             require_none(bad_rows, "the dump has rows that cannot be loaded")
+        if catalog.products.isEmpty():
+            raise IntegrityError(f"there are no records at {path}")
     require_none(constraint_violations(catalog), "the dump breaks the catalog's constraints")
 
     warehouse = Warehouse(spark, target, database)

@@ -19,7 +19,9 @@ from shelfwork.model import (
     Catalog,
     Table,
 )
+from shelfwork.operators.totals import total
 from shelfwork.plans.dump_loads import dump_catalog, split_records
+from shelfwork.storage.scratch import tidies_scratch
 from shelfwork.storage.warehouse import Warehouse
 
 
@@ -44,6 +46,7 @@ def product_differences(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+@tidies_scratch
 def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataFrame:
     """Load ``stored`` with the dump merged in into the warehouse; return each asin's ``action``.
 
@@ -53,7 +56,7 @@ def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataF
     dataset ``similar_raw``, since a later crawl may bring their target.
     """
     dump, rejected = split_records(parse_dump(lines))
-    highest_id = stored.reviews.selectExpr("coalesce(max(review_id), -1)").first()[0]
+    highest_id = total(stored.reviews, "coalesce(max(review_id), -1)")
     crawled = dump_catalog(dump, first_review_id=highest_id + 1)
 
     def replacing(table: Table) -> DataFrame:

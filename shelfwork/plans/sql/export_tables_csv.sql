@@ -17,11 +17,12 @@ WITH cells AS (
     SELECT 'similar_raw', * FROM similar_raw
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) - count(nullif(cell, '')) AS null_count,
+SELECT table_name, column_name, count(cells.table_name) AS row_count,
+       row_count - count(nullif(cell, '')) AS null_count,
        count(DISTINCT nullif(cell, '')) AS distinct_count,
-       CASE WHEN column_name IN ('asin', 'title', 'product_group', 'category_id', 'ancestor_id',
-                                 'descendant_id', 'customer_id', 'similar_asin')
-            THEN coalesce(sum(length(cell)), 0)::BIGINT END AS total_chars
-FROM cells
-GROUP BY table_name, column_name
+       CASE data_type WHEN 'VARCHAR' THEN coalesce(sum(length(cell)), 0)::BIGINT END AS total_chars
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN (
+    'products', 'categories', 'product_categories', 'category_closure', 'reviews', 'similar_raw'
+)
+GROUP BY table_name, column_name, data_type

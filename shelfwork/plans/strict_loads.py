@@ -15,7 +15,7 @@ from shelfwork.model import PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SIMILAR_PRODU
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import count_copies
 from shelfwork.plans.dump_loads import dump_catalog
-from shelfwork.storage.scratch import materialize
+from shelfwork.storage.scratch import materialize, tidies_scratch
 from shelfwork.storage.warehouse import Warehouse
 
 _FILE = ("file_name",)
@@ -28,6 +28,7 @@ _REPORTED_COUNTS = {
 }
 
 
+@tidies_scratch
 def load_faultless_files(lines: DataFrame, target: str) -> DataFrame:
     """Load the files that have neither a malformed record nor a repeated key; report on all.
 

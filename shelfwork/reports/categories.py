@@ -42,6 +42,7 @@ def category_rollup(catalog: Catalog) -> DataFrame:
         .join(per_product, "asin", "left")
         .join(catalog.product_categories, "asin")
     )
+    # With a product's links in one task, a small hierarchy lets the copies be dropped in place.
     totals = (
         copy_to_ancestors(linked.repartition("asin"), catalog)
         .distinct()

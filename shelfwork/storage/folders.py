@@ -37,7 +37,8 @@ class OwnFolder(Folder):
     """A folder under a new, random name. Only such folders are ever moved or removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def move_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):

@@ -8,65 +8,68 @@ Whatever is not discarded earlier is removed when the application ends.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import ParamSpec
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.storage.folders import OwnFolder
 
-_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+Arguments = ParamSpec("Arguments")
 
+# The tables of the innermost scratch scope, by the name of their folder.
+_SCOPE: ContextVar[dict[str, OwnFolder]] = ContextVar("scratch_scope")
 
-@dataclass(frozen=True)
-class Saved:
-    """A scratch table, with the totals that were taken while it was written."""
 
-    rows: DataFrame
-    totals: dict[str, Any]
-    folder: OwnFolder
-
-    def discard(self) -> None:
-        """Free the space. Nothing may read ``rows`` afterwards."""
-        self.folder.remove()
-
-
-def save(frame: DataFrame, **totals: Column) -> Saved:
-    """Write ``frame`` to scratch, computing the aggregates in ``totals`` in the same pass."""
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return its rows as read from scratch."""
     spark = frame.sparkSession
     folder = OwnFolder(spark, _shared_root(spark), "shelfwork-table")
-    if (scope := _SCOPE.get()) is not None:
-        scope.append(folder)
-    observation = Observation()
-    if totals:
-        frame = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
     try:
         frame.write.parquet(folder.path)
     finally:
         folder.remove_at_exit()
-    rows = spark.read.schema(frame.schema).parquet(folder.path)
-    return Saved(rows, observation.get if totals else {}, folder)
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return its rows as read from scratch."""
-    return save(frame).rows
+        _SCOPE.get({})[folder.name] = folder
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard every table that is saved within the block once the block ends."""
-    folders: list[OwnFolder] = []
-    token = _SCOPE.set(folders)
+def scratch_scope() -> Iterator[dict[str, OwnFolder]]:
+    """Discard every table that is materialized within the block once the block ends."""
+    tables: dict[str, OwnFolder] = {}
+    token = _SCOPE.set(tables)
     try:
-        yield
+        yield tables
     finally:
+        discard_all_but()
         _SCOPE.reset(token)
-        for folder in folders:
-            folder.remove()
+
+
+def discard_all_but(*frames: DataFrame) -> None:
+    """Discard the tables of the innermost scope that none of ``frames`` reads."""
+    tables = _SCOPE.get({})
+    in_use = {file.split("/")[-2] for frame in frames for file in frame.inputFiles()}
+    for name in tables.keys() - in_use:
+        tables.pop(name).remove()
+
+
+def tidies_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Run a job in a scope of its own, from which only the tables that its result reads remain."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer_tables = _SCOPE.get({})
+        with scratch_scope() as tables:
+            result = job(*args, **kwargs)
+            discard_all_but(result)
+            outer_tables.update(tables)
+            tables.clear()
+        return result
+
+    return run
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import mean_of_parts, mean_parts
 from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.totals import earliest
 from shelfwork.reports.customers import signed_reviews
 from shelfwork.storage.batched import AppendTable, KeyedTable
 from shelfwork.storage.merging import merge_replacing, merge_sums
-from shelfwork.storage.scratch import materialize, save, scratch_scope
+from shelfwork.storage.scratch import materialize, scratch_scope
 from shelfwork.streaming.job import StreamJob, first_deliveries
 
 _EVENT = "event_id bigint, seen_at timestamp_ntz, received_at timestamp_ntz, asin string"
@@ -100,14 +101,11 @@ class ReviewSessions(StreamJob):
 
     def _logged_since(self, starts: DataFrame, batch: int) -> DataFrame:
         """Each customer's events from their earliest ``since`` on. Older files are skipped."""
-        first = save(
-            starts.groupBy("customer_id").agg(F.min("since").alias("since")),
-            earliest=F.min("since").cast("string"),
-        )
+        first = materialize(starts.groupBy("customer_id").agg(F.min("since").alias("since")))
         return materialize(
             self._events.read(before=batch + 1)
-            .where(F.col("seen_at") >= F.lit(first.totals["earliest"]).cast("timestamp_ntz"))
-            .join(first.rows, "customer_id")
+            .where(F.col("seen_at") >= earliest(first, "since"))
+            .join(first, "customer_id")
             .where("seen_at >= since")
             .select("customer_id", "seen_at", "asin")
         )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.operators.joins import union_all
+from shelfwork.operators.totals import earliest
 from shelfwork.storage.batched import AppendTable
 
 
@@ -54,7 +55,6 @@ def first_deliveries(events: DataFrame, batch: int, *logs: AppendTable) -> DataF
 
     Copies of an event share their ``received_at``, so older parts of the logs are not read.
     """
-    earliest = events.agg(F.min("received_at").cast("string")).first()[0]
     logged = union_all(log.read(before=batch).select("event_id", "received_at") for log in logs)
-    recent = logged.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    recent = logged.where(F.col("received_at") >= earliest(events, "received_at"))
     return events.distinct().join(recent, "event_id", "left_anti")

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from importlib import import_module
+import inspect
 from pathlib import Path
 
 import pytest
 
+from shelfwork.cli import named_queries
+from shelfwork.concurrency import map_together
 from shelfwork.definitions import definition
 from tests.comparison import assert_matches_sql
 
+QUERIES = named_queries()
+PACKAGES = {name: Path(inspect.getfile(query)).parent for name, query in QUERIES.items()}
+DEFINED = [name for name in QUERIES if (PACKAGES[name] / "sql" / f"{name}.sql").exists()]
 
-def _defined_queries():
-    for package in ("dump", "reports", "quality", "plans", "graph"):
-        module = import_module(f"shelfwork.{package}.queries")
-        for path in sorted(Path(module.__file__).with_name("sql").glob("*.sql")):
-            query = getattr(module, path.stem, None)
-            if getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, f"{package}/{path.stem}", id=path.stem)
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(spark, sample_dir, odd_dir, empty_dir, name):
+    sql = definition(f"{PACKAGES[name].name}/{name}")
 
-@pytest.mark.parametrize(("query", "name"), list(_defined_queries()))
-def test_query_matches_its_definition(spark, data_dir, query, name):
-    assert_matches_sql(query(spark, data_dir), definition(name), data_dir)
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir)
+
+    map_together(spark, compare, [sample_dir, odd_dir, empty_dir])
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_other_query_finds_nothing_in_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

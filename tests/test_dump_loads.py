@@ -131,8 +131,9 @@ def test_each_fault_stays_within_its_record(spark, tmp_path):
         (f"ASIN: {P5}", f"ASIN: {P2}"),
         ("Travel[4]", "Travel[3]"),
         ("ZZZZZZZZZZ", P2),
+        (GOLDEN_DUMP, "a header\nand nothing else"),
     ],
-    ids=["malformed", "repeated product", "repeated link", "repeated edge"],
+    ids=["malformed", "repeated product", "repeated link", "repeated edge", "no records"],
 )
 def test_a_failing_load_writes_nothing(spark, tmp_path, old, new):
     path = write_dump(tmp_path / "dump.gz", GOLDEN_DUMP.replace(old, new, 1))
@@ -226,7 +227,7 @@ def test_record_texts(spark, tmp_path):
     assert_rows(records, [("a.txt", 1, 2, "Id: 1\ntitle: a\x85b Id: 2"), ("a.txt", 2, 1, "Id:")])
 
 
-@pytest.mark.parametrize("compression", ["gzip", "none"])
+@pytest.mark.parametrize("compression", ["gzip", "bzip2", "none"])
 def test_parts_splits_and_blocks_change_nothing(
     spark, odd_dir, tmp_path, configure, monkeypatch, compression
 ):

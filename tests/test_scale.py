@@ -76,7 +76,7 @@ def test_the_reviews_of_a_hot_product_are_joined_in_several_tasks(spark, like_a_
 
 def test_salting_spreads_a_hot_key(spark, like_a_cluster):
     facts = spark.range(CROWD * 2).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
-    joined = salt_hot_keys(facts, "key", CROWD * 2).join(facts.groupBy("key").count())
+    joined = salt_hot_keys(facts, "key").join(facts.groupBy("key").count())
     assert largest_share(joined) < 0.3
     assert rows(joined.selectExpr("count(*)", "count(DISTINCT id)")) == [(CROWD * 2, CROWD * 2)]
 

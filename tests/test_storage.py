@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwork.concurrency import run_together
 from shelfwork.storage.batched import AppendTable, KeyedTable
-from shelfwork.storage.scratch import save, scratch_scope
+from shelfwork.storage.scratch import materialize, scratch_scope, tidies_scratch
 from tests.comparison import assert_rows
 from tests.tables import frame
 
 SCHEMA = "key string, value int"
 
 
+def files_of(rows):
+    return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
-    outside = save(spark.range(3), total=F.sum("id"))
+    outside = materialize(spark.range(3))
     with scratch_scope():
-        [inside] = run_together(spark, lambda: save(spark.range(0), total=F.sum("id")))
-        assert inside.folder.exists()
+        [inside] = run_together(spark, lambda: materialize(spark.range(0)))
+        assert files_of(inside)[0].exists()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert outside.folder.path.startswith(root)
-    assert outside.folder.exists() and not inside.folder.exists()
-    assert (outside.totals, inside.totals) == ({"total": 3}, {"total": None})
+    assert files_of(outside)[0].is_relative_to(urlparse(root).path)
+    assert files_of(outside)[0].exists() and not files_of(inside)[0].exists()
+
+
+def test_a_tidy_job_discards_only_its_own_unread_tables(spark):
+    steps = [materialize(spark.range(3))]
+
+    @tidies_scratch
+    def job():
+        for _ in range(2):
+            steps.append(materialize(steps[-1]))
+        return steps[-1].where("id > 0")
+
+    with scratch_scope():
+        assert job().count() == 2
+        assert [files_of(step)[0].exists() for step in steps] == [True, False, True]
+    assert [files_of(step)[0].exists() for step in steps] == [True, False, False]
 
 
 def test_a_batch_is_appended_once_and_whole(spark, tmp_path):

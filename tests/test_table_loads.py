@@ -15,7 +15,7 @@ from shelfwork.sources.csv_files import export_catalog, import_catalog, read_csv
 from shelfwork.sources.feeds import arrival_batches
 from shelfwork.sources.tables import read_catalog, read_tables
 from shelfwork.storage.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, assert_rows, rows
+from tests.comparison import assert_matches_sql, assert_rows, rows, sql_rows
 from tests.tables import file_stamps
 
 
@@ -71,7 +71,11 @@ def test_a_stopped_load_is_finished_without_rewriting_anything(spark, odd_dir, t
         expected.append((table.name, kept, source[table].count() - kept, run))
     assert_rows(catalog_loads.load_report(source, target), expected)
     violations = constraint_violations(target.catalog())
-    assert_rows(violations.where("problem != 'bad_value'"), [])
+    repeated_in_source = """
+        SELECT 'product_categories', asin, category_id, 'repeated_key'
+        FROM product_categories JOIN products USING (asin) JOIN categories USING (category_id)
+        GROUP BY ALL HAVING count(*) > 1"""
+    assert_rows(violations.where("problem != 'bad_value'"), sql_rows(odd_dir, repeated_in_source))
 
 
 @pytest.mark.parametrize(
