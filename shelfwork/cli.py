@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
@@ -89,9 +88,7 @@ def _load_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge newer dump files into a warehouse."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    stored = warehouse.catalog()
-    if warehouse.location("similar_raw"):
-        stored = replace(stored, similar_products=warehouse.dataset("similar_raw"))
+    stored = recrawls.staged_catalog(warehouse)
     actions = recrawls.merge_dump(read_dump_files(spark, args.input), stored, warehouse)
     return actions.groupBy("action").count()
 

@@ -69,7 +69,7 @@ def resume_load(source: Catalog, warehouse: Warehouse) -> list[str]:
 
 def finished_tables(warehouse: Warehouse) -> dict[str, int]:
     """The tables that ``resume_load`` has finished, each with the run that wrote it."""
-    if warehouse.location("finished_tables") is None:
+    if warehouse.latest_load("finished_tables") is None:
         return {}
     return warehouse.dataset("finished_tables").first().asDict()
 

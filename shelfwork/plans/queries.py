@@ -118,7 +118,7 @@ def refresh_rating_count(
     """Apply the review feed to a stored rating summary, and show the products it touched."""
     tables = read_tables(spark, data_dir, "reviews", "review_feed")
     target = target or scratch_folder(spark, "ratings")
-    return review_updates.refresh_rating_summary(*tables, target)
+    return review_updates.refresh_rating_summary(*tables, target, batch=0)
 
 
 def store_reviews_by_group_year(

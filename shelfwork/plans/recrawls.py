@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def product_differences(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def staged_catalog(warehouse: Warehouse) -> Catalog:
+    """The warehouse's catalog, with its edges as they were listed if their load kept those."""
+    catalog, staged_in = warehouse.catalog(), warehouse.latest_load("similar_raw")
+    if staged_in is None or staged_in != warehouse.latest_load(SIMILAR_PRODUCTS.name):
+        return catalog
+    return replace(catalog, similar_products=warehouse.dataset("similar_raw"))
+
+
 @tidies_scratch
 def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataFrame:
     """Load ``stored`` with the dump merged in into the warehouse; return each asin's ``action``.

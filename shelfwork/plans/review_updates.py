@@ -37,14 +37,15 @@ def rating_addends(signed_reviews: DataFrame, *key: str) -> DataFrame:
 
 
 def upsert_reviews(reviews: DataFrame, batches: Iterable[DataFrame], folder: str) -> DataFrame:
-    """Copy ``reviews`` to ``folder``, merge in the batches of events, and return the table.
+    """Merge batches of events into the table at ``folder``, which starts as ``reviews``.
 
-    An older event never overwrites a newer one, so it does not matter how the feed is cut.
-    ``action`` tells whether a row was kept, updated or inserted.
+    An older event never overwrites a newer one, so it does not matter how the feed is cut or how
+    often a batch is merged. In the returned table, ``action`` tells whether a row was kept,
+    updated or inserted.
     """
     table = review_table(reviews.sparkSession, folder)
     table.seed(reviews)
-    for batch, events in enumerate(batches):
+    for batch, events in enumerate(batches, table.next_batch()):
         merge_newest(table, batch, events)
     merged = table.read()
     seeded = table.read(before=0).selectExpr("review_id", "'updated' AS action")
@@ -58,13 +59,14 @@ def upsert_reviews(reviews: DataFrame, batches: Iterable[DataFrame], folder: str
 
 
 def refresh_rating_summary(
-    reviews: DataFrame, events: DataFrame, folder: str, batch: int = 0
+    reviews: DataFrame, events: DataFrame, folder: str, batch: int
 ) -> DataFrame:
     """Apply events to the summary at ``folder``; return the touched products' old and new figures.
 
     ``reviews`` must be the state that the summary describes; it is summarized on the first
     call. A changed review is taken out of its old product's sums and added to its new one's,
-    so no product is ever recounted.
+    so no product is ever recounted. ``batch`` numbers the refreshes from 0; one that has been
+    applied is not applied again.
     """
     summary = rating_summary_table(reviews.sparkSession, folder)
     summary.seed(

@@ -75,9 +75,15 @@ class KeyedTable:
         self.columns = self._snapshots.schema.names
 
     def seed(self, rows: DataFrame) -> None:
-        """Write the rows to start from, unless that has been done. Absent columns are null."""
-        no_rows = self._snapshots.read_batch()
-        self.replace(SEED_BATCH, no_rows.unionByName(rows, allowMissingColumns=True))
+        """Write the rows to start from, unless the table has begun. Absent columns are null."""
+        if self._layers() == ([], []):
+            no_rows = self._snapshots.read_batch()
+            self.replace(SEED_BATCH, no_rows.unionByName(rows, allowMissingColumns=True))
+
+    def next_batch(self) -> int:
+        """The number after that of the latest batch."""
+        snapshot, change_sets = self._layers()
+        return max(snapshot + change_sets, default=SEED_BATCH) + 1
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -117,7 +123,7 @@ class KeyedTable:
         unchanged = without_keys_of(rows, changes, self.key)
         return unchanged.union(latest.where("NOT removed").select(self.columns))
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the change sets after it."""
         snapshot = self._snapshots.batches(before)[-1:]
         since = max(snapshot, default=SEED_BATCH)

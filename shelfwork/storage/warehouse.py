@@ -80,7 +80,8 @@ class Warehouse:
         scope = "".join(f"{column} string, " for column in self.scope)
         for table in TABLES.values():
             name = f"{self.database}.{table.name}"
-            location = self.location(table.name) or f"{self.folder}/not_loaded"
+            load = self.latest_load(table.name) or f"{self.folder}/not_loaded"
+            location = f"{load}/{table.name}"
             if self.spark.catalog.tableExists(name):
                 self._sql_at(f"ALTER TABLE {name} SET", location)
             else:
@@ -89,17 +90,17 @@ class Warehouse:
             query = view.sql(self.database, self.scope)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view.name} AS {query}")
 
-    def location(self, name: str) -> str | None:
-        """Where the latest rows of a table or dataset lie, if any load has it."""
-        paths = (f"{self._loads.path(load)}/{name}" for load in reversed(self._loads.numbers()))
-        return next((path for path in paths if Folder(self.spark, path).exists()), None)
+    def latest_load(self, name: str) -> str | None:
+        """The folder of the latest load that has a table or dataset, if any has it."""
+        loads = map(self._loads.path, reversed(self._loads.numbers()))
+        return next((load for load in loads if Folder(self.spark, f"{load}/{name}").exists()), None)
 
     def dataset(self, name: str) -> DataFrame:
         """The latest rows that were stored with a load under this name."""
-        location = self.location(name)
-        if location is None:
+        load = self.latest_load(name)
+        if load is None:
             raise FileNotFoundError(f"no load in {self.folder} has {name}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(f"{load}/{name}")
 
     def table(self, name: str) -> DataFrame:
         """A table or view by its name."""

@@ -15,7 +15,7 @@ from shelfwork.dump.records import dump_records, parse_dump, record_faults
 from shelfwork.model import REVIEWS, TABLES
 from shelfwork.plans.dump_loads import convert_to_csv, ingest
 from shelfwork.plans.publishing import dashboard_from_dump, product_summaries
-from shelfwork.plans.recrawls import merge_dump
+from shelfwork.plans.recrawls import merge_dump, staged_catalog
 from shelfwork.quality.audits import load_totals
 from shelfwork.quality.constraints import IntegrityError, constraint_violations
 from shelfwork.reports import dashboard
@@ -200,12 +200,15 @@ def test_merging_a_recrawl_twice(spark, golden, tmp_path):
     assert_rows(merged.table("reviews").select("review_id", "asin"), [(6, P2), (7, P3), (8, "NEW")])
     assert {("Books", "1"), ("Fresh", "7")} <= set(rows(merged.table("categories")))
     assert ("1", "2", 1) in rows(merged.table("category_closure"))
-    assert ("NEW", "LATER") in rows(merged.dataset("similar_raw"))
+    assert ("NEW", "LATER") in rows(staged_catalog(merged).similar_products)
     assert_rows(constraint_violations(merged.catalog()), [])
     after_first_merge = rows(product_summaries(merged))
     merge_dump(lines, merged.catalog(), merged)
     assert_rows(product_summaries(merged), after_first_merge)
 
+    merged.load(golden.catalog())
+    assert_rows(staged_catalog(merged).similar_products, rows(golden.table("similar_products")))
+
 
 def test_csv_quotes_only_commas_and_quotes(spark, tmp_path):
     names = [f"{chr(code)}x{chr(code)}" for code in range(256) if chr(code) not in "\n\r|"]

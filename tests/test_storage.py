@@ -77,3 +77,11 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     wanted = frame(spark, "key string", [(None,), ("b",), ("b",), ("untouched",)])
     expected = [row for row in states[-1].items() if row[0] in (None, "b", "untouched")]
     assert_rows(table.read(matching=wanted), expected)
+
+
+def test_a_table_that_has_begun_is_not_seeded_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(40, frame(spark, SCHEMA, [("a", 1)]))
+    table.seed(frame(spark, SCHEMA, [("b", 2)]))
+    assert_rows(table.read(), [("a", 1)])
+    assert table.next_batch() == 41

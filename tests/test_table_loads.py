@@ -101,7 +101,8 @@ def test_views_follow_their_tables(spark, odd_dir, tmp_path):
 def test_upserts_ignore_the_order_and_repeats_of_batches(spark, odd_dir, tmp_path):
     reviews, feed = read_tables(spark, odd_dir, "reviews", "review_feed")
     first, second, third = arrival_batches(feed, 3)
-    merged = review_updates.upsert_reviews(reviews, [third, first, second, third], str(tmp_path))
+    review_updates.upsert_reviews(reviews, [third, first], str(tmp_path))
+    merged = review_updates.upsert_reviews(reviews, [second, third], str(tmp_path))
     assert_matches_sql(merged, definition("plans/upsert_reviews"), odd_dir)
 
 
