@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.model import EXAMPLE_PRODUCT
 from shelfwork.plans import catalog_loads, csv_loads, dump_loads, publishing, recrawls
-from shelfwork.quality.constraints import IntegrityError, require_none
+from shelfwork.quality.constraints import require_none
 from shelfwork.session import build_session
 from shelfwork.sources.csv_files import read_export_files
 from shelfwork.sources.dump_files import read_dump_files, stream_dump_files
@@ -160,10 +160,11 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show its result. Bad input ends in a message, not a traceback."""
     args = _parser().parse_args(argv)
     try:
         result = args.run(build_session(), args)
-    except (AnalysisException, FileNotFoundError, IntegrityError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, Mapping):
         for name, rows in result.items():

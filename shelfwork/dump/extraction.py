@@ -24,6 +24,7 @@ def first_records(records: DataFrame) -> DataFrame:
 
 
 def product_rows(records: DataFrame) -> DataFrame:
+    """Each record's place in the dump and the attributes of its product."""
     return records.select(*_PRODUCT)
 
 

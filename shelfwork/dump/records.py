@@ -63,6 +63,7 @@ def dump_records(lines: DataFrame) -> DataFrame:
 
 
 def well_formed(records: DataFrame) -> DataFrame:
+    """The records without any fault."""
     return records.where("size(faults) = 0")
 
 

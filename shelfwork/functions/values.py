@@ -28,6 +28,7 @@ def to_count(text: Column) -> Column:
 
 
 def to_record_id(text: Column) -> Column:
+    """One to eighteen digits."""
     return _convert(text, r"\d{1,18}", "bigint")
 
 
@@ -42,6 +43,7 @@ def to_day(text: Column) -> Column:
 
 
 def too_long(code: Column | str) -> Column:
+    """Whether a code has more characters than the catalog allows."""
     return F.length(code) > MAX_CODE_LENGTH
 
 

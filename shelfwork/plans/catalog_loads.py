@@ -16,6 +16,7 @@ from shelfwork.storage.warehouse import Warehouse
 
 
 def with_known_edges(catalog: Catalog) -> Catalog:
+    """The catalog with its staged edges reduced to the distinct ones between products."""
     return replace(catalog, similar_products=consistent_rows(catalog, SIMILAR_PRODUCTS))
 
 

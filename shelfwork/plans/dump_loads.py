@@ -44,14 +44,7 @@ def ingest(
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
     dump, rejected_records = split_records(parse_dump(read_dump_files(spark, path)))
     listed = dump_catalog(dump)
-    tables = {
-        "product_categories": count_copies(listed.product_categories, PRODUCT_CATEGORIES.key),
-        "similar_products": edges_to_products(
-            count_copies(listed.similar_products, SIMILAR_PRODUCTS.key), listed.products
-        ),
-        "reviews": listed.reviews.select(REVIEWS.columns),
-    }
-    catalog = replace(listed, **map_together(spark, lambda name: materialize(tables[name]), tables))
+    catalog = _with_single_links_and_edges(listed)
     quarantine = {
         "quarantined_records": rejected_records,
         "quarantined_links": _further_copies(catalog.product_categories),
@@ -110,6 +103,21 @@ def dump_catalog(dump: Dump, scope: Sequence[str] = (), first_review_id: int = 0
     )
 
 
+def _with_single_links_and_edges(listed: Catalog) -> Catalog:
+    """Each link, and each edge to a product, once with its number of ``copies``.
+
+    These and the reviews are saved, as they are read both to be checked and to be written.
+    """
+    edges = count_copies(listed.similar_products, SIMILAR_PRODUCTS.key)
+    tables = {
+        "product_categories": count_copies(listed.product_categories, PRODUCT_CATEGORIES.key),
+        "similar_products": edges_to_products(edges, listed.products),
+        "reviews": listed.reviews.select(REVIEWS.columns),
+    }
+    saved = map_together(edges.sparkSession, lambda name: materialize(tables[name]), tables)
+    return replace(listed, **saved)
+
+
 def _further_copies(counted: DataFrame) -> DataFrame:
     return counted.where("copies > 1").withColumns(
         {"copies": F.col("copies") - 1, "reason": F.lit("repeated_key")}

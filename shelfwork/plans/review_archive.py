@@ -39,6 +39,7 @@ def archive_reviews(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived reviews. A filter on group or year reads only those folders."""
     return spark.read.schema(_SCHEMA).parquet(folder)
 
 

@@ -11,7 +11,13 @@ from shelfwork.functions.measures import mean_of_parts, mean_parts
 from shelfwork.model import REVIEWS
 from shelfwork.operators.ranking import last_per_key
 from shelfwork.storage.batched import KeyedTable
-from shelfwork.storage.merging import EVENT_COLUMNS, EVENT_ORDER, merge_newest, merge_sums, signed
+from shelfwork.storage.merging import (
+    EVENT_COLUMNS,
+    EVENT_ORDER,
+    merge_newest,
+    merge_sums,
+    row_changes,
+)
 from shelfwork.storage.scratch import materialize
 
 RATING_SUMS = "n_reviews bigint, rating_sum bigint, rating_count bigint"
@@ -27,9 +33,9 @@ def rating_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, f"asin string, {RATING_SUMS}", ["asin"])
 
 
-def rating_addends(signed_reviews: DataFrame, *key: str) -> DataFrame:
-    """What ``signed`` reviews add to the rating sums of each key."""
-    return signed_reviews.groupBy(*key).agg(
+def rating_addends(changes: DataFrame, *key: str) -> DataFrame:
+    """What ``row_changes`` of reviews add to the rating sums of each key."""
+    return changes.groupBy(*key).agg(
         F.expr("sum(sign) AS n_reviews"),
         F.expr("sum(sign * bigint(rating)) AS rating_sum"),
         F.expr("sum(IF(rating IS NULL, 0, sign)) AS rating_count"),
@@ -76,7 +82,7 @@ def refresh_rating_summary(
     )
     old = reviews.join(events, "review_id", "left_semi").select("asin", "rating")
     new = last_per_key(events, ["review_id"], EVENT_ORDER).select("asin", "rating")
-    addends = materialize(rating_addends(signed(old, new).where("asin IS NOT NULL"), "asin"))
+    addends = materialize(rating_addends(row_changes(old, new).where("asin IS NOT NULL"), "asin"))
     merge_sums(summary, batch, addends, count="n_reviews")
 
     touched = addends.select("asin")

@@ -34,18 +34,22 @@ _ITEM_AND_MEASURE = {
 
 
 def best_first(helpfulness: str) -> list[Column]:
+    """The order of reviews from the highest rating down, the more helpful first among equals."""
     return [F.desc_nulls_last("rating"), F.desc_nulls_last(helpfulness), F.asc("review_id")]
 
 
 def worst_first(helpfulness: str) -> list[Column]:
+    """The order of reviews from the lowest rating up, the more helpful first among equals."""
     return [F.asc_nulls_last("rating"), F.desc_nulls_last(helpfulness), F.asc("review_id")]
 
 
 def most_helpful_first(key: str) -> list[Column]:
+    """The order of products or categories by the mean helpfulness of their reviews."""
     return [F.desc_nulls_last("avg_helpfulness"), F.asc(key)]
 
 
 def most_active_first() -> list[Column]:
+    """The order of customers by their number of reviews."""
     return [F.desc("review_count"), F.asc_nulls_last("customer_id")]
 
 
@@ -160,6 +164,7 @@ def most_helpful_categories(catalog: Catalog, k: int = 5, metric: Metric = "help
 
 
 def reviews_by_group_and_customer(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer's number of reviews in each product group. Null is a value of both."""
     return (
         with_product_group(reviews, products)
         .groupBy("product_group", "customer_id")

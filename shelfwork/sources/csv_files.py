@@ -39,6 +39,7 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new CSV dataset, each part of which has a header."""
     # The writer quotes a first field that starts with the comment sign, by default '#'.
     rows.write.options(**_DIALECT, comment="\uffff").csv(path)
 

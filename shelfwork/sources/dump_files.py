@@ -45,14 +45,25 @@ def decode_dump_text(scanned: DataFrame) -> DataFrame:
     segment = F.when(in_parts, part_no * _MAX_PART_BYTES).otherwise(0) + F.col("split_start")
     is_ascii = F.expr("octet_length(value) = length(value) AND is_valid_utf8(value)")
     decoded = F.decode(F.col("value").cast("binary"), ENCODING)
-    return materialize(
+    lines = materialize(
         scanned.withColumns({"folder": path_part(2), "file": path_part(1)}).select(
             file_name.otherwise(file).alias("file_name"),
             segment.alias("segment"),
             F.monotonically_increasing_id().alias("line_id"),
             F.when(is_ascii, F.col("value")).otherwise(decoded).alias("line"),
+            F.xxhash64("path").alias("origin"),
         )
     )
+    _require_distinct_names(lines)
+    return lines.drop("origin")
+
+
+def _require_distinct_names(lines: DataFrame) -> None:
+    """Files of one name, say in different folders, would be read as one garbled dump."""
+    is_mixed = F.expr("min(origin) < max(origin) AS is_mixed")
+    clash = lines.groupBy("file_name", "segment").agg(is_mixed).where("is_mixed").first()
+    if clash:
+        raise ValueError(f"more than one dump is named {clash.file_name}")
 
 
 def write_dump_files(lines: DataFrame, folder: str, compression: str = "gzip") -> None:

@@ -22,6 +22,7 @@ STORED_NAMES = {table: table.name for table in TABLES.values()} | {SIMILAR_PRODU
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema, which spares Spark a job to infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

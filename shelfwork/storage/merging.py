@@ -29,16 +29,16 @@ def merge_newest(table: KeyedTable, batch: int, events: DataFrame) -> None:
     table.commit(batch, newest.where("is_stored IS NULL"))
 
 
-def signed(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+def row_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """A change as rows to add up: the old ones with ``sign`` -1, the new ones with +1."""
     return old_rows.withColumn("sign", F.lit(-1)).unionByName(new_rows.withColumn("sign", F.lit(1)))
 
 
 def merge_newest_with_changes(table: KeyedTable, batch: int, events: DataFrame) -> DataFrame:
-    """Do ``merge_newest`` and return what it changed, as ``signed`` rows."""
+    """Do ``merge_newest`` and return what it changed, as ``row_changes``."""
     merge_newest(table, batch, events)
     new_rows = table.changed_in(batch)
-    return signed(table.read(before=batch, matching=new_rows.select(table.key)), new_rows)
+    return row_changes(table.read(before=batch, matching=new_rows.select(table.key)), new_rows)
 
 
 def merge_sums(table: KeyedTable, batch: int, addends: DataFrame, count: str) -> None:

@@ -123,9 +123,8 @@ def sessions(events: DataFrame, gap_minutes: int) -> DataFrame:
     slot = ["customer_id", "slot"]
     slotted = events.withColumn("slot", F.window("seen_at", f"{gap_minutes} minutes").start)
     in_order = Window.partitionBy("customer_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr(
-        f"INTERVAL {gap_minutes} MINUTES"
-    )
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    continues = F.col("first") <= F.lag("last").over(in_order) + gap
     slot_sessions = (
         slotted.groupBy(slot)
         .agg(F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))

@@ -224,6 +224,13 @@ def test_csv_quotes_only_commas_and_quotes(spark, tmp_path):
     )
 
 
+def test_two_dumps_of_one_name_are_refused(spark, tmp_path):
+    write_dump(tmp_path / "may" / "dump.txt")
+    write_dump(tmp_path / "june" / "dump.txt.gz")
+    with pytest.raises(ValueError, match="more than one dump is named dump.txt"):
+        read_dump_files(spark, str(tmp_path))
+
+
 def test_record_texts(spark, tmp_path):
     text = "Id: header\nId: header\nstray\n Id: 1 \n\n\ttitle: a\x85b Id: 2\r\nId:\n"
     records = framing.record_texts(read_dump_files(spark, write_dump(tmp_path / "a.txt.gz", text)))
