@@ -3,38 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfwork.graph.routes import double_reach
 from shelfwork.operators.totals import total
 from shelfwork.storage.scratch import discard_all_but, materialize, tidies_scratch
 
 
 @tidies_scratch
 def shortest_depths(links: DataFrame) -> DataFrame:
-    """The fewest links from each ``ancestor_id`` to each other category that it leads to.
-
-    Each job extends the longest chains known by any known chain, which doubles the depth that
-    is covered. Only shortest chains are kept, so cycles cannot keep it going.
-    """
+    """The fewest links from each ``ancestor_id`` to each other category that it leads to."""
     proper = links.where("ancestor_id != descendant_id")
-    chains = materialize(proper.selectExpr("ancestor_id", "descendant_id", "1 AS depth"))
+    routes = proper.selectExpr("ancestor_id AS start", "descendant_id AS end", "1 AS length")
     reach = 1
-    while total(chains, "max(depth)") == reach:
-        longer = (
-            chains.where(f"depth = {reach}")
-            .selectExpr("ancestor_id AS start_id", "descendant_id AS ancestor_id")
-            .join(chains, "ancestor_id")
-            .where("start_id != descendant_id")
-            .selectExpr("start_id", "descendant_id", f"depth + {reach}")
-        )
-        chains = materialize(
-            chains.union(longer)
-            .groupBy("ancestor_id", "descendant_id")
-            .agg(F.min("depth").alias("depth"))
-        )
-        discard_all_but(chains)
+    while total(routes, "max(length)") == reach:
+        routes = materialize(double_reach(routes, reach))
+        discard_all_but(routes)
         reach *= 2
-    return chains.withColumnRenamed("depth", "shortest_depth")
+    return routes.toDF("ancestor_id", "descendant_id", "shortest_depth")
 
 
 def closure_gaps(closure: DataFrame) -> DataFrame:

@@ -6,51 +6,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.graph.numbered import ProductGraph
+from shelfwork.graph.routes import double_reach, doubling_cost
 from shelfwork.operators.joins import SaltedTable, salt_hot_keys, union_all
 from shelfwork.operators.ranking import first_per_key
 from shelfwork.operators.totals import total
 from shelfwork.reports.dashboard import edges_to_better_sellers, ranked_products
 from shelfwork.storage.scratch import discard_all_but, materialize, tidies_scratch
 
-LEVELS_PER_JOB = 4
+STRIDES_PER_JOB = 4
 JUMPS_PER_JOB = 3
 
+# A search that gets this deep has met long chains. It then lengthens its stride whenever that
+# costs no more rows than the graph has edges, or than this many.
+DEEP_SEARCH = 24
+SMALL_ROUTE_TABLE = 1_000_000
+
 
 @tidies_scratch
 def hops_to_goals(graph: ProductGraph, goals: DataFrame) -> DataFrame:
     """Each product's fewest ``hops`` to one of the asins in ``goals``, and the smallest such goal.
 
-    A breadth-first search runs backwards from all goals at once. Each job advances several
-    levels, over only those edges that start at a product not yet reached.
+    A breadth-first search runs backwards from all goals at once. Each job takes several strides,
+    over only those routes that lead to a product not yet reached.
     """
     starts = graph.nodes.join(goals, "asin", "left_semi")
     reached = materialize(starts.selectExpr("node", "node AS goal", "0 AS hops"))
-    backwards = salt_hot_keys(graph.edges.selectExpr("target AS node", "node AS source"), "node")
-    depth = 0
+    backwards = graph.edges.selectExpr("target AS start", "node AS end", "1 AS length")
+    routes = salt_hot_keys(backwards, "start")
+    depth, stride = 0, 1
     while total(reached, "max(hops)") == depth:
-        unreached = backwards.rows.join(reached.selectExpr("node AS source"), "source", "left_anti")
-        further = _next_levels(backwards.with_rows(unreached), reached, depth)
+        onward = routes.rows.join(reached.selectExpr("node AS end"), "end", "left_anti")
+        if depth >= DEEP_SEARCH and _can_double(onward, stride, graph):
+            onward = materialize(double_reach(onward, stride))
+            routes, stride = salt_hot_keys(onward, "start"), 2 * stride
+        further = _take_strides(routes.with_rows(onward), reached, depth, stride)
         reached = materialize(reached.union(further))
-        discard_all_but(reached)
-        depth += LEVELS_PER_JOB
+        discard_all_but(reached, routes.rows)
+        depth += STRIDES_PER_JOB * stride
     named = reached.join(graph.asins("goal", "goal_asin"), "goal")
     return graph.nodes.join(named, "node", "left").select("asin", "hops", "goal_asin")
 
 
-def _next_levels(backwards: SaltedTable, reached: DataFrame, depth: int) -> DataFrame:
-    """The nodes within a few edges of those at ``depth``, each at the first level it occurs in."""
-    level, levels = reached.where(f"hops = {depth}"), []
-    for hops in range(depth + 1, depth + LEVELS_PER_JOB + 1):
+def _can_double(routes: DataFrame, reach: int, graph: ProductGraph) -> bool:
+    return doubling_cost(routes, reach) <= max(SMALL_ROUTE_TABLE, graph.edges.count())
+
+
+def _take_strides(routes: SaltedTable, reached: DataFrame, depth: int, stride: int) -> DataFrame:
+    """The nodes within a few strides of those at ``depth``, each with the fewest hops found."""
+    found, all_found = reached, []
+    for level in range(depth, depth + STRIDES_PER_JOB * stride, stride):
+        frontier = found.where(f"hops = {level}").selectExpr("node AS start", "goal")
         # The next join would add this filter anyway. With it, both uses of a level share a plan.
-        level = (
-            backwards.join(level)
-            .where("source IS NOT NULL")
-            .groupBy(F.expr("source AS node"))
-            .agg(F.expr("min(goal) AS goal"))
+        found = (
+            routes.join(frontier)
+            .where("end IS NOT NULL")
+            .groupBy("end", "length")
+            .agg(F.min("goal").alias("goal"))
+            .selectExpr("end AS node", "goal", f"length + {level} AS hops")
         )
-        levels.append(level.withColumn("hops", F.lit(hops)))
+        all_found.append(found)
     return (
-        union_all(levels)
+        union_all(all_found)
         .groupBy("node")
         .agg(F.expr("min_by(goal, hops) AS goal"), F.expr("min(hops) AS hops"))
     )

@@ -107,14 +107,32 @@ def test_pagerank(spark, graph_dir):
     assert_rows(queries.similar_pagerank(spark, graph_dir), expected)
 
 
-def test_hops_to_top_seller(spark, graph_dir):
+def expected_hops(graph_dir):
     targets = adjacency(sql_rows(graph_dir, definition("graph/proper_edges")))
     goals = {row[1] for row in sql_rows(graph_dir, definition("reports/top_sellers_by_group"))}
     expected = []
     for asin in asins_of(graph_dir):
         routes = [(hops, end) for end, hops in distances(asin, targets).items() if end in goals]
         expected.append((asin, *min(routes, default=(None, None))))
-    assert_rows(queries.hops_to_top_seller(spark, graph_dir), expected)
+    return expected
+
+
+def test_hops_to_top_seller(spark, graph_dir):
+    assert_rows(queries.hops_to_top_seller(spark, graph_dir), expected_hops(graph_dir))
+
+
+def test_hops_along_a_long_braided_chain(spark, tmp_path):
+    random = Random(4)
+    asins = random.sample([f"{number:04}" for number in range(1500)], 1500)
+    edges = [(n, n - step) for n in range(3, 1498) for step in (2, random.choice([-2, 1, 2, 3]))]
+    data_dir = write_tables(
+        tmp_path,
+        products=[(n, asin, None, None, 3 - n, None) for n, asin in enumerate(asins)],
+        similar_raw=[(asins[source], asins[target]) for source, target in edges],
+    )
+    expected = expected_hops(data_dir)
+    assert max(hops or 0 for _, hops, _ in expected) > 500
+    assert_rows(queries.hops_to_top_seller(spark, data_dir), expected)
 
 
 def test_closure_gaps(spark, data_dir):
