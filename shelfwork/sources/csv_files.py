@@ -20,7 +20,7 @@ from shelfwork.model import TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.operators.running import number_rows
-from shelfwork.sources.text_files import path_part, scan_text
+from shelfwork.sources.text_files import folder_name, is_part_file, scan_text
 from shelfwork.storage.datasets import write_datasets
 from shelfwork.storage.folders import NumberedFolders
 from shelfwork.storage.scratch import materialize
@@ -88,14 +88,13 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     A table is a file ``<export>/<table>.csv``, or a folder ``<export>/<table>`` of parts as
     ``export_catalog`` leaves it. Files may be compressed. Bytes that are not UTF-8 become U+FFFD.
     """
-    file, parent = path_part(1), path_part(2)
-    is_part = file.startswith("part-")
+    is_part, parent, stem = is_part_file(), folder_name(), F.substring_index("file", ".", 1)
     scanned = materialize(
         scan_text(spark.read, folder, "*.csv*").select(
-            F.when(is_part, path_part(3)).otherwise(parent).alias("export_name"),
-            F.when(is_part, parent).otherwise(F.substring_index(file, ".", 1)).alias("table_name"),
+            F.when(is_part, folder_name(2)).otherwise(parent).alias("export_name"),
+            F.when(is_part, parent).otherwise(stem).alias("table_name"),
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-            file.alias("file"),
+            "file",
             "split_start",
             F.monotonically_increasing_id().alias("counter"),
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.sources.text_files import path_part, scan_text, unescape
+from shelfwork.sources.text_files import folder_name, is_part_file, scan_text, unescape
 from shelfwork.storage.scratch import materialize
 
 ENCODING = "ISO-8859-1"
@@ -43,14 +43,12 @@ def decode_dump_text(scanned: DataFrame) -> DataFrame:
         file_name = file_name.when(file.endswith(suffix), without_suffix)
     part_no = F.substring_index(F.substring_index(file, "-", 2), "-", -1).cast("bigint")
     segment = F.when(in_parts, part_no * _MAX_PART_BYTES).otherwise(0) + F.col("split_start")
-    is_ascii = F.expr("octet_length(value) = length(value) AND is_valid_utf8(value)")
-    decoded = F.decode(F.col("value").cast("binary"), ENCODING)
     lines = materialize(
-        scanned.withColumns({"folder": path_part(2), "file": path_part(1)}).select(
+        scanned.withColumn("folder", F.when(is_part_file(), folder_name())).select(
             file_name.otherwise(file).alias("file_name"),
             segment.alias("segment"),
             F.monotonically_increasing_id().alias("line_id"),
-            F.when(is_ascii, F.col("value")).otherwise(decoded).alias("line"),
+            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
             F.xxhash64("path").alias("origin"),
         )
     )

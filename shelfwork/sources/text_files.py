@@ -12,18 +12,26 @@ def scan_text(
 ) -> DataFrame:
     """The undecoded lines of the files under ``path``, or of those that match the glob ``names``.
 
-    Columns: the file's ``path``, ``split_start`` (the byte at which the piece that one task reads
-    begins) and ``value``. Compressed files are unpacked.
+    Columns: ``path``, ``file`` (its last part), ``split_start`` (the byte at which the piece that
+    one task reads begins) and ``value``. Compressed files are unpacked.
     """
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-    return lines.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value"
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        unescape(F.col("_metadata.file_name")).alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "value",
     )
 
 
-def path_part(from_end: int) -> Column:
-    """A part of the scanned ``path``: 1 is the file's name, 2 that of its folder, and so on."""
-    return unescape(F.substring_index(F.substring_index("path", "/", -from_end), "/", 1))
+def is_part_file() -> Column:
+    """Whether the scanned file is one of the parts that Spark writes a dataset in."""
+    return F.col("file").startswith("part-")
+
+
+def folder_name(levels_up: int = 1) -> Column:
+    """The name of the scanned file's folder, or of one further up."""
+    return unescape(F.substring_index(F.substring_index("path", "/", -1 - levels_up), "/", 1))
 
 
 def unescape(name: Column) -> Column:
