@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.arrays import bounds_of, pair_hashes
 from shelfwork.llm.documents import total_bytes
-from shelfwork.llm.settings import freeing_shuffles
+from shelfwork.llm.settings import freeing_shuffles, temporary_settings
 from shelfwork.llm.shards import (
     BLOCK_BYTES,
     PARCELS,
@@ -46,6 +46,9 @@ START, END = 1, 2
 # A block has about one distinct gram of a given length for so many bytes of text.
 BYTES_PER_GRAM = 8
 
+# The grams of this much text are added up before they are shuffled.
+TALLY_BYTES = 6 << 20
+
 _TALLY = np.dtype([("context", "u8"), ("suffix", "u8"), ("count", "u4")])
 _FACTS = np.dtype([("count", "i8"), ("log_probability", "f4"), ("log_backoff", "f4")])
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -65,17 +68,20 @@ class SuffixTreeModel:
     train_tokens: int
     vocabulary_size: int
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, passes: int = 2) -> DataFrame:
         """One row per document: doc_id, n_tokens, n_known, base_score and score.
 
         Tokens are the words of the whole text, with A to Z lower-cased, and one end, which is all
         that a null or empty text has. Both scores are log10 probabilities, the base one by the
         root alone. Repeated rows and null ids are scored like any other, further columns are
         ignored, and no input gives no output.
+
+        The lookups shuffle several times the text. So the documents are scored in ``passes``, one
+        part after another, and only one part's shuffle is on disk at a time.
         """
         spark = docs.sparkSession
         rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-        size = total_bytes(rows, "text")
+        size = total_bytes(rows, "text") / passes
         in_longer_grams = self.tree.where("log_probability IS NOT NULL OR leads_on")
         open_block = partial(
             _ScoredBlock,
@@ -86,7 +92,13 @@ class SuffixTreeModel:
         lookup = Lookup(open_block, _find_facts, np.dtype("u8"), _FACTS, _SCORES)
         blocks = count_parts(spark, size, BLOCK_BYTES)
         shards = count_parts(spark, size / BYTES_PER_GRAM + self.tree.count(), SHARD_RECORDS)
-        return lookup.run(rows, blocks, shards, self.tree.drop("leads_on"))
+        facts = self.tree.drop("leads_on").dropna(how="all", subset=list(_FACTS.names))
+        part = F.pmod(F.hash("doc_id"), F.lit(passes))
+        with freeing_shuffles(spark):
+            return union_all(
+                materialize(lookup.run(rows.where(part == number), blocks, shards, facts))
+                for number in range(passes)
+            )
 
 
 def fit_suffix_tree(
@@ -106,7 +118,9 @@ def fit_suffix_tree(
     """
     if max_depth < 1 or not 0 < discount < min_count:
         raise ValueError("max_depth must be positive, and discount between 0 and min_count")
-    with freeing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    one_run_at_a_time = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TALLY_BYTES)}
+    with freeing_shuffles(spark), temporary_settings(spark, one_run_at_a_time):
         tree = _grow_tree(docs.select("text"), max_depth, min_count, min_divergence, discount)
     return SuffixTreeModel(tree, max_depth, *_token_totals(tree))
 
@@ -167,7 +181,7 @@ def _count_grams(
 ) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_runs(batch["text"], 2 * BLOCK_BYTES):
+            for run in text_runs(batch["text"], TALLY_BYTES):
                 grams = next(islice(_grams(_tokens(run)[0], sieve), length - 1, None))
                 keys, tallies = _sum_tallies(grams.keys, grams.contexts, grams.suffixes, None)
                 records = np.rec.fromarrays(tallies, dtype=_TALLY)
