@@ -11,7 +11,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
+from pathlib import Path
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,15 @@ Arguments = ParamSpec("Arguments")
 _SCOPE: ContextVar[dict[str, OwnFolder]] = ContextVar("scratch_scope")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return its rows as read from scratch."""
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``frame`` once and return its rows as read from scratch.
+
+    A filter on the column ``partition_by``, which then comes last, reads only its own files.
+    """
     spark = frame.sparkSession
     folder = OwnFolder(spark, _shared_root(spark), "shelfwork-table")
     try:
-        frame.write.parquet(folder.path)
+        frame.write.parquet(folder.path, partitionBy=partition_by)
     finally:
         folder.remove_at_exit()
         _SCOPE.get({})[folder.name] = folder
@@ -51,7 +55,8 @@ def scratch_scope() -> Iterator[dict[str, OwnFolder]]:
 def discard_all_but(*frames: DataFrame) -> None:
     """Discard the tables of the innermost scope that none of ``frames`` reads."""
     tables = _SCOPE.get({})
-    in_use = {file.split("/")[-2] for frame in frames for file in frame.inputFiles()}
+    files = (file for frame in frames for file in frame.inputFiles())
+    in_use = {folder for file in files for folder in file.split("/")[-3:-1]}
     for name in tables.keys() - in_use:
         tables.pop(name).remove()
 
@@ -86,5 +91,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwork-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """In local mode, all tasks share this machine's temporary folder."""
+    return Path(tempfile.mkdtemp(prefix="shelfwork-")).as_uri()

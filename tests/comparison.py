@@ -8,6 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Types that the two engines name differently. They also widen sums and ranks differently.
+_SAME_KINDS = {
+    **dict.fromkeys(["int", "bigint", "hugeint"], "integer"),
+    "varchar": "string",
+    "list": "array",
+    "timestamp_ntz": "timestamp",
+}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table of the data folder."""
@@ -39,9 +47,16 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     result = connect(data_dir).sql(sql)
     assert frame.columns == list(result.columns)
+    ours = {name: _kind(name_of_type) for name, name_of_type in frame.dtypes}
+    assert ours == {name: _kind(kind.id) for name, kind in zip(result.columns, result.types)}
     assert_rows(frame, result.fetchall())
 
 
+def _kind(name_of_type: str) -> str:
+    name = name_of_type.partition("<")[0]
+    return _SAME_KINDS.get(name, name)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -26,7 +26,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     with scratch_scope():
         [inside] = run_together(spark, lambda: materialize(spark.range(0)))
         assert files_of(inside)[0].exists()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir")
     assert files_of(outside)[0].is_relative_to(urlparse(root).path)
     assert files_of(outside)[0].exists() and not files_of(inside)[0].exists()
 
