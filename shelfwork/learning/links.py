@@ -1,27 +1,21 @@
-"""Suggesting a list of similar products for products that have none."""
+"""Suggesting a list of similar products for products that have none.
+
+A subject belongs to *circles*, each of which offers some products. A circle shares its offer among
+them by how often they are listed, and each kind of circle is weighted by how many entries of the
+known lists it accounts for. A product scores by its best offer.
+"""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.learning.shortlists import fill_lists
-from shelfwork.operators.joins import union_all
-from shelfwork.operators.ranking import first_per_key, top_k_per_group
+from shelfwork.operators.joins import of_known_products, union_all
+from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.two_steps import paths_between
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
-# Why a product may belong on a subject's list. None of them looks at the subject's own list.
-SIGNALS = (
-    "lists_it",  # the product lists the subject
-    "listed_beside_it",  # a third product lists both
-    "lists_its_lister",  # the product lists one that lists the subject
-    "leads_its_category",  # the product is among the most listed in the subject's category
-)
-
-# The model's size: how many nearest neighbors it keeps for each product and category.
-NEIGHBORS = 8
-
 
 @tidies_scratch
 def suggest_links(
@@ -29,73 +23,63 @@ def suggest_links(
 ) -> DataFrame:
     """``k`` suggestions for each asin in ``wanted``, learnt from the ``edges`` of other products.
 
-    The signals are weighted by a least-squares fit to the lists that exist. The most listed
-    products fill up where the signals find too few.
+    All edges and category links count. The most listed products fill up where offers are too few.
     """
     edges = materialize(edges)
-    listings = edges.groupBy(F.col("similar_asin").alias("asin")).agg(
-        (F.count("*") / edges.count()).alias("score")
-    )
-    priors = materialize(products.select("asin").join(listings, "asin", "left").fillna(0))
-    candidates = materialize(_candidates(edges, _narrowest_links(links), priors, wanted))
+    listings = edges.groupBy(F.col("similar_asin").alias("asin")).count()
+    listings = materialize(products.select("asin").join(listings, "asin", "left").fillna(0))
+    memberships, offered = _circles(edges, of_known_products(links, products))
+    subjects = wanted.selectExpr("asin AS source")
 
-    weights = _fit(candidates.where("NOT is_wanted"))
-    score = sum(F.col(signal) * weight for signal, weight in zip(SIGNALS, weights))
-    scores = candidates.where("is_wanted").withColumn("score", score)
-    themselves = wanted.selectExpr("asin AS subject", "asin")
-    return fill_lists(scores, themselves, priors, k).toDF("asin", "rank", "suggested_asin")
+    weights = _fit_weights(edges, memberships.join(subjects, "source", "left_anti"), offered)
+    appeals = offered.join(listings.selectExpr("asin AS target", "count + 1 AS appeal"), "target")
+    totals = materialize(appeals.groupBy("via").agg(F.sum("appeal").alias("total")))
+    weight = F.lit(0.0)
+    for kind, value in weights.items():
+        weight = F.when(F.col("via.kind") == kind, value).otherwise(weight)
+    offers = appeals.join(totals, "via").select(
+        "via", F.col("target").alias("asin"), (weight * F.expr("appeal / total")).alias("score")
+    )
 
+    # An offer that k others of its circle beat, besides the subject itself, can enter no list.
+    leading = materialize(top_k_per_group(offers, ["via"], [F.desc("score"), "asin"], k + 1))
+    lists = fill_lists(
+        scores=memberships.join(subjects, "source").toDF("subject", "via").join(leading, "via"),
+        excluded=wanted.selectExpr("asin AS subject", "asin"),
+        priors=listings.selectExpr("asin", f"count / {max(edges.count(), 1)} AS score"),
+        k=k,
+    )
+    return lists.toDF("asin", "rank", "suggested_asin")
 
-def _narrowest_links(links: DataFrame) -> DataFrame:
-    """Each product's link to its smallest category, which is the one that says most about it."""
-    sizes = materialize(links.groupBy("category_id").count().where("count > 1"))
-    narrowest = first_per_key(links.join(sizes, "category_id"), ["asin"], ["count", "category_id"])
-    return materialize(narrowest.select("asin", "category_id"))
 
+def _circles(edges: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """The circles (``via``) of each ``source``, and the ``target`` products that each offers.
 
-def _candidates(
-    edges: DataFrame, links: DataFrame, priors: DataFrame, wanted: DataFrame
-) -> DataFrame:
-    """Pairs of ``subject`` and ``asin``, with each signal's strength and if they are ``listed``."""
-    # Per signal: how a subject gets to a go-between, and the products that this stands for.
-    routes = {
-        "listed_beside_it": (edges.toDF("via", "subject"), edges.toDF("via", "asin")),
-        "lists_its_lister": (edges.toDF("via", "subject"), edges.toDF("asin", "via")),
-        "leads_its_category": (links.toDF("subject", "via"), links.toDF("asin", "via")),
+    None of them looks at the subject's own list.
+    """
+    listers = edges.toDF("name", "source")
+    kinds = {
+        "lists_it": (listers, edges.selectExpr("asin AS name", "asin AS target")),
+        "listed_beside_it": (listers, edges.toDF("name", "target")),
+        "lists_its_lister": (listers, edges.toDF("target", "name")),
+        "shares_a_category": (links.toDF("source", "name"), links.toDF("target", "name")),
     }
-    starts, ends = (
-        union_all(route[side].withColumn("signal", F.lit(name)) for name, route in routes.items())
-        for side in (0, 1)
-    )
-    go_between = ["via", "signal"]
-    nearest = materialize(
-        top_k_per_group(ends.join(priors, "asin"), go_between, [F.desc("score"), "asin"], NEIGHBORS)
-    )
-    direct = edges.selectExpr(
-        "stack(2, similar_asin, asin, 'lists_it', asin, similar_asin, 'listed')"
-        " AS (subject, asin, signal)"
-    )
-    flags = wanted.selectExpr("asin AS subject", "true AS is_wanted")
-    evidence = union_all(
-        rows.selectExpr("subject", "asin", "signal", "is_wanted IS NOT NULL AS is_wanted")
-        for rows in (
-            starts.join(flags, "subject", "left").join(nearest, go_between),
-            direct.join(flags, "subject", "left"),
+    return [
+        materialize(
+            union_all(
+                sides[side].selectExpr(end, f"struct('{kind}' AS kind, name) AS via")
+                for kind, sides in kinds.items()
+            ).distinct()
         )
-    )
-    return (
-        evidence.where("subject != asin")
-        .groupBy("subject", "asin", "is_wanted")
-        .agg(
-            *(F.expr(f"log1p(count_if(signal = '{name}')) AS {name}") for name in SIGNALS),
-            F.expr("count_if(signal = 'listed') AS listed"),
-        )
-    )
+        for side, end in enumerate(["source", "target"])
+    ]
 
 
-def _fit(examples: DataFrame) -> list[float]:
-    """The signal weights that best tell which candidates are listed, from the normal equations."""
-    terms = (*SIGNALS, "listed")
-    sums = examples.selectExpr([f"coalesce(sum({a} * {b}), 0)" for a in SIGNALS for b in terms])
-    equations = np.reshape(sums.first(), (len(SIGNALS), len(terms)))
-    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].tolist()
+def _fit_weights(edges: DataFrame, memberships: DataFrame, offered: DataFrame) -> dict[str, float]:
+    """For each kind of circle, how many entries of a member's list a circle holds on average."""
+    hits = paths_between(edges.toDF("source", "target"), memberships, offered)
+    trials = union_all(
+        rows.select("via.kind", F.lit(rows is hits).alias("is_hit")) for rows in (hits, memberships)
+    )
+    rate = F.expr("count_if(is_hit) / count_if(NOT is_hit)")
+    return dict(trials.groupBy("kind").agg(rate).collect())

@@ -1,4 +1,4 @@
-"""Recommending products to customers."""
+"""Recommending products by their popularity within learnt clusters of taste."""
 
 from __future__ import annotations
 
@@ -6,40 +6,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.graph.co_reviews import audiences
-from shelfwork.learning.shortlists import fill_lists
-from shelfwork.operators.overlap import top_overlaps
-from shelfwork.storage.scratch import materialize
+from shelfwork.learning.shortlists import best_offers, fill_lists
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
-# The model's size: how many nearest neighbors it keeps for each product.
-NEIGHBORS = 10
+# How often products, and then customers, move to the cluster that suits them best.
+ITERATIONS = 2
 
-# Added to a product's number of customers, so that a tiny audience is not taken at its word.
-DAMPING = 5
+# Each cluster counts as having this many more reviews, spread like those of all customers.
+PRIOR_REVIEWS = 100
 
 
+@tidies_scratch
 def recommend(
     reviews: DataFrame, products: DataFrame, k: int = 10, min_history: int = 3
 ) -> DataFrame:
     """``k`` products for each customer who has reviewed at least ``min_history`` others.
 
-    The model is item-based nearest neighbors. Each reviewed product votes for its neighbors with
-    the share of its customers who also reviewed them, and overall popularity fills the list.
+    A product scores by its customers in the customer's cluster, smoothed towards its popularity
+    overall. Every review counts, and the work is linear in their number.
     """
     history = materialize(audiences(reviews, products))
-    active = materialize(history.groupBy("member").count().where(f"count >= {min_history}"))
-    served = history.join(active, "member", "left_semi")
-    neighbors = materialize(
-        top_overlaps(history, NEIGHBORS).selectExpr(
-            "item", "other_item AS asin", f"shared / (size + {DAMPING}) AS score"
-        )
-    )
+    sizes = materialize(history.groupBy("member").count())
+    clusters = taste_clusters(materialize(history.join(sizes.where("count > 1"), "member", "semi")))
+
     popularity = history.groupBy(F.col("item").alias("asin")).agg(
-        (F.count("*") / history.count()).alias("score")
+        (F.count("*") * PRIOR_REVIEWS / history.count()).alias("score")
     )
-    lists = fill_lists(
-        scores=served.join(neighbors, "item").withColumnRenamed("member", "subject"),
-        excluded=served.selectExpr("member AS subject", "item AS asin"),
-        priors=products.select("asin").join(popularity, "asin", "left").fillna(0),
-        k=k,
+    priors = materialize(products.select("asin").join(popularity, "asin", "left").fillna(0))
+    favorites = materialize(
+        history.join(clusters, "member")
+        .groupBy("cluster", F.col("item").alias("asin"))
+        .count()
+        .join(priors, "asin")
+        .selectExpr("cluster", "asin", "count + score AS score")
     )
-    return lists.withColumnRenamed("subject", "customer_id")
+
+    active = sizes.where(F.col("count") >= min_history)
+    subjects = active.join(clusters, "member").selectExpr(
+        "member AS subject", "cluster", f"count + {k} AS wanted"
+    )
+    reviewed = history.join(active, "member").selectExpr("member AS subject", "item AS asin")
+    lists = fill_lists(best_offers(subjects, favorites, by=["cluster"]), reviewed, priors, k)
+    return materialize(lists.withColumnRenamed("subject", "customer_id"))
+
+
+def taste_clusters(history: DataFrame) -> DataFrame:
+    """Each ``member``'s ``cluster``, by label propagation that raises the bipartite modularity.
+
+    Customers start out grouped by their product whose audience is nearest to the square root of
+    the history's size: large enough to learn from, yet not a product that everyone knows.
+    """
+    total = history.count()
+    clusters = materialize(
+        history.join(materialize(history.groupBy("item").count()), "item")
+        .groupBy("member")
+        .agg(F.expr(f"max_by(item, struct(-abs(ln(count / sqrt({total}))), item)) AS cluster"))
+    )
+    for side, other in [("item", "member"), ("member", "item")] * ITERATIONS:
+        votes = materialize(history.join(clusters, other).groupBy(side, "cluster").count())
+        degrees = votes.groupBy(side).agg(F.sum("count").alias("degree"))
+        volumes = materialize(votes.groupBy("cluster").agg(F.sum("count").alias("volume")))
+        beyond_chance = f"count - degree * (volume / {total})"
+        clusters = materialize(
+            votes.join(volumes, "cluster")
+            .join(degrees, side)
+            .groupBy(side)
+            .agg(F.expr(f"max_by(cluster, struct({beyond_chance}, cluster)) AS cluster"))
+        )
+    return clusters

@@ -2,46 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.operators.running import number_rows
-from shelfwork.operators.totals import total
+from shelfwork.operators.two_steps import with_places
 from shelfwork.storage.scratch import materialize
 
-# One task lists at most this many fallback products for one subject.
-_PAGE = 1024
-
 
 def fill_lists(scores: DataFrame, excluded: DataFrame, priors: DataFrame, k: int) -> DataFrame:
     """The best ``k`` products for each subject; fewer only if no more exist.
 
-    ``excluded`` (subject, asin) names the subjects and what each must not be offered. ``scores``
-    (subject, asin, score) are added up per pair. ``priors`` (asin, score) covers all products:
-    each subject also gets its best ones, as many as it takes to be left with ``k``.
+    ``excluded`` (subject, asin) names the subjects and what each must not be offered. A product
+    counts with the greatest of its ``scores`` (subject, asin, score) and of its score in
+    ``priors`` (asin, score), which covers all products.
     """
     subjects = materialize(excluded.groupBy("subject").agg((F.count("*") + k).alias("wanted")))
-    page_end = f"least(first + {_PAGE - 1}, wanted)"
-    fallbacks = (
-        subjects.withColumn("first", F.expr(f"explode(sequence(1, wanted, {_PAGE}))"))
-        .repartition("subject", "first")
-        .withColumn("place", F.expr(f"explode(sequence(first, {page_end}))"))
-        .join(_best_priors(priors, total(subjects, "max(wanted)") or 0), "place")
-    )
+    fallbacks = best_offers(subjects, priors, by=[])
     offers = union_all(rows.select("subject", "asin", "score") for rows in (scores, fallbacks))
     allowed = (
         offers.unionByName(excluded, allowMissingColumns=True)
         .groupBy("subject", "asin")
-        .agg(F.sum("score").alias("total"), F.bool_or(F.isnull("score")).alias("is_excluded"))
+        .agg(F.max("score").alias("best"), F.bool_or(F.isnull("score")).alias("is_excluded"))
         .where("NOT is_excluded")
     )
-    # As a float, a total no longer depends on the order in which it was added up.
-    order = [F.col("total").cast("float").desc(), "asin"]
-    return top_k_per_group(allowed, ["subject"], order, k).select("subject", "rank", "asin")
+    lists = top_k_per_group(allowed, ["subject"], [F.desc("best"), "asin"], k)
+    return lists.select("subject", "rank", "asin")
 
 
-def _best_priors(priors: DataFrame, count: int) -> DataFrame:
-    placed = number_rows(priors, "place", group=[], order=[F.desc("score"), "asin"])
-    return materialize(placed.where(F.col("place") <= count))
+def best_offers(subjects: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each subject, the ``wanted`` best of the offers that agree with it in the ``by`` columns.
+
+    If it wants a list's length more than it excludes, no further offer could enter its list.
+    """
+    placed = number_rows(offers, "place", group=by, order=[F.desc("score"), "asin"])
+    return with_places(subjects).join(materialize(placed), [*by, "place"])

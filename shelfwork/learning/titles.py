@@ -2,45 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model knows this many of the most frequent words, which bounds its size.
-VOCABULARY_SIZE = 2**18
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # Titles are short and most words rare, so heavier smoothing would drown the small groups.
 SMOOTHING = 0.1
 
 
+@tidies_scratch
 def predict_groups(labelled: DataFrame, products: DataFrame) -> DataFrame:
     """Learn from the ``labelled`` titles, and add ``predicted_group`` to ``products``.
 
-    The model is naive Bayes over the words of a title, whatever their case. If no training title
-    has a word, it falls back on the most frequent group.
+    The model is naive Bayes over the words of a title, whatever their case. It is a table with a
+    row for every word and a column for each of the few groups. A title without a known word gets
+    the most frequent group.
     """
-    training = _with_words(labelled).select("product_group", "words")
-    if training.where("size(words) > 0").isEmpty():
-        usual = labelled.agg(F.mode("product_group", deterministic=True)).first()[0]
-        return products.withColumn("predicted_group", F.lit(usual).cast("string"))
-    stages = [
-        StringIndexer(inputCol="product_group", outputCol="label"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    groups, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_group", labels=groups.labelsArray[0]
+    sizes = dict(labelled.groupBy("product_group").count().dropna().collect())
+    groups = sorted(sizes, key=lambda group: (-sizes[group], group))
+    if not groups:
+        return products.withColumn("predicted_group", F.lit(None).cast("string"))
+    columns = {f"group_{number}": group for number, group in enumerate(groups)}
+    counts = materialize(
+        _with_each_word(labelled)
+        .groupBy("word")
+        .agg(*(F.count_if(F.col("product_group") == columns[name]).alias(name) for name in columns))
+    )
+    totals = counts.agg(*(F.sum(F.col(name) + SMOOTHING) for name in columns)).first()
+
+    # Decimals add up to the same score in any order.
+    scores = F.array(
+        [
+            F.sum(F.log((F.col(name) + SMOOTHING) / F.lit(total)).cast("decimal(18, 12)"))
+            + math.log(sizes[group])
+            for (name, group), total in zip(columns.items(), totals)
+        ]
+    )
+    best = F.element_at(F.lit(groups), F.array_position(scores, F.array_max(scores)).cast("int"))
+    predictions = materialize(
+        _with_each_word(products.select("title").distinct())
+        .join(counts, "word")
+        .groupBy("title")
+        .agg(best.alias("predicted_group"))
     )
-    predicted = PipelineModel([vectorizer, classifier, names]).transform(_with_words(products))
+    predicted = products.join(predictions, "title", "left").fillna(groups[0], ["predicted_group"])
     return predicted.select(*products.columns, "predicted_group")
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    # Going through upper case also makes 'ß' equal to 'SS'.
-    words = F.split(F.lower(F.upper("title")), r"(?U)\W+")
-    return products.withColumn("words", F.array_remove(words, ""))
+def _with_each_word(products: DataFrame) -> DataFrame:
+    # Going through both cases makes 'ß' equal to 'SS'. Spark would drop one of two nested calls.
+    words = F.transform(F.split(F.lower("title"), r"(?U)\W+"), F.upper)
+    return products.withColumn("word", F.explode(F.array_distinct(F.array_remove(words, ""))))

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwork.concurrency import map_together
 from shelfwork.definitions import definition
-from shelfwork.learning import queries
+from shelfwork.learning import links, queries, shortlists
 from shelfwork.learning.shortlists import fill_lists
 from shelfwork.learning.titles import predict_groups
 from tests.comparison import assert_rows, rows, sql_rows
@@ -99,6 +101,27 @@ def test_suggested_links(spark, data_dir, sample_dir):
         assert hits >= 10 * baseline_hits
 
 
+def test_trimming_offers_changes_no_list(spark, odd_dir, monkeypatch):
+    def all_lists():
+        models = (queries.recommend_products, queries.suggest_similar_links)
+        return map_together(spark, lambda model: sorted(rows(model(spark, odd_dir))), models)
+
+    trimmed = all_lists()
+    with_places = shortlists.with_places
+    monkeypatch.setattr(links, "top_k_per_group", lambda offers, *_: offers)
+    monkeypatch.setattr(
+        shortlists, "with_places", lambda some: with_places(some.withColumn("wanted", F.lit(99)))
+    )
+    assert all_lists() == trimmed
+
+
+def test_classifier_knows_every_word_of_a_large_vocabulary(spark):
+    common = spark.range(600_000).selectExpr("'w' || id DIV 2 AS title", "'Book' AS product_group")
+    rare = spark.range(200_000).selectExpr("'r' || id AS title", "'Toy' AS product_group")
+    predicted = predict_groups(common.union(rare), rare.select("title"))
+    assert_rows(predicted.groupBy("predicted_group").count(), [("Toy", 200_000)])
+
+
 def test_lists_are_short_only_when_products_run_out(spark):
     priors = [(f"p{number:04}", 0.0) for number in range(1500)]
     excluded = [("all", asin) for asin, _ in priors] + [("most", asin) for asin, _ in priors[2:]]
