@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.graph.groups import connected_components
 from shelfwork.operators.joins import of_known_products
-from shelfwork.operators.overlap import overlapping_pairs, top_overlaps
+from shelfwork.operators.overlap import top_overlaps
 from shelfwork.reports.customers import signed_reviews
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
@@ -49,25 +49,23 @@ def review_rings(reviews: DataFrame, days: int = 7, min_share: float = 0.5) -> D
     Periods last twice ``days`` and overlap by half, so reviews at most ``days`` apart always share
     one. Customers are *in step* if they are together in two waves of different products. Busy
     customers fall into step by accident, so only those count who are in step on at least
-    ``min_share`` of their products. A ring is a connected group of them. It is waves that are
-    paired and never customers, so the work does not grow with the square of a ring's size.
+    ``min_share`` of their products. A ring is a connected group of them. Whichever are fewer get
+    paired, a ring's customers or its waves, so the work grows with the square of neither.
 
     Returns one row per member. ``ring`` is the ring's smallest customer id, and ``ring_score``,
     the sum of its members' shares, puts large rings of single-purpose accounts first.
     """
     waves = _waves_of_possible_members(reviews, days, min_share)
-    in_step = materialize(
-        _members_of_both(overlapping_pairs(waves).where("item.asin != other_item.asin"), waves)
-    )
+    in_step = materialize(_customers_in_step(waves))
     suspects = materialize(
-        in_step.selectExpr("member", "stack(2, item.asin, other_item.asin) AS asin")
-        .groupBy("member")
+        in_step.groupBy("customer_id")
         .agg(F.count_distinct("asin").alias("products_in_step"))
-        .withColumn("share_in_step", F.expr("products_in_step / member.n_products"))
+        .join(waves.select("member.*").distinct(), "customer_id")
+        .withColumn("share_in_step", F.expr("products_in_step / n_products"))
         .where(F.col("share_in_step") >= min_share)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    return _rings(in_step.join(suspects, "member"), suspects)
+    return _rings(in_step.join(suspects, "customer_id").select("pair", "node").distinct(), suspects)
 
 
 def _waves_of_possible_members(reviews: DataFrame, days: int, min_share: float) -> DataFrame:
@@ -107,25 +105,50 @@ def _waves_of_possible_members(reviews: DataFrame, days: int, min_share: float)
     )
 
 
-def _members_of_both(wave_pairs: DataFrame, waves: DataFrame) -> DataFrame:
-    """The customers in both waves of each pair, found by going through the smaller wave."""
+def _customers_in_step(waves: DataFrame) -> DataFrame:
+    """Customers with the products they are in step on, and the ``pair`` that shows it.
+
+    Two customers and two waves make a cycle of four corners. Each cycle is found from its corner
+    of the highest degree, as two paths to the opposite corner; those two corners are the pair. So
+    an edge costs only as much as the smaller degree of its ends.
+    """
+    wave_sizes = materialize(waves.groupBy("item").agg(F.count("*").alias("wave_size")))
+    customer_sizes = materialize(waves.groupBy("member").agg(F.count("*").alias("n_waves")))
+    edges = materialize(
+        waves.join(wave_sizes, "item")
+        .join(customer_sizes, "member")
+        .selectExpr(
+            "struct(wave_size AS degree, item.asin AS name, item AS wave) AS wave",
+            "struct(n_waves AS degree, member.customer_id AS name, nullif(item, item) AS wave) who",
+        )
+        .selectExpr("stack(2, wave, who, who, wave) AS (middle, corner)")
+    )
+    paths = (
+        edges.where("corner > middle")
+        .join(edges.toDF("middle", "opposite"), "middle")
+        .where("opposite < corner AND opposite.name != corner.name")
+        .selectExpr("struct(corner, opposite) AS pair", "middle.name AS via")
+    )
+    cycles = materialize(
+        paths.groupBy("pair").agg(F.expr("min(via) < max(via) AS closed")).where("closed")
+    )
+    is_of_waves = "pair.corner.wave IS NOT NULL"
     return (
-        wave_pairs.selectExpr(
-            "IF(size <= other_size, item, other_item) AS item",
-            "IF(size <= other_size, other_item, item) AS other_item",
+        paths.join(cycles, "pair", "left_semi")
+        .selectExpr("*", "stack(2, pair.corner.name, pair.opposite.name) AS side")
+        .selectExpr(
+            "pair",
+            f"if({is_of_waves}, via, side) AS customer_id",
+            f"if({is_of_waves}, side, via) AS asin",
         )
-        .join(waves, "item")
-        .join(waves.withColumnRenamed("item", "other_item"), ["other_item", "member"], "left_semi")
     )
 
 
 def _rings(in_step: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Link the customers of each pair of waves to one of them, and follow the links."""
-    wave_pair = ["item", "other_item"]
-    anchors = materialize(in_step.groupBy(wave_pair).agg(F.min("node").alias("target")))
-    links = in_step.join(anchors, wave_pair).where("node != target").select("node", "target")
-    labels = connected_components(materialize(links.distinct()))
-    members = suspects.join(labels, "node").withColumn("customer_id", F.col("member.customer_id"))
+    """Link the customers of each pair to one of them, and follow the links."""
+    anchors = materialize(in_step.groupBy("pair").agg(F.min("node").alias("target")))
+    links = in_step.join(anchors, "pair").where("node != target").select("node", "target")
+    members = suspects.join(connected_components(materialize(links.distinct())), "node")
     rings = materialize(
         members.groupBy("label").agg(
             F.min("customer_id").alias("ring"),

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from shelfwork.graph.numbered import both_ways, undirected
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import top_k_per_group
-from shelfwork.storage.scratch import materialize
+from shelfwork.operators.running import number_rows
+from shelfwork.operators.two_steps import paths_between, set_signatures, with_places
+from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # A product that lists more similar products than this is a hub.
 HUB_DEGREE = 64
 
 
+@tidies_scratch
 def two_hop_candidates(edges: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` products it has most two-edge paths but no edge to."""
     edges = materialize(edges)
@@ -22,7 +25,7 @@ def two_hop_candidates(edges: DataFrame, k: int = 5) -> DataFrame:
     if hubs.isEmpty():
         paths = first.join(second, "via")
     else:
-        paths = _paths_sparing_hubs(first, second, hubs, k)
+        paths = _paths_sparing_hubs(edges, hubs, k)
     # A direct edge joins the paths as a row without a product in between, and rules its pair out.
     candidates = (
         paths.unionByName(edges.toDF("asin", "candidate_asin"), allowMissingColumns=True)
@@ -35,36 +38,54 @@ def two_hop_candidates(edges: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(candidates, ["asin"], [F.desc("n_paths"), "candidate_asin"], k)
 
 
-def _paths_sparing_hubs(first: DataFrame, second: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
+def _paths_sparing_hubs(edges: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
     """The two-edge paths that can affect a product's top ``k``.
 
-    Pairing all who list a hub with all that it lists is quadratic. But a candidate that is only
-    reached through the product's largest hub has a single path, and such candidates rank by
-    asin. So that hub is asked only about the other candidates, and about its own first targets:
-    enough of them that ``k`` remain after the product and its direct edges are ruled out.
+    Pairing all who list a hub with all that it lists is quadratic. So hubs are asked only about
+    the candidates of other paths, and about the best that they offer by themselves.
     """
-    ordinary = first.join(hubs.selectExpr("via AS asin"), "asin", "left_anti")
-    main_hubs = materialize(
-        ordinary.join(hubs, "via", "left")
-        .groupBy("asin")
-        .agg(F.expr("max(struct(count, via)) AS largest"), F.count("*").alias("degree"))
-        .where("largest.count IS NOT NULL")
-        .select("asin", "largest.via", "degree")
+    first, second = edges.toDF("source", "via"), edges.toDF("via", "target")
+    to_hubs = materialize(first.join(hubs, "via"))
+    from_hubs = materialize(second.join(hubs, "via", "left_semi"))
+    elsewhere = first.join(hubs, "via", "left_anti").join(second, "via")
+
+    # A product wants so many candidates that k remain once it and its direct edges are ruled out.
+    needs = first.groupBy("source").agg((F.count("*") + k + 1).alias("wanted"))
+    sources = materialize(set_signatures(to_hubs, "source", "via").join(needs, "source"))
+    offered = with_places(sources).join(
+        _best_through_hubs(sources, to_hubs, from_hubs), ["signature", "place"]
+    )
+    candidates = union_all(rows.select("source", "target") for rows in (elsewhere, offered))
+    paths = elsewhere.unionByName(paths_between(candidates.distinct(), to_hubs, from_hubs))
+    return paths.selectExpr("source AS asin", "via", "target AS candidate_asin")
+
+
+def _best_through_hubs(sources: DataFrame, to_hubs: DataFrame, from_hubs: DataFrame) -> DataFrame:
+    """The targets of each set of hubs in order of ``place``, found for one product that lists it.
+
+    Targets that only the set's largest hub has rank by asin, so that hub's first few suffice.
+    """
+    stand_ins = materialize(
+        sources.groupBy("signature").agg(
+            F.min("source").alias("source"), F.max("wanted").alias("wanted")
+        )
     )
-    elsewhere = first.join(main_hubs, ["asin", "via"], "left_anti").join(second, "via")
-    hub_edges = second.join(hubs, "via", "left_semi")
-    first_targets = materialize(
-        top_k_per_group(hub_edges, ["via"], ["candidate_asin"], k + HUB_DEGREE)
+    steps = materialize(to_hubs.join(stand_ins, "source"))
+    largest = materialize(
+        steps.groupBy("source", "wanted").agg(F.expr("max(struct(count, via)).via AS via"))
     )
-    questions = union_all(
-        rows.select("asin", "via", "candidate_asin")
+    in_order = materialize(number_rows(from_hubs, "place", group=["via"], order=["target"]))
+    candidates = union_all(
+        rows.select("source", "target")
         for rows in (
-            elsewhere.drop("via").join(main_hubs, "asin"),
-            main_hubs.join(first_targets, "via").where(f"rank <= degree + {k}"),
+            with_places(largest).join(in_order, ["via", "place"]),
+            steps.join(largest, ["source", "via"], "left_anti").join(from_hubs, "via"),
         )
     )
-    through_hub = questions.distinct().join(hub_edges, ["via", "candidate_asin"], "left_semi")
-    return elsewhere.unionByName(through_hub)
+    paths = paths_between(candidates.distinct(), steps, from_hubs)
+    counted = materialize(paths.groupBy("source", "target").count())
+    ranked = number_rows(counted, "place", group=["source"], order=[F.desc("count"), "target"])
+    return materialize(ranked.join(stand_ins, "source").select("signature", "place", "target"))
 
 
 def edge_affinity(edges: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:

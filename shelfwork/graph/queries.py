@@ -88,5 +88,10 @@ def detect_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_reviews.review_rings(read_table(spark, data_dir, "reviews"))
 
 
+def held_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search among the reviews that wait for moderation, before they are published."""
+    return co_reviews.review_rings(read_table(spark, data_dir, "held_reviews"))
+
+
 def _graph(spark: SparkSession, data_dir: str) -> ProductGraph:
     return product_graph(*read_tables(spark, data_dir, "similar_raw", "products"))

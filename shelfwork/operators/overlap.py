@@ -4,6 +4,9 @@ Pairing all items of every member is quadratic in the largest member. So each it
 few largest members along as its ``tags``. What two items share among their tags can be read off
 the pair, and a member has to bring two items together only if it is not a tag of both. The very
 largest members are tags everywhere and pair nothing at all.
+
+Where more members are heavy than an item has tags, the light members pair their items plainly,
+and the heavy ones only pair a few stand-ins for each set of items that have the same heavy members.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.two_steps import paths_between, set_signatures
 from shelfwork.session import shuffle_partitions
 from shelfwork.storage.scratch import materialize
 
@@ -33,23 +37,60 @@ class _Sets:
     n_tags: int
 
 
-def overlapping_pairs(memberships: DataFrame) -> DataFrame:
-    """All pairs of items that have at least two members in common, each pair once.
+def top_overlaps(memberships: DataFrame, k: int) -> DataFrame:
+    """For each item, the ``k`` others with which it has the most members in common, at least two.
 
     ``memberships`` holds distinct pairs of ``item`` and ``member``, and is read several times.
-    The result has ``item``, ``other_item``, their ``size`` and ``other_size``, and the number of
-    members ``shared``.
+    The result has ``item``, ``other_item``, their ``size`` and ``other_size``, the number of
+    members ``shared``, and the ``rank`` by that number, descending, and then by the other item.
     """
-    # With one tag per item, one of any two shared members brings the pair together.
-    sets = _tag_items(memberships, n_tags=1)
-    return _with_items(_count_shared(_meetings(sets)), sets)
+    heavy = materialize(memberships.groupBy("member").count().where(F.col("count") > SLICE_SIZE))
+    if heavy.count() <= TAGS_FOR_TOP_K:
+        return _top_by_tags(memberships, k)
+
+    of_heavy = materialize(memberships.join(heavy, "member", "left_semi").select("item", "member"))
+    of_light = memberships.join(heavy, "member", "left_anti").select("item", "member")
+    by_light = (
+        of_light.toDF("source", "member")
+        .join(of_light.toDF("target", "member"), "member")
+        .where("source != target")
+        .selectExpr("source", "target", "1 AS shared")
+    )
+    by_heavy = _top_among_twins(of_heavy, k).selectExpr("source", "target", "0 AS shared")
+    pair = ["source", "target"]
+    candidates = materialize(by_light.union(by_heavy).groupBy(pair).agg(F.sum("shared").alias("n")))
+    through_heavy = paths_between(
+        candidates, of_heavy.toDF("source", "via"), of_heavy.toDF("target", "via")
+    )
+    totals = (
+        candidates.union(through_heavy.selectExpr(*pair, "1 AS n"))
+        .groupBy(F.col("source").alias("item"), F.col("target").alias("other_item"))
+        .agg(F.sum("n").alias("shared"))
+        .where("shared > 1")
+    )
+    sizes = materialize(memberships.groupBy("item").agg(F.count("*").alias("size")))
+    best = top_k_per_group(totals, ["item"], [F.desc("shared"), "other_item"], k)
+    return best.join(sizes, "item").join(sizes.toDF("other_item", "other_size"), "other_item")
 
 
-def top_overlaps(memberships: DataFrame, k: int) -> DataFrame:
-    """For each item, the first ``k`` of its ``overlapping_pairs``, numbered in ``rank``.
+def _top_among_twins(memberships: DataFrame, k: int) -> DataFrame:
+    """Each item (``source``) with its top ``k`` (``target``), worked out once per set of members.
 
-    The order is by members shared, descending, and then by the other item.
+    Of items with the same members, none after the first ``k + 1`` can be in any top ``k``, and all
+    of those have the same top ``k`` as the last of the first.
     """
+    twins = materialize(set_signatures(memberships, "item", "member"))
+    firsts = materialize(top_k_per_group(twins, ["signature"], ["item"], k + 1, "place"))
+    best = _top_by_tags(materialize(memberships.join(firsts, "item", "left_semi")), k)
+    lasts = firsts.where(F.col("place") > k).selectExpr("signature", "item AS last")
+    return (
+        twins.join(lasts, "signature", "left")
+        .selectExpr("item AS source", "least(item, last) AS item")
+        .join(materialize(best.selectExpr("item", "other_item AS target")), "item")
+    )
+
+
+def _top_by_tags(memberships: DataFrame, k: int) -> DataFrame:
     sets = _tag_items(memberships, TAGS_FOR_TOP_K)
     pairs = _count_shared(_meetings(sets).union(_first_with_same_tags(sets, k)))
     directed = pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)", "shared")

@@ -11,6 +11,7 @@ _EVENT_TIMES = "seen_at timestamp_ntz, received_at timestamp_ntz"
 SCHEMAS = {
     **{name: table.schema for name, table in TABLES.items()},
     "similar_raw": SIMILAR_PRODUCTS.schema,
+    "held_reviews": REVIEWS.schema,
     "dump_lines": "line_id bigint, file_name string, line string",
     "csv_lines": "line_id bigint, export_name string, table_name string, line string",
     "review_feed": f"event_id bigint, {REVIEWS.schema}, {_EVENT_TIMES}",
