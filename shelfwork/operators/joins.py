@@ -36,7 +36,8 @@ def without_keys_of(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> D
 
 
 def _filter_by_keys(frame: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.selectExpr(*(f"{column} AS _other_{column}" for column in key))
+    # Adaptive execution cannot split this side of such a join, so a hot key must come only once.
+    keys = other.selectExpr(*(f"{column} AS _other_{column}" for column in key)).distinct()
     return frame.join(keys, [F.expr(f"{column} <=> _other_{column}") for column in key], how)
 
 

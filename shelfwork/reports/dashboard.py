@@ -8,6 +8,7 @@ found it ``helpful``, or all its ``votes``.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +18,20 @@ from shelfwork.functions.measures import mean_parts, pooled_mean
 from shelfwork.model import Catalog
 from shelfwork.operators.joins import of_known_products, union_all
 from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.storage.scratch import materialize
 
 Metric = Literal["helpful", "votes"]
 
+# How many rows each ranking has unless asked otherwise; per group where it has groups.
+LIST_LENGTHS = {
+    "best_reviews": 5,
+    "worst_reviews": 5,
+    "top_sellers_by_group": 10,
+    "most_helpful_products": 10,
+    "most_helpful_categories": 5,
+    "top_reviewers_by_group": 10,
+}
+
 # Per report: the column that says what a row is about, and the column that holds its figure.
 _ITEM_AND_MEASURE = {
     "best_reviews": ("review_id", "helpfulness"),
@@ -103,9 +115,17 @@ def edges_to_better_sellers(edges: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def better_selling_similar(edges: DataFrame, products: DataFrame, asin: str) -> DataFrame:
-    """The products that one product lists as similar and that outsell it."""
-    listed = edges.where(F.col("asin") == asin)
-    return edges_to_better_sellers(listed, products).select("asin", "similar_asin")
+    """The products that one product lists as similar and that outsell it.
+
+    Its edges are saved first. Knowing their size, Spark broadcasts them if they are few, and the
+    products are scanned but never shuffled.
+    """
+    is_it = F.col("asin") == asin
+    own_rank = products.where(is_it).select("asin", "sales_rank")
+    listed = materialize(edges.where(is_it).distinct().join(own_rank, "asin"))
+    targets = products.selectExpr("asin AS similar_asin", "sales_rank AS similar_rank")
+    better = listed.join(targets, "similar_asin").where("similar_rank < sales_rank")
+    return better.select("asin", "similar_asin")
 
 
 def daily_rating(reviews: DataFrame, products: DataFrame, asin: str) -> DataFrame:
@@ -183,19 +203,48 @@ def top_reviewers_by_group(reviews: DataFrame, products: DataFrame, k: int = 10)
     return ranked.sort(F.asc_nulls_last("product_group"), "rank").drop("rank")
 
 
-def all_reports(catalog: Catalog, asin: str, metric: Metric = "helpful") -> dict[str, DataFrame]:
-    """The eight reports by name. The first four describe the product ``asin``."""
-    products, reviews = catalog.products, catalog.reviews
-    return {
-        "best_reviews": best_reviews(reviews, asin, metric=metric),
-        "worst_reviews": worst_reviews(reviews, asin, metric=metric),
+def all_reports(
+    catalog: Catalog,
+    asin: str,
+    metric: Metric = "helpful",
+    lengths: Mapping[str, int] | None = None,
+) -> dict[str, DataFrame]:
+    """The eight reports by name. The first four describe the product ``asin``.
+
+    ``lengths`` overrides some of the ``LIST_LENGTHS``.
+    """
+    products, reviews, k = catalog.products, catalog.reviews, {**LIST_LENGTHS, **(lengths or {})}
+    reports = _reports_by_metric(catalog, asin, metric, k) | {
         "better_selling_similar": better_selling_similar(catalog.similar_products, products, asin),
         "daily_rating": daily_rating(reviews, products, asin),
-        "top_sellers_by_group": top_sellers_by_group(products),
-        "most_helpful_products": most_helpful_products(reviews, products, metric=metric),
-        "most_helpful_categories": most_helpful_categories(catalog, metric=metric),
-        "top_reviewers_by_group": top_reviewers_by_group(reviews, products),
+        "top_sellers_by_group": top_sellers_by_group(products, k["top_sellers_by_group"]),
+        "top_reviewers_by_group": top_reviewers_by_group(
+            reviews, products, k["top_reviewers_by_group"]
+        ),
+    }
+    return {name: reports[name] for name in _ITEM_AND_MEASURE}
+
+
+def _reports_by_metric(
+    catalog: Catalog, asin: str, metric: Metric, k: Mapping[str, int]
+) -> dict[str, DataFrame]:
+    reviews = catalog.reviews
+    reports = {
+        "best_reviews": partial(best_reviews, reviews, asin),
+        "worst_reviews": partial(worst_reviews, reviews, asin),
+        "most_helpful_products": partial(most_helpful_products, reviews, catalog.products),
+        "most_helpful_categories": partial(most_helpful_categories, catalog),
     }
+    return {name: report(k[name], metric) for name, report in reports.items()}
+
+
+def overview_by_export(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``overview`` of reports whose rows have an ``export_name`` and a ``position``."""
+    condensed = union_all(
+        _condense(name, rows, F.col("export_name"), F.col("position"), _group_of(rows))
+        for name, rows in reports.items()
+    )
+    return condensed.select("export_name", *condensed.drop("export_name").columns)
 
 
 def overview(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -211,7 +260,7 @@ def helpfulness_rankings(catalog: Catalog, asin: str, metric: Metric) -> DataFra
         "most_helpful_products": most_helpful_first("asin"),
         "most_helpful_categories": most_helpful_first("category_id"),
     }
-    reports = all_reports(catalog, asin, metric)
+    reports = _reports_by_metric(catalog, asin, metric, LIST_LENGTHS)
     return union_all(_condense(name, reports[name], _position(orders[name])) for name in orders)
 
 
@@ -225,11 +274,11 @@ def _group_of(rows: DataFrame) -> Column:
     return F.expr("product_group" if by_group else "string(NULL) AS product_group")
 
 
-def _condense(name: str, rows: DataFrame, detail: Column) -> DataFrame:
+def _condense(name: str, rows: DataFrame, *details: Column) -> DataFrame:
     item, measure = _ITEM_AND_MEASURE[name]
     return rows.select(
         F.lit(name).alias("report"),
-        detail,
+        *details,
         F.expr(f"string({item}) AS item"),
         F.expr(f"double({measure}) AS measure"),
     )

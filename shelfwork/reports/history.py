@@ -25,8 +25,9 @@ def product_versions(products: DataFrame, product_feed: DataFrame) -> DataFrame:
     """
     state = F.struct(*PRODUCT_ATTRIBUTES).alias("state")
     stored = products.select("asin", F.lit(None).cast("timestamp_ntz").alias("seen_at"), state)
+    in_feed = product_feed.select("asin").distinct()
     states = materialize(
-        stored.join(product_feed, "asin", "left_semi").unionByName(
+        stored.join(in_feed, "asin", "left_semi").unionByName(
             _product_events(product_feed).select("asin", "seen_at", state)
         )
     )
@@ -37,7 +38,7 @@ def product_versions(products: DataFrame, product_feed: DataFrame) -> DataFrame:
     )
     numbered = _so_far(changes, "earlier_versions", F.sum, F.lit(1))
     versions = _so_far(numbered, "valid_to", F.min, F.col("seen_at"), descending=True)
-    untouched = stored.join(product_feed, "asin", "left_anti")
+    untouched = stored.join(in_feed, "asin", "left_anti")
     return versions.unionByName(untouched, allowMissingColumns=True).selectExpr(
         "asin",
         "int(coalesce(earlier_versions, 0) + 1) AS version",

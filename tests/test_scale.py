@@ -14,10 +14,13 @@ from shelfwork.dump.extraction import numbered_reviews
 from shelfwork.dump.records import parse_dump
 from shelfwork.graph.co_reviews import review_rings
 from shelfwork.graph.neighborhoods import clustering, two_hop_candidates
-from shelfwork.operators.joins import salt_hot_keys
+from shelfwork.model import EXAMPLE_PRODUCT
+from shelfwork.operators.joins import salt_hot_keys, with_keys_of
 from shelfwork.operators.overlap import top_overlaps
 from shelfwork.operators.running import aggregate_before, number_rows
-from shelfwork.reports.dashboard import top_reviewers_by_group
+from shelfwork.reports.dashboard import better_selling_similar, top_reviewers_by_group
+from shelfwork.reports.history import product_versions
+from shelfwork.sources.tables import read_tables
 from tests.comparison import assert_rows, rows
 
 # Pairing this many rows with each other would take far longer than a test may.
@@ -124,10 +127,33 @@ def test_one_giant_record_is_parsed_in_several_tasks(spark, like_a_cluster, monk
     assert "skew=true" in final_plan(reviews.where("review_id + votes = 0"))
 
 
-def test_sets_that_all_share_the_same_members_are_not_paired(spark):
-    memberships = spark.range(CROWD).selectExpr("id AS item", "explode(array(1, 2, 3)) AS member")
-    best = top_overlaps(memberships, k=1).groupBy("other_item", "shared").count()
-    assert_rows(best, [(0, 3, CROWD - 1), (1, 3, 1)])
+def test_keys_are_made_distinct_before_they_filter_a_join(spark, odd_dir, like_a_cluster):
+    products, feed = read_tables(spark, odd_dir, "products", "product_feed")
+    for joined in (with_keys_of(products, feed, ["asin"]), product_versions(products, feed)):
+        below_the_shuffle = r"Exchange hash.*\n.*HashAggregate.*\n(.*\n){1,3}.*Scan parquet \[asin"
+        assert re.search(below_the_shuffle, final_plan(joined))
+
+
+def test_one_products_edges_are_looked_up_without_shuffling_products(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    tables = read_tables(spark, sample_dir, "similar_raw", "products")
+    plan = final_plan(better_selling_similar(*tables, EXAMPLE_PRODUCT))
+    assert "BroadcastHashJoin" in plan and "Exchange hash" not in plan
+
+
+@pytest.mark.parametrize("members", [3, 6])
+def test_sets_that_all_share_the_same_members_are_not_paired(spark, members):
+    shared = f"explode(sequence(1, {members})) AS member"
+    best = top_overlaps(spark.range(CROWD).selectExpr("id AS item", shared), k=1)
+    expected = [(0, members, CROWD - 1), (1, members, 1)]
+    assert_rows(best.groupBy("other_item", "shared").count(), expected)
+
+
+def test_the_neighbors_of_two_hubs_are_not_paired(spark):
+    spokes = spark.range(2, CROWD).selectExpr("id", "explode(array(0L, 1L)) AS hub")
+    edges = spokes.selectExpr("stack(2, id, hub, hub, id) AS (asin, similar_asin)")
+    best = two_hop_candidates(edges, k=1).groupBy("candidate_asin", "n_paths").count()
+    assert_rows(best, [(0, CROWD - 2, 1), (1, CROWD - 2, 1), (2, 2, CROWD - 3), (3, 2, 1)])
 
 
 def test_the_neighbors_of_a_hub_are_not_paired(spark):
@@ -148,3 +174,14 @@ def test_the_members_of_a_huge_ring_are_not_paired(spark):
         "5 AS rating",
     )
     assert_rows(review_rings(reviews).groupBy("ring", "ring_size").count(), [("0", CROWD, CROWD)])
+
+
+def test_the_products_of_a_small_ring_are_not_paired(spark):
+    reviews = spark.range(CROWD).selectExpr(
+        "string(id) AS asin",
+        "explode(array('a', 'b', 'c')) AS customer_id",
+        "DATE '2020-01-01' AS review_date",
+        "5 AS rating",
+    )
+    rings = review_rings(reviews).select("ring", "ring_size", "products_in_step")
+    assert_rows(rings, [("a", 3, CROWD)] * 3)
