@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork.concurrency import map_together
@@ -16,13 +16,21 @@ from shelfwork.functions.values import to_field
 from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, TABLES, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
-from shelfwork.sources.csv_files import CSV_FILE, data_lines, field_text
+from shelfwork.sources.csv_files import (
+    CSV_FILE,
+    FileMapping,
+    data_lines,
+    field_text,
+    file_headers,
+    mapping_table,
+    read_mapped_files,
+)
+from shelfwork.storage.folders import Folder
 from shelfwork.storage.scratch import materialize, tidies_scratch
 from shelfwork.storage.warehouse import Warehouse
 
 _EXPORT = ("export_name",)
 _LINE = ("line_id", *CSV_FILE, "line")
-_IS_FAULT = "outcome NOT IN ('loaded', 'pruned')"
 
 
 def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -38,8 +46,9 @@ def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
     fault = f"CASE WHEN fields IS NULL THEN 'bad_shape' WHEN {unfit} THEN 'bad_value' END"
     return (
         lines.where(F.col("table_name") == table.name)
-        .select(*_LINE, "fields", *values)
-        .selectExpr(*_LINE, *table.columns, f"{fault} AS fault")
+        .select("*", *values)
+        .selectExpr("*", f"{fault} AS fault")
+        .drop("fields")
     )
 
 
@@ -89,29 +98,77 @@ def load_with_quarantine(csv_lines: DataFrame, target: str) -> DataFrame:
 def load_until_failure(csv_lines: DataFrame, target: str) -> DataFrame:
     """Load each export's tables in order, each whole or not at all, up to the first that fails.
 
-    Returns each table's status (loaded, failed or skipped), lines read and rows stored.
+    Returns each table's status (loaded, failed or skipped), lines read and rows stored. The lines
+    are split once. One aggregation then judges all files, since up to an export's first failure
+    every row of its parent tables is loaded, and nothing after it is.
     """
-    judged = judge_lines(csv_lines)
-    files = materialize(_file_statuses(csv_lines, _outcomes(judged)))
+    headers = file_headers(csv_lines)
+    lines = materialize(data_lines(csv_lines, headers).drop("line"), partition_by="table_name")
+    typed = {table: typed_lines(lines, table) for table in TABLES.values()}
+    parents = {
+        table: typed[table].select(*_EXPORT, *table.key).distinct() for table in PARENT_TABLES
+    }
+    checked = {table: _with_rejection(rows, table, parents) for table, rows in typed.items()}
+    files = materialize(_file_statuses(headers, checked))
 
     def accepted(table: Table) -> DataFrame:
         exports = files.where(f"table_name = '{table.name}' AND status = 'loaded'")
-        return _loaded(judged[table]).join(exports, "export_name", "left_semi")
+        is_pruned = table == SIMILAR_PRODUCTS
+        rows = checked[table].where("rejection IS NULL") if is_pruned else typed[table]
+        return rows.join(exports, "export_name", "left_semi")
 
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
-    warehouse.replace({table: accepted(table) for table in judged})
+    warehouse.replace({table: accepted(table) for table in typed})
     stored = warehouse.row_counts().withColumnRenamed("row_count", "rows_loaded")
     return files.join(stored, list(CSV_FILE), "left").fillna(0)
 
 
-def _judge(lines: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    rows = typed_lines(lines, table)
+@tidies_scratch
+def load_mapped_files(
+    spark: SparkSession, folder: str, mapping: FileMapping, target: str
+) -> DataFrame:
+    """Do ``load_with_quarantine`` on files of any name, unless the delivery is incomplete.
+
+    If a mapped file is missing or nothing is mapped, the last load stays in service. Returns each
+    file's ``status`` (unmapped, missing, refused or loaded) and the rows now served for its table.
+    """
+    delivered = [name for name in Folder(spark, folder).names() if not name.startswith(("_", "."))]
+    is_complete = bool(mapping) and mapping.keys() <= set(delivered)
+    if is_complete:
+        load_with_quarantine(read_mapped_files(spark, folder, mapping), target)
+    warehouse = Warehouse(spark, target, scope=_EXPORT)
+    warehouse.register()
+
+    arrivals = [(name, True) for name in delivered]
+    arrived = spark.createDataFrame(arrivals, "file_name string, came boolean")
+    status = (
+        F.when(F.isnull("table_name"), "unmapped")
+        .when(F.isnull("came"), "missing")
+        .otherwise("loaded" if is_complete else "refused")
+    )
+    return materialize(
+        mapping_table(spark, mapping)
+        .join(warehouse.row_counts(), list(CSV_FILE), "left")
+        .fillna(0)
+        .join(arrived, "file_name", "full")
+        .select("file_name", status.alias("status"), *CSV_FILE, F.expr("row_count AS rows_served"))
+    )
+
+
+def _with_rejection(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add the ``_rejection`` of typed lines, given the parent tables with each loaded key once."""
+    joined = rows
     for column, parent in table.foreign_keys:
-        keys = _loaded(parents[parent]).selectExpr(
+        keys = parents[parent].selectExpr(
             *_EXPORT, f"{parent.key[0]} AS {column}", f"true AS {column}_found"
         )
-        rows = rows.join(keys, [*_EXPORT, column], "left")
-    rows = materialize(rows.select(*_LINE, *table.columns, _rejection(table).alias("rejection")))
+        joined = joined.join(keys, [*_EXPORT, column], "left")
+    return joined.select(*rows.columns, _rejection(table).alias("rejection"))
+
+
+def _judge(lines: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    loaded = {parent: _loaded(judged) for parent, judged in parents.items()}
+    rows = materialize(_with_rejection(typed_lines(lines, table), table, loaded))
     flagged = flag_repeats(rows, [*_EXPORT, *table.key], ["line_id"], F.isnull("rejection"))
     outcome = "coalesce(rejection, IF(is_repeat, 'repeated_key', 'loaded')) AS outcome"
     return flagged.selectExpr(*_LINE, *table.columns, outcome)
@@ -138,12 +195,21 @@ def _outcomes(judged: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(lines.select(*_LINE, "outcome") for lines in judged.values())
 
 
-def _file_statuses(csv_lines: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Up to an export's first failure every parent row is loaded, so the outcomes apply as such."""
+def _file_statuses(headers: DataFrame, checked: Mapping[Table, DataFrame]) -> DataFrame:
+    """A file fails on any rejected line but a pruned edge, and on a key in two sound lines."""
     load_order = F.posexplode(F.lit(list(TABLES))).alias("step", "table_name")
-    files = csv_lines.select("export_name").distinct().select("export_name", load_order)
-    totals = outcomes.groupBy(*CSV_FILE).agg(
-        F.count("*").alias("lines_read"), F.expr(f"bool_or({_IS_FAULT}) AS fails")
+    files = headers.select("export_name").distinct().select("export_name", load_order)
+    keys = union_all(
+        rows.groupBy(*CSV_FILE, *table.key)
+        .agg(
+            F.count("*").alias("lines"),
+            F.expr("bool_or(rejection != 'pruned') OR count_if(rejection IS NULL) > 1 AS fails"),
+        )
+        .select(*CSV_FILE, "lines", "fails")
+        for table, rows in checked.items()
+    )
+    totals = keys.groupBy(*CSV_FILE).agg(
+        F.sum("lines").alias("lines_read"), F.bool_or("fails").alias("fails")
     )
     failing_step = F.min(F.expr("IF(fails, step, NULL)")).over(Window.partitionBy("export_name"))
     return (

@@ -32,6 +32,7 @@ def ingest(
     target: str,
     on_error: OnError = "fail",
     database: str | None = None,
+    allow_empty: bool = False,
 ) -> Warehouse:
     """Load the dump files at ``path`` into the warehouse at ``target``, replacing its rows.
 
@@ -39,6 +40,9 @@ def ingest(
     fail the load before anything is written or go to the quarantine. Edges to products that are
     not in the dump are normal. They are kept only in the dataset ``similar_raw``, in case a later
     crawl brings their target.
+
+    Keys, references and types are checked on the written rows before they are published. A dump
+    without a sound record does not replace a catalog that has products, unless ``allow_empty``.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
@@ -53,13 +57,12 @@ def ingest(
     if on_error == "fail":
         for bad_rows in quarantine.values():
             require_none(bad_rows, "the dump has rows that cannot be loaded")
-        if catalog.products.isEmpty():
+        if not allow_empty and catalog.products.isEmpty():
             raise IntegrityError(f"there are no records at {path}")
-    require_none(constraint_violations(catalog), "the dump breaks the catalog's constraints")
 
-    warehouse = Warehouse(spark, target, database)
+    warehouse = Warehouse(spark, target, database, allow_empty=allow_empty)
     similar_raw = listed.similar_products.select(SIMILAR_PRODUCTS.columns)
-    warehouse.load(catalog, similar_raw=similar_raw, **quarantine)
+    warehouse.load(catalog, _check_constraints, similar_raw=similar_raw, **quarantine)
     return warehouse
 
 
@@ -103,16 +106,20 @@ def dump_catalog(dump: Dump, scope: Sequence[str] = (), first_review_id: int = 0
     )
 
 
+def _check_constraints(catalog: Catalog) -> None:
+    violations = constraint_violations(catalog, numbered=[REVIEWS])
+    require_none(violations, "the dump breaks the catalog's constraints")
+
+
 def _with_single_links_and_edges(listed: Catalog) -> Catalog:
     """Each link, and each edge to a product, once with its number of ``copies``.
 
-    These and the reviews are saved, as they are read both to be checked and to be written.
+    They are saved, as they are read both for the quarantine and to be written.
     """
     edges = count_copies(listed.similar_products, SIMILAR_PRODUCTS.key)
     tables = {
         "product_categories": count_copies(listed.product_categories, PRODUCT_CATEGORIES.key),
         "similar_products": edges_to_products(edges, listed.products),
-        "reviews": listed.reviews.select(REVIEWS.columns),
     }
     saved = map_together(edges.sparkSession, lambda name: materialize(tables[name]), tables)
     return replace(listed, **saved)

@@ -24,15 +24,18 @@ def require_none(violations: DataFrame, description: str) -> None:
         raise IntegrityError(f"{description}, such as {[row.asDict() for row in examples]}")
 
 
-def constraint_violations(catalog: Catalog) -> DataFrame:
+def constraint_violations(catalog: Catalog, numbered: Sequence[Table] = ()) -> DataFrame:
     """One row per key that is null, repeated or missing, or whose row holds an unfit value.
 
     Every row declares its own key and asks for the keys it points to. One aggregation over
     these entries settles all keys and foreign keys, with one scan per table and no join.
+    The keys of ``numbered`` tables are counted out by the loader and nothing points to them, so
+    their sound rows need not be shuffled.
     """
     entries = union_all(
         catalog[table].select(F.inline(F.array(_entries(table)))) for table in TABLES.values()
     )
+    is_settled = F.col("table_name").isin([table.name for table in numbered])
     declared = F.count_if("declares")
     problem = (
         F.when(F.bool_or("null_key"), "null_key")
@@ -42,6 +45,7 @@ def constraint_violations(catalog: Catalog) -> DataFrame:
     )
     return (
         entries.where("declares OR key_1 IS NOT NULL")
+        .where(~is_settled | F.col("null_key") | F.col("unfit"))
         .groupBy("table_name", "key_1", "key_2")
         .agg(problem.alias("problem"))
         .where("problem IS NOT NULL")

@@ -7,12 +7,14 @@ and white space are ordinary characters, and an empty field is null.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwork.concurrency import run_together
+from shelfwork.concurrency import map_together, run_together
 from shelfwork.functions.barriers import computed_once
 from shelfwork.functions.csv import split_line
 from shelfwork.functions.text import null_if_empty
@@ -20,6 +22,7 @@ from shelfwork.model import TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.operators.running import number_rows
+from shelfwork.quality.constraints import require_none
 from shelfwork.sources.text_files import folder_name, is_part_file, scan_text
 from shelfwork.storage.datasets import write_datasets
 from shelfwork.storage.folders import NumberedFolders
@@ -28,6 +31,9 @@ from shelfwork.storage.scratch import materialize
 # The lines of one export and table make up a file.
 CSV_FILE = ("export_name", "table_name")
 
+# For each file name, the export and the table that the file holds.
+FileMapping = Mapping[str, tuple[str, str]]
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -46,8 +52,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A table from trusted CSV files. A line that does not parse fails the read."""
-    reader = spark.read.schema(table.schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST")
+    return _read_typed(spark, path, table.schema)
+
+
+def publish_csv(
+    spark: SparkSession, folder: str, prefix: str, **datasets: DataFrame
+) -> dict[str, DataFrame]:
+    """Publish CSV datasets together as a new ``<prefix>_<n>`` in ``folder``, and read them back.
+
+    The rows of a sorted dataset keep their order, through its parts in order of their names.
+    """
+    versions = NumberedFolders(spark, folder, prefix)
+    with versions.publishing() as draft:
+        map_together(spark, lambda name: write_csv(datasets[name], f"{draft}/{name}"), datasets)
+    published = versions.latest()
+    return {
+        name: _read_typed(spark, f"{published}/{name}", rows.schema)
+        for name, rows in datasets.items()
+    }
+
+
+def _read_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
 
 
 def export_catalog(catalog: Catalog, folder: str, **datasets: DataFrame) -> str:
@@ -87,18 +113,47 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A table is a file ``<export>/<table>.csv``, or a folder ``<export>/<table>`` of parts as
     ``export_catalog`` leaves it. Files may be compressed. Bytes that are not UTF-8 become U+FFFD.
+    A CSV file of any other name is an error, and so is a folder without CSV files.
     """
     is_part, parent, stem = is_part_file(), folder_name(), F.substring_index("file", ".", 1)
-    scanned = materialize(
-        scan_text(spark.read, folder, "*.csv*").select(
-            F.when(is_part, folder_name(2)).otherwise(parent).alias("export_name"),
-            F.when(is_part, parent).otherwise(stem).alias("table_name"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-            "file",
-            "split_start",
-            F.monotonically_increasing_id().alias("counter"),
+    scanned = _scanned_lines(
+        scan_text(spark.read, folder, "*.csv*").withColumns(
+            {
+                "export_name": F.when(is_part, folder_name(2)).otherwise(parent),
+                "table_name": F.when(is_part, parent).otherwise(stem),
+            }
         )
-    ).where(F.col("table_name").isin(*TABLES))
+    )
+    unknown = scanned.where(~F.col("table_name").isin(*TABLES)).select("export_name", "file")
+    require_none(unknown.distinct(), "some files are not named after a table and need a mapping")
+    if scanned.isEmpty():
+        raise FileNotFoundError(f"there are no CSV files in {folder}")
+    return _numbered_lines(scanned)
+
+
+def read_mapped_files(spark: SparkSession, folder: str, mapping: FileMapping) -> DataFrame:
+    """Like ``read_export_files``, for the files in ``folder`` that ``mapping`` names."""
+    unknown = {table for _, table in mapping.values()} - TABLES.keys()
+    if unknown:
+        raise ValueError(f"there is no table named {sorted(unknown)[0]}")
+    scanned = _scanned_lines(scan_text(spark.read, [f"{folder}/{name}" for name in mapping]))
+    files = materialize(mapping_table(spark, mapping).withColumnRenamed("file_name", "file"))
+    return _numbered_lines(scanned.join(files, "file"))
+
+
+def mapping_table(spark: SparkSession, mapping: FileMapping) -> DataFrame:
+    entries = [(name, *destination) for name, destination in mapping.items()]
+    return spark.createDataFrame(entries, "file_name string, export_name string, table_name string")
+
+
+def _scanned_lines(scanned: DataFrame) -> DataFrame:
+    line = F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line")
+    counter = F.monotonically_increasing_id().alias("counter")
+    return materialize(scanned.select("*", line, counter).drop("path", "value"))
+
+
+def _numbered_lines(scanned: DataFrame) -> DataFrame:
+    """Number the lines in file order, leaving out the headers of a table's further files."""
     headers = (
         scanned.where("split_start = 0")
         .groupBy(*CSV_FILE, "file")
@@ -111,13 +166,18 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(numbered.select("line_id", *CSV_FILE, "line"))
 
 
-def data_lines(csv_lines: DataFrame) -> DataFrame:
+def file_headers(csv_lines: DataFrame) -> DataFrame:
+    """Each file with the ``line_id`` of its header."""
+    return materialize(csv_lines.groupBy(*CSV_FILE).agg(F.min("line_id").alias("line_id")))
+
+
+def data_lines(csv_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines below each file's header, with their ``fields``.
 
     ``fields`` is null for an ill-shaped line: one with a misplaced quote, or with another
-    number of fields than its table has.
+    number of fields than its table has. A caller that has the ``file_headers`` may pass them.
     """
-    headers = materialize(csv_lines.groupBy(*CSV_FILE).agg(F.min("line_id").alias("line_id")))
+    headers = file_headers(csv_lines) if headers is None else headers
     widths = ", ".join(f"'{name}', {len(table.fields)}" for name, table in TABLES.items())
     is_well_shaped = f"size(fields) = map({widths})[table_name]"
     return (

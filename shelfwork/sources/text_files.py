@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 
 def scan_text(
-    reader: DataFrameReader | DataStreamReader, path: str, names: str | None = None
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], names: str | None = None
 ) -> DataFrame:
     """The undecoded lines of the files under ``path``, or of those that match the glob ``names``.
 

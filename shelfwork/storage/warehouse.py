@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwork.concurrency import map_together, run_together
-from shelfwork.model import CHILD_TABLES, PARENT_TABLES, TABLES, Catalog, Table
+from shelfwork.model import CHILD_TABLES, PARENT_TABLES, PRODUCTS, REVIEWS, TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
+from shelfwork.quality.constraints import IntegrityError
 from shelfwork.reports.views import VIEWS
 from shelfwork.storage.datasets import write_datasets
 from shelfwork.storage.folders import Folder, NumberedFolders
@@ -25,7 +27,8 @@ class Warehouse:
 
     Without a ``database`` name, one is derived from the folder so that two warehouses never
     collide. ``scope`` names text columns that every table gets in front of its own, for a
-    warehouse that holds many independent catalogs.
+    warehouse that holds many independent catalogs. A load that would replace products with none
+    at all is refused, unless ``allow_empty`` is set.
     """
 
     def __init__(
@@ -34,6 +37,7 @@ class Warehouse:
         folder: str,
         database: str | None = None,
         scope: Sequence[str] = (),
+        allow_empty: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, folder).absolute_path()
@@ -42,6 +46,7 @@ class Warehouse:
         if not self.database.isidentifier():
             raise ValueError(f"not a valid database name: {self.database!r}")
         self.scope = tuple(scope)
+        self._allow_empty = allow_empty
         self._loads = NumberedFolders(spark, self.folder, "load")
 
     @classmethod
@@ -53,9 +58,21 @@ class Warehouse:
         warehouse.register()
         return warehouse
 
-    def load(self, catalog: Catalog, **datasets: DataFrame) -> None:
-        """Replace the rows of all six tables; see ``replace``."""
-        self.replace({table: catalog[table] for table in TABLES.values()}, **datasets)
+    def load(
+        self,
+        catalog: Catalog,
+        check: Callable[[Catalog], None] | None = None,
+        **datasets: DataFrame,
+    ) -> None:
+        """Replace the rows of all six tables; see ``replace``.
+
+        ``check`` gets the rows as they were written, out of sight, and may raise to stop the load.
+        """
+        with self._loads.publishing() as draft:
+            self._write_draft({table: catalog[table] for table in TABLES.values()}, datasets, draft)
+            if check:
+                check(Catalog(**{name: self._read(draft, table) for name, table in TABLES.items()}))
+        self.register()
 
     def replace(self, tables: Mapping[Table, DataFrame], **datasets: DataFrame) -> None:
         """Replace the rows of some tables in one load, writing parents before children.
@@ -63,11 +80,7 @@ class Warehouse:
         ``datasets`` are stored with the load under their names, such as the rows it rejected.
         """
         with self._loads.publishing() as draft:
-            run_together(
-                self.spark,
-                partial(self._write_tables, tables, draft),
-                partial(write_datasets, self.spark, draft, datasets),
-            )
+            self._write_draft(tables, datasets, draft)
         self.register()
 
     def register(self) -> None:
@@ -77,7 +90,6 @@ class Warehouse:
         if home != unquote(self.folder):
             raise ValueError(f"database {self.database} belongs to another folder: {home}")
 
-        scope = "".join(f"{column} string, " for column in self.scope)
         for table in TABLES.values():
             name = f"{self.database}.{table.name}"
             load = self.latest_load(table.name) or f"{self.folder}/not_loaded"
@@ -85,7 +97,7 @@ class Warehouse:
             if self.spark.catalog.tableExists(name):
                 self._sql_at(f"ALTER TABLE {name} SET", location)
             else:
-                self._sql_at(f"CREATE TABLE {name} ({scope}{table.schema}) USING parquet", location)
+                self._sql_at(f"CREATE TABLE {name} ({self._schema(table)}) USING parquet", location)
         for view in VIEWS:
             query = view.sql(self.database, self.scope)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view.name} AS {query}")
@@ -106,9 +118,28 @@ class Warehouse:
         """A table or view by its name."""
         return self.spark.table(f"{self.database}.{name}")
 
-    def catalog(self) -> Catalog:
+    def tables(self) -> Catalog:
+        """All rows of the six tables, with the ``scope`` columns if there are any."""
         return Catalog(**{name: self.table(name) for name in TABLES})
 
+    def catalog(self, *chosen: str) -> Catalog:
+        """One catalog. Where the warehouse holds several, its ``scope`` values must be given."""
+        if not self.scope and not chosen:
+            return self.tables()
+        if chosen and len(chosen) != len(self.scope):
+            raise ValueError(f"the catalogs in {self.folder} are told apart by {list(self.scope)}")
+        is_chosen = F.lit(True)
+        for column, value in zip(self.scope, chosen):
+            is_chosen &= F.col(column) == value
+        parents = union_all(self.table(table.name).select(*self.scope) for table in PARENT_TABLES)
+        found = ["/".join(row) for row in parents.where(is_chosen).distinct().take(2)]
+        if len(found) > 1:
+            raise ValueError(f"{self.folder} holds several catalogs; choose one, such as {found}")
+        if chosen and not found:
+            raise ValueError(f"{self.folder} holds no catalog {'/'.join(chosen)}")
+        tables = {name: self.table(name).where(is_chosen).drop(*self.scope) for name in TABLES}
+        return Catalog(**tables)
+
     def row_counts(self) -> DataFrame:
         """The ``row_count`` per scope and ``table_name``, where there are any rows."""
         rows = union_all(
@@ -116,16 +147,42 @@ class Warehouse:
         )
         return rows.groupBy(rows.columns).count().withColumnRenamed("count", "row_count")
 
+    def _write_draft(
+        self, tables: Mapping[Table, DataFrame], datasets: Mapping[str, DataFrame], draft: str
+    ) -> None:
+        run_together(
+            self.spark,
+            partial(self._write_tables, tables, draft),
+            partial(write_datasets, self.spark, draft, datasets),
+        )
+        if PRODUCTS in tables and not self._allow_empty:
+            self._refuse_emptying(draft)
+
     def _write_tables(self, tables: Mapping[Table, DataFrame], folder: str) -> None:
         def write(table: Table) -> None:
             fields = (f"{field.sql_type}({field.name}) AS {field.name}" for field in table.fields)
             # Sorted files let a lookup of one product skip nearly all of their pages.
             lookup = "asin" if "asin" in table.columns else table.key[0]
             rows = tables[table].selectExpr(*self.scope, *fields)
+            if table == REVIEWS:
+                # One product's reviews then lie in few files, and a hot product's still split.
+                rows = rows.repartitionByRange(*self.scope, "asin", "review_id")
             rows.sortWithinPartitions(*self.scope, lookup).write.parquet(f"{folder}/{table.name}")
 
         for generation in (PARENT_TABLES, CHILD_TABLES):
             map_together(self.spark, write, (table for table in generation if table in tables))
 
+    def _schema(self, table: Table) -> str:
+        return "".join(f"{column} string, " for column in self.scope) + table.schema
+
+    def _read(self, load: str, table: Table) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet(f"{load}/{table.name}")
+
+    def _refuse_emptying(self, draft: str) -> None:
+        served = self.latest_load(PRODUCTS.name)
+        if served and self._read(draft, PRODUCTS).isEmpty():
+            if not self._read(served, PRODUCTS).isEmpty():
+                raise IntegrityError(f"the load has no products, and would empty {self.folder}")
+
     def _sql_at(self, statement: str, location: str) -> None:
         self.spark.sql(f"{statement} LOCATION :location", {"location": location})

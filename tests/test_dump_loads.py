@@ -142,6 +142,15 @@ def test_a_failing_load_writes_nothing(spark, tmp_path, old, new):
     assert not (tmp_path / "catalog").exists()
 
 
+def test_a_dump_without_records_empties_a_catalog_only_if_asked(spark, golden, tmp_path):
+    path, target = write_dump(tmp_path / "dump.gz", "only\na header"), str(tmp_path / "catalog")
+    Warehouse(spark, target).load(golden.catalog())
+    with pytest.raises(IntegrityError, match="would empty"):
+        ingest(spark, path, target, "quarantine")
+    assert Warehouse.open(spark, target).table("products").count() == 6
+    assert ingest(spark, path, target, allow_empty=True).table("products").isEmpty()
+
+
 def test_loading_again_with_quarantine_replaces_the_rows(spark, golden, tmp_path):
     faulty = GOLDEN_DUMP.replace("ZZZZZZZZZZ", P2) + f"\n|x[2]\nId: 6\nASIN: {P2}\n|y[9]\nId: x"
     target = str(tmp_path / "catalog")
