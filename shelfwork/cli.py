@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwork.model import EXAMPLE_PRODUCT
 from shelfwork.plans import catalog_loads, csv_loads, dump_loads, publishing, recrawls
 from shelfwork.quality.constraints import require_none
+from shelfwork.reports.dashboard import LIST_LENGTHS
 from shelfwork.session import build_session
 from shelfwork.sources.csv_files import read_export_files
 from shelfwork.sources.dump_files import read_dump_files, stream_dump_files
@@ -44,6 +45,10 @@ _OPTIONS = {
     "on-error": {"choices": ("fail", "quarantine"), "default": "fail", "help": "on bad input"},
     "product": {"default": EXAMPLE_PRODUCT, "help": "the asin to report on"},
     "metric": {"choices": ("helpful", "votes"), "default": "helpful", "help": "of helpfulness"},
+    "export": {"help": "which of the loaded CSV exports is meant"},
+    "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of the saved reports"},
+    "top": {"type": int, "help": "the length of every ranking"},
+    "allow-empty": {"action": "store_true", "help": "let a load without products replace others"},
 }
 
 
@@ -60,7 +65,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load dump files into the six tables and three views."""
-    return dump_loads.ingest(spark, args.input, args.warehouse, args.on_error).row_counts()
+    options = {"on_error": args.on_error, "allow_empty": args.allow_empty}
+    return dump_loads.ingest(spark, args.input, args.warehouse, **options).row_counts()
 
 
 def _to_csv(spark: SparkSession, args: Namespace) -> None:
@@ -78,6 +84,15 @@ def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return statuses
 
 
+def _load_mapped(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one export from CSV files of any name, quarantining its bad lines."""
+    pairs = (entry.rpartition("=") for entry in args.files)
+    mapping = {name: (args.export or "export", table) for name, _, table in pairs}
+    statuses = csv_loads.load_mapped_files(spark, args.input, mapping, args.warehouse)
+    require_none(statuses.where("status = 'missing'"), "nothing was loaded, as files are missing")
+    return statuses
+
+
 def _load_tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a data folder's catalog table by table, going on from where an earlier run stopped."""
     source, warehouse = read_catalog(spark, args.data), Warehouse(spark, args.warehouse)
@@ -88,6 +103,8 @@ def _load_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge newer dump files into a warehouse."""
     warehouse = Warehouse.open(spark, args.warehouse)
+    if warehouse.scope:
+        raise ValueError(f"{args.warehouse} holds CSV exports; dumps merge only into one catalog")
     stored = recrawls.staged_catalog(warehouse)
     actions = recrawls.merge_dump(read_dump_files(spark, args.input), stored, warehouse)
     return actions.groupBy("action").count()
@@ -95,8 +112,12 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> Mapping[str, DataFrame]:
     """Save and show the eight reports."""
-    catalog = Warehouse.open(spark, args.warehouse).catalog()
-    return publishing.save_dashboard(catalog, args.product, args.output, args.metric)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    catalog = warehouse.catalog(args.export) if args.export else warehouse.catalog()
+    lengths = dict.fromkeys(LIST_LENGTHS, args.top) if args.top else None
+    return publishing.save_dashboard(
+        catalog, args.product, args.output, args.metric, lengths, args.format
+    )
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,12 +159,15 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
-    command("ingest", _ingest, "input", "warehouse", "on-error")
+    command("ingest", _ingest, "input", "warehouse", "on-error", "allow-empty")
     command("to-csv", _to_csv, "input", "output")
     command("load-csv", _load_csv, "input", "warehouse", "on-error")
+    mapped = command("load-mapped", _load_mapped, "input", "warehouse", "export")
+    mapped.add_argument("files", nargs="+", metavar="file=table")
     command("load-tables", _load_tables, "data", "warehouse")
     command("merge", _merge, "input", "warehouse")
-    command("dashboard", _dashboard, "warehouse", "output", "product", "metric")
+    report_options = ("product", "metric", "export", "format", "top")
+    command("dashboard", _dashboard, "warehouse", "output", *report_options)
     command("sql", _sql, "warehouse").add_argument("statement")
 
     queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="name")

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwork.model import Catalog
+from shelfwork.model import TABLES, Catalog
+from shelfwork.plans.csv_loads import load_with_quarantine
 from shelfwork.plans.dump_loads import OnError, ingest
+from shelfwork.reports.by_export import reports_by_export
 from shelfwork.reports.dashboard import Metric, all_reports
+from shelfwork.sources.csv_files import publish_csv
 from shelfwork.storage.datasets import publish_datasets
+from shelfwork.storage.scratch import scratch_scope
 from shelfwork.storage.warehouse import Warehouse
 
 _PRODUCTS_WITH_VIEWS = """
@@ -49,11 +57,42 @@ def group_summaries(warehouse: Warehouse) -> DataFrame:
 
 
 def save_dashboard(
-    catalog: Catalog, asin: str, folder: str, metric: Metric = "helpful"
+    catalog: Catalog,
+    asin: str,
+    folder: str,
+    metric: Metric = "helpful",
+    lengths: Mapping[str, int] | None = None,
+    file_format: Literal["parquet", "csv"] = "parquet",
 ) -> dict[str, DataFrame]:
     """Publish the eight reports as a new ``dashboard_<n>`` under ``folder`` and read them back."""
-    reports = all_reports(catalog, asin, metric)
-    return publish_datasets(catalog.products.sparkSession, folder, "dashboard", **reports)
+    publish = {"parquet": publish_datasets, "csv": publish_csv}[file_format]
+    with scratch_scope():
+        reports = all_reports(catalog, asin, metric, lengths)
+        return publish(catalog.products.sparkSession, folder, "dashboard", **reports)
+
+
+@scratch_scope()
+def dashboards_from_csv(
+    csv_lines: DataFrame,
+    target: str,
+    exports: Sequence[str] | None = None,
+    asin: str | None = None,
+    lengths: Mapping[str, int] | None = None,
+) -> dict[str, DataFrame]:
+    """Load CSV exports with a quarantine, and save the ``reports_by_export`` there too, as CSV.
+
+    ``csv_lines`` may come from ``read_export_files`` or ``read_mapped_files``. All exports are
+    loaded; ``exports`` chooses those to report on.
+    """
+    spark = csv_lines.sparkSession
+    load_with_quarantine(csv_lines, target)
+    tables = Warehouse(spark, target).tables()
+    if exports is not None:
+        is_chosen = F.col("export_name").isin(*exports)
+        tables = Catalog(**{name: tables[table].where(is_chosen) for name, table in TABLES.items()})
+    reports = reports_by_export(tables, asin, lengths=lengths)
+    in_order = {name: rows.sort("export_name", "position") for name, rows in reports.items()}
+    return publish_csv(spark, target, "dashboard", **in_order)
 
 
 def dashboard_from_dump(

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from shutil import copytree
+
 import pytest
 
 from shelfwork.cli import main
@@ -27,10 +29,29 @@ def test_a_dump_is_loaded_by_way_of_csv(spark, tmp_path, configure):
     configure({"spark.sql.files.maxRecordsPerFile": 3})
     exports, catalog = str(tmp_path / "exports"), str(tmp_path / "catalog")
     main(["to-csv", "--input", write_dump(tmp_path / "dump.gz"), "--output", exports])
+    copytree(f"{exports}/export_1", f"{exports}/export_2")
     main(["load-csv", "--input", exports, "--warehouse", catalog])
-    expected = [("export_1", *table) for table in zip(TABLES, [6, 6, 5, 12, 8, 5])]
+    counts = list(zip(TABLES, [6, 6, 5, 12, 8, 5]))
+    expected = [(export, *count) for export in ("export_1", "export_2") for count in counts]
     assert_rows(Warehouse.open(spark, catalog).row_counts(), expected)
 
+    report = ["dashboard", f"--product={P1}", f"--output={tmp_path}", "--format=csv", "--top=3"]
+    with pytest.raises(SystemExit, match="several catalogs"):
+        main([*report, "--warehouse", catalog])
+    with pytest.raises(SystemExit, match="holds CSV exports"):
+        main(["merge", "--input", str(tmp_path / "dump.gz"), "--warehouse", catalog])
+    main([*report, "--warehouse", catalog, "--export", "export_2"])
+    main(["ingest", "--input", str(tmp_path / "dump.gz"), "--warehouse", str(tmp_path / "direct")])
+    main([*report, "--warehouse", str(tmp_path / "direct")])
+    by_csv, direct = (
+        {file.parent.name: file.read_text() for file in tmp_path.glob(f"dashboard_{n}/*/*.csv")}
+        for n in (1, 2)
+    )
+    unordered = "better_selling_similar"
+    assert sorted(by_csv.pop(unordered).split()) == sorted(direct.pop(unordered).split())
+    assert by_csv == direct and len(direct) == 7
+    assert "2001-07-04,3.5" in direct["daily_rating"] and direct["best_reviews"].count("\n") == 4
+
 
 def test_a_faulty_dump_ends_with_a_message(spark, tmp_path):
     dump = write_dump(tmp_path / "dump.gz", GOLDEN_DUMP.replace("Id:   3", "Id: three"))
