@@ -8,21 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.dump.categories import distinct_paths
+from shelfwork.dump.records import parse_dump
 from shelfwork.model import EXAMPLE_PRODUCT, PRODUCT_ATTRIBUTES, PRODUCTS
 from shelfwork.plans import (
     catalog_loads,
+    category_matching,
     csv_loads,
+    product_documents,
     publishing,
     recrawls,
+    retirement,
     review_archive,
     review_updates,
     strict_loads,
 )
 from shelfwork.quality.audits import column_profiles
-from shelfwork.reports.dashboard import overview
+from shelfwork.reports.dashboard import overview, overview_by_export
 from shelfwork.sources.csv_files import export_catalog, import_catalog
 from shelfwork.sources.feeds import arrival_batches
 from shelfwork.sources.tables import STORED_NAMES, read_catalog, read_table, read_tables
+from shelfwork.storage.datasets import publish_datasets
 from shelfwork.storage.scratch import scratch_folder
 from shelfwork.storage.warehouse import Warehouse
 
@@ -118,7 +124,7 @@ def refresh_rating_count(
     """Apply the review feed to a stored rating summary, and show the products it touched."""
     tables = read_tables(spark, data_dir, "reviews", "review_feed")
     target = target or scratch_folder(spark, "ratings")
-    return review_updates.refresh_rating_summary(*tables, target, batch=0)
+    return review_updates.refresh_rating_summary(*tables, target)
 
 
 def store_reviews_by_group_year(
@@ -130,3 +136,39 @@ def store_reviews_by_group_year(
     review_archive.archive_reviews(*tables, target)
     review_archive.archive_reviews(*tables, target, rebuild_year)
     return review_archive.archive_contents(spark, target)
+
+
+def csv_to_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the CSV exports, and save the eight reports of each one as CSV."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    target = target or scratch_folder(spark, "exports")
+    return overview_by_export(publishing.dashboards_from_csv(lines, target))
+
+
+def export_product_documents(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Export one JSON document per product, with its categories, similar products and ratings."""
+    target = target or scratch_folder(spark, "documents")
+    return product_documents.export_documents(read_catalog(spark, data_dir), target)
+
+
+def archive_discontinued_products(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Move discontinued products and their rows out of a copy of the catalog, and count both."""
+    catalog = retirement.ArchivingCatalog(spark, target or scratch_folder(spark, "catalog"))
+    catalog.seed({name: read_table(spark, data_dir, name) for name in retirement.PRODUCT_COLUMNS})
+    catalog.archive_discontinued(read_table(spark, data_dir, "product_feed"))
+    return catalog.census()
+
+
+def match_renumbered_categories(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Save which stored category each of the newer dump's is, lest a merge double it."""
+    lines, *stored = read_tables(spark, data_dir, "dump_lines", "categories", "category_closure")
+    paths = distinct_paths(parse_dump(lines, reviews=False).well_formed())
+    mapping = category_matching.match_categories(paths, *stored)
+    target = target or scratch_folder(spark, "categories")
+    return publish_datasets(spark, target, "matched", mapping=mapping)["mapping"]

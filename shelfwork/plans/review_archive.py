@@ -1,4 +1,9 @@
-"""An archive of reviews in folders by product group and year, which can be rebuilt by year."""
+"""An archive of reviews in folders by product group and year, which can be rebuilt by year.
+
+Every write is published whole as a new ``build_<n>``, which holds either ``all_years`` or one
+``year_<y>``. A year is read from the latest build that covers it, so a rebuild also retires the
+groups that no longer have reviews in it. Expiring builds that are no longer read is up to the user.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.text import null_if_empty
 from shelfwork.model import REVIEWS
+from shelfwork.operators.joins import union_all
+from shelfwork.storage.folders import Folder, NumberedFolders
 
+_ALL_YEARS = "all_years"
 _FOLDERS = ("product_group", "review_year")
 
 # Declared, so that a group with a name such as '007' is not read back as a number.
@@ -21,26 +29,35 @@ def archive_reviews(
 ) -> None:
     """Write the reviews of known products, or those of one ``year``, with product attributes.
 
-    Only the folders that receive rows are replaced; the files of all others are left alone.
+    This replaces the whole archive, or all of that year and nothing else.
     """
     if year is not None:
         reviews = reviews.where(F.col("review_date").between(date(year, 1, 1), date(year, 12, 31)))
     attributes = products.select(
         "asin", "title", "sales_rank", null_if_empty("product_group").alias("product_group")
     )
-    (
-        reviews.join(attributes, "asin")
-        .withColumn("review_year", F.year("review_date"))
+    rows = reviews.join(attributes, "asin").withColumn("review_year", F.year("review_date"))
+    extent = _ALL_YEARS if year is None else f"year_{year}"
+    with NumberedFolders(reviews.sparkSession, folder, "build").publishing() as draft:
         # Gathers each small folder into one file and splits a large one over many tasks.
-        .hint("rebalance", *_FOLDERS)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite", partitionBy=list(_FOLDERS))
-    )
+        balanced = rows.hint("rebalance", *_FOLDERS)
+        balanced.write.parquet(f"{draft}/{extent}", partitionBy=list(_FOLDERS))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived reviews. A filter on group or year reads only those folders."""
-    return spark.read.schema(_SCHEMA).parquet(folder)
+    builds = NumberedFolders(spark, folder, "build")
+    years: dict[int, DataFrame] = {}
+    for build in map(builds.path, reversed(builds.numbers())):
+        (extent,) = Folder(spark, build).names()
+        rows = spark.read.schema(_SCHEMA).parquet(f"{build}/{extent}")
+        if extent == _ALL_YEARS:
+            is_rebuilt = F.col("review_year").isin(*years).eqNullSafe(True)
+            return union_all([rows.where(~is_rebuilt), *years.values()])
+        years.setdefault(int(extent.removeprefix("year_")), rows)
+    if not years:
+        raise FileNotFoundError(f"there is no archive in {folder}")
+    return union_all(years.values())
 
 
 def archive_contents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import mean_of_parts, mean_parts
 from shelfwork.model import REVIEWS
-from shelfwork.operators.ranking import last_per_key
+from shelfwork.operators.joins import union_all
 from shelfwork.storage.batched import KeyedTable
 from shelfwork.storage.merging import (
     EVENT_COLUMNS,
-    EVENT_ORDER,
     merge_newest,
+    merge_newest_with_changes,
     merge_sums,
-    row_changes,
 )
 from shelfwork.storage.scratch import materialize
 
@@ -64,28 +63,32 @@ def upsert_reviews(reviews: DataFrame, batches: Iterable[DataFrame], folder: str
     return kept.union(changed)
 
 
-def refresh_rating_summary(
-    reviews: DataFrame, events: DataFrame, folder: str, batch: int
-) -> DataFrame:
-    """Apply events to the summary at ``folder``; return the touched products' old and new figures.
+def refresh_rating_summary(reviews: DataFrame, events: DataFrame, folder: str) -> DataFrame:
+    """Apply events to the summary in ``folder``; return the touched products' old and new figures.
 
-    ``reviews`` must be the state that the summary describes; it is summarized on the first
-    call. A changed review is taken out of its old product's sums and added to its new one's,
-    so no product is ever recounted. ``batch`` numbers the refreshes from 0; one that has been
-    applied is not applied again.
+    The first call stores ``reviews`` and their summary, and that state is the old one. A changed
+    review is taken out of its old product's sums and added to its new one's, so no product is
+    ever recounted. Each review's newest event is kept beside the summary, so later calls may
+    bring more events, the same ones or older ones.
     """
-    summary = rating_summary_table(reviews.sparkSession, folder)
+    spark = reviews.sparkSession
+    stored = review_table(spark, f"{folder}/reviews")
+    summary = rating_summary_table(spark, f"{folder}/summary")
+    stored.seed(reviews)
     summary.seed(
-        reviews.where("asin IS NOT NULL")
+        stored.read(before=0)
+        .where("asin IS NOT NULL")
         .groupBy("asin")
         .agg(F.count("*").alias("n_reviews"), *mean_parts("rating"))
     )
-    old = reviews.join(events, "review_id", "left_semi").select("asin", "rating")
-    new = last_per_key(events, ["review_id"], EVENT_ORDER).select("asin", "rating")
-    addends = materialize(rating_addends(row_changes(old, new).where("asin IS NOT NULL"), "asin"))
-    merge_sums(summary, batch, addends, count="n_reviews")
+    # A call that stopped between the two tables left a batch for this one to finish first.
+    for batch in range(summary.next_batch(), stored.next_batch() + 1):
+        changes = merge_newest_with_changes(stored, batch, events).where("asin IS NOT NULL")
+        merge_sums(summary, batch, rating_addends(changes, "asin"), count="n_reviews")
 
-    touched = addends.select("asin")
+    now = summary.next_batch()
+    states = union_all(stored.read(before, events.select("review_id")) for before in (0, now))
+    touched = materialize(states.select("asin").dropna().distinct())
 
     def figures(state: str, before: int) -> DataFrame:
         return summary.read(before, touched).select(
@@ -95,8 +98,8 @@ def refresh_rating_summary(
         )
 
     return (
-        touched.join(figures("old", batch), "asin", "left")
-        .join(figures("new", batch + 1), "asin", "left")
+        touched.join(figures("old", 0), "asin", "left")
+        .join(figures("new", now), "asin", "left")
         .select("asin", "old_reviews", "new_reviews", "old_avg_rating", "new_avg_rating")
         .fillna(0, ["old_reviews", "new_reviews"])
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +12,13 @@ from pyspark.sql import functions as F
 from shelfwork.definitions import definition
 from shelfwork.model import CATEGORY_CLOSURE, TABLES
 from shelfwork.plans import catalog_loads, csv_loads, queries, review_archive, review_updates
-from shelfwork.quality.constraints import constraint_violations
+from shelfwork.quality.constraints import IntegrityError, constraint_violations
 from shelfwork.sources.csv_files import export_catalog, import_catalog, read_csv, read_export_files
 from shelfwork.sources.feeds import arrival_batches
 from shelfwork.sources.tables import read_catalog, read_tables
 from shelfwork.storage.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_rows, rows, sql_rows
-from tests.tables import file_stamps
+from tests.tables import file_stamps, frame
 
 
 def test_csv_round_trip_changes_only_empty_strings(spark, odd_dir, tmp_path):
@@ -112,7 +114,107 @@ def test_rebuilding_a_year_leaves_the_other_files_alone(spark, odd_dir, tmp_path
     before = file_stamps(tmp_path)
     corrected = reviews.withColumn("rating", F.lit(9))
     review_archive.archive_reviews(corrected, products, str(tmp_path), 2024)
-    changed = {path for path, _ in before.items() ^ file_stamps(tmp_path).items()}
-    assert {path.parent.name for path in changed} == {"review_year=2024"}
+    after = file_stamps(tmp_path)
+    assert before.items() <= after.items()
+    written = {path.parent.name for path in after.keys() - before if path.suffix == ".parquet"}
+    assert written == {"review_year=2024"}
     archive = review_archive.read_archive(spark, str(tmp_path))
     assert archive.where("(review_year <=> 2024) != (rating <=> 9)").isEmpty()
+
+
+def test_a_rebuilt_year_keeps_nothing_of_groups_that_lost_their_reviews(spark, tmp_path):
+    days = [("moved", day) for day in (date(2024, 1, 1), date(2023, 1, 1), None)]
+    days.append(("gone", date(2024, 1, 1)))
+    reviews = frame(spark, "reviews", [(n, *day, None, 5, 0, 0) for n, day in enumerate(days)])
+
+    def archived(groups, year):
+        products = [(1, asin, None, group, None, None) for asin, group in groups.items()]
+        products = frame(spark, "products", products)
+        review_archive.archive_reviews(reviews, products, str(tmp_path), year)
+        archive = review_archive.read_archive(spark, str(tmp_path))
+        return archive.select("review_id", "product_group")
+
+    archived({"moved": "Toy", "gone": "Music"}, None)
+    assert_rows(archived({"moved": "Book"}, 2024), [(0, "Book"), (1, "Toy"), (2, "Toy")])
+    assert_rows(archived({}, 2024), [(1, "Toy"), (2, "Toy")])
+
+
+def test_the_rating_summary_equals_a_recount_after_any_feed(spark, tmp_path, monkeypatch):
+    reviews = frame(spark, "reviews", [(1, "a", None, None, 1, 0, 0)])
+
+    def refreshed(*events):
+        feed = [(n, *rest, None, None, n, 0, 0, *[datetime(2025, 1, n)] * 2) for n, *rest in events]
+        feed = frame(spark, "review_feed", feed)
+        review_updates.refresh_rating_summary(reviews, feed, str(tmp_path))
+        return review_updates.rating_summary_table(spark, f"{tmp_path}/summary").read()
+
+    # An event is its day, which is also its rating, with a review id and an asin.
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(review_updates, "merge_sums", None)
+        refreshed((5, 1, "b"))
+    assert_rows(refreshed((5, 1, "b"), (3, 2, "b")), [("b", 2, 8, 2)])
+    assert_rows(refreshed((3, 2, "b"), (2, 1, "a")), [("b", 2, 8, 2)])
+
+
+def test_misnamed_or_failing_files_leave_the_last_load_served(spark, tmp_path):
+    export, target = tmp_path / "in" / "shop", str(tmp_path / "out")
+    export.mkdir(parents=True)
+    (export / "product.csv").write_text("header\n1,a,,,,\n")
+    mapping = {"product.csv": ("shop", "products")}
+    loaded = csv_loads.load_mapped_files(spark, str(export), mapping, target)
+    assert_rows(loaded, [("product.csv", "loaded", "shop", "products", 1)])
+
+    unmapped = csv_loads.load_mapped_files(spark, str(export), {}, target)
+    assert_rows(unmapped, [("product.csv", "unmapped", None, None, None)])
+    with pytest.raises(IntegrityError, match="product.csv"):
+        read_export_files(spark, str(tmp_path / "in"))
+    with pytest.raises(FileNotFoundError):
+        read_export_files(spark, target)
+    with pytest.raises(IntegrityError, match="would empty"):
+        only_a_header = frame(spark, "csv_lines", [(1, "shop", "products", "")])
+        csv_loads.load_until_failure(only_a_header, target)
+    assert Warehouse.open(spark, target).catalog().products.count() == 1
+
+
+def test_archiving_discontinued_products_again_writes_nothing(spark, odd_dir, tmp_path):
+    census = queries.archive_discontinued_products(spark, odd_dir, str(tmp_path))
+    assert not census.where("archived_rows > 0").isEmpty()
+    before = file_stamps(tmp_path)
+    queries.archive_discontinued_products(spark, odd_dir, str(tmp_path))
+    assert file_stamps(tmp_path) == before
+
+
+def test_renumbered_categories_are_matched_in_stages(spark, sample_dir):
+    titles, parent_of, above = {}, {}, None
+    mentions = sorted(sql_rows(sample_dir, definition("dump/extract_category_paths")))
+    for *_, pos, _, node, title in mentions:
+        titles.setdefault(node, title)
+        parent_of.setdefault(node, above if pos > 1 else None)
+        above = node
+    stored = dict(sql_rows(sample_dir, "SELECT category_id, title FROM categories"))
+    direct = "SELECT ancestor_id, descendant_id FROM category_closure WHERE depth = 1"
+    steps = set(sql_rows(sample_dir, direct))
+    partners = {node: node for node in titles if node in stored}
+    stages = dict.fromkeys(partners, "id")
+
+    def pair(stage):
+        free = stored.keys() - partners.values()
+        candidates = [
+            (ours, theirs)
+            for ours in titles.keys() - partners.keys()
+            for theirs in free
+            if titles[ours] is not None and titles[ours] == stored[theirs]
+            if stage == "title" or (partners.get(parent_of[ours]), theirs) in steps
+        ]
+        left, right = (Counter(both[side] for both in candidates) for side in (0, 1))
+        found = {ours: theirs for ours, theirs in candidates if left[ours] == right[theirs] == 1}
+        partners.update(found)
+        stages.update(dict.fromkeys(found, stage))
+        return found
+
+    pair("title")
+    while pair("parent"):
+        pass
+    assert set(stages.values()) == {"id", "title", "parent"}
+    expected = [(key, titles[key], partners.get(key), stages.get(key, "none")) for key in titles]
+    assert_rows(queries.match_renumbered_categories(spark, sample_dir), expected)
