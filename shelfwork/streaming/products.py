@@ -13,7 +13,7 @@ from shelfwork.sources.tables import SCHEMAS
 from shelfwork.storage.batched import AppendTable, KeyedTable
 from shelfwork.storage.merging import EVENT_COLUMNS, merge_newest
 from shelfwork.storage.scratch import materialize, scratch_scope
-from shelfwork.streaming.job import StreamJob
+from shelfwork.streaming.job import StreamJob, first_deliveries
 
 
 class ProductUpserts(StreamJob):
@@ -28,7 +28,8 @@ class ProductUpserts(StreamJob):
         self.products.seed(products)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.quarantine.append(batch, rows.where("asin IS NULL"))
+        nameless = first_deliveries(rows.where("asin IS NULL"), batch, self.quarantine)
+        self.quarantine.append(batch, nameless)
         merge_newest(self.products, batch, rows.where("asin IS NOT NULL"))
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import mean_of_parts
 from shelfwork.functions.values import too_long
+from shelfwork.operators.joins import with_keys_of, without_keys_of
 from shelfwork.plans.review_updates import RATING_SUMS, rating_addends, review_table
 from shelfwork.reports.dashboard import most_active_customers
 from shelfwork.sources.tables import SCHEMAS
@@ -91,11 +92,23 @@ class MostActiveCustomers(StreamJob):
         grouped = rows.join(self._groups, "asin", "left")
         changes = merge_newest_with_changes(self._reviews, batch, grouped).where("is_known")
         addends = changes.groupBy(self._counts.key).agg(F.sum("sign").alias("review_count"))
-        merge_sums(self._counts, batch, addends, count="review_count")
-
-        # A correction can lower a count, so any customer may be the next to move up.
-        top = most_active_customers(self._counts.read(before=batch + 1), self._k)
-        self._top.replace(batch, top)
+        with scratch_scope():
+            addends = materialize(addends)
+            merge_sums(self._counts, batch, addends, count="review_count")
+            contenders = self._contenders(addends, batch)
+            self._top.replace(batch, most_active_customers(contenders, self._k))
+
+    def _contenders(self, addends: DataFrame, batch: int) -> DataFrame:
+        """The counts of the old leaders and the changed customers, or all where a leader's fell."""
+        key = self._counts.key
+        leaders = self._top.read(before=batch).select(key)
+        contenders = self._counts.read(batch + 1, matching=leaders.union(addends.select(key)))
+        fallen = with_keys_of(addends.where("review_count < 0"), leaders, key)
+        if fallen.isEmpty():
+            return contenders
+        groups = materialize(fallen.select("product_group"))
+        unshaken = without_keys_of(contenders, groups, groups.columns)
+        return unshaken.union(self._counts.read(batch + 1, matching=groups))
 
     def result(self) -> DataFrame:
         return self._top.read().select("product_group", "rank", "customer_id", "review_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -16,11 +16,12 @@ from shelfwork.sources.feeds import stream_feed
 from shelfwork.sources.tables import read_table
 from shelfwork.storage.batched import AppendTable
 from shelfwork.streaming.activity import ReviewSessions, TrendingProducts
+from shelfwork.streaming.catalog_sync import CatalogSync, both_feeds
 from shelfwork.streaming.products import NewestDumpRecords, ProductUpserts
 from shelfwork.streaming.reviews import DailyRatings, MostActiveCustomers, ReviewIngest
 from tests.comparison import assert_rows
 from tests.golden import P1, P2, write_dump
-from tests.tables import arrow_table
+from tests.tables import arrow_table, frame
 
 
 @pytest.fixture
@@ -111,7 +112,7 @@ def test_product_upserts(spark, odd_dir, replay, products, tmp_path):
     del current[None]
     job = ProductUpserts(products, str(tmp_path))
     assert_rows(replay(job, "product_feed", changes), list(current.values()))
-    assert_rows(job.quarantine.read(), [event for event in changes if event.asin is None])
+    assert_rows(job.quarantine.read(), [event for event in set(changes) if event.asin is None])
 
 
 def test_daily_ratings(spark, replay, events, tmp_path):
@@ -132,6 +133,41 @@ def test_most_active_customers(replay, events, products, tmp_path):
     assert_rows(replay(job, "review_feed", events), expected)
 
 
+def review_event(event_id, review_id, asin, customer_id=None):
+    seen_at = datetime(2025, 1, 1) + timedelta(hours=event_id)
+    return (event_id, review_id, asin, None, customer_id, 5, 0, 0, seen_at, seen_at)
+
+
+def test_an_unchanged_customer_moves_up_when_a_leader_falls(spark, tmp_path):
+    products = frame(spark, "products", [(1, "a", None, None, None, None)])
+    job = MostActiveCustomers(products, str(tmp_path), k=1)
+    first = [review_event(n, n, "a", customer) for n, customer in enumerate("zzzbb")]
+    job.process(frame(spark, "review_feed", first), 0)
+    job.process(frame(spark, "review_feed", [review_event(9, 0, "unknown", "z")]), 1)
+    assert_rows(job.result(), [(None, 1, "b", 2)])
+
+
+def test_reviews_wait_for_their_products(spark, tmp_path, crash_then_catch_up):
+    products = frame(spark, "products", [(1, "old", None, "Book", 7, None)])
+    stored = [review_event(0, n, asin)[1:8] for n, asin in enumerate(["old", "new", "new", None])]
+    job = CatalogSync(products, frame(spark, "reviews", stored), str(tmp_path / "job"))
+    assert_rows(job.waiting.read().select("review_id"), [(1,), (2,)])
+
+    day = datetime(2025, 1, 1)
+    events = {
+        "product_feed": [(1, 2, "new", None, "Toy", 3, None, day, day)] * 2,
+        "review_feed": [review_event(*e) for e in [(5, 0, "never"), (4, 0, "new"), (6, 2, "?")]],
+    }
+    for feed, rows in events.items():
+        frame(spark, feed, rows).write.parquet(str(tmp_path / feed))
+    streams = [stream_feed(spark, feed, str(tmp_path / feed)) for feed in events]
+    crash_then_catch_up(job, both_feeds(*streams))
+    assert_rows(
+        job.result().select("review_id", "status", "product_group"),
+        [(0, "waiting", None), (1, "live", "Toy"), (2, "waiting", None), (3, "live", None)],
+    )
+
+
 def test_trending_products(spark, replay, events, tmp_path):
     windows = defaultdict(list)
     for event, hours_back in itertools.product(set(events), (0, 6, 12, 18)):
