@@ -16,14 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.settings import temporary_settings
 from shelfwork.llm.texts import text_bytes
-from shelfwork.llm.tokens import ID_TYPE
+from shelfwork.llm.tokens import ID_TYPE, WORD_RUN_BYTES
 from shelfwork.operators.running import number_rows
 from shelfwork.storage.scratch import materialize
 
+# Pieces may bring their token ids, which are larger than the text that they are made from.
+_BULKY_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(WORD_RUN_BYTES),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 class Pattern(NamedTuple):
-    """``count`` sequences with ``used`` tokens each, as runs of (length, repeats), longest first."""
+    """``count`` sequences of ``used`` tokens, as runs of (length, repeats), longest first."""
 
     used: int
     runs: tuple[tuple[int, int], ...]
@@ -69,9 +76,10 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     agree, and repeated rows each get a place of their own. No pieces give no rows.
     """
     columns = pieces.drop("sequence_id", "offset")
-    stored = materialize(
-        columns.select("length", F.xxhash64("*").alias("luck"), F.struct("*").alias("piece"))
-    )
+    with temporary_settings(pieces.sparkSession, _BULKY_ROWS):
+        stored = materialize(
+            columns.select("length", F.xxhash64("*").alias("luck"), F.struct("*").alias("piece"))
+        )
     fitting = F.when(F.col("length").between(1, max_length), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:

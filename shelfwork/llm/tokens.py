@@ -19,9 +19,11 @@ from shelfwork.llm.texts import binary_values, text_runs
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of words up to this size in all. Others are encoded again when needed.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 32 << 20
+
+# How much text is reduced to its distinct words at a time.
+WORD_RUN_BYTES = 6 << 20
 
-_WORD_RUN_BYTES = 8 << 20
 _ENCODING_RUN_BYTES = 1 << 16
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -50,7 +52,7 @@ def token_pieces(
         encoder = shared.value["encoder"]
         for batch in batches:
             done = 0
-            for texts in text_runs(batch["text"], _WORD_RUN_BYTES):
+            for texts in text_runs(batch["text"], WORD_RUN_BYTES):
                 ids = encoder.encode_by_word(texts) if by_word else encoder.encode(texts)
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), ids, max_length, end_id)
                 done += len(texts)
