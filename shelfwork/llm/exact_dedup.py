@@ -141,7 +141,8 @@ class StreamingDeduplicator:
         witnesses = updates.where("witness IS NOT NULL").select("digest", "witness")
         arrivals = updates.where("arrival IS NOT NULL").select("digest", "arrival")
         hits = materialize(arrivals.join(witnesses, "digest").where("arrival != witness"))
-        texts = self._fetch(hits.selectExpr("stack(2, arrival.locator, witness.locator) AS locator"))
+        locators = hits.selectExpr("stack(2, arrival.locator, witness.locator) AS locator")
+        texts = self._fetch(locators)
         own = texts.selectExpr("locator AS own", "text AS variant")
         first = texts.selectExpr("locator AS first", "text AS first_text")
         return (
@@ -189,7 +190,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     dropped = find_exact_duplicates(spark, inbox).where("NOT kept").select("locator")
     stored = spark.read.schema(staged.schema).parquet(inbox).select(_locator(), "text", "rest")
     columns = [
-        F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns
+        F.col(name) if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns
     ]
     return stored.join(dropped, "locator", "left_anti").select(*columns)
 

@@ -106,7 +106,7 @@ def _weighted_sources(sizes: DataFrame, weighting: Weighting) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Add ``target`` and, rounded, ``quota``: raise the words per weight until all are shared out."""
+    """Add ``target`` and, rounded, ``quota``: raise the words per weight until none are left."""
     limit, weight = max_epochs * F.col("source_size").cast("double"), F.col("weight")
     level, still_open = 0.0, None
     while True:

@@ -69,7 +69,8 @@ class QualityModel:
 
         def shares(texts: pa.Array) -> pa.Array:
             features, sizes = passage_features(texts)
-            return pa.ListArray.from_arrays(bounds_of(sizes), self.forward(features, sizes).attention)
+            attention = self.forward(features, sizes).attention
+            return pa.ListArray.from_arrays(bounds_of(sizes), attention)
 
         return text_function(shares, "array<double>")(text)
 
@@ -77,7 +78,8 @@ class QualityModel:
         """Score bags of the given sizes, whose passages are the rows of ``features``."""
         weights, starts = self.weights, bounds_of(sizes)[:-1]
         encodings = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
-        signals, gates = np.tanh(encodings @ weights["signal"]), sigmoid(encodings @ weights["gate"])
+        signals = np.tanh(encodings @ weights["signal"])
+        gates = sigmoid(encodings @ weights["gate"])
         energies = (signals * gates) @ weights["attention"]
         attention = np.exp(energies - np.maximum.reduceat(energies, starts).repeat(sizes))
         attention /= np.add.reduceat(attention, starts).repeat(sizes)

@@ -40,7 +40,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the one that stays of those with its text, ignoring the case of A to Z."""
+    """For every document, which stays of those with its text, ignoring the case of A to Z."""
     decisions = find_exact_duplicates(spark, f"{data_dir}/documents.parquet")
     return decisions.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 

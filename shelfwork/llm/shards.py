@@ -28,7 +28,7 @@ PARCELS = "shard int, block int, parcel binary"
 
 
 def count_parts(spark: SparkSession, amount: float, per_part: int) -> int:
-    """Enough parts to keep each within ``per_part``, and up to 16 times more to occupy all tasks."""
+    """Enough parts to keep each within ``per_part``, or up to 16 times more to fill all tasks."""
     needed = int(amount // per_part) + 1
     return max(needed, min(shuffle_partitions(spark), int(16 * amount // per_part)))
 
@@ -59,7 +59,8 @@ def unpack(rows: pa.Table, record_type: np.dtype) -> np.ndarray:
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys' shards in ascending order, and the stable order of the keys that gives it."""
     half = np.uint64(32)
-    placed = np.sort(((keys >> half) % np.uint64(shards) << half) | np.arange(len(keys), dtype="u8"))
+    destinations = (keys >> half) % np.uint64(shards)
+    placed = np.sort((destinations << half) | np.arange(len(keys), dtype=np.uint64))
     return (placed >> half).astype(np.int32), placed.astype(np.uint32)
 
 
@@ -107,7 +108,8 @@ class Lookup:
             return block.finish(answers)
 
         block_number = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
-        questions = rows.withColumn("block", block_number).groupBy("block").applyInArrow(ask, PARCELS)
+        asking = rows.withColumn("block", block_number).groupBy("block")
+        questions = asking.applyInArrow(ask, PARCELS)
         asked = questions.groupBy("shard")
         if table is None:
             replies = asked.applyInArrow(lambda group: self._reply(group), PARCELS)

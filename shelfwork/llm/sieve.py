@@ -18,7 +18,7 @@ MAX_CELLS = 1 << 23
 
 
 def broadcast_sieve(rows: DataFrame) -> Broadcast:
-    """A sieve for the 64-bit hashes in the column ``key``, each of which sets two bits of a cell."""
+    """A sieve for the 64-bit hashes in the column ``key``. Each sets two bits of one cell."""
     size = min(1 << (rows.count() // KEYS_PER_CELL).bit_length(), MAX_CELLS)
     bits = "shiftleft(1L, int(key >>> 58)) | shiftleft(1L, int((key >>> 52) & 63))"
     filled = (

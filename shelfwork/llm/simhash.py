@@ -119,7 +119,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         "members",
     )
     key = ["low", "wildcard", "signature"]
-    left = signed.where("value = signature").selectExpr(*key, "tile AS left_tile", "members AS ours")
+    left = signed.where("value = signature").selectExpr(
+        *key, "tile AS left_tile", "members AS ours"
+    )
     right = signed.where("wildcard < 0 OR value != signature").selectExpr(
         *key, "tile AS right_tile", "members AS theirs"
     )
@@ -134,7 +136,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _tiles(fingerprints: DataFrame, bounds: list[int]) -> DataFrame:
-    """The ``members`` of each ``tile`` of those whose bits from ``low`` to ``high`` are ``value``."""
+    """The ``members`` of each ``tile``, whose bits from ``low`` to ``high`` are ``value``."""
     segments = [
         f"struct({low} AS low, {high} AS high,"
         f" fingerprint & shiftleft(shiftrightunsigned(-1L, {64 - high + low}), {low}) AS value)"

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from shelfwork.llm.arrays import (
     LOW_BYTES,
     eight_bytes,
-    equal_runs,
     gram_hashes,
     scramble,
     segment_places,
@@ -46,7 +45,7 @@ CROWDED_BYTES = 1 << 18
 # The passages of one suffix array, counted before identical ones are merged.
 SHARD_BYTES = 4 << 20
 
-# A claim is a section's number, doubled, plus 1 if several of the block's documents have the anchor.
+# A claim is a section's number, doubled, plus 1 if several documents of the block have the anchor.
 _QUESTION = np.dtype([("anchor", "u4"), ("claim", "u4")])
 _NO_HOME = -1
 _PASSAGES = "doc_id bigint, content bigint, start bigint, data binary, home int"
@@ -83,7 +82,7 @@ def _matched_spans(texts: DataFrame, width: int) -> DataFrame:
     """For each document that has any, the sorted spans that earlier documents also have."""
     pieces = (
         texts.where(F.octet_length("data") >= width)
-        .withColumn("start", F.expr(f"explode(sequence(0L, length(data) - {width}, {PIECE_WINDOWS}))"))
+        .selectExpr("*", f"explode(sequence(0L, length(data) - {width}, {PIECE_WINDOWS})) AS start")
         .withColumn("data", F.expr(f"substr(data, start + 1, {PIECE_WINDOWS + width - 1})"))
     )
     passages = _split_crowded_homes(_shared_passages(pieces, width, width // 2), width)
@@ -113,7 +112,8 @@ def _shared_passages(pieces: DataFrame, width: int, anchor_length: int) -> DataF
     anchors = 2 * size / (width - anchor_length + 2)
     open_block = partial(_AnchoredBlock, width=width, anchor_length=anchor_length)
     lookup = Lookup(open_block, _choose_homes, _QUESTION, np.dtype("i4"), _PASSAGES)
-    blocks, shards = count_parts(spark, size, BLOCK_BYTES), count_parts(spark, anchors, SHARD_RECORDS)
+    blocks = count_parts(spark, size, BLOCK_BYTES)
+    shards = count_parts(spark, anchors, SHARD_RECORDS)
     return materialize(lookup.run(pieces, blocks, shards))
 
 
@@ -258,7 +258,8 @@ def _cut_spans(texts: pa.Array, matches: pa.Array) -> pa.Array:
             else:
                 spans.append(match)
         text = value.as_py()
-        gaps = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None])
+        starts, ends = [span["start"] for span in spans], [span["end"] for span in spans]
+        gaps = zip([0, *ends], [*starts, None])
         all_spans.append(spans)
         kept.append(b"".join(text[start:end] for start, end in gaps))
     span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))

@@ -252,5 +252,5 @@ def flag_toxic_documents(
     return scored.join(
         thresholds.withColumnRenamed("lang", "calibrated"), F.expr("lang <=> calibrated"), "left"
     ).select(
-        *scored.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
+        *scored.columns, threshold.alias("threshold"), (scored.score >= threshold).alias("flagged")
     )

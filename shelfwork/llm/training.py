@@ -57,7 +57,7 @@ def labelled_sample(
 def minibatches(
     rows: int, size: int, steps: int, random: np.random.Generator
 ) -> Iterator[np.ndarray]:
-    """Row numbers for each training step, from one shuffled pass after another. None without rows."""
+    """Row numbers for each training step, from one shuffled pass after another."""
     waiting = np.empty(0, np.int64)
     for _ in range(steps if rows else 0):
         if len(waiting) < size:

@@ -64,7 +64,8 @@ def odd_documents() -> list[tuple]:
 
 def frame(spark: SparkSession, documents: list[tuple]) -> DataFrame:
     """The documents over a few partitions, with further columns whose names clash."""
-    table = pa.Table.from_pylist([dict(zip(_COLUMNS, row)) for row in documents], pa.schema(_COLUMNS))
+    records = [dict(zip(_COLUMNS, row)) for row in documents]
+    table = pa.Table.from_pylist(records, pa.schema(_COLUMNS))
     docs = spark.createDataFrame(table).repartition(3)
     return docs.withColumns({name: F.lit(name) for name in CLASHING})
 

@@ -21,7 +21,7 @@ INSULT = "grumblefrog"
 def planted(passage: str, label_with: int) -> tuple[pa.Array, np.ndarray]:
     """Texts of which every third has the passage in its middle, and their labels."""
     has_it = np.arange(150) % 3 == 0
-    texts = [f"{prose(n, 128)} {passage * int(has)} {prose(-n, 64)}" for n, has in enumerate(has_it)]
+    texts = [f"{prose(n, 128)} {passage * int(it)} {prose(-n, 64)}" for n, it in enumerate(has_it)]
     return pa.array(texts), (has_it == label_with).astype(np.float32)
 
 
@@ -90,7 +90,8 @@ def test_odd_rows_are_scored_by_their_own_text_alone(spark, request, configure,
 
 def test_without_labels_every_text_scores_a_half(spark):
     docs = frame(spark, odd_documents())
-    labels = spark.createDataFrame([(1, None), (None, 1), (99, 0), (2, 7)], "doc_id long, label int")
+    unusable = [(1, None), (None, 1), (99, 0), (2, 7)]
+    labels = spark.createDataFrame(unusable, "doc_id long, label int")
     model = quality.fit_quality_model(docs, labels)
     assert set(rows(docs.select(model.score("text")))) == {(0.5,)}
     model = toxicity.fit_toxicity_model(docs.limit(0), labels)
@@ -120,7 +121,10 @@ def test_thresholds_follow_each_language(spark):
 
 @pytest.mark.parametrize(
     ("query", "column", "folds", "fold", "accuracy"),
-    [(queries.quality_scores, "quality", 4, 2, 0.97), (queries.toxicity_scores, "toxic", 3, 1, 0.92)],
+    [
+        (queries.quality_scores, "quality", 4, 2, 0.97),
+        (queries.toxicity_scores, "toxic", 3, 1, 0.92),
+    ],
 )
 def test_held_out_accuracy(spark, sample_dir, query, column, folds, fold, accuracy):
     labels = dict(sql_rows(sample_dir, f"SELECT doc_id, {column} FROM labels"))

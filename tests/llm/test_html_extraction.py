@@ -53,7 +53,7 @@ def test_furniture_goes_even_when_it_outweighs_the_article():
     ("page", "text"),
     [
         ("<p> a\n\tb&amp;c &#233;<b>d</b><br>e<p>f &lt;p&gt;", "a b&c éd e\n\nf <p>"),
-        ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- c -->just text', "just text"),
+        ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- c -->words', "words"),
         ("<b><p>one</b> block</p></i></div><![odd[ x ]]>", "one block"),
         ("<div>" * 20_000 + "deep down", "deep down"),
         (f"<nav>{LINKS}</nav>", ""),
@@ -65,7 +65,7 @@ def test_markup_is_read_like_a_browser(page, text):
 
 
 def test_odd_rows(spark):
-    pages = [(1, BODY, "old"), (1, BODY, "old"), (None, None, None), (2, "", ""), (3, BODY * 999, "")]
+    pages = [(1, BODY, "old")] * 2 + [(None, None, None), (2, "", ""), (3, BODY * 999, "")]
     table = spark.createDataFrame(pages, "page_id long, html string, text string")
     expected = [(1, TEXT), (1, TEXT), (None, ""), (2, ""), (3, "\n\n".join([TEXT] * 999))]
     assert bag(extract_main_text(table), "page_id", "text") == Counter(expected)

@@ -10,6 +10,8 @@ from shelfwork.llm.mixing import mix_sources, repeating_weights
 from tests.comparison import rows
 from tests.llm.corpus import bag, frame, odd_documents, prose, whole_rows, words_of
 
+WEIGHTS = repeating_weights([5, 2, 1])
+
 
 def targets_of(documents: list[tuple]) -> dict:
     sizes = Counter()
@@ -32,13 +34,15 @@ def test_odd_rows_meet_capped_targets(spark):
     docs, targets, taken = frame(spark, documents), targets_of(documents), Counter()
     mixture = queries.production_mixture(docs)
     usage = mixture.usage().collect()
-    assert Counter(row[:2] for row in usage) == Counter((d[0], len(words_of(d[1]))) for d in documents)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, *_ in documents]
+    assert Counter(row[:2] for row in usage) == Counter(sizes)
     for row in usage:
         assert row.target == pytest.approx(targets[row.source]) and 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)
 
-    mixed, doubled = bag(mixture.documents(docs)), [row for row in documents * 2 if words_of(row[1])]
+    mixed = bag(mixture.documents(docs))
+    doubled = [row for row in documents * 2 if words_of(row[1])]
     assert whole_rows([row for row in doubled if row[3] != "books"]) <= mixed <= whole_rows(doubled)
 
 
@@ -46,7 +50,7 @@ def test_every_prefix_of_the_schedule_is_balanced_and_reruns_agree(spark):
     documents = [(n, prose(n, 5 + n % 40), None, "aaaabcd"[n % 7]) for n in range(700)]
     docs, targets = frame(spark, documents), targets_of(documents)
     first, second = (
-        sorted(rows(mix_sources(table, repeating_weights([5, 2, 1]), 1.5, 2, 16).pieces.drop("row")))
+        sorted(rows(mix_sources(table, WEIGHTS, 1.5, 2, block_words=16).pieces.drop("row")))
         for table in (docs, docs.repartition(5, "text"))
     )
     assert first == second

@@ -27,7 +27,8 @@ def pieces_of(documents: list[tuple], name: str, size: int) -> list[tuple]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for start in range(0, len(ids), size):
             part = ids[start : start + size]
-            pieces.append((doc_id, start, len(part), len(ids), struct.pack(f"<{len(part)}I", *part)))
+            packed = struct.pack(f"<{len(part)}I", *part)
+            pieces.append((doc_id, start, len(part), len(ids), packed))
     return pieces
 
 

@@ -36,11 +36,12 @@ def test_every_stage_takes_effect_on_odd_rows(spark, sample_dir):
     accepted, distinct, apart, mixed = (bag(output, *docs.columns[:4]) for output in filtering)
     assert sum(row in accepted for row in good) > 0.98 * len(good)
     assert sum(row in accepted for row in bad) < 0.05 * len(bad)
-    assert sorted(fold(row[1]) for row in distinct.elements()) == sorted({fold(r[1]) for r in accepted})
+    texts = sorted(fold(row[1]) for row in distinct.elements())
+    assert texts == sorted({fold(row[1]) for row in accepted})
     assert exact_copy in distinct and good[0] not in distinct
     assert near_copy in distinct - apart and good[1] in apart and long_one in apart
     assert mixed <= apart + apart
-    before, after = (sum(len(words_of(row[1])) for row in rows.elements()) for rows in (apart, mixed))
+    before, after = (sum(len(words_of(r[1])) for r in rows.elements()) for rows in (apart, mixed))
     assert after == pytest.approx(1.5 * before, abs=len(words_of(long_one[1])) / 2 + 0.05 * before)
     firsts = bag(packed.where(F.col("start") == 0), "doc_id")
     assert firsts == Counter(row[:1] for row in mixed.elements())

@@ -38,7 +38,7 @@ def test_sample_matches_brute_force(spark, sample_dir):
     prints = {doc_id: fingerprint_of(text) for doc_id, text in documents}
     groups = components(prints.values(), near_pairs(set(prints.values()), 4))
     smallest = {groups[value]: doc_id for doc_id, value in prints.items()}
-    expected = [(doc_id, f"{value:016x}", smallest[groups[value]]) for doc_id, value in prints.items()]
+    expected = [(key, f"{value:016x}", smallest[groups[value]]) for key, value in prints.items()]
     assert any(len(group) > 1 for group in smallest)
     assert bag(queries.near_duplicates(spark, sample_dir)) == Counter(expected)
 

@@ -60,7 +60,8 @@ def test_odd_rows_and_the_exact_length(spark):
         (23, "é" * 40 + "è", None, None),
         (24, "é" * 40 + "ê", None, None),
     ]
-    assert bag(remove_repeated_passages(frame(spark, documents))) == Counter(removals(documents, 50))
+    result = remove_repeated_passages(frame(spark, documents))
+    assert bag(result) == Counter(removals(documents, 50))
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
 
@@ -69,6 +70,7 @@ def test_crowded_homes_and_cut_documents_change_nothing(spark, monkeypatch):
     for name, value in limits.items():
         monkeypatch.setattr(substring_dedup, name, value)
     line = prose(0, 15)
-    documents = [(n, prose(n, 20) + line * (n % 3) + prose(n % 50, 30), None, None) for n in range(300)]
+    texts = [prose(n, 20) + line * (n % 3) + prose(n % 50, 30) for n in range(300)]
+    documents = [(n, text, None, None) for n, text in enumerate(texts)]
     result = remove_repeated_passages(frame(spark, documents), 13)
     assert bag(result) == Counter(removals(documents, 13))
