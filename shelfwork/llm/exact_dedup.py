@@ -31,6 +31,8 @@ _DISK_BACKED_STATE = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # A partition's store is closed after its task, so memory follows the cores, not the partitions.
+    f"{_STATE_STORE}.unloadOnCommit": "true",
     # Otherwise every state partition reserves megabytes of disk, however little it holds.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -56,6 +57,7 @@ def token_pieces(
                 ids = encoder.encode_by_word(texts) if by_word else encoder.encode(texts)
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), ids, max_length, end_id)
                 done += len(texts)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
 
@@ -81,6 +83,8 @@ class _Encoder:
     """A tokenizer, and the ids of words that it has met."""
 
     def __init__(self, definition: str):
+        # A task has one core, so a pool of threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
