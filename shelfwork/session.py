@@ -25,7 +25,7 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
 
-    The jobs also run on any other session; none of them changes a session's settings.
+    The jobs also run on any other session; none of them leaves its settings changed.
     """
     builder = SparkSession.builder.appName("shelfwork").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

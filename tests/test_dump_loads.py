@@ -263,3 +263,18 @@ def test_parts_splits_and_blocks_change_nothing(
     assert_matches_sql(record_faults(dump.records), definition("dump/find_malformed"), odd_dir)
     reviews = numbered_reviews(dump.well_formed()).select(REVIEWS.columns)
     assert_matches_sql(reviews, definition("dump/extract_reviews"), odd_dir)
+
+
+def test_a_blank_line_is_a_fault_only_among_the_announced_reviews(spark):
+    # Records made up for the test, each with a blank line in another place.
+    summary = "  reviews: total: 2  downloaded: 2  avg rating: 5"
+    review = "    2001-7-4  customer: C1  rating: 5  votes: 1  helpful: 1"
+    lines = ["header", "header"]
+    lines += ["Id: 1", "ASIN: BEFORE", "", summary, review, review]
+    lines += ["Id: 2", "ASIN: AMONG", summary, review, "", review]
+    lines += ["Id: 3", "ASIN: SPACES", summary, "    ", review, review]
+    lines += ["Id: 4", "ASIN: AFTER", summary, review, review, ""]
+    numbered = [(number, "dump", line) for number, line in enumerate(lines)]
+    dump = frame(spark, "line_id bigint, file_name string, line string", numbered)
+    expected = [("dump", 2, "bad_review_line", "AMONG"), ("dump", 3, "bad_review_line", "SPACES")]
+    assert_rows(record_faults(dump_records(dump)), expected)
