@@ -11,6 +11,7 @@ A fingerprint is Base64 text. For each anchor it has a 32-bit hash and the dista
 from __future__ import annotations
 
 import base64
+from collections.abc import Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from shelfwork.llm.arrays import equal_runs, gram_hashes, sliding_minima
-from shelfwork.llm.texts import text_bytes, text_function
+from shelfwork.llm.texts import text_bytes, text_function, text_runs
 
 _ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 
@@ -32,8 +33,7 @@ def syncmer_fingerprint(text: Column | str, k: int = 20, s: int = 5) -> Column:
     A text that is too short to have an anchor is its own single anchor; null counts as empty.
     As this is a column function, rows and other columns are left as they are.
     """
-    if not 0 < s < k <= s + 255:
-        raise ValueError("s must be positive, and k larger by 1 to 255")
+    _check_lengths(k, s)
     return text_function(partial(_fingerprints, k=k, s=s), "string")(text)
 
 
@@ -46,12 +46,43 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(_likenesses, "double")(first, second)
 
 
+def compare_texts(
+    text: Column | str, others: Mapping[str, Column | str], k: int = 20, s: int = 5
+) -> Column:
+    """A struct with the ``fingerprint`` of a text, and its comparison with each of ``others``.
+
+    For each name there is ``<name>_fingerprint`` and the likeness ``near_<name>``. These are the
+    values of ``syncmer_fingerprint`` and ``likeness``, but a task needs only one Python worker
+    for them, where nesting those two functions takes two.
+    """
+    _check_lengths(k, s)
+    types = {"fingerprint": "string"}
+    types |= {f"{name}_fingerprint": "string" for name in others}
+    types |= {f"near_{name}": "double" for name in others}
+
+    @F.arrow_udf(", ".join(f"`{field}` {kind}" for field, kind in types.items()))
+    def compare(*columns: pa.Array) -> pa.Array:
+        ours, *theirs = (
+            pa.concat_arrays([_fingerprints(run, k, s) for run in text_runs(texts)])
+            for texts in columns
+        )
+        likenesses = [_likenesses(ours, fingerprints) for fingerprints in theirs]
+        return pa.StructArray.from_arrays([ours, *theirs, *likenesses], list(types))
+
+    return compare(text, *others.values())
+
+
 def read_anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a fingerprint's anchors, and their byte positions in the text."""
     anchors = np.frombuffer(base64.b64decode(fingerprint), _ANCHOR)
     return anchors["hash"], anchors["gap"].cumsum(dtype=np.int64)
 
 
+def _check_lengths(k: int, s: int) -> None:
+    if not 0 < s < k <= s + 255:
+        raise ValueError("s must be positive, and k larger by 1 to 255")
+
+
 def _fingerprints(texts: pa.Array, k: int, s: int) -> pa.Array:
     data, bounds = text_bytes(texts)
     inner = gram_hashes(data, s).astype(np.uint32)

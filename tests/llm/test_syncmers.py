@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwork.llm.arrays import gram_hashes
-from shelfwork.llm.syncmers import likeness, read_anchors, syncmer_fingerprint
+from shelfwork.llm.syncmers import compare_texts, likeness, read_anchors, syncmer_fingerprint
 from tests.comparison import rows
-from tests.llm.corpus import frame, odd_documents, prose
+from tests.llm.corpus import bag, frame, odd_documents, prose
 
 
 def hash_of(data: bytes) -> int:
@@ -54,3 +55,11 @@ def test_likeness_is_the_share_of_common_text(spark):
     pairs = spark.createDataFrame([case[:2] for case in cases], "a string, b string")
     shares = pairs.select(likeness(syncmer_fingerprint("a"), syncmer_fingerprint("b")))
     assert rows(shares) == [case[2:] for case in cases]
+
+
+def test_comparing_in_one_pass_equals_the_separate_functions(spark):
+    docs = frame(spark, odd_documents()).withColumn("tail", F.expr("substr(text, 40)"))
+    ours, tails, sources = map(syncmer_fingerprint, ["text", "tail", "source"])
+    separate = docs.select(ours, tails, sources, likeness(ours, tails), likeness(ours, sources))
+    compared = compare_texts("text", {"tail": "tail", "source": "source"}).alias("compared")
+    assert bag(docs.select(compared).select("compared.*")) == bag(separate)
