@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.screening import screen
+from shelfwork.operators.joins import salt_hot_keys
 from shelfwork.operators.ranking import first_per_key
+from shelfwork.storage.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -35,8 +38,38 @@ def row_key(*content: str) -> Column:
 
 
 def pick_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
-    """For each ``row_key`` in ``picks``, one whole row of ``docs`` whose ``key`` it is."""
-    details = F.to_json(F.struct("*").dropFields("text"))
-    keyed = docs.select(key, details.alias("details"), F.struct("*").alias("row"))
-    distinct = first_per_key(keyed, ["row_key"], ["details"])
-    return distinct.join(picks.select("row_key"), "row_key").select("row.*")
+    """For each ``row_key`` in ``picks``, one whole row of ``docs`` whose ``key`` it is.
+
+    The other columns of ``picks`` spread a key that is picked very often over many tasks. Without
+    such a key, the documents are shuffled once.
+    """
+    wanted = materialize(picks.withColumn("row_key", _flat(F.col("row_key"))))
+    distinct = _one_per_key(_keyed(docs, key))
+    return salt_hot_keys(wanted, "row_key").join(distinct).select("document.*")
+
+
+def keep_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``key`` that is kept.
+
+    ``decisions`` has ``row_key`` and ``kept`` for every row of ``docs``. Rows that ``screen`` can
+    tell to be neither dropped nor repeated pass without a shuffle.
+    """
+    fates = decisions.groupBy(_flat(F.col("row_key")), "kept").count()
+    contested = materialize(fates.where("count > 1 OR NOT kept"))
+    screened = screen(_keyed(docs, key), contested, "row_key")
+    suspects = _one_per_key(screened.where("may_be_listed"))
+    cleared = suspects.join(contested.where("NOT kept"), "row_key", "left_anti")
+    return screened.where("NOT may_be_listed").unionByName(cleared).select("document.*")
+
+
+def _flat(key: Column) -> Column:
+    # Spark casts struct keys that differ in nullability, and then shuffles again for the join.
+    return key.cast("string").alias("row_key")
+
+
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(_flat(key), F.struct("*").alias("document"))
+
+
+def _one_per_key(keyed: DataFrame) -> DataFrame:
+    return first_per_key(keyed, ["row_key"], [F.to_json(F.col("document").dropFields("text"))])

@@ -16,14 +16,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.screening import screen
 from shelfwork.llm.settings import temporary_settings
 from shelfwork.operators.ranking import last_per_key
 from shelfwork.storage.folders import NumberedFolders
 from shelfwork.storage.scratch import materialize, scratch_folder, scratch_scope
 
-# The most rows, of two numbers each, in a broadcast bitmap of locators.
-BITMAP_CELLS = 1 << 20
-
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -164,7 +162,7 @@ class StreamingDeduplicator:
         files = locators.select("locator.file").distinct().collect()
         paths = [_literal_path(unquote(row.file)) for row in files]
         stored = self._spark.read.schema(_DOCUMENTS).parquet(*paths).select(_locator(), "text")
-        suspects = _screened(stored, locators).where("may_be_listed").select(stored.columns)
+        suspects = screen(stored, locators, "locator").where("may_be_listed").select(stored.columns)
         wanted = suspects.join(locators.distinct(), "locator", "left_semi")
         return materialize(wanted.withColumn("text", self._normalize(F.col("text"))))
 
@@ -200,23 +198,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     columns = [
         F.col(name) if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns
     ]
-    screened = _screened(stored, dropped)
+    screened = screen(stored, dropped, "locator")
     cleared = screened.where("may_be_listed").join(dropped, "locator", "left_anti")
     return screened.where("NOT may_be_listed").unionByName(cleared).select(*columns)
 
 
-def _screened(stored: DataFrame, locators: DataFrame) -> DataFrame:
-    """Add ``may_be_listed``, which is true for all rows at the ``locators`` and for few others.
-
-    It comes from a hashed bitmap of bounded size, so the other rows need not be shuffled.
-    """
-    cell = f"pmod(xxhash64(locator), {BITMAP_CELLS})"
-    bit = "shiftleft(1L, int(xxhash64(locator) >>> 58))"
-    bitmap = locators.groupBy(F.expr(f"{cell} AS cell")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    probed = stored.join(F.broadcast(bitmap), F.expr(f"{cell} = cell"), "left")
-    return probed.selectExpr(*stored.columns, f"ifnull(bits & {bit}, 0) != 0 AS may_be_listed")
-
-
 def _figures() -> list[Column]:
     return [F.max("arrival").alias("keeper"), F.count("*").alias("size")]
 

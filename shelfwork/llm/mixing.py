@@ -64,7 +64,7 @@ class Mixture:
         """
         taken = self.pieces.groupBy("row", "epoch").agg(F.sum("length").alias("taken"))
         picks = self.sizes.join(taken, "row").where("2 * taken >= size")
-        return pick_rows(docs, row_key("text", "source"), picks)
+        return pick_rows(docs, row_key("text", "source"), picks.select("row_key", "row", "epoch"))
 
 
 def mix_sources(

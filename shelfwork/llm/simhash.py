@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.graph.groups import connected_components
 from shelfwork.llm.arrays import bounds_of, segment_places
-from shelfwork.llm.documents import pick_rows, row_key
+from shelfwork.llm.documents import keep_rows, row_key
 from shelfwork.llm.texts import lower_ascii, text_function
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
@@ -60,8 +60,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the ``near_duplicate_groups``: that with the smallest id."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("row_key = keeper").select("row_key").distinct()
-    return pick_rows(docs, row_key("text"), keepers)
+    decisions = groups.selectExpr("row_key", "row_key = keeper AS kept")
+    return keep_rows(docs, row_key("text"), decisions)
 
 
 def simhash(text: Column | str, shingle_words: int) -> Column:
