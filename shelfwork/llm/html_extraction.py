@@ -37,7 +37,7 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse_page(html)
     _measure(nodes)
-    kept = _content_roots(nodes)
+    kept = _content_roots(nodes, _dense_regions(nodes))
     for node in nodes[1:]:
         if node.parent in kept and not node.is_furniture and not _is_link_list(node):
             kept.add(node)
@@ -67,12 +67,11 @@ def _measure(nodes: list[Node]) -> None:
                 parent.peak = node.peak
 
 
-def _content_roots(nodes: list[Node]) -> set[Node]:
+def _dense_regions(nodes: list[Node]) -> set[Node]:
     """The subtree with the greatest density sum, and those of the other dense regions.
 
     The threshold is the least density on the path from that subtree up to the body. A region is
-    dense if it is reached from the body without falling below it. Where the page declares the
-    best subtree to be part of an article, articles count whole, and nothing outside them does.
+    dense if it is reached from the body without falling below it.
     """
     body = nodes[0]
     peak = body.peak
@@ -84,10 +83,31 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
     for node in nodes[1:]:
         if node.parent in dense and node.density >= threshold and not node.is_furniture:
             dense.add(node)
-    peaks = {node.peak for node in dense if node.peak is peak or not _is_link_list(node.peak)}
-    if peak.article:
-        return {node.article for node in peaks if node.article}
-    return {node for node in peaks if node.in_main or not peak.in_main}
+    return {node.peak for node in dense if node.peak is peak or not _is_link_list(node.peak)}
+
+
+def _content_roots(nodes: list[Node], regions: set[Node]) -> set[Node]:
+    """The dense regions from the page's title on, fitted to the bounds that the page declares.
+
+    If the best region or the title is in an article, the regions' articles count whole, and
+    nothing outside them does. The same goes for a main element around the best region.
+    """
+    peak, title = nodes[0].peak, _title(nodes)
+    if title:
+        above = {node for node in nodes[: nodes.index(title)] if not node.holds_landmark}
+        regions = regions - above | {title}
+    if peak.article or (title and title.article):
+        return {node.article for node in regions if node.article}
+    return {peak.main} if peak.main else regions
+
+
+def _title(nodes: list[Node]) -> Node | None:
+    """The best region if it has a top heading, or else the last one before it that is no link."""
+    peak = nodes[0].peak
+    if peak.holds_landmark:
+        return peak
+    headings = (node for node in reversed(nodes[: nodes.index(peak)]) if node.tag == "h1")
+    return next((node for node in headings if node.chars > node.link_chars), None)
 
 
 def _is_link_list(node: Node) -> bool:

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # Kinds of HTML elements: without content, never shown as prose, and starting a new block.
@@ -20,6 +21,8 @@ BLOCKS = frozenset(
     " p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -38,6 +41,13 @@ FURNITURE_WORDS = frozenset(
     " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
     " reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+
+# Words after which a name tells what an element has or is about, as in "has-sidebar".
+QUALIFIERS = frozenset("category has no tag with without".split())
+
+# Words that make a header the article's own, as in "post-header".
+ARTICLE_WORDS = frozenset("article entry post section story".split())
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,13 +58,14 @@ class Node:
 
     Inline elements count as tags of the block that they are in. ``anchor_chars`` are those in
     links. ``link_chars`` also include all furniture, which leads away from the article as well.
+    ``article`` and ``main`` are the outermost such elements around the node, or the node itself.
     """
 
     tag: str
     parent: Node | None = None
     text: str = ""
     article: Node | None = None
-    in_main: bool = False
+    main: Node | None = None
     is_furniture: bool = False
     holds_landmark: bool = False
     chars: int = 0
@@ -85,7 +96,8 @@ def parse_page(html: str) -> list[Node]:
         parent.holds_landmark |= node.holds_landmark
     for node in nodes[1:]:
         wraps_page = node.holds_landmark and 2 * node.chars > nodes[0].chars
-        node.is_furniture = node.parent.is_furniture or (node.is_furniture and not wraps_page)
+        is_marked = node.is_furniture and not wraps_page
+        node.is_furniture = node.parent.is_furniture or is_marked or _is_reply(node)
     for node in reversed(nodes[1:]):
         if node.text:
             node.link_chars = node.chars if node.is_furniture else node.anchor_chars
@@ -166,12 +178,14 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         _, block, is_unseen, is_link = self._stack[-1]
-        is_furniture = _is_furniture(tag, attributes, block)
+        in_code = self._depths["pre"] or self._depths["code"]
+        is_highlighting = in_code and tag not in BLOCKS
+        is_furniture = not is_highlighting and _is_furniture(tag, attributes, block)
         is_unseen = is_unseen or tag in UNSEEN or _is_hidden(attributes)
         if tag in BLOCKS:
             is_main = tag == "main" or attributes.get("role") == "main"
-            node = Node(tag, in_main=is_main, is_furniture=is_furniture)
-            node.holds_landmark = is_main or tag == "h1"
+            node = Node(tag, is_furniture=is_furniture, holds_landmark=is_main or tag == "h1")
+            node.main = node if is_main else None
             block = self._attach(node, block)
         else:
             is_unseen = is_unseen or is_furniture
@@ -184,7 +198,7 @@ class _TreeBuilder(HTMLParser):
     def _attach(self, node: Node, parent: Node) -> Node:
         node.parent = parent
         node.article = parent.article or (node if node.tag == "article" else None)
-        node.in_main |= parent.in_main
+        node.main = parent.main or node.main
         self.nodes.append(node)
         return node
 
@@ -192,10 +206,26 @@ class _TreeBuilder(HTMLParser):
 def _is_furniture(tag: str, attributes: dict[str, str | None], parent: Node) -> bool:
     """Whether the markup says that an element is no part of the article. Its own header is."""
     marks = {tag} & FURNITURE_TAGS
-    if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        marks |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    return bool(marks - {"header"} if parent.article or parent.in_main else marks)
+    for attribute in attributes.keys() & {"class", "id", "role"}:
+        for name in (attributes[attribute] or "").split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            spells_heading = attribute == "id" and tag in HEADINGS and len(words) > 1
+            if not spells_heading:
+                marks |= _furniture_words(words)
+    in_article = parent.article or parent.main or tag in HEADINGS
+    return bool(marks - {"header"} if in_article else marks)
+
+
+def _furniture_words(words: list[str]) -> set[str]:
+    """Those words of one name which call its element furniture."""
+    own = set(takewhile(lambda word: word not in QUALIFIERS, words))
+    return (own - {"header"} if own & ARTICLE_WORDS else own) & FURNITURE_WORDS
+
+
+def _is_reply(node: Node) -> bool:
+    """Whether a node is a minor article within another, which is how HTML marks up comments."""
+    is_nested = node.tag == "article" and node.article is not node
+    return is_nested and not node.holds_landmark and 2 * node.chars <= node.article.chars
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -49,6 +49,48 @@ def test_furniture_goes_even_when_it_outweighs_the_article():
     assert main_text(page) == f"Hi\n\n{TEXT}"
 
 
+@pytest.mark.parametrize("names", ["post tag-social has-comments", "layout-with-sidebar", "noAds"])
+def test_a_name_that_only_mentions_furniture_does_not_drop_the_article(names):
+    page = f'<div class="{names}">{BODY}</div><div id="comments">{BODY * 3}</div>'
+    assert main_text(page) == TEXT
+
+
+def test_the_headings_and_code_of_an_article_are_not_furniture():
+    page = (
+        f'<div class="site-header">{BODY}</div><div><div class="post-header"><h1>{TITLE}</h1></div>'
+        f'<div>{BODY}<h2 class="header" id="related-work">Related work</h2>{BODY}'
+        '<pre><code>x = 1 <span class="comment"># one</span></code></pre>'
+        '<h2 class="comments-title">3 replies</h2><h2 id="comments">Comments</h2></div></div>'
+    )
+    assert main_text(page) == "\n\n".join([TITLE, TEXT, "Related work", TEXT, "x = 1 # one"])
+
+
+def test_a_titled_article_wins_over_denser_text_after_it():
+    page = f"<nav>{LINKS}</nav><article><h1>Hi</h1><p>Yes.</p></article><div>{BODY}</div>"
+    assert main_text(page) == "Hi\n\nYes."
+
+
+def test_articles_within_an_article_are_replies_unless_they_are_most_of_it():
+    reply = f"<article><p>{prose(9, 30)}</p></article>"
+    page = f"<article><h1>{TITLE}</h1><article>{BODY}</article>{reply * 2}</article>"
+    assert main_text(page) == f"{TITLE}\n\n{TEXT}"
+
+
+def test_a_dense_region_above_the_title_is_a_notice():
+    page = f"<div><p>{prose(9, 40)}</p></div><div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div>"
+    assert main_text(page) == f"{TITLE}\n\n{TEXT}"
+
+
+def test_an_introduction_beside_the_title_stays():
+    page = f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div>{LINKS}<div>{BODY * 2}</div>"
+    assert main_text(page) == "\n\n".join([TITLE, TEXT, TEXT, TEXT])
+
+
+def test_short_lists_in_the_main_element_stay():
+    page = f"<div>{LINKS}</div><main><div>{BODY}</div><ul><li>a<li>b</ul>{LINKS}</main>"
+    assert main_text(page) == f"{TEXT}\n\na\n\nb"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
