@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.documents import in_fold, read_corpus_table
 from shelfwork.llm.exact_dedup import find_exact_duplicates
+from shelfwork.llm.hard_negatives import mine_hard_negatives, quantize
 from shelfwork.llm.html_extraction import extract_main_text
 from shelfwork.llm.mixing import Mixture, mix_sources, repeating_weights
 from shelfwork.llm.packing import pack_pieces
@@ -18,6 +19,7 @@ from shelfwork.llm.substring_dedup import remove_repeated_passages
 from shelfwork.llm.suffix_tree_model import fit_suffix_tree
 from shelfwork.llm.tokens import token_pieces
 from shelfwork.llm.toxicity import fit_toxicity_model, flag_toxic_documents
+from shelfwork.llm.url_filters import build_url_filter
 
 DECISION_THRESHOLD = 0.7
 SHINGLE_WORDS = 4
@@ -26,6 +28,17 @@ REPEAT_BYTES = 50
 SEQUENCE_LENGTH = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+EMBEDDING_SCALE = 256
+ANCHOR_SPACING = 50
+
+# The allow and block list, by host and start of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 # The documents that each model does not learn from, as (number of folds, fold).
 LANGUAGE_MODEL_HOLDOUT = (5, 1)
@@ -103,6 +116,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the longest rule that fits them, and whether it is allowed."""
+    listed = F.map_from_arrays(F.lit(list(URL_RULES)), F.lit(list(URL_RULES.values())))
+    url_filter = build_url_filter(spark.tvf.explode(listed).toDF("rule", "verdict"))
+    judged = url_filter.judge(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"))
+    return judged.drop("url")
+
+
+def production_triples(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding."""
+    vectors = embeddings.withColumn("vector", quantize("embedding", EMBEDDING_SCALE))
+    is_anchor = F.col("vec_id") % ANCHOR_SPACING == 0
+    return mine_hard_negatives(vectors, is_anchor, positives=5, negatives=3, band_percent=(50, 95))
+
+
 def production_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted on the data folder's labels outside the held-out fold."""
     labels = _training_labels(spark, data_dir, "quality", QUALITY_HOLDOUT)
