@@ -1,7 +1,8 @@
 """The main text of web pages, by composite text density.
 
 The measure and the selection follow Sun, Song and Liao, "DOM based content extraction via text
-density" (2011). Pages are independent, so the operator is one pass without a shuffle.
+density" (2011). What the markup calls furniture is not cut out beforehand; its text only weighs
+less in the densities. Pages are independent, so the operator is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,11 +12,20 @@ import math
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwork.llm.html_tree import Node, parse_page
+from shelfwork.llm.html_tree import FULL_MARK, Node, parse_page
 from shelfwork.llm.texts import text_function
 
-# An element with several links that hold more than this share of its text is a list of links.
-LINK_LIST_SHARE = 0.75
+# An ancestor of the densest subtree that is within this factor of the threshold frames the page.
+FRAME_FACTOR = 1.5
+
+# A region elsewhere goes on with the article if it has this share of the greatest density sum.
+REGION_SHARE = 1 / 3
+
+# A marked element within the article stays if it still has this share of the article's density.
+MARKED_SHARE = 0.2
+
+# Marked text of a lower density is no article, even on a page that has nothing better.
+MIN_DENSITY = 1.0
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
@@ -23,8 +33,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
     Character references are decoded, and white space within a block becomes one space. A null or
     empty page, or one without an article, gives the empty text. Pages are read whole, whatever
-    their length, depth or faults. Every row is kept, repeated ones too, with all its other
-    columns; one that is already named ``output`` is replaced.
+    their length, depth or faults. Of subtrees with equal density sums the outer one wins, and then
+    the earlier. Every row is kept, repeated ones too, with all its other columns; one that is
+    already named ``output`` is replaced. No input gives no output.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -36,79 +47,108 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse_page(html)
-    _measure(nodes)
-    kept = _content_roots(nodes, _dense_regions(nodes))
-    for node in nodes[1:]:
-        if node.parent in kept and not node.is_furniture and not _is_link_list(node):
+    peak = _measure(nodes)
+    if peak.density_sum >= MIN_DENSITY and _unmark(peak):
+        _measure(nodes)
+    title = _title(nodes, peak)
+    if title:
+        _unmark(title)
+
+    threshold = min(node.density for node in peak.path())
+    kept = _content(nodes, peak, title, threshold)
+    least_if_marked = max(MARKED_SHARE * peak.density, MIN_DENSITY)
+    dropped: set[Node] = set()
+    for node in nodes:
+        is_menu = node.links > 1 and not node.has_words
+        if node.parent in dropped or is_menu or (node.mark < 1 and node.density < least_if_marked):
+            dropped.add(node)
+        elif node.parent in kept:
             kept.add(node)
+    kept -= dropped
     return "\n\n".join(node.text for node in nodes if node.text and node in kept)
 
 
 def composite_density(node: Node, body: Node) -> float:
-    """Characters per tag, scaled up as the node's links get fewer and shorter."""
-    if node.is_furniture or not node.chars:
+    """Trusted characters per tag, scaled up as the node's links get fewer and shorter."""
+    if not node.chars:
         return 0.0
     tags = max(node.tags, 1)
     link_load = node.chars * node.link_chars / max(node.chars - node.link_chars, 1)
-    page_load = node.chars * max(body.link_chars, 1) / body.chars
+    # On a page with hardly any links, the base would near 1 and make the shortest texts densest.
+    page_load = node.chars * max(body.link_chars / body.chars, 0.05)
     plainness = node.chars / max(node.link_chars, 1) * tags / max(node.links, 1)
-    return node.chars / tags * math.log(plainness, math.log(link_load + page_load + math.e))
+    scale = math.log(plainness, math.log(link_load + page_load + math.e))
+    return node.trust * node.chars / tags * max(scale, 0)
+
 
+def _measure(nodes: list[Node]) -> Node:
+    """Give each node its density, its children's sum, and the ``peak`` of its subtree.
 
-def _measure(nodes: list[Node]) -> None:
-    """Give each node its density, its children's sum, and the node of its subtree with the most."""
+    That is the node with the greatest sum, and the body's is returned. A node's ``trust`` is the
+    mean weight of its characters. Headings weigh next to nothing, as they alone are no article.
+    """
+    for node in nodes:
+        node.weight = node.mark * (node.parent.weight if node.parent else 1)
+        node.trust, node.density_sum, node.peak = 0.0, 0.0, None
     for node in reversed(nodes):
+        if node.text:
+            node.trust = node.weight * (FULL_MARK**2 if node.in_heading else 1)
         node.density = composite_density(node, nodes[0])
         if node.peak is None or node.density_sum >= node.peak.density_sum:
             node.peak = node
         if parent := node.parent:
+            parent.trust += node.trust * (node.chars / max(parent.chars, 1))
             parent.density_sum += node.density
             if parent.peak is None or node.peak.density_sum >= parent.peak.density_sum:
                 parent.peak = node.peak
+    return nodes[0].peak
 
 
-def _dense_regions(nodes: list[Node]) -> set[Node]:
-    """The subtree with the greatest density sum, and those of the other dense regions.
+def _unmark(content: Node) -> bool:
+    """Void the marks on what has proved to be content and around it; tell if there were any."""
+    marked = [node for node in content.path() if node.mark < 1]
+    for node in marked:
+        node.mark = 1.0
+    return bool(marked)
 
-    The threshold is the least density on the path from that subtree up to the body. A region is
-    dense if it is reached from the body without falling below it.
-    """
-    body = nodes[0]
-    peak = body.peak
-    threshold, step = peak.density, peak
-    while step := step.parent:
-        threshold = min(threshold, step.density)
 
-    dense = {body}
-    for node in nodes[1:]:
-        if node.parent in dense and node.density >= threshold and not node.is_furniture:
-            dense.add(node)
-    return {node.peak for node in dense if node.peak is peak or not _is_link_list(node.peak)}
+def _title(nodes: list[Node], peak: Node) -> Node | None:
+    """The first top heading in the densest subtree, or else the last unmarked one before it."""
+    headings = [node for node in nodes[: peak.end] if node.tag == "h1" and node.has_words]
+    is_article = peak.parent and peak.weight == 1
+    own = (node for node in headings if peak.holds(node) and (is_article or node.weight == 1))
+    earlier = (node for node in reversed(headings) if node.parent.weight == 1)
+    return next(own, None) or next(earlier, None)
 
 
-def _content_roots(nodes: list[Node], regions: set[Node]) -> set[Node]:
-    """The dense regions from the page's title on, fitted to the bounds that the page declares.
+def _content(nodes: list[Node], peak: Node, title: Node | None, threshold: float) -> set[Node]:
+    """The title, the subtree around the peak, other strong regions, and what is dense in between.
 
-    If the best region or the title is in an article, the regions' articles count whole, and
-    nothing outside them does. The same goes for a main element around the best region.
+    A node is dense if it is reached from the body without falling below the threshold, and its
+    region is its own peak.
     """
-    peak, title = nodes[0].peak, _title(nodes)
-    if title:
-        above = {node for node in nodes[: nodes.index(title)] if not node.holds_landmark}
-        regions = regions - above | {title}
-    if peak.article or (title and title.article):
-        return {node.article for node in regions if node.article}
-    return {peak.main} if peak.main else regions
-
+    root = _widened(peak, threshold)
+    dense, regions = {nodes[0]}, set()
+    for node in nodes[1:]:
+        if node.parent in dense and node.in_heading:
+            regions.add(node)
+        elif node.parent in dense and node.density >= threshold:
+            dense.add(node)
+            if not node.holds(root):
+                regions.add(node.peak)
+    strong = (node for node in regions if node.density_sum >= REGION_SHARE * peak.density_sum)
+    parts = {root, title or root, *(node for node in strong if not title or node.end > title.start)}
+    start, end = min(node.start for node in parts), max(node.end for node in parts)
+    return parts | {node for node in regions if start <= node.start < end}
 
-def _title(nodes: list[Node]) -> Node | None:
-    """The best region if it has a top heading, or else the last one before it that is no link."""
-    peak = nodes[0].peak
-    if peak.holds_landmark:
-        return peak
-    headings = (node for node in reversed(nodes[: nodes.index(peak)]) if node.tag == "h1")
-    return next((node for node in headings if node.chars > node.link_chars), None)
 
+def _widened(peak: Node, threshold: float) -> Node:
+    """The last node on the way from the peak to the body before the density falls to the threshold.
 
-def _is_link_list(node: Node) -> bool:
-    return node.links > 1 and node.anchor_chars > LINK_LIST_SHARE * node.chars
+    It does so where the menus come in, which is never within the peak's own article element.
+    """
+    frame_density = min(FRAME_FACTOR * threshold, peak.density / 2)
+    root = peak.article or peak
+    while root.parent and root.parent.parent and root.parent.density > frame_density:
+        root = root.parent
+    return root

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import takewhile
 from typing import NamedTuple
 
 # Kinds of HTML elements: without content, never shown as prose, and starting a new block.
@@ -35,48 +35,64 @@ IMPLIED_ENDS = {
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = FURNITURE_TAGS | frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
     " comments complementary consent contentinfo cookie cookies dialog footer header masthead menu"
     " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
     " reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
-# Words after which a name tells what an element has or is about, as in "has-sidebar".
-QUALIFIERS = frozenset("category has no tag with without".split())
-
 # Words that make a header the article's own, as in "post-header".
 ARTICLE_WORDS = frozenset("article entry post section story".split())
 
+# What the text of an element still weighs if all that the page says of it is that it is furniture.
+FULL_MARK = 0.001
+
+_REPLIES_HEADING = re.compile(r"[\W\d]*(comments?|replies|responses)[\W\d]*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or a block of ``text``, with the counts of its whole subtree.
+    """A block element, or a block of ``text``. Its subtree is the nodes from ``start`` to ``end``.
 
-    Inline elements count as tags of the block that they are in. ``anchor_chars`` are those in
-    links. ``link_chars`` also include all furniture, which leads away from the article as well.
-    ``article`` and ``main`` are the outermost such elements around the node, or the node itself.
+    Counts are those of the whole subtree, in which inline elements count as tags. ``has_words``
+    tells if it has any outside links. ``article`` is the innermost such element around the node,
+    or the node itself. ``mark`` falls from 1 towards ``FULL_MARK`` as the markup calls the node
+    furniture. The fields from ``weight`` on are left for extraction to fill.
     """
 
     tag: str
     parent: Node | None = None
     text: str = ""
+    start: int = 0
+    end: int = 1
     article: Node | None = None
-    main: Node | None = None
-    is_furniture: bool = False
-    holds_landmark: bool = False
+    in_main: bool = False
+    in_heading: bool = False
+    mark: float = 1.0
+    has_words: bool = False
     chars: int = 0
-    anchor_chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    weight: float = 1.0
+    trust: float = 1.0
     density: float = 0.0
     density_sum: float = 0.0
     peak: Node | None = None
 
+    def holds(self, other: Node) -> bool:
+        return self.start <= other.start < self.end
+
+    def path(self) -> Iterator[Node]:
+        """The node and its ancestors, up to the body."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, which puts the body first and parents before their children."""
@@ -90,21 +106,25 @@ def parse_page(html: str) -> list[Node]:
     for node in reversed(nodes[1:]):
         parent = node.parent
         parent.chars += node.chars
-        parent.anchor_chars += node.anchor_chars
+        parent.link_chars += node.link_chars
         parent.tags += node.tags + bool(node.tag)
         parent.links += node.links
-        parent.holds_landmark |= node.holds_landmark
-    for node in nodes[1:]:
-        wraps_page = node.holds_landmark and 2 * node.chars > nodes[0].chars
-        is_marked = node.is_furniture and not wraps_page
-        node.is_furniture = node.parent.is_furniture or is_marked or _is_reply(node)
-    for node in reversed(nodes[1:]):
-        if node.text:
-            node.link_chars = node.chars if node.is_furniture else node.anchor_chars
-        node.parent.link_chars += node.link_chars
+        parent.has_words |= node.has_words
+        parent.end = max(parent.end, node.end)
+    _mark_surroundings(nodes)
     return nodes
 
 
+def _mark_surroundings(nodes: list[Node]) -> None:
+    """An article with the page's top heading calls everything beside it furniture."""
+    titled = {node.article for node in nodes if node.tag == "h1" and node.article}
+    if len(titled) == 1:
+        path = set(next(iter(titled)).path())
+        for node in nodes[1:]:
+            if node not in path and node.parent in path and node.parent not in titled:
+                node.mark *= FULL_MARK
+
+
 class _OpenElement(NamedTuple):
     tag: str
     block: Node
@@ -120,6 +140,7 @@ class _TreeBuilder(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._leaf = Node("")
+        self._replies_headings: dict[Node, str] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -155,7 +176,9 @@ class _TreeBuilder(HTMLParser):
         if not element.is_unseen:
             self._parts.append(data)
             if element.is_link:
-                self._leaf.anchor_chars += len(" ".join(data.split()))
+                self._leaf.link_chars += len(" ".join(data.split()))
+            elif any(map(str.isalnum, data)):
+                self._leaf.has_words = True
 
     def end_block(self) -> None:
         """Make the text since the last block boundary a leaf of the innermost block element."""
@@ -166,6 +189,10 @@ class _TreeBuilder(HTMLParser):
             leaf.chars = len(leaf.text)
             self._attach(leaf, block)
             self._leaf = Node("")
+            if block.tag in HEADINGS - {"h1"} and _REPLIES_HEADING.fullmatch(leaf.text):
+                block.mark, self._replies_headings[block.parent] = FULL_MARK, block.tag
+            elif leaf.text.startswith("©") and block.tag != "p" and not block.article:
+                leaf.mark = FULL_MARK
         else:
             block.tags += leaf.tags
             block.links += leaf.links
@@ -178,17 +205,11 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         _, block, is_unseen, is_link = self._stack[-1]
-        in_code = self._depths["pre"] or self._depths["code"]
-        is_highlighting = in_code and tag not in BLOCKS
-        is_furniture = not is_highlighting and _is_furniture(tag, attributes, block)
         is_unseen = is_unseen or tag in UNSEEN or _is_hidden(attributes)
         if tag in BLOCKS:
             is_main = tag == "main" or attributes.get("role") == "main"
-            node = Node(tag, is_furniture=is_furniture, holds_landmark=is_main or tag == "h1")
-            node.main = node if is_main else None
+            node = Node(tag, in_main=is_main, mark=_mark(tag, attributes, block))
             block = self._attach(node, block)
-        else:
-            is_unseen = is_unseen or is_furniture
         if tag == "a" and "href" in attributes:
             is_link = True
             self._leaf.links += 1
@@ -196,36 +217,42 @@ class _TreeBuilder(HTMLParser):
         self._stack.append(_OpenElement(tag, block, is_unseen, is_link))
 
     def _attach(self, node: Node, parent: Node) -> Node:
-        node.parent = parent
-        node.article = parent.article or (node if node.tag == "article" else None)
-        node.main = parent.main or node.main
+        node.parent, node.start, node.end = parent, len(self.nodes), len(self.nodes) + 1
+        node.article = node if node.tag == "article" else parent.article
+        node.in_main |= parent.in_main
+        node.in_heading = parent.in_heading or node.tag in HEADINGS
+        # What follows a heading such as "3 comments" is under it until one of at least its rank.
+        if heading := self._replies_headings.get(parent):
+            if node.tag in HEADINGS and node.tag <= heading:
+                del self._replies_headings[parent]
+            else:
+                node.mark = FULL_MARK
         self.nodes.append(node)
         return node
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], parent: Node) -> bool:
-    """Whether the markup says that an element is no part of the article. Its own header is."""
-    marks = {tag} & FURNITURE_TAGS
+def _mark(tag: str, attributes: dict[str, str | None], parent: Node) -> float:
+    """The lower, the more of one of the element's names is furniture words.
+
+    So "comments" is a full mark, and "comments-open" a weak one. An article's own header is no
+    furniture, but an article within another is how HTML marks up a comment.
+    """
+    if tag == "article" and parent.article:
+        return FULL_MARK
+    names = [[tag]] if tag in FURNITURE_TAGS else []
     for attribute in attributes.keys() & {"class", "id", "role"}:
         for name in (attributes[attribute] or "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
-            spells_heading = attribute == "id" and tag in HEADINGS and len(words) > 1
-            if not spells_heading:
-                marks |= _furniture_words(words)
-    in_article = parent.article or parent.main or tag in HEADINGS
-    return bool(marks - {"header"} if in_article else marks)
-
-
-def _furniture_words(words: list[str]) -> set[str]:
-    """Those words of one name which call its element furniture."""
-    own = set(takewhile(lambda word: word not in QUALIFIERS, words))
-    return (own - {"header"} if own & ARTICLE_WORDS else own) & FURNITURE_WORDS
-
-
-def _is_reply(node: Node) -> bool:
-    """Whether a node is a minor article within another, which is how HTML marks up comments."""
-    is_nested = node.tag == "article" and node.article is not node
-    return is_nested and not node.holds_landmark and 2 * node.chars <= node.article.chars
+            is_anchor = attribute == "id" and (tag in HEADINGS or tag == "section")
+            if words and not (is_anchor and len(words) > 1):
+                names.append(words)
+    in_article = parent.article or parent.in_main or tag in HEADINGS
+    share = 0.0
+    for words in names:
+        is_own_header = in_article or ARTICLE_WORDS.intersection(words)
+        telling = FURNITURE_WORDS.intersection(words) - ({"header"} if is_own_header else set())
+        share = max(share, len(telling) / len(set(words)))
+    return max((1 - share) ** 2, FULL_MARK)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

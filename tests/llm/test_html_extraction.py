@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import html
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from shelfwork.llm import queries
+from shelfwork.llm import html_extraction, queries
 from shelfwork.llm.html_extraction import composite_density, extract_main_text, main_text
 from shelfwork.llm.html_tree import Node
 from tests.comparison import rows, sql_rows
@@ -114,10 +115,128 @@ def test_odd_rows(spark):
     assert extract_main_text(table.limit(0)).collect() == []
 
 
-def test_sample_pages_give_their_articles(spark, sample_dir):
-    expected = {}
+def framed(content: str) -> str:
+    return f"<div>{LINKS}</div>{content}<div>All of this is made up for the test.</div>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open"><h2>{}</h2>{}</article>',
+        '<div class="content-sidebar-wrap"><article><h2>{}</h2>{}</article></div>',
+        '<article><h1>{}</h1><div class="article-body ad-free">{}</div></article>',
+        '<h1>{}</h1><div class="content sidebar-right">{}</div>',
+    ],
+)
+def test_no_name_deletes_the_densest_subtree(layout):
+    page = framed(layout.format(TITLE, BODY))
+    assert main_text(page) == main_text(f"<form>{page}</form>") == f"{TITLE}\n\n{TEXT}"
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<p>A <a class="related-link">b</a> <span class="share">c</span>.', "\n\nA b c."),
+        ('<section id="related-work"><h2>More</h2><p>Short.</section>', "\n\nMore\n\nShort."),
+        ('<p><a href="/a">Annabel</a> met <a href="/b">Bertram</a>.', "\n\nAnnabel met Bertram."),
+        (f"<div><h3>3 Comments</h3>{BODY * 2}</div>", ""),
+        (f"<h3>Comments (4)</h3>{BODY}<h2>Notes</h2>", "\n\nNotes"),
+        ('<div class="ad wide">Buy two of these now, and you get a third for nothing.</div>', ""),
+    ],
+    ids=["inline", "section", "links", "comments", "comments among the text", "advert"],
+)
+def test_what_follows_the_paragraphs_of_an_article(element, markup, text):
+    page = framed(f"<{element}><h1>{TITLE}</h1>{BODY}{markup}</{element}>")
+    assert main_text(page) == f"{TITLE}\n\n{TEXT}{text}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    page = f'<header><h1>Site</h1></header>{LINKS}<div class="ad">Buy it.</div><div>© Us</div>'
+    assert main_text(page) == ""
+
+
+def test_of_equally_dense_subtrees_the_earlier_wins():
+    assert main_text(f"<aside>{BODY}</aside><aside>{BODY.upper()}</aside>") == TEXT
+
+
+class Element:
+    """A random tree of plain elements, and a recursive reading of the method on it."""
+
+    def __init__(self, luck: random.Random, depth: int, blocks: list[str]):
+        self.first = len(blocks)
+        if depth:
+            count = 1 if depth == 1 else luck.randint(2, 4)
+            depths = [luck.randint(min(depth - 1, 1), depth - 1) for _ in range(count)]
+            self.children = [Element(luck, below, blocks) for below in depths]
+            self.html = f"<div>{''.join(child.html for child in self.children)}</div>"
+        else:
+            links = [f"link{number}" for number in range(luck.choice([0, 0, 1, 5]))]
+            words = prose(luck.random(), luck.choice([1, 4, 30, 90]))
+            self.children = []
+            self.html = words + "".join(f" <a href=x>{link}</a>" for link in links)
+            blocks.append(" ".join([words, *links]))
+        self.blocks = set(range(self.first, len(blocks)))
+        links, chars = self.html.count("<a "), sum(map(len, blocks[self.first :]))
+        tags = links + max(self.html.count("<div>") - 1, 0)
+        self.counts = Node("", chars=chars, link_chars=5 * links, tags=tags, links=links)
+
+    def content(self) -> list[int]:
+        def density(element):
+            return composite_density(element.counts, self.counts)
+
+        def density_sum(element):
+            return round(sum(map(density, element.children)), 6)
+
+        def way_to_peak(element):
+            ways = [[element], *([element, *way_to_peak(child)] for child in element.children)]
+            return max(ways, key=lambda way: density_sum(way[-1]))
+
+        def regions(element):
+            if density(element) >= threshold:
+                yield from way_to_peak(element)[-1:] * (element not in way)
+                yield from (region for child in element.children for region in regions(child))
+
+        way = way_to_peak(self)
+        peak, threshold = way[-1], min(map(density, way))
+        while len(way) > 2 and density(way[-2]) > min(1.5 * threshold, density(peak) / 2):
+            way.pop()
+        strong = (one for one in regions(self) if 3 * density_sum(one) >= density_sum(peak))
+        kept = way[-1].blocks.union(*(region.blocks for region in strong))
+        between = (one.blocks for one in regions(self) if min(kept) <= one.first <= max(kept))
+        return sorted(kept.union(*between))
+
+
+def test_random_trees_agree_with_a_recursive_reading():
+    for seed in range(300):
+        blocks = []
+        body = Element(random.Random(seed), 5, blocks)
+        page = "".join(child.html for child in body.children)
+        assert main_text(page) == "\n\n".join(blocks[place] for place in body.content())
+
+
+@pytest.fixture(scope="module")
+def sample_pages(sample_dir) -> list[tuple[int, str, str]]:
+    """Each page with its id and the text of its article element."""
+    pages = []
     for page_id, page in sql_rows(sample_dir, "SELECT page_id, html FROM pages"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
-        expected[page_id] = (text, len(text))
+        pages.append((page_id, page, text))
+    return pages
+
+
+def test_sample_pages_give_their_articles(spark, sample_dir, sample_pages):
+    expected = {page_id: (text, len(text)) for page_id, _, text in sample_pages}
     assert {row[0]: row[2:] for row in rows(queries.page_texts(spark, sample_dir))} == expected
+
+
+@pytest.mark.parametrize("plain_tags", ["div", "article|nav", "article|nav|footer"])
+def test_it_is_density_that_finds_the_sample_articles(sample_pages, monkeypatch, plain_tags):
+    def share_right() -> float:
+        pages = ((re.sub(f"(</?)({plain_tags})>", r"\1div>", p), t) for _, p, t in sample_pages)
+        return sum(main_text(page) == text for page, text in pages) / len(sample_pages)
+
+    assert share_right() == 1
+    monkeypatch.setattr(html_extraction, "composite_density", lambda node, body: 1.0)
+    assert share_right() < 0.8
