@@ -14,6 +14,9 @@ from shelfwork.session import shuffle_partitions
 # A key with fewer rows than this is never worth spreading over several tasks.
 MIN_HOT_ROWS = 20_000
 
+# Up to this many keys are looked up by a filter, and more by a join.
+MAX_FILTER_KEYS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several frames that have the same columns."""
@@ -25,6 +28,19 @@ def of_known_products(frame: DataFrame, products: DataFrame) -> DataFrame:
     return frame.join(products.select("asin"), "asin", "left_semi")
 
 
+def looked_up(frame: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` holds one of ``keys``, which are a single column.
+
+    A few keys are fetched now and become a filter. That reaches the scan, so Parquet skips the row
+    groups and pages that hold none of them, and ``frame`` is neither shuffled nor read whole.
+    """
+    wanted = keys.toDF(column).dropna().distinct()
+    few = [row[0] for row in wanted.take(MAX_FILTER_KEYS + 1)]
+    if len(few) > MAX_FILTER_KEYS:
+        return frame.join(wanted, column, "left_semi").select(frame.columns)
+    return frame.where(F.col(column).isin(few))
+
+
 def with_keys_of(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Nulls are equal."""
     return _filter_by_keys(frame, other, key, "left_semi")

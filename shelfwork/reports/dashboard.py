@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.measures import mean_parts, pooled_mean
 from shelfwork.model import Catalog
-from shelfwork.operators.joins import of_known_products, union_all
+from shelfwork.operators.joins import looked_up, of_known_products, union_all
 from shelfwork.operators.ranking import top_k_per_group
-from shelfwork.storage.scratch import materialize
 
 Metric = Literal["helpful", "votes"]
 
@@ -117,15 +116,14 @@ def edges_to_better_sellers(edges: DataFrame, products: DataFrame) -> DataFrame:
 def better_selling_similar(edges: DataFrame, products: DataFrame, asin: str) -> DataFrame:
     """The products that one product lists as similar and that outsell it.
 
-    Its edges are saved first. Knowing their size, Spark broadcasts them if they are few, and the
-    products are scanned but never shuffled.
+    Both tables are filtered at their scans: the edges by the product, and the products by the codes
+    that it turns out to list.
     """
     is_it = F.col("asin") == asin
-    own_rank = products.where(is_it).select("asin", "sales_rank")
-    listed = materialize(edges.where(is_it).distinct().join(own_rank, "asin"))
-    targets = products.selectExpr("asin AS similar_asin", "sales_rank AS similar_rank")
-    better = listed.join(targets, "similar_asin").where("similar_rank < sales_rank")
-    return better.select("asin", "similar_asin")
+    own_rank = products.where(is_it).select("sales_rank").limit(1).scalar()
+    listed = looked_up(products, "asin", edges.where(is_it).select("similar_asin"))
+    better = listed.where(F.col("sales_rank") < own_rank)
+    return better.select(F.lit(asin).alias("asin"), F.col("asin").alias("similar_asin"))
 
 
 def daily_rating(reviews: DataFrame, products: DataFrame, asin: str) -> DataFrame:
@@ -185,11 +183,12 @@ def most_helpful_categories(catalog: Catalog, k: int = 5, metric: Metric = "help
 
 def reviews_by_group_and_customer(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each customer's number of reviews in each product group. Null is a value of both."""
-    return (
-        with_product_group(reviews, products)
-        .groupBy("product_group", "customer_id")
-        .agg(F.count("*").alias("review_count"))
-    )
+    return _review_counts(with_product_group(reviews, products))
+
+
+def _review_counts(product_reviews: DataFrame) -> DataFrame:
+    by_customer = product_reviews.groupBy("product_group", "customer_id")
+    return by_customer.agg(F.count("*").alias("review_count"))
 
 
 def most_active_customers(counts: DataFrame, k: int) -> DataFrame:
@@ -199,7 +198,12 @@ def most_active_customers(counts: DataFrame, k: int) -> DataFrame:
 
 def top_reviewers_by_group(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The customers with the most reviews in each product group."""
-    ranked = most_active_customers(reviews_by_group_and_customer(reviews, products), k)
+    return top_reviewers(with_product_group(reviews, products), k)
+
+
+def top_reviewers(product_reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Like ``top_reviewers_by_group``, for reviews that have their product's group already."""
+    ranked = most_active_customers(_review_counts(product_reviews), k)
     return ranked.sort(F.asc_nulls_last("product_group"), "rank").drop("rank")
 
 
@@ -208,19 +212,22 @@ def all_reports(
     asin: str,
     metric: Metric = "helpful",
     lengths: Mapping[str, int] | None = None,
+    product_reviews: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The eight reports by name. The first four describe the product ``asin``.
 
-    ``lengths`` overrides some of the ``LIST_LENGTHS``.
+    ``lengths`` overrides some of the ``LIST_LENGTHS``. A warehouse's ``product_reviews`` spare the
+    shuffle that joining the catalog's reviews to its products takes.
     """
     products, reviews, k = catalog.products, catalog.reviews, {**LIST_LENGTHS, **(lengths or {})}
+    if product_reviews is None:
+        product_reviews = with_product_group(reviews, products)
+    better_sellers = better_selling_similar(catalog.similar_products, products, asin)
     reports = _reports_by_metric(catalog, asin, metric, k) | {
-        "better_selling_similar": better_selling_similar(catalog.similar_products, products, asin),
+        "better_selling_similar": better_sellers.sort("similar_asin"),
         "daily_rating": daily_rating(reviews, products, asin),
         "top_sellers_by_group": top_sellers_by_group(products, k["top_sellers_by_group"]),
-        "top_reviewers_by_group": top_reviewers_by_group(
-            reviews, products, k["top_reviewers_by_group"]
-        ),
+        "top_reviewers_by_group": top_reviewers(product_reviews, k["top_reviewers_by_group"]),
     }
     return {name: reports[name] for name in _ITEM_AND_MEASURE}
 

@@ -137,8 +137,17 @@ def test_keys_are_made_distinct_before_they_filter_a_join(spark, odd_dir, like_a
 def test_one_products_edges_are_looked_up_without_shuffling_products(spark, sample_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
     tables = read_tables(spark, sample_dir, "similar_raw", "products")
-    plan = final_plan(better_selling_similar(*tables, EXAMPLE_PRODUCT))
-    assert "BroadcastHashJoin" in plan and "Exchange hash" not in plan
+    better = better_selling_similar(*tables, EXAMPLE_PRODUCT)
+    plan = final_plan(better)
+    assert re.search(r"PushedFilters: [^\]]*In\(asin", plan) and "Exchange hash" not in plan
+    assert all("products.parquet" in file for file in better.inputFiles())
+
+
+def test_a_product_with_very_many_edges_is_looked_up_by_a_join(spark):
+    products = spark.range(3000).selectExpr("string(id) AS asin", "int(id) AS sales_rank")
+    edges = products.selectExpr("'1000' AS asin", "asin AS similar_asin")
+    better = better_selling_similar(edges.union(edges), products, "1000")
+    assert_rows(better, [("1000", str(number)) for number in range(1000)])
 
 
 @pytest.mark.parametrize("members", [3, 6])
