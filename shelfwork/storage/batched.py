@@ -8,13 +8,16 @@ stopped anywhere and run again. Each table has one writer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.operators.joins import with_keys_of, without_keys_of
 from shelfwork.operators.ranking import last_per_key
-from shelfwork.storage.folders import NumberedFolders
+from shelfwork.session import shuffle_partitions
+from shelfwork.storage.folders import Folder, NumberedFolders
 
 # The batch number of the rows that a table starts from. Streams count their batches from 0.
 SEED_BATCH = -1
@@ -39,7 +42,7 @@ class AppendTable:
         if published and batch < published[-1]:
             raise ValueError(f"batch {batch} cannot follow batch {published[-1]}")
         with self._folders.publishing(batch) as draft:
-            rows.select(self.schema.names).write.parquet(draft)
+            self._write(rows.select(self.schema.names), draft)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_batch(*self.batches(before))
@@ -49,6 +52,48 @@ class AppendTable:
             return self.spark.sql("SELECT 0 LIMIT 0").to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folders.path, batches))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+
+class BucketedTable(AppendTable):
+    """A table whose batches are cut into hash buckets, so that a few keys need only a few files.
+
+    A batch of n rows has about √n / 32 buckets, which keeps both their number and their size in
+    bounds. It lies in a folder that is named after that number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, bucket_by: Sequence[str]):
+        super().__init__(spark, folder, schema)
+        self._bucket_by = list(bucket_by)
+
+    def read_buckets(self, batch: int | None, keys: DataFrame | None = None) -> DataFrame:
+        """A batch's rows. If ``keys`` has the bucketing columns, only those of their buckets."""
+        if batch is None:
+            return self.read_batch()
+        (name,) = Folder(self.spark, self._folders.path(batch)).names()
+        folder = Folder(self.spark, f"{self._folders.path(batch)}/{name}")
+        paths, buckets = [folder.path], int(name.removeprefix("buckets_"))
+        if buckets > 1 and keys is not None and set(self._bucket_by) <= set(keys.columns):
+            wanted = keys.select(self._bucket(buckets)).distinct().collect()
+            paths = [f"{folder.path}/bucket={row.bucket}" for row in wanted]
+            paths = [path for path in paths if Folder(self.spark, path).exists()]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        buckets = max(isqrt(rows.count()) // 32, 1)
+        if buckets == 1:
+            rows.write.parquet(f"{folder}/buckets_1")
+            return
+        tasks = max(buckets, shuffle_partitions(self.spark))
+        gathered = rows.select("*", self._bucket(buckets)).hint("rebalance", tasks, "bucket")
+        in_order = gathered.sortWithinPartitions("bucket", *self._bucket_by)
+        in_order.write.parquet(f"{folder}/buckets_{buckets}", partitionBy="bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).alias("bucket")
+
 
 class KeyedTable:
     """A table with one row per key, in which nulls are equal.
@@ -56,6 +101,8 @@ class KeyedTable:
     A batch writes only the rows it changes, and readers lay those over the last full snapshot.
     Every ``snapshot_every`` batches a new snapshot is written, which keeps reads cheap. Folders
     older than the latest two snapshots are never read again and can be expired.
+
+    Snapshots are cut into buckets by the key, or by the part of it that is given as ``bucket_by``.
     """
 
     def __init__(
@@ -65,8 +112,9 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         snapshot_every: int = 32,
+        bucket_by: Sequence[str] | None = None,
     ):
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
+        self._snapshots = BucketedTable(spark, f"{folder}/snapshots", schema, bucket_by or key)
         self._changes = AppendTable(
             spark, f"{folder}/changes", f"{schema}, removed boolean, batch bigint"
         )
@@ -106,14 +154,14 @@ class KeyedTable:
         """The rows as they are, or were before a batch.
 
         ``matching`` holds some or all key columns and restricts the result to those values. It
-        is applied at the scans, so a small batch never shuffles the table.
+        is applied at the scans, so a small batch reads only its own buckets and shuffles none.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else with_keys_of(rows, matching, matching.columns)
 
         snapshot, change_sets = self._layers(before)
-        rows = wanted(self._snapshots.read_batch(*snapshot))
+        rows = wanted(self._snapshots.read_buckets(max(snapshot, default=None), matching))
         if not change_sets:
             return rows
         changes = self._changes.read_batch(*change_sets)

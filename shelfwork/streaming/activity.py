@@ -83,6 +83,7 @@ class ReviewSessions(StreamJob):
             "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
             " n_events bigint, n_products bigint",
             ["customer_id", "session_start"],
+            bucket_by=["customer_id"],
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:

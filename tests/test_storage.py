@@ -10,6 +10,7 @@ import pytest
 
 from shelfwork.concurrency import run_together
 from shelfwork.storage.batched import AppendTable, KeyedTable
+from shelfwork.storage.merging import merge_sums
 from shelfwork.storage.scratch import materialize, scratch_scope, tidies_scratch
 from tests.comparison import assert_rows
 from tests.tables import frame
@@ -85,3 +86,16 @@ def test_a_table_that_has_begun_is_not_seeded_again(spark, tmp_path):
     table.seed(frame(spark, SCHEMA, [("b", 2)]))
     assert_rows(table.read(), [("a", 1)])
     assert table.next_batch() == 41
+
+
+def test_a_small_batch_reads_only_its_buckets_of_a_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], snapshot_every=2)
+    table.seed(spark.range(70_000).selectExpr("nullif(id, 0) AS key", "1L AS n"))
+    assert len(files_of(table.read())) == 8
+    for batch in range(2):
+        merge_sums(table, batch, frame(spark, "key int, n bigint", [(None, 1), (7, 2)]), count="n")
+    found = table.read(matching=frame(spark, "key int", [(None,), (7,), (-1,)]))
+    assert_rows(found, [(None, 3), (7, 5)])
+    assert 1 <= len(files_of(found)) <= 3
+    assert_rows(table.read(matching=frame(spark, "key int", [])), [])
+    assert_rows(table.read().selectExpr("count(*)", "sum(n)"), [(70_000, 70_006)])
