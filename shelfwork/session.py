@@ -34,3 +34,9 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session gives to one task at most."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))

@@ -23,6 +23,8 @@ from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.operators.running import number_rows
 from shelfwork.quality.constraints import require_none
+from shelfwork.session import split_bytes
+from shelfwork.sources.csv_records import data_records, has_odd_quotes, typed_records
 from shelfwork.sources.text_files import folder_name, is_part_file, scan_text
 from shelfwork.storage.datasets import write_datasets
 from shelfwork.storage.folders import NumberedFolders
@@ -51,7 +53,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A table from trusted CSV files. A line that does not parse fails the read."""
+    """A table from trusted CSV files. A record that does not parse fails the read.
+
+    A large file is read by many tasks, even if its fields hold line breaks.
+    """
     return _read_typed(spark, path, table.schema)
 
 
@@ -73,7 +78,17 @@ def publish_csv(
 
 
 def _read_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
+    """Spark's reader either splits a file or allows line breaks within fields, but never both."""
+
+    def parsed(files: Column, multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_DIALECT)
+        return reader.csv(path, multiLine=multi_line, mode="FAILFAST").where(files)
+
+    is_large = F.col("_metadata.file_size") > split_bytes(spark)
+    small_files, lines = parsed(~is_large, True), scan_text(spark.read, path, among=is_large)
+    if lines.where(has_odd_quotes("value")).isEmpty():
+        return small_files.union(parsed(is_large, False))
+    return small_files.union(typed_records(data_records(lines), small_files.schema))
 
 
 def export_catalog(catalog: Catalog, folder: str, **datasets: DataFrame) -> str:

@@ -8,15 +8,19 @@ from pyspark.sql.streaming import DataStreamReader
 
 
 def scan_text(
-    reader: DataFrameReader | DataStreamReader, path: str | list[str], names: str | None = None
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    names: str | None = None,
+    among: Column | None = None,
 ) -> DataFrame:
     """The undecoded lines of the files under ``path``, or of those that match the glob ``names``.
 
     Columns: ``path``, ``file`` (its last part), ``split_start`` (the byte at which the piece that
-    one task reads begins) and ``value``. Compressed files are unpacked.
+    one task reads begins) and ``value``. Compressed files are unpacked. ``among`` is a condition
+    on ``_metadata`` that chooses files.
     """
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-    return lines.select(
+    return (lines if among is None else lines.where(among)).select(
         F.col("_metadata.file_path").alias("path"),
         unescape(F.col("_metadata.file_name")).alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
