@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.graph import co_reviews, groups, hierarchy, neighborhoods, paths
+from shelfwork.graph import co_reviews, editions, groups, hierarchy, neighborhoods, paths
 from shelfwork.graph.edges import edges_to_products, missing_targets, proper_edges
 from shelfwork.graph.numbered import ProductGraph, product_graph
 from shelfwork.graph.pagerank import pagerank
@@ -93,5 +93,13 @@ def held_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_reviews.review_rings(read_table(spark, data_dir, "held_reviews"))
 
 
+def group_product_editions(
+    spark: SparkSession, data_dir: str, min_similarity: float = editions.MIN_SIMILARITY
+) -> DataFrame:
+    """The work that each product is an edition of, with the reviews of all its editions pooled."""
+    products, reviews = read_tables(spark, data_dir, "products", "reviews")
+    return editions.pooled_reviews(editions.product_works(products, min_similarity), reviews)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> ProductGraph:
     return product_graph(*read_tables(spark, data_dir, "similar_raw", "products"))
