@@ -10,8 +10,11 @@ from importlib import import_module
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.dump.categories import distinct_paths
+from shelfwork.dump.records import parse_dump
 from shelfwork.model import EXAMPLE_PRODUCT
 from shelfwork.plans import catalog_loads, csv_loads, dump_loads, publishing, recrawls
+from shelfwork.plans.category_migration import migrate_categories
 from shelfwork.quality.constraints import require_none
 from shelfwork.reports.dashboard import LIST_LENGTHS
 from shelfwork.session import build_session
@@ -19,6 +22,7 @@ from shelfwork.sources.csv_files import read_export_files
 from shelfwork.sources.dump_files import read_dump_files, stream_dump_files
 from shelfwork.sources.feeds import stream_feed
 from shelfwork.sources.tables import read_catalog, read_table
+from shelfwork.storage.snapshots import Snapshot
 from shelfwork.storage.warehouse import Warehouse
 from shelfwork.streaming.activity import ReviewSessions, TrendingProducts
 from shelfwork.streaming.products import NewestDumpRecords, ProductUpserts
@@ -47,6 +51,7 @@ _OPTIONS = {
     "metric": {"choices": ("helpful", "votes"), "default": "helpful", "help": "of helpfulness"},
     "export": {"help": "which of the loaded CSV exports is meant"},
     "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of the saved reports"},
+    "version": {"type": int, "help": "an earlier version to read instead of the served one"},
     "top": {"type": int, "help": "the length of every ranking"},
     "allow-empty": {"action": "store_true", "help": "let a load without products replace others"},
 }
@@ -84,6 +89,13 @@ def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return statuses
 
 
+def _append_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a later delivery of CSV exports to the rows that are loaded."""
+    statuses = csv_loads.append_delivery(read_export_files(spark, args.input), args.warehouse)
+    require_none(statuses.where("status = 'failed'"), "some exports stopped at a faulty table")
+    return statuses
+
+
 def _load_mapped(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one export from CSV files of any name, quarantining its bad lines."""
     pairs = (entry.rpartition("=") for entry in args.files)
@@ -103,29 +115,56 @@ def _load_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge newer dump files into a warehouse."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    if warehouse.scope:
-        raise ValueError(f"{args.warehouse} holds CSV exports; dumps merge only into one catalog")
-    stored = recrawls.staged_catalog(warehouse)
-    actions = recrawls.merge_dump(read_dump_files(spark, args.input), stored, warehouse)
+    actions = recrawls.merge_dump(read_dump_files(spark, args.input), warehouse)
     return actions.groupBy("action").count()
 
 
+def _migrate_categories(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give a warehouse's categories the ids, titles and parents of newer dump files."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    if warehouse.scope:
+        raise ValueError(f"{args.warehouse} holds CSV exports, each with a tree of its own")
+    dump = parse_dump(read_dump_files(spark, args.input), reviews=False).well_formed()
+    return migrate_categories(distinct_paths(dump), warehouse.catalog(), warehouse).row_counts()
+
+
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """List a warehouse's finished versions, and say which is served."""
+    history = Warehouse(spark, args.warehouse).history()
+    for version in sorted(set(history)):
+        print(f"{version} (served)" if version == history[-1] else version)
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Serve an earlier version of a warehouse again, without rewriting its tables."""
+    return Warehouse(spark, args.warehouse).roll_back(args.version).row_counts()
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> Mapping[str, DataFrame]:
     """Save and show the eight reports."""
-    warehouse = Warehouse.open(spark, args.warehouse)
-    catalog = warehouse.catalog(args.export) if args.export else warehouse.catalog()
+    version = _chosen_version(Warehouse.open(spark, args.warehouse), args)
+    source = version.catalog(args.export) if args.export else version
     lengths = dict.fromkeys(LIST_LENGTHS, args.top) if args.top else None
     return publishing.save_dashboard(
-        catalog, args.product, args.output, args.metric, lengths, args.format
+        source, args.product, args.output, args.metric, lengths, args.format
     )
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over a warehouse's tables and views."""
-    spark.catalog.setCurrentDatabase(Warehouse.open(spark, args.warehouse).database)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    database = warehouse.database
+    if args.version is not None:
+        database += f"_v{args.version}"
+        warehouse.snapshot(args.version).serve_as(database)
+    spark.catalog.setCurrentDatabase(database)
     return spark.sql(args.statement)
 
 
+def _chosen_version(warehouse: Warehouse, args: Namespace) -> Snapshot:
+    return warehouse.served() if args.version is None else warehouse.snapshot(args.version)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query over a data folder."""
     result = named_queries()[args.name](spark, args.data)
@@ -162,13 +201,17 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, "input", "warehouse", "on-error", "allow-empty")
     command("to-csv", _to_csv, "input", "output")
     command("load-csv", _load_csv, "input", "warehouse", "on-error")
+    command("append-csv", _append_csv, "input", "warehouse")
     mapped = command("load-mapped", _load_mapped, "input", "warehouse", "export")
     mapped.add_argument("files", nargs="+", metavar="file=table")
     command("load-tables", _load_tables, "data", "warehouse")
     command("merge", _merge, "input", "warehouse")
-    report_options = ("product", "metric", "export", "format", "top")
+    command("migrate-categories", _migrate_categories, "input", "warehouse")
+    command("versions", _versions, "warehouse")
+    command("roll-back", _roll_back, "warehouse").add_argument("version", type=int)
+    report_options = ("product", "metric", "export", "format", "top", "version")
     command("dashboard", _dashboard, "warehouse", "output", *report_options)
-    command("sql", _sql, "warehouse").add_argument("statement")
+    command("sql", _sql, "warehouse", "version").add_argument("statement")
 
     queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in named_queries().items():

@@ -20,6 +20,11 @@ def with_known_edges(catalog: Catalog) -> Catalog:
     return replace(catalog, similar_products=consistent_rows(catalog, SIMILAR_PRODUCTS))
 
 
+def consistent_catalog(catalog: Catalog) -> Catalog:
+    """The ``consistent_rows`` of all six tables."""
+    return Catalog(**{name: consistent_rows(catalog, table) for name, table in TABLES.items()})
+
+
 def consistent_rows(catalog: Catalog, table: Table) -> DataFrame:
     """The table's rows without those that point to a missing parent. Nulls point nowhere."""
     if table == SIMILAR_PRODUCTS:
@@ -45,8 +50,8 @@ def load_edges(similar_raw: DataFrame, products: DataFrame, warehouse: Warehouse
         "IF(known, copies - 1, copies) AS copies",
         "IF(known, 'repeated_key', 'unknown_source') AS reason",
     )
-    warehouse.replace({SIMILAR_PRODUCTS: staged.where("known")}, quarantined_edges=rejected)
-    return warehouse.table(SIMILAR_PRODUCTS.name)
+    edges = {SIMILAR_PRODUCTS: staged.where("known")}
+    return warehouse.replace(edges, quarantined_edges=rejected).table(SIMILAR_PRODUCTS.name)
 
 
 def resume_load(source: Catalog, warehouse: Warehouse) -> list[str]:
@@ -70,17 +75,17 @@ def resume_load(source: Catalog, warehouse: Warehouse) -> list[str]:
 
 def finished_tables(warehouse: Warehouse) -> dict[str, int]:
     """The tables that ``resume_load`` has finished, each with the run that wrote it."""
-    if warehouse.latest_load("finished_tables") is None:
+    served = warehouse.served()
+    if not served.has("finished_tables"):
         return {}
-    return warehouse.dataset("finished_tables").first().asDict()
+    return served.dataset("finished_tables").first().asDict()
 
 
 def load_report(source: Catalog, warehouse: Warehouse) -> DataFrame:
     """Per table: the rows it has, the source rows left out, and the run that wrote it, if any."""
-    warehouse.register()
-    runs = finished_tables(warehouse)
+    served, runs = warehouse.register(), finished_tables(warehouse)
     return union_all(
-        warehouse.table(name)
+        served.dataset(name)
         .selectExpr("true AS written")
         .union(source[table].selectExpr("false"))
         .selectExpr(

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from shelfwork.storage.scratch import discard_all_but, materialize, tidies_scratch
 
 
+def crawled_categories(paths: DataFrame) -> DataFrame:
+    """Each category of ``distinct_paths``, with the title and ``parent`` of its first mention."""
+    mention = "struct(node.title, get(nodes, i - 1).category_id AS parent)"
+    return (
+        paths.select("*", F.posexplode("nodes").alias("i", "node"))
+        .groupBy("node.category_id")
+        .agg(F.expr(f"min_by({mention}, struct(first_seen, i))").alias("first"))
+        .select("category_id", "first.*")
+    )
+
+
 @tidies_scratch
 def match_categories(paths: DataFrame, categories: DataFrame, closure: DataFrame) -> DataFrame:
     """Each category of a dump's ``distinct_paths``, with its ``stored_id`` and ``matched_by``.
@@ -16,14 +27,7 @@ def match_categories(paths: DataFrame, categories: DataFrame, closure: DataFrame
     side; then, level by level, by an equal title under a paired ``parent``, if that leaves neither
     a choice. The rest is matched by ``none``. No stored category is used twice.
     """
-    mention = "struct(node.title, get(nodes, i - 1).category_id AS parent)"
-    first = f"min_by({mention}, struct(first_seen, i))"
-    crawled = materialize(
-        paths.select("*", F.posexplode("nodes").alias("i", "node"))
-        .groupBy("node.category_id")
-        .agg(F.expr(first).alias("first"))
-        .select("category_id", "first.*")
-    )
+    crawled = materialize(crawled_categories(paths))
     stored = categories.selectExpr("category_id AS stored_id", "title")
     parents = closure.where("depth = 1").selectExpr(
         "descendant_id AS stored_id", "ancestor_id AS stored_parent"

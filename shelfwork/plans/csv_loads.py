@@ -1,12 +1,14 @@
 """Loading unchecked CSV exports. Keys and foreign keys hold within an export.
 
 All exports are checked and loaded together, each under its ``export_name``, so neither their
-number nor the size of one of them changes the number of Spark jobs.
+number nor the size of one of them changes the number of Spark jobs. Every table is partitioned by
+export, and a load leaves the exports that it does not bring exactly as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwork.concurrency import map_together
 from shelfwork.functions.values import to_field
 from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, TABLES, Table
-from shelfwork.operators.joins import union_all
+from shelfwork.operators.joins import union_all, with_keys_of
 from shelfwork.operators.repeats import flag_repeats
 from shelfwork.sources.csv_files import (
     CSV_FILE,
@@ -27,6 +29,7 @@ from shelfwork.sources.csv_files import (
 )
 from shelfwork.storage.folders import Folder
 from shelfwork.storage.scratch import materialize, tidies_scratch
+from shelfwork.storage.snapshots import Snapshot
 from shelfwork.storage.warehouse import Warehouse
 
 _EXPORT = ("export_name",)
@@ -58,35 +61,39 @@ def import_table(csv_lines: DataFrame, table: Table, target: str) -> DataFrame:
     Lines that do not parse are kept with their text, in the dataset ``quarantined_lines``.
     """
     own_lines = csv_lines.where(F.col("table_name") == table.name)
-    lines = materialize(typed_lines(data_lines(own_lines), table))
+    headers = file_headers(own_lines)
+    lines = materialize(typed_lines(data_lines(own_lines, headers), table))
     rows = lines.where("fault IS NULL")
     rejected = lines.where("fault IS NOT NULL").selectExpr(*_LINE, "fault AS outcome")
     warehouse = Warehouse(lines.sparkSession, target, scope=_EXPORT)
-    warehouse.replace({table: rows}, quarantined_lines=rejected)
+    warehouse.update(warehouse.served(), {table: rows}, headers, quarantined_lines=rejected)
     others = [column for column in table.columns if column not in table.key]
     return rows.select("line_id", *_EXPORT, *table.key, *others)
 
 
-def judge_lines(csv_lines: DataFrame) -> dict[Table, DataFrame]:
-    """Give every data line the first ``outcome`` that applies to it, parents before children.
+def judge_lines(lines: DataFrame) -> dict[Table, DataFrame]:
+    """Give each of the ``data_lines`` the first ``outcome`` that applies, parents before children.
 
     ``bad_shape`` and ``bad_value``: it does not parse. ``pruned``: it is an edge to no loaded
     product. ``null_key``. ``orphan``: it points to a row that is not loaded. ``repeated_key``:
     an earlier line with its key is loaded. Otherwise it is ``loaded``.
     """
-    lines = data_lines(csv_lines)
-    spark = lines.sparkSession
+    lines, spark = materialize(lines, partition_by="table_name"), lines.sparkSession
     parents = map_together(spark, lambda table: _judge(lines, table, {}), PARENT_TABLES)
     return parents | map_together(spark, lambda table: _judge(lines, table, parents), CHILD_TABLES)
 
 
+@tidies_scratch
 def load_with_quarantine(csv_lines: DataFrame, target: str) -> DataFrame:
-    """Load every sound row, quarantine all other lines, and count the outcomes of each file."""
-    judged = judge_lines(csv_lines)
+    """Replace each export by its sound rows, quarantine its other lines, and count the outcomes."""
+    headers = file_headers(csv_lines)
+    judged = judge_lines(data_lines(csv_lines, headers))
     outcomes = _outcomes(judged)
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
-    warehouse.replace(
+    warehouse.update(
+        warehouse.served(),
         {table: _loaded(lines) for table, lines in judged.items()},
+        outdated=headers,
         quarantined_lines=outcomes.where("outcome != 'loaded'"),
     )
     return outcomes.groupBy(*CSV_FILE, "outcome").agg(
@@ -98,29 +105,41 @@ def load_with_quarantine(csv_lines: DataFrame, target: str) -> DataFrame:
 def load_until_failure(csv_lines: DataFrame, target: str) -> DataFrame:
     """Load each export's tables in order, each whole or not at all, up to the first that fails.
 
-    Returns each table's status (loaded, failed or skipped), lines read and rows stored. The lines
-    are split once. One aggregation then judges all files, since up to an export's first failure
-    every row of its parent tables is loaded, and nothing after it is.
+    An export that is stored already is replaced, but a load that fails takes nothing away from it:
+    it keeps its last good load in all six tables. Returns each table's lines read, rows stored and
+    status, which is loaded, failed, skipped, or rolled_back if it was sound but was not stored.
     """
-    headers = file_headers(csv_lines)
-    lines = materialize(data_lines(csv_lines, headers).drop("line"), partition_by="table_name")
-    typed = {table: typed_lines(lines, table) for table in TABLES.values()}
-    parents = {
-        table: typed[table].select(*_EXPORT, *table.key).distinct() for table in PARENT_TABLES
-    }
-    checked = {table: _with_rejection(rows, table, parents) for table, rows in typed.items()}
-    files = materialize(_file_statuses(headers, checked))
+    warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
+    stored = warehouse.served()
+    delivery = _checked_delivery(csv_lines, file_headers(csv_lines))
+    files = replaced = delivery.files
+    if stored.version:
+        files = materialize(_with_rollbacks(files, stored.within(files)))
+        replaced = files.where("NOT is_kept")
+    loaded = warehouse.update(
+        stored,
+        delivery.rows_of(files),
+        outdated=replaced,
+        failed_tables=replaced.where("status = 'failed'").select(*CSV_FILE),
+    )
+    return _with_row_counts(files.drop("is_kept"), rows_loaded=loaded.added())
 
-    def accepted(table: Table) -> DataFrame:
-        exports = files.where(f"table_name = '{table.name}' AND status = 'loaded'")
-        is_pruned = table == SIMILAR_PRODUCTS
-        rows = checked[table].where("rejection IS NULL") if is_pruned else typed[table]
-        return rows.join(exports, "export_name", "left_semi")
 
+@tidies_scratch
+def append_delivery(csv_lines: DataFrame, target: str) -> DataFrame:
+    """Add a later delivery to each export's tables, by the rules of ``load_until_failure``.
+
+    The export's stored rows count too. They serve as parents and as targets of edges, and a line
+    that repeats a stored key fails its table, so a file that is delivered twice is added once. No
+    stored row is changed or rewritten. Returns for each table of the delivered exports its status,
+    its lines read, the rows added, and the rows that it has now.
+    """
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
-    warehouse.replace({table: accepted(table) for table in typed})
-    stored = warehouse.row_counts().withColumnRenamed("row_count", "rows_loaded")
-    return files.join(stored, list(CSV_FILE), "left").fillna(0)
+    stored, headers = warehouse.served(), file_headers(csv_lines)
+    delivery = _checked_delivery(csv_lines, headers, stored.within(headers))
+    loaded = warehouse.update(stored, delivery.rows_of(delivery.files))
+    counted = {"rows_added": loaded.added(), "rows_stored": loaded.within(headers)}
+    return _with_row_counts(delivery.files, **counted)
 
 
 @tidies_scratch
@@ -136,8 +155,7 @@ def load_mapped_files(
     is_complete = bool(mapping) and mapping.keys() <= set(delivered)
     if is_complete:
         load_with_quarantine(read_mapped_files(spark, folder, mapping), target)
-    warehouse = Warehouse(spark, target, scope=_EXPORT)
-    warehouse.register()
+    served = Warehouse(spark, target, scope=_EXPORT).register()
 
     arrivals = [(name, True) for name in delivered]
     arrived = spark.createDataFrame(arrivals, "file_name string, came boolean")
@@ -148,7 +166,7 @@ def load_mapped_files(
     )
     return materialize(
         mapping_table(spark, mapping)
-        .join(warehouse.row_counts(), list(CSV_FILE), "left")
+        .join(served.row_counts(), list(CSV_FILE), "left")
         .fillna(0)
         .join(arrived, "file_name", "full")
         .select("file_name", status.alias("status"), *CSV_FILE, F.expr("row_count AS rows_served"))
@@ -195,20 +213,80 @@ def _outcomes(judged: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(lines.select(*_LINE, "outcome") for lines in judged.values())
 
 
-def _file_statuses(headers: DataFrame, checked: Mapping[Table, DataFrame]) -> DataFrame:
+@dataclass(frozen=True)
+class _Delivery:
+    """The ``files`` of some exports with their status, and the ``rows`` that each table offers."""
+
+    files: DataFrame
+    rows: Mapping[Table, DataFrame]
+
+    def rows_of(self, files: DataFrame) -> dict[Table, DataFrame]:
+        """The rows of those of ``files`` that are to be loaded."""
+        loaded = files.where("status = 'loaded'")
+        return {
+            table: rows.join(loaded.where(f"table_name = '{table.name}'"), *_EXPORT, "left_semi")
+            for table, rows in self.rows.items()
+        }
+
+
+def _checked_delivery(
+    csv_lines: DataFrame, headers: DataFrame, stored: Snapshot | None = None
+) -> _Delivery:
+    """Judge whole files, on their own or as an addition to the ``stored`` rows.
+
+    The lines are split once. One aggregation then judges all files, since up to an export's first
+    failure every row of its parent tables is loaded, and nothing after it is.
+    """
+    lines = materialize(data_lines(csv_lines, headers).drop("line"), partition_by="table_name")
+    typed = {table: typed_lines(lines, table) for table in TABLES.values()}
+    parents = {table: typed[table].select(*_EXPORT, *table.key) for table in PARENT_TABLES}
+    clashes = []
+    if stored and stored.version:
+        parents = {
+            parent: keys.union(_stored_keys(stored, parent, _references(typed, parent)))
+            for parent, keys in parents.items()
+        }
+        clashes = [
+            _stored_keys(stored, table, rows).selectExpr(
+                *_EXPORT, f"'{table.name}' AS table_name", "0 AS lines", "true AS fails"
+            )
+            for table, rows in typed.items()
+        ]
+    parents = {parent: keys.distinct() for parent, keys in parents.items()}
+    checked = {table: _with_rejection(rows, table, parents) for table, rows in typed.items()}
+    findings = union_all([*(_key_findings(*both) for both in checked.items()), *clashes])
+    edges = checked[SIMILAR_PRODUCTS].where("rejection IS NULL")
+    files = materialize(_file_statuses(headers, findings))
+    return _Delivery(files, typed | {SIMILAR_PRODUCTS: edges})
+
+
+def _references(typed: Mapping[Table, DataFrame], parent: Table) -> DataFrame:
+    """The keys of ``parent`` that the lines point to."""
+    return union_all(
+        rows.selectExpr(*_EXPORT, f"{column} AS {parent.key[0]}")
+        for table, rows in typed.items()
+        for column, target in table.foreign_keys
+        if target == parent
+    )
+
+
+def _stored_keys(stored: Snapshot, table: Table, wanted: DataFrame) -> DataFrame:
+    """Those of the wanted keys that are stored. For a small delivery, no stored row is shuffled."""
+    key = [*_EXPORT, *table.key]
+    return with_keys_of(stored.dataset(table.name).select(key), wanted, key)
+
+
+def _key_findings(table: Table, checked: DataFrame) -> DataFrame:
     """A file fails on any rejected line but a pruned edge, and on a key in two sound lines."""
+    fails = "bool_or(rejection != 'pruned') OR count_if(rejection IS NULL) > 1 AS fails"
+    by_key = checked.groupBy(*CSV_FILE, *table.key)
+    return by_key.agg(F.count("*").alias("lines"), F.expr(fails)).drop(*table.key)
+
+
+def _file_statuses(headers: DataFrame, findings: DataFrame) -> DataFrame:
     load_order = F.posexplode(F.lit(list(TABLES))).alias("step", "table_name")
     files = headers.select("export_name").distinct().select("export_name", load_order)
-    keys = union_all(
-        rows.groupBy(*CSV_FILE, *table.key)
-        .agg(
-            F.count("*").alias("lines"),
-            F.expr("bool_or(rejection != 'pruned') OR count_if(rejection IS NULL) > 1 AS fails"),
-        )
-        .select(*CSV_FILE, "lines", "fails")
-        for table, rows in checked.items()
-    )
-    totals = keys.groupBy(*CSV_FILE).agg(
+    totals = findings.groupBy(*CSV_FILE).agg(
         F.sum("lines").alias("lines_read"), F.bool_or("fails").alias("fails")
     )
     failing_step = F.min(F.expr("IF(fails, step, NULL)")).over(Window.partitionBy("export_name"))
@@ -222,3 +300,33 @@ def _file_statuses(headers: DataFrame, checked: Mapping[Table, DataFrame]) -> Da
             "coalesce(lines_read, 0) AS lines_read",
         )
     )
+
+
+def _with_rollbacks(files: DataFrame, stored: Snapshot) -> DataFrame:
+    """Add ``is_kept``: whether a file's export stays as it is stored, because its load fails.
+
+    Only what an earlier failure left may give way, and only to a load that gets at least as far.
+    """
+    known = files.join(stored.row_counts(), list(CSV_FILE), "left")
+    failed_before = F.lit(False)
+    if stored.has("failed_tables"):
+        marks = stored.dataset("failed_tables").withColumn("failed_before", F.lit(True))
+        known = known.join(marks, list(CSV_FILE), "left")
+        failed_before = F.isnotnull("failed_before")
+
+    def anywhere(condition: Column) -> Column:
+        return F.bool_or(condition).over(Window.partitionBy(*_EXPORT))
+
+    has_rows, is_missed = F.isnotnull("row_count"), F.col("status") != "loaded"
+    has_good_load = anywhere(has_rows) & ~anywhere(failed_before)
+    is_kept = anywhere(has_rows & is_missed) | (has_good_load & anywhere(is_missed))
+    status = "IF(is_kept AND status = 'loaded', 'rolled_back', status) AS status"
+    judged = known.withColumn("is_kept", is_kept)
+    return judged.selectExpr(*CSV_FILE, status, "lines_read", "is_kept")
+
+
+def _with_row_counts(files: DataFrame, **counted: Snapshot) -> DataFrame:
+    for column, rows in counted.items():
+        counts = rows.row_counts().withColumnRenamed("row_count", column)
+        files = files.join(counts, list(CSV_FILE), "left")
+    return files.fillna(0)

@@ -3,28 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.concurrency import map_together
+from shelfwork.concurrency import run_together
 from shelfwork.dump import categories, extraction
 from shelfwork.dump.framing import RECORD
 from shelfwork.dump.records import Dump, parse_dump
 from shelfwork.graph.edges import edges_to_products
 from shelfwork.model import PRODUCT_CATEGORIES, REVIEWS, SIMILAR_PRODUCTS, Catalog
 from shelfwork.operators.repeats import count_copies, flag_repeats
-from shelfwork.quality.constraints import IntegrityError, constraint_violations, require_none
+from shelfwork.operators.totals import total
+from shelfwork.quality.constraints import IntegrityError, broken_keys, require_none
 from shelfwork.sources.csv_files import export_catalog
 from shelfwork.sources.dump_files import read_dump_files
+from shelfwork.storage.layout import LISTED_EDGES
 from shelfwork.storage.scratch import materialize, scratch_scope
+from shelfwork.storage.snapshots import Snapshot
 from shelfwork.storage.warehouse import Warehouse
 
 OnError = Literal["fail", "quarantine"]
 
 
+@dataclass(frozen=True)
+class DumpLoad:
+    """All that a dump brings to a warehouse. ``n_rows`` counts its products and reviews."""
+
+    catalog: Catalog
+    n_rows: int
+    listed_edges: DataFrame
+    quarantine: dict[str, DataFrame]
+
+    def publish(self, warehouse: Warehouse) -> Snapshot:
+        """Write the rows out of sight, check them, and only then serve them."""
+        datasets = {LISTED_EDGES: self.listed_edges, **self.quarantine}
+        return warehouse.load(self.catalog, _check_keys, self.n_rows, **datasets)
+
+
 @scratch_scope()
 def ingest(
     spark: SparkSession,
@@ -46,26 +65,43 @@ def ingest(
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
-    dump, rejected_records = split_records(parse_dump(read_dump_files(spark, path)))
-    listed = dump_catalog(dump)
-    catalog = _with_single_links_and_edges(listed)
-    quarantine = {
-        "quarantined_records": rejected_records,
-        "quarantined_links": _further_copies(catalog.product_categories),
-        "quarantined_edges": _further_copies(catalog.similar_products),
-    }
+    load = prepare_load(read_dump_files(spark, path))
     if on_error == "fail":
-        for bad_rows in quarantine.values():
+        for bad_rows in load.quarantine.values():
             require_none(bad_rows, "the dump has rows that cannot be loaded")
-        if not allow_empty and catalog.products.isEmpty():
+        if not allow_empty and not load.n_rows:
             raise IntegrityError(f"there are no records at {path}")
-
     warehouse = Warehouse(spark, target, database, allow_empty=allow_empty)
-    similar_raw = listed.similar_products.select(SIMILAR_PRODUCTS.columns)
-    warehouse.load(catalog, _check_constraints, similar_raw=similar_raw, **quarantine)
+    load.publish(warehouse)
     return warehouse
 
 
+def prepare_load(lines: DataFrame) -> DumpLoad:
+    """Parse the lines of a dump into the rows that ``ingest`` loads and those that it sets aside.
+
+    Reviews are most of a dump and are computed only once, as they are written: how many there are
+    is known from the records. Links and edges are saved, as the quarantine reads them too.
+    """
+    dump, rejected_records = split_records(parse_dump(lines))
+    listed_edges = extraction.listed_edges(dump.records).select(SIMILAR_PRODUCTS.columns)
+    counted_edges = count_copies(listed_edges, SIMILAR_PRODUCTS.key)
+    paths, links, edges, n_rows = run_together(
+        lines.sparkSession,
+        partial(materialize, categories.distinct_paths(dump)),
+        partial(materialize, count_copies(categories.category_links(dump), PRODUCT_CATEGORIES.key)),
+        partial(materialize, edges_to_products(counted_edges, dump.records)),
+        partial(total, dump.records, "count(*) + ifnull(sum(downloaded), 0)"),
+    )
+    listed = _listed_catalog(dump, paths)
+    catalog = replace(listed, product_categories=links, similar_products=edges)
+    quarantine = {
+        "quarantined_records": rejected_records,
+        "quarantined_links": _further_copies(links),
+        "quarantined_edges": _further_copies(edges),
+    }
+    return DumpLoad(catalog, n_rows, listed_edges, quarantine)
+
+
 @scratch_scope()
 def convert_to_csv(spark: SparkSession, path: str, folder: str) -> str:
     """Publish the dump at ``path`` as a new CSV export under ``folder``; return its path.
@@ -96,6 +132,12 @@ def split_records(dump: Dump) -> tuple[Dump, DataFrame]:
 def dump_catalog(dump: Dump, scope: Sequence[str] = (), first_review_id: int = 0) -> Catalog:
     """The rows that the records spell out, with repeats and with edges to unknown products."""
     paths = materialize(categories.distinct_paths(dump, scope))
+    return _listed_catalog(dump, paths, scope, first_review_id)
+
+
+def _listed_catalog(
+    dump: Dump, paths: DataFrame, scope: Sequence[str] = (), first_review_id: int = 0
+) -> Catalog:
     return Catalog(
         products=extraction.product_rows(dump.records),
         categories=categories.first_named_categories(paths, scope),
@@ -106,23 +148,8 @@ def dump_catalog(dump: Dump, scope: Sequence[str] = (), first_review_id: int = 0
     )
 
 
-def _check_constraints(catalog: Catalog) -> None:
-    violations = constraint_violations(catalog, numbered=[REVIEWS])
-    require_none(violations, "the dump breaks the catalog's constraints")
-
-
-def _with_single_links_and_edges(listed: Catalog) -> Catalog:
-    """Each link, and each edge to a product, once with its number of ``copies``.
-
-    They are saved, as they are read both for the quarantine and to be written.
-    """
-    edges = count_copies(listed.similar_products, SIMILAR_PRODUCTS.key)
-    tables = {
-        "product_categories": count_copies(listed.product_categories, PRODUCT_CATEGORIES.key),
-        "similar_products": edges_to_products(edges, listed.products),
-    }
-    saved = map_together(edges.sparkSession, lambda name: materialize(tables[name]), tables)
-    return replace(listed, **saved)
+def _check_keys(written: Catalog) -> None:
+    require_none(broken_keys(written, numbered=[REVIEWS]), "the dump breaks the catalog's keys")
 
 
 def _further_copies(counted: DataFrame) -> DataFrame:

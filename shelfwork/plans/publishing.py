@@ -13,9 +13,11 @@ from shelfwork.plans.csv_loads import load_with_quarantine
 from shelfwork.plans.dump_loads import OnError, ingest
 from shelfwork.reports.by_export import reports_by_export
 from shelfwork.reports.dashboard import Metric, all_reports
+from shelfwork.reports.views import VIEWS
 from shelfwork.sources.csv_files import publish_csv
 from shelfwork.storage.datasets import publish_datasets
 from shelfwork.storage.scratch import scratch_scope
+from shelfwork.storage.snapshots import CATALOG_VERSION, PRODUCT_REVIEWS, Snapshot
 from shelfwork.storage.warehouse import Warehouse
 
 _PRODUCTS_WITH_VIEWS = """
@@ -56,8 +58,18 @@ def group_summaries(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.sql(_GROUP_SUMMARIES.format(database=warehouse.database))
 
 
+def relation_sizes(spark: SparkSession, database: str) -> DataFrame:
+    """The rows of each table and summary view as a SQL reader finds them, with their version."""
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM {database}.{name}"
+        for name in [*TABLES, *(view.name for view in VIEWS)]
+    )
+    version = f"(SELECT version FROM {database}.{CATALOG_VERSION}) AS version"
+    return spark.sql(f"SELECT relation_name, {version}, row_count FROM ({counts})")
+
+
 def save_dashboard(
-    catalog: Catalog,
+    source: Catalog | Snapshot,
     asin: str,
     folder: str,
     metric: Metric = "helpful",
@@ -66,9 +78,11 @@ def save_dashboard(
 ) -> dict[str, DataFrame]:
     """Publish the eight reports as a new ``dashboard_<n>`` under ``folder`` and read them back."""
     publish = {"parquet": publish_datasets, "csv": publish_csv}[file_format]
-    with scratch_scope():
-        reports = all_reports(catalog, asin, metric, lengths)
-        return publish(catalog.products.sparkSession, folder, "dashboard", **reports)
+    catalog, product_reviews = source, None
+    if isinstance(source, Snapshot):
+        catalog, product_reviews = source.catalog(), source.table(PRODUCT_REVIEWS)
+    reports = all_reports(catalog, asin, metric, lengths, product_reviews)
+    return publish(catalog.products.sparkSession, folder, "dashboard", **reports)
 
 
 @scratch_scope()
@@ -86,7 +100,7 @@ def dashboards_from_csv(
     """
     spark = csv_lines.sparkSession
     load_with_quarantine(csv_lines, target)
-    tables = Warehouse(spark, target).tables()
+    tables = Warehouse(spark, target).served().tables()
     if exports is not None:
         is_chosen = F.col("export_name").isin(*exports)
         tables = Catalog(**{name: tables[table].where(is_chosen) for name, table in TABLES.items()})
@@ -105,4 +119,4 @@ def dashboard_from_dump(
 ) -> dict[str, DataFrame]:
     """Load dump files into the warehouse at ``target`` and save their dashboard there too."""
     warehouse = ingest(spark, path, target, on_error)
-    return save_dashboard(warehouse.catalog(), asin, target, metric)
+    return save_dashboard(warehouse.served(), asin, target, metric)

@@ -14,6 +14,7 @@ from shelfwork.model import EXAMPLE_PRODUCT, PRODUCT_ATTRIBUTES, PRODUCTS
 from shelfwork.plans import (
     catalog_loads,
     category_matching,
+    category_migration,
     csv_loads,
     product_documents,
     publishing,
@@ -29,7 +30,7 @@ from shelfwork.sources.csv_files import export_catalog, import_catalog
 from shelfwork.sources.feeds import arrival_batches
 from shelfwork.sources.tables import STORED_NAMES, read_catalog, read_table, read_tables
 from shelfwork.storage.datasets import publish_datasets
-from shelfwork.storage.scratch import scratch_folder
+from shelfwork.storage.scratch import materialize, scratch_folder
 from shelfwork.storage.warehouse import Warehouse
 
 
@@ -102,8 +103,9 @@ def merge_dump_into_catalog(
 ) -> DataFrame:
     """Merge the newer dump into a copy of the catalog, and say what became of each product."""
     warehouse = Warehouse(spark, target or scratch_folder(spark, "catalog"))
-    lines = read_table(spark, data_dir, "dump_lines")
-    actions = recrawls.merge_dump(lines, read_catalog(spark, data_dir), warehouse)
+    if not warehouse.served().version:
+        recrawls.copy_catalog(read_catalog(spark, data_dir), warehouse)
+    actions = recrawls.merge_dump(read_table(spark, data_dir, "dump_lines"), warehouse)
     totals = ("total_similar", "total_category", "total_reviews")
     merged = publishing.product_summaries(warehouse).join(actions, "asin")
     return merged.select("asin", "id", *PRODUCT_ATTRIBUTES, "action", *totals)
@@ -172,3 +174,14 @@ def match_renumbered_categories(
     mapping = category_matching.match_categories(paths, *stored)
     target = target or scratch_folder(spark, "categories")
     return publish_datasets(spark, target, "matched", mapping=mapping)["mapping"]
+
+
+def migrate_category_tree(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Bring a copy of the category tree up to the newer dump's, and return its new closure."""
+    lines = read_table(spark, data_dir, "dump_lines")
+    paths = materialize(distinct_paths(parse_dump(lines, reviews=False).well_formed()))
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "categories"))
+    version = category_migration.migrate_categories(paths, read_catalog(spark, data_dir), warehouse)
+    return category_migration.migrated_tree(version)

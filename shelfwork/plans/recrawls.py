@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.dump.extraction import first_records
 from shelfwork.dump.records import dump_records, parse_dump
-from shelfwork.graph.edges import known_edges
+from shelfwork.graph.edges import edges_to_products
 from shelfwork.model import (
     CATEGORIES,
     CATEGORY_CLOSURE,
@@ -21,9 +21,12 @@ from shelfwork.model import (
     Catalog,
     Table,
 )
-from shelfwork.operators.totals import total
+from shelfwork.operators.joins import looked_up, of_known_products
+from shelfwork.plans.catalog_loads import with_known_edges
 from shelfwork.plans.dump_loads import dump_catalog, split_records
-from shelfwork.storage.scratch import tidies_scratch
+from shelfwork.storage.layout import LISTED_EDGES
+from shelfwork.storage.scratch import materialize, tidies_scratch
+from shelfwork.storage.snapshots import Snapshot
 from shelfwork.storage.warehouse import Warehouse
 
 
@@ -50,50 +53,61 @@ def product_differences(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def staged_catalog(warehouse: Warehouse) -> Catalog:
     """The warehouse's catalog, with its edges as they were listed if their load kept those."""
-    catalog, staged_in = warehouse.catalog(), warehouse.latest_load("similar_raw")
-    if staged_in is None or staged_in != warehouse.latest_load(SIMILAR_PRODUCTS.name):
-        return catalog
-    return replace(catalog, similar_products=warehouse.dataset("similar_raw"))
+    served = warehouse.served()
+    return replace(served.catalog(), similar_products=_listed_edges(served))
+
+
+def copy_catalog(source: Catalog, warehouse: Warehouse) -> Snapshot:
+    """Load a catalog with staged edges so that dumps can be merged into it. Orphans stay."""
+    links, listed = source.product_categories.distinct(), source.similar_products
+    loaded = replace(with_known_edges(source), product_categories=links)
+    return warehouse.load(loaded, **{LISTED_EDGES: listed})
 
 
 @tidies_scratch
-def merge_dump(lines: DataFrame, stored: Catalog, warehouse: Warehouse) -> DataFrame:
-    """Load ``stored`` with the dump merged in into the warehouse; return each asin's ``action``.
+def merge_dump(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge a dump into the warehouse's catalog, in one load; return each asin's ``action``.
 
-    A crawled product replaces the stored one together with its links, edges and reviews. Stored
-    categories and closure pairs stay as they are, and new ones are added. Added reviews are
-    numbered on from the highest stored id. Edges that lead to no product yet are kept in the
-    dataset ``similar_raw``, since a later crawl may bring their target.
+    A crawled product replaces the stored one together with its links, edges and reviews. Only the
+    buckets that hold crawled products are rewritten. Stored categories and closure pairs stay as
+    they are, and new ones are added. Added reviews get ids that no review ever had. Edges that lead
+    to no product yet wait among the listed ones, and are added once a crawl brings their target.
     """
+    served = warehouse.served()
+    if served.manifest.scope:
+        raise ValueError(f"{warehouse.folder} holds CSV exports; dumps merge only into one catalog")
     dump, rejected = split_records(parse_dump(lines))
-    highest_id = total(stored.reviews, "coalesce(max(review_id), -1)")
-    crawled = dump_catalog(dump, first_review_id=highest_id + 1)
-
-    def replacing(table: Table) -> DataFrame:
-        kept = stored[table].join(crawled.products, "asin", "left_anti")
-        return kept.select(table.columns).union(crawled[table].select(table.columns))
-
-    def adding(table: Table) -> DataFrame:
-        added = crawled[table].join(stored[table], list(table.key), "left_anti")
-        return stored[table].select(table.columns).union(added.select(table.columns))
-
-    products = replacing(PRODUCTS)
-    staged_edges = replacing(SIMILAR_PRODUCTS)
-    merged = Catalog(
-        products=products,
-        categories=adding(CATEGORIES),
-        product_categories=replacing(PRODUCT_CATEGORIES).distinct(),
-        category_closure=adding(CATEGORY_CLOSURE),
-        reviews=replacing(REVIEWS),
-        similar_products=known_edges(staged_edges, products),
+    stored = served.catalog()
+    crawled = dump_catalog(dump, first_review_id=served.manifest.last_review_id + 1)
+    asins = crawled.products.select("asin")
+    listed = crawled.similar_products.select(SIMILAR_PRODUCTS.columns)
+
+    mentioned = asins.union(listed.select("similar_asin"))
+    known = materialize(looked_up(stored.products.select("asin"), "asin", mentioned))
+    inserted = materialize(asins.join(known, "asin", "left_anti"))
+    others_listed = _listed_edges(served).join(asins, "asin", "left_anti")
+    edges = edges_to_products(listed, known.union(inserted)).union(
+        of_known_products(looked_up(others_listed, "similar_asin", inserted), stored.products)
     )
-    warehouse.load(merged, similar_raw=staged_edges, quarantined_records=rejected)
+
+    def new_rows(table: Table) -> DataFrame:
+        return crawled[table].join(stored[table], list(table.key), "left_anti")
+
+    tables = {table: crawled[table] for table in (PRODUCTS, PRODUCT_CATEGORIES, REVIEWS)}
+    tables |= {table: new_rows(table) for table in (CATEGORIES, CATEGORY_CLOSURE)}
+    tables[SIMILAR_PRODUCTS] = edges.distinct()
+    datasets = {
+        LISTED_EDGES: listed if served.has(LISTED_EDGES) else listed.union(others_listed),
+        "quarantined_records": rejected,
+    }
+    warehouse.update(served, tables, outdated=asins, **datasets)
     return (
-        stored.products.selectExpr("asin", "true AS was_stored")
-        .join(crawled.products.selectExpr("asin", "true AS was_crawled"), "asin", "full")
-        .selectExpr(
-            "asin",
-            "CASE WHEN was_stored AND was_crawled THEN 'replaced' WHEN was_crawled THEN 'inserted'"
-            " ELSE 'kept' END AS action",
-        )
+        stored.products.select("asin")
+        .join(asins.withColumn("action", F.lit("replaced")), "asin", "left")
+        .fillna("kept", ["action"])
+        .union(inserted.withColumn("action", F.lit("inserted")))
     )
+
+
+def _listed_edges(version: Snapshot) -> DataFrame:
+    return version.dataset(LISTED_EDGES if version.has(LISTED_EDGES) else SIMILAR_PRODUCTS.name)

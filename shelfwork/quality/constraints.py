@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +24,39 @@ def require_none(violations: DataFrame, description: str) -> None:
         raise IntegrityError(f"{description}, such as {[row.asDict() for row in examples]}")
 
 
-def constraint_violations(catalog: Catalog, numbered: Sequence[Table] = ()) -> DataFrame:
+def value_checks(table: Table) -> dict[str, str]:
+    """The SQL conditions under which a row is unfit, whatever the other rows hold."""
+    unfit = [f"{field.name} IS NULL" for field in table.fields if field.required]
+    unfit += [f"length({f.name}) > {MAX_CODE_LENGTH}" for f in table.fields if f.kind == "code"]
+    null_key = (f"{column} IS NULL" for column in table.key)
+    return {"null_key": " OR ".join(null_key), "bad_value": " OR ".join(unfit)}
+
+
+def constraint_violations(catalog: Catalog) -> DataFrame:
     """One row per key that is null, repeated or missing, or whose row holds an unfit value.
 
     Every row declares its own key and asks for the keys it points to. One aggregation over
     these entries settles all keys and foreign keys, with one scan per table and no join.
+    """
+    return _problems(
+        _entries(catalog, table, _entry(table, table.key, True, *value_checks(table).values()))
+        for table in TABLES.values()
+    )
+
+
+def broken_keys(catalog: Catalog, numbered: Sequence[Table] = ()) -> DataFrame:
+    """Only the repeated and missing keys, for which nothing but key columns is read.
+
     The keys of ``numbered`` tables are counted out by the loader and nothing points to them, so
-    their sound rows need not be shuffled.
+    those tables are read only for their references.
     """
-    entries = union_all(
-        catalog[table].select(F.inline(F.array(_entries(table)))) for table in TABLES.values()
+    return _problems(
+        _entries(catalog, table, *[_entry(table, table.key, True)] * (table not in numbered))
+        for table in TABLES.values()
     )
-    is_settled = F.col("table_name").isin([table.name for table in numbered])
+
+
+def _problems(entries: Iterable[DataFrame]) -> DataFrame:
     declared = F.count_if("declares")
     problem = (
         F.when(F.bool_or("null_key"), "null_key")
@@ -44,23 +65,18 @@ def constraint_violations(catalog: Catalog, numbered: Sequence[Table] = ()) -> D
         .when(declared == 0, "missing_key")
     )
     return (
-        entries.where("declares OR key_1 IS NOT NULL")
-        .where(~is_settled | F.col("null_key") | F.col("unfit"))
+        union_all(entries)
+        .where("declares OR key_1 IS NOT NULL")
         .groupBy("table_name", "key_1", "key_2")
         .agg(problem.alias("problem"))
         .where("problem IS NOT NULL")
     )
 
 
-def _entries(table: Table) -> list[Column]:
-    """What a row declares, followed by what it asks for."""
-    null_key = [f"{column} IS NULL" for column in table.key]
-    unfit = [f"{field.name} IS NULL" for field in table.fields if field.required]
-    unfit += [f"length({f.name}) > {MAX_CODE_LENGTH}" for f in table.fields if f.kind == "code"]
-    return [
-        _entry(table, table.key, True, " OR ".join(null_key), " OR ".join(unfit)),
-        *(_entry(parent, (column,), False) for column, parent in table.foreign_keys),
-    ]
+def _entries(catalog: Catalog, table: Table, *declarations: Column) -> DataFrame:
+    """What each row of a table declares, followed by what it asks for."""
+    references = (_entry(parent, (column,), False) for column, parent in table.foreign_keys)
+    return catalog[table].select(F.inline(F.array(*declarations, *references)))
 
 
 def _entry(

@@ -19,8 +19,8 @@ class SummaryView:
     table: Table
     aggregates: tuple[str, ...]
 
-    def over(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("asin").agg(*map(F.expr, self.aggregates))
+    def over(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        return rows.groupBy(*scope, "asin").agg(*map(F.expr, self.aggregates))
 
     def sql(self, database: str, scope: Sequence[str] = ()) -> str:
         key, aggregates = ", ".join([*scope, "asin"]), ", ".join(self.aggregates)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +16,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._as_path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -32,6 +33,26 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def sizes(self, prefix: str) -> dict[str, int]:
+        """The bytes under each entry whose name has this prefix, by the rest of its name."""
+        return {
+            name.removeprefix(prefix): self._files.getContentSummary(self._entry(name)).getLength()
+            for name in self.names()
+            if name.startswith(prefix)
+        }
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._entry(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._files.create(self._entry(name), False)) as file:
+            file.write(text.encode())
+
+    def _entry(self, name: str):
+        return self._as_path(f"{self.path}/{name}")
+
 
 class OwnFolder(Folder):
     """A folder under a new, random name. Only such folders are ever moved or removed."""

@@ -1,34 +1,41 @@
-"""A catalog's six tables and three views, stored as Parquet and registered by name."""
+"""A catalog's six tables and their views, stored as Parquet in versions and served by name."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwork.concurrency import map_together, run_together
-from shelfwork.model import CHILD_TABLES, PARENT_TABLES, PRODUCTS, REVIEWS, TABLES, Catalog, Table
-from shelfwork.operators.joins import union_all
+from shelfwork.model import PRODUCTS, SIMILAR_PRODUCTS, TABLES, Catalog, Table
+from shelfwork.operators.joins import union_all, without_keys_of
 from shelfwork.quality.constraints import IntegrityError
-from shelfwork.reports.views import VIEWS
-from shelfwork.storage.datasets import write_datasets
+from shelfwork.storage.drafts import Draft
 from shelfwork.storage.folders import Folder, NumberedFolders
+from shelfwork.storage.layout import (
+    BUCKETED,
+    BY_ASIN,
+    LISTED_EDGES,
+    Manifest,
+    StoredTable,
+    bucket_count,
+)
+from shelfwork.storage.snapshots import Snapshot, database_for
+
+_MANIFEST = "manifest.json"
 
 
 class Warehouse:
-    """The tables under one folder, as a database of the session's catalog.
+    """The tables under one folder, served as a database of the session's catalog.
 
-    Each load is published whole or not at all as a new folder ``load_<n>``, and a table points
-    to the latest load that has it. Earlier loads are left in place for their owner to expire.
+    Each load is published whole or not at all, by renaming a folder to ``load_<n>``. It holds the
+    rows that the load wrote and the manifest of the new version, and the last manifest is the one
+    that is served. No file is ever changed, so all earlier versions stay readable.
 
     Without a ``database`` name, one is derived from the folder so that two warehouses never
-    collide. ``scope`` names text columns that every table gets in front of its own, for a
-    warehouse that holds many independent catalogs. A load that would replace products with none
-    at all is refused, unless ``allow_empty`` is set.
+    collide. ``scope`` names text columns that every table and dataset gets in front of its own,
+    for a warehouse that holds many independent catalogs. A single catalog is cut into ``buckets``,
+    by default as many as suit its size. A load that would leave a catalog without products where
+    it had some is refused, unless ``allow_empty`` is set.
     """
 
     def __init__(
@@ -36,25 +43,28 @@ class Warehouse:
         spark: SparkSession,
         folder: str,
         database: str | None = None,
-        scope: Sequence[str] = (),
+        scope: tuple[str, ...] = (),
         allow_empty: bool = False,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, folder).absolute_path()
-        digest = hashlib.sha256(self.folder.encode()).hexdigest()
-        self.database = database or f"catalog_{digest[:16]}"
+        self.database = database or database_for(self.folder)
         if not self.database.isidentifier():
             raise ValueError(f"not a valid database name: {self.database!r}")
         self.scope = tuple(scope)
         self._allow_empty = allow_empty
+        self._buckets = buckets
         self._loads = NumberedFolders(spark, self.folder, "load")
+        self._declared: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> Warehouse:
         """Register a warehouse that was loaded earlier, perhaps by another application."""
-        stored_columns = cls(spark, folder).dataset("products").columns
-        scope = [column for column in stored_columns if column not in TABLES["products"].columns]
-        warehouse = cls(spark, folder, database, scope)
+        served = cls(spark, folder).served()
+        if not served.version:
+            raise FileNotFoundError(f"there is no load in {folder}")
+        warehouse = cls(spark, folder, database, served.manifest.scope)
         warehouse.register()
         return warehouse
 
@@ -62,127 +72,164 @@ class Warehouse:
         self,
         catalog: Catalog,
         check: Callable[[Catalog], None] | None = None,
+        n_rows: int | None = None,
         **datasets: DataFrame,
-    ) -> None:
+    ) -> Snapshot:
         """Replace the rows of all six tables; see ``replace``.
 
-        ``check`` gets the rows as they were written, out of sight, and may raise to stop the load.
+        With a ``check``, null keys and unfit values stop the load; they are counted as the rows are
+        written. ``check`` then gets those rows, still out of sight, and may raise to stop it too.
+        ``n_rows`` is about how many products and reviews there are, which spares counting them.
         """
-        with self._loads.publishing() as draft:
-            self._write_draft({table: catalog[table] for table in TABLES.values()}, datasets, draft)
-            if check:
-                check(Catalog(**{name: self._read(draft, table) for name, table in TABLES.items()}))
-        self.register()
+        rows = {name: catalog[table] for name, table in TABLES.items()}
+        return self._replace(rows | datasets, n_rows, check)
 
-    def replace(self, tables: Mapping[Table, DataFrame], **datasets: DataFrame) -> None:
-        """Replace the rows of some tables in one load, writing parents before children.
+    def replace(self, tables: Mapping[Table, DataFrame], **datasets: DataFrame) -> Snapshot:
+        """Replace all rows of some tables in one load, and return the new version.
 
         ``datasets`` are stored with the load under their names, such as the rows it rejected.
         """
-        with self._loads.publishing() as draft:
-            self._write_draft(tables, datasets, draft)
-        self.register()
-
-    def register(self) -> None:
-        """Declare the tables if absent, point them to their latest rows, and define the views."""
-        self._sql_at(f"CREATE DATABASE IF NOT EXISTS {self.database}", self.folder)
-        home = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
-        if home != unquote(self.folder):
-            raise ValueError(f"database {self.database} belongs to another folder: {home}")
-
-        for table in TABLES.values():
-            name = f"{self.database}.{table.name}"
-            load = self.latest_load(table.name) or f"{self.folder}/not_loaded"
-            location = f"{load}/{table.name}"
-            if self.spark.catalog.tableExists(name):
-                self._sql_at(f"ALTER TABLE {name} SET", location)
-            else:
-                self._sql_at(f"CREATE TABLE {name} ({self._schema(table)}) USING parquet", location)
-        for view in VIEWS:
-            query = view.sql(self.database, self.scope)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view.name} AS {query}")
-
-    def latest_load(self, name: str) -> str | None:
-        """The folder of the latest load that has a table or dataset, if any has it."""
-        loads = map(self._loads.path, reversed(self._loads.numbers()))
-        return next((load for load in loads if Folder(self.spark, f"{load}/{name}").exists()), None)
+        return self._replace({table.name: rows for table, rows in tables.items()} | datasets)
 
-    def dataset(self, name: str) -> DataFrame:
-        """The latest rows that were stored with a load under this name."""
-        load = self.latest_load(name)
-        if load is None:
-            raise FileNotFoundError(f"no load in {self.folder} has {name}")
-        return self.spark.read.parquet(f"{load}/{name}")
+    def update(
+        self,
+        basis: Snapshot,
+        tables: Mapping[Table, DataFrame],
+        outdated: DataFrame | None = None,
+        **datasets: DataFrame,
+    ) -> Snapshot:
+        """Add rows to some tables in one load, in the place of those that are ``outdated``.
+
+        ``outdated`` names catalogs by their scope values or, in a single catalog, products by their
+        asin. No shard without one of them is touched, and tables without an asin only gain rows.
+        The load fails if ``basis``, which the rows were worked out against, is no longer served.
+        """
+        rows = {table.name: added for table, added in tables.items()} | datasets
+        stored = basis.manifest.tables
+        if self.scope:
+            # What was stored about a catalog, such as its rejected lines, goes with its rows.
+            kept = dict(stored)
+            affected = [name for name in stored if name in rows or name not in TABLES]
+        else:
+            superseded = datasets.keys() - BY_ASIN
+            kept = {name: stored[name] for name in stored if name not in superseded}
+            affected = [name for name in stored if name in rows and name in BY_ASIN]
+        if outdated is not None:
+            stale = basis.within(outdated)
+            for name in affected:
+                kept[name] = kept[name].without(stale.manifest.table(name).shards())
+                if not self.scope:
+                    neighbours = without_keys_of(stale.dataset(name), outdated, ["asin"])
+                    rows[name] = neighbours.union(rows[name].select(neighbours.columns))
+        return self._publish(basis, kept, rows, is_update=True)
+
+    def roll_back(self, version: int) -> Snapshot:
+        """Serve an earlier version again. Only its manifest is written anew."""
+        manifest = self.snapshot(version).manifest
+        with self._loads.publishing() as draft:
+            Folder(self.spark, draft).write_text(_MANIFEST, manifest.to_json())
+        return self.register()
+
+    def register(self) -> Snapshot:
+        """Declare the tables and views if absent, and switch them to the served version at once."""
+        served = self.served()
+        served.serve_as(self.database)
+        return served
+
+    def served(self) -> Snapshot:
+        """The version that is served now. It stays readable as it is after later loads."""
+        return self._snapshot_at(max(self._loads.numbers(), default=0))
+
+    def snapshot(self, version: int) -> Snapshot:
+        """A finished version, by the number of the load that made it."""
+        found = self._snapshot_at(version) if version in self._loads.numbers() else None
+        if found is None or found.version != version:
+            raise ValueError(f"{self.folder} has no version {version}")
+        return found
+
+    def history(self) -> list[int]:
+        """The version that was served after each load and each rollback, oldest first."""
+        return [self._snapshot_at(load).version for load in self._loads.numbers()]
 
     def table(self, name: str) -> DataFrame:
-        """A table or view by its name."""
-        return self.spark.table(f"{self.database}.{name}")
+        return self.served().table(name)
 
-    def tables(self) -> Catalog:
-        """All rows of the six tables, with the ``scope`` columns if there are any."""
-        return Catalog(**{name: self.table(name) for name in TABLES})
+    def dataset(self, name: str) -> DataFrame:
+        return self.served().dataset(name)
 
     def catalog(self, *chosen: str) -> Catalog:
-        """One catalog. Where the warehouse holds several, its ``scope`` values must be given."""
-        if not self.scope and not chosen:
-            return self.tables()
-        if chosen and len(chosen) != len(self.scope):
-            raise ValueError(f"the catalogs in {self.folder} are told apart by {list(self.scope)}")
-        is_chosen = F.lit(True)
-        for column, value in zip(self.scope, chosen):
-            is_chosen &= F.col(column) == value
-        parents = union_all(self.table(table.name).select(*self.scope) for table in PARENT_TABLES)
-        found = ["/".join(row) for row in parents.where(is_chosen).distinct().take(2)]
-        if len(found) > 1:
-            raise ValueError(f"{self.folder} holds several catalogs; choose one, such as {found}")
-        if chosen and not found:
-            raise ValueError(f"{self.folder} holds no catalog {'/'.join(chosen)}")
-        tables = {name: self.table(name).where(is_chosen).drop(*self.scope) for name in TABLES}
-        return Catalog(**tables)
+        return self.served().catalog(*chosen)
 
     def row_counts(self) -> DataFrame:
-        """The ``row_count`` per scope and ``table_name``, where there are any rows."""
-        rows = union_all(
-            self.table(name).selectExpr(*self.scope, f"'{name}' AS table_name") for name in TABLES
-        )
-        return rows.groupBy(rows.columns).count().withColumnRenamed("count", "row_count")
-
-    def _write_draft(
-        self, tables: Mapping[Table, DataFrame], datasets: Mapping[str, DataFrame], draft: str
-    ) -> None:
-        run_together(
-            self.spark,
-            partial(self._write_tables, tables, draft),
-            partial(write_datasets, self.spark, draft, datasets),
-        )
-        if PRODUCTS in tables and not self._allow_empty:
-            self._refuse_emptying(draft)
-
-    def _write_tables(self, tables: Mapping[Table, DataFrame], folder: str) -> None:
-        def write(table: Table) -> None:
-            fields = (f"{field.sql_type}({field.name}) AS {field.name}" for field in table.fields)
-            # Sorted files let a lookup of one product skip nearly all of their pages.
-            lookup = "asin" if "asin" in table.columns else table.key[0]
-            rows = tables[table].selectExpr(*self.scope, *fields)
-            if table == REVIEWS:
-                # One product's reviews then lie in few files, and a hot product's still split.
-                rows = rows.repartitionByRange(*self.scope, "asin", "review_id")
-            rows.sortWithinPartitions(*self.scope, lookup).write.parquet(f"{folder}/{table.name}")
-
-        for generation in (PARENT_TABLES, CHILD_TABLES):
-            map_together(self.spark, write, (table for table in generation if table in tables))
-
-    def _schema(self, table: Table) -> str:
-        return "".join(f"{column} string, " for column in self.scope) + table.schema
-
-    def _read(self, load: str, table: Table) -> DataFrame:
-        return self.spark.read.schema(self._schema(table)).parquet(f"{load}/{table.name}")
-
-    def _refuse_emptying(self, draft: str) -> None:
-        served = self.latest_load(PRODUCTS.name)
-        if served and self._read(draft, PRODUCTS).isEmpty():
-            if not self._read(served, PRODUCTS).isEmpty():
-                raise IntegrityError(f"the load has no products, and would empty {self.folder}")
-
-    def _sql_at(self, statement: str, location: str) -> None:
-        self.spark.sql(f"{statement} LOCATION :location", {"location": location})
+        return self.served().row_counts()
+
+    def _snapshot_at(self, load: int) -> Snapshot:
+        manifest = Manifest(scope=self.scope)
+        if load:
+            text = Folder(self.spark, self._loads.path(load)).read_text(_MANIFEST)
+            manifest = Manifest.from_json(text)
+        return Snapshot(self.spark, self.folder, load, manifest, self._declared)
+
+    def _replace(
+        self,
+        rows: Mapping[str, DataFrame],
+        n_rows: int | None = None,
+        check: Callable[[Catalog], None] | None = None,
+    ) -> Snapshot:
+        basis = self.served()
+        gone = {*rows, LISTED_EDGES} if SIMILAR_PRODUCTS.name in rows else rows
+        kept = {name: stored for name, stored in basis.manifest.tables.items() if name not in gone}
+        return self._publish(basis, kept, rows, n_rows, check)
+
+    def _publish(
+        self,
+        basis: Snapshot,
+        kept: Mapping[str, StoredTable],
+        rows: Mapping[str, DataFrame],
+        n_rows: int | None = None,
+        check: Callable[[Catalog], None] | None = None,
+        is_update: bool = False,
+    ) -> Snapshot:
+        if basis.manifest.scope != self.scope:
+            raise ValueError(
+                f"the catalogs in {self.folder} are told apart by {list(basis.manifest.scope)}"
+            )
+        fresh = {name: rows[name] for name in rows if name not in kept}
+        tables = {**kept, **self._laid_out(fresh, kept, n_rows)}
+        with self._loads.publishing(basis.load + 1) as folder:
+            draft = Draft(basis, tables, folder)
+            draft.write(rows)
+            manifest = draft.manifest()
+            self._refuse_emptying(basis.manifest, manifest, each_catalog=is_update)
+            if check:
+                if flaws := draft.flaws():
+                    raise IntegrityError(f"some rows break the catalog's constraints: {flaws}")
+                check(draft.catalog())
+            Folder(self.spark, folder).write_text(_MANIFEST, manifest.to_json())
+        return self.register()
+
+    def _laid_out(
+        self, rows: Mapping[str, DataFrame], kept: Mapping[str, StoredTable], n_rows: int | None
+    ) -> dict[str, StoredTable]:
+        """Empty tables for these rows, with no fewer buckets than those that are kept."""
+        by_asin = [name for name in BY_ASIN if name in rows and not self.scope]
+        buckets = self._buckets
+        if by_asin and not buckets:
+            if n_rows is None:
+                counted = [name for name in by_asin if name in BUCKETED] or by_asin
+                n_rows = union_all(rows[name].select("asin") for name in counted).count()
+            buckets = max([bucket_count(self.spark, n_rows), *(t.buckets for t in kept.values())])
+        empty = Manifest(scope=self.scope)
+        return {
+            name: StoredTable(
+                empty.table(name).schema if name in TABLES else frame.schema.toNullable().toDDL(),
+                buckets if name in by_asin else 0,
+            )
+            for name, frame in rows.items()
+        }
+
+    def _refuse_emptying(self, old: Manifest, new: Manifest, each_catalog: bool) -> None:
+        before, after = (manifest.table(PRODUCTS.name).shards() for manifest in (old, new))
+        is_emptied = before - after if self.scope and each_catalog else before and not after
+        if is_emptied and not self._allow_empty:
+            raise IntegrityError(f"a load without products would empty a catalog in {self.folder}")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from pathlib import Path
 from shutil import copytree
 
 import pytest
@@ -8,7 +9,13 @@ from shelfwork.cli import main
 from shelfwork.model import TABLES
 from shelfwork.storage.warehouse import Warehouse
 from tests.comparison import assert_rows
-from tests.golden import GOLDEN_DUMP, P1, write_dump
+from tests.golden import GOLDEN_DUMP, P1, P2, P3, write_dump
+
+
+def saved_lines(report: Path) -> list[str]:
+    """The header of a CSV dataset, and then the rows of all its parts in order of their names."""
+    parts = [part.read_text().splitlines() for part in sorted(report.glob("*.csv"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
 
 
 def test_load_merge_ask_and_report(spark, tmp_path, capsys):
@@ -24,6 +31,12 @@ def test_load_merge_ask_and_report(spark, tmp_path, capsys):
     assert "| 2001-07-04|       3.5|" in capsys.readouterr().out
     assert len(list((tmp_path / "reports" / "dashboard_1").iterdir())) == 8
 
+    main(["sql", "--warehouse", catalog, "--version=1", "SELECT count(*) AS many FROM products"])
+    assert "|   6|" in capsys.readouterr().out
+    main(["roll-back", "--warehouse", catalog, "1"])
+    main(["versions", "--warehouse", catalog])
+    assert capsys.readouterr().out.endswith("1 (served)\n2\n")
+
 
 def test_a_dump_is_loaded_by_way_of_csv(spark, tmp_path, configure):
     configure({"spark.sql.files.maxRecordsPerFile": 3})
@@ -44,13 +57,12 @@ def test_a_dump_is_loaded_by_way_of_csv(spark, tmp_path, configure):
     main(["ingest", "--input", str(tmp_path / "dump.gz"), "--warehouse", str(tmp_path / "direct")])
     main([*report, "--warehouse", str(tmp_path / "direct")])
     by_csv, direct = (
-        {file.parent.name: file.read_text() for file in tmp_path.glob(f"dashboard_{n}/*/*.csv")}
+        {report.name: saved_lines(report) for report in (tmp_path / f"dashboard_{n}").iterdir()}
         for n in (1, 2)
     )
-    unordered = "better_selling_similar"
-    assert sorted(by_csv.pop(unordered).split()) == sorted(direct.pop(unordered).split())
-    assert by_csv == direct and len(direct) == 7
-    assert "2001-07-04,3.5" in direct["daily_rating"] and direct["best_reviews"].count("\n") == 4
+    assert by_csv == direct and len(direct) == 8
+    assert direct["better_selling_similar"] == ["asin,similar_asin", f"{P1},{P2}", f"{P1},{P3}"]
+    assert "2001-07-04,3.5" in direct["daily_rating"] and len(direct["best_reviews"]) == 4
 
 
 def test_a_faulty_dump_ends_with_a_message(spark, tmp_path):

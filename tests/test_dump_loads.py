@@ -204,7 +204,8 @@ def test_merging_a_recrawl_twice(spark, golden, tmp_path):
     )
     lines = read_dump_files(spark, write_dump(tmp_path / "recrawl.txt", recrawl))
     merged = Warehouse(spark, str(tmp_path / "catalog"))
-    actions = merge_dump(lines, golden.catalog(), merged)
+    merged.load(golden.catalog())
+    actions = merge_dump(lines, merged)
     assert_rows(actions.where("action != 'kept'"), [(P1, "replaced"), ("NEW", "inserted")])
     assert_rows(merged.table("reviews").select("review_id", "asin"), [(6, P2), (7, P3), (8, "NEW")])
     assert {("Books", "1"), ("Fresh", "7")} <= set(rows(merged.table("categories")))
@@ -212,7 +213,7 @@ def test_merging_a_recrawl_twice(spark, golden, tmp_path):
     assert ("NEW", "LATER") in rows(staged_catalog(merged).similar_products)
     assert_rows(constraint_violations(merged.catalog()), [])
     after_first_merge = rows(product_summaries(merged))
-    merge_dump(lines, merged.catalog(), merged)
+    merge_dump(lines, merged)
     assert_rows(product_summaries(merged), after_first_merge)
 
     merged.load(golden.catalog())
