@@ -55,8 +55,13 @@ def numbered_reviews(dump: Dump, scope: Sequence[str] = (), first_id: int = 0) -
     Only the records' review counts are added up in order; the reviews are never sorted. Each
     review also has its file, record and line, and its position ``pos`` in the record.
     """
-    records = aggregate_before(
-        dump.records.where("downloaded > 0"),
+    return reviews_from(dump, review_offsets(dump.records, scope), first_id)
+
+
+def review_offsets(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The records that have reviews, each with the number of ``reviews_before`` it, if any."""
+    return aggregate_before(
+        records.where("downloaded > 0").select(*RECORD, "asin", "downloaded"),
         "reviews_before",
         F.sum,
         F.col("downloaded"),
@@ -64,8 +69,12 @@ def numbered_reviews(dump: Dump, scope: Sequence[str] = (), first_id: int = 0) -
         order=RECORD,
         chunk=[F.col("file_name"), F.shiftright("record_no", RUN_BITS)],
     )
+
+
+def reviews_from(dump: Dump, offsets: DataFrame, first_id: int = 0) -> DataFrame:
+    """The ``numbered_reviews``, given the ``review_offsets`` of the records."""
     return (
-        dump.with_records(records)
+        dump.with_records(offsets)
         .reviews("asin", "reviews_before", "downloaded")
         .withColumn("pos", F.expr("downloaded - reviews_left"))
         .withColumn("review_id", F.expr(f"{first_id} + coalesce(reviews_before, 0) + (pos - 1)"))

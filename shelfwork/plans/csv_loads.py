@@ -8,24 +8,23 @@ export, and a load leaves the exports that it does not bring exactly as they are
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork.concurrency import map_together
-from shelfwork.functions.values import to_field
-from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, TABLES, Table
-from shelfwork.operators.joins import union_all, with_keys_of
+from shelfwork.model import CHILD_TABLES, PARENT_TABLES, SIMILAR_PRODUCTS, Table
+from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
+from shelfwork.quality.deliveries import check_delivery
 from shelfwork.sources.csv_files import (
     CSV_FILE,
     FileMapping,
     data_lines,
-    field_text,
     file_headers,
     mapping_table,
     read_mapped_files,
+    typed_lines,
 )
 from shelfwork.storage.folders import Folder
 from shelfwork.storage.scratch import materialize, tidies_scratch
@@ -36,25 +35,6 @@ _EXPORT = ("export_name",)
 _LINE = ("line_id", *CSV_FILE, "line")
 
 
-def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """One table's ``data_lines``, typed, with a ``fault``: bad_shape, bad_value or null."""
-    values = [
-        to_field(field_text(position), field.kind).alias(field.name)
-        for position, field in enumerate(table.fields)
-    ]
-    unfit = " OR ".join(
-        f"{field.name} IS NULL" + ("" if field.required else f" AND fields[{position}] != ''")
-        for position, field in enumerate(table.fields)
-    )
-    fault = f"CASE WHEN fields IS NULL THEN 'bad_shape' WHEN {unfit} THEN 'bad_value' END"
-    return (
-        lines.where(F.col("table_name") == table.name)
-        .select("*", *values)
-        .selectExpr("*", f"{fault} AS fault")
-        .drop("fields")
-    )
-
-
 def import_table(csv_lines: DataFrame, table: Table, target: str) -> DataFrame:
     """Load one table's lines as typed rows, without checking keys; return them with line ids.
 
@@ -111,7 +91,7 @@ def load_until_failure(csv_lines: DataFrame, target: str) -> DataFrame:
     """
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
     stored = warehouse.served()
-    delivery = _checked_delivery(csv_lines, file_headers(csv_lines))
+    delivery = check_delivery(csv_lines, file_headers(csv_lines))
     files = replaced = delivery.files
     if stored.version:
         files = materialize(_with_rollbacks(files, stored.within(files)))
@@ -136,7 +116,8 @@ def append_delivery(csv_lines: DataFrame, target: str) -> DataFrame:
     """
     warehouse = Warehouse(csv_lines.sparkSession, target, scope=_EXPORT)
     stored, headers = warehouse.served(), file_headers(csv_lines)
-    delivery = _checked_delivery(csv_lines, headers, stored.within(headers))
+    own_rows = stored.within(headers).dataset if stored.version else None
+    delivery = check_delivery(csv_lines, headers, own_rows)
     loaded = warehouse.update(stored, delivery.rows_of(delivery.files))
     counted = {"rows_added": loaded.added(), "rows_stored": loaded.within(headers)}
     return _with_row_counts(delivery.files, **counted)
@@ -213,95 +194,6 @@ def _outcomes(judged: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(lines.select(*_LINE, "outcome") for lines in judged.values())
 
 
-@dataclass(frozen=True)
-class _Delivery:
-    """The ``files`` of some exports with their status, and the ``rows`` that each table offers."""
-
-    files: DataFrame
-    rows: Mapping[Table, DataFrame]
-
-    def rows_of(self, files: DataFrame) -> dict[Table, DataFrame]:
-        """The rows of those of ``files`` that are to be loaded."""
-        loaded = files.where("status = 'loaded'")
-        return {
-            table: rows.join(loaded.where(f"table_name = '{table.name}'"), *_EXPORT, "left_semi")
-            for table, rows in self.rows.items()
-        }
-
-
-def _checked_delivery(
-    csv_lines: DataFrame, headers: DataFrame, stored: Snapshot | None = None
-) -> _Delivery:
-    """Judge whole files, on their own or as an addition to the ``stored`` rows.
-
-    The lines are split once. One aggregation then judges all files, since up to an export's first
-    failure every row of its parent tables is loaded, and nothing after it is.
-    """
-    lines = materialize(data_lines(csv_lines, headers).drop("line"), partition_by="table_name")
-    typed = {table: typed_lines(lines, table) for table in TABLES.values()}
-    parents = {table: typed[table].select(*_EXPORT, *table.key) for table in PARENT_TABLES}
-    clashes = []
-    if stored and stored.version:
-        parents = {
-            parent: keys.union(_stored_keys(stored, parent, _references(typed, parent)))
-            for parent, keys in parents.items()
-        }
-        clashes = [
-            _stored_keys(stored, table, rows).selectExpr(
-                *_EXPORT, f"'{table.name}' AS table_name", "0 AS lines", "true AS fails"
-            )
-            for table, rows in typed.items()
-        ]
-    parents = {parent: keys.distinct() for parent, keys in parents.items()}
-    checked = {table: _with_rejection(rows, table, parents) for table, rows in typed.items()}
-    findings = union_all([*(_key_findings(*both) for both in checked.items()), *clashes])
-    edges = checked[SIMILAR_PRODUCTS].where("rejection IS NULL")
-    files = materialize(_file_statuses(headers, findings))
-    return _Delivery(files, typed | {SIMILAR_PRODUCTS: edges})
-
-
-def _references(typed: Mapping[Table, DataFrame], parent: Table) -> DataFrame:
-    """The keys of ``parent`` that the lines point to."""
-    return union_all(
-        rows.selectExpr(*_EXPORT, f"{column} AS {parent.key[0]}")
-        for table, rows in typed.items()
-        for column, target in table.foreign_keys
-        if target == parent
-    )
-
-
-def _stored_keys(stored: Snapshot, table: Table, wanted: DataFrame) -> DataFrame:
-    """Those of the wanted keys that are stored. For a small delivery, no stored row is shuffled."""
-    key = [*_EXPORT, *table.key]
-    return with_keys_of(stored.dataset(table.name).select(key), wanted, key)
-
-
-def _key_findings(table: Table, checked: DataFrame) -> DataFrame:
-    """A file fails on any rejected line but a pruned edge, and on a key in two sound lines."""
-    fails = "bool_or(rejection != 'pruned') OR count_if(rejection IS NULL) > 1 AS fails"
-    by_key = checked.groupBy(*CSV_FILE, *table.key)
-    return by_key.agg(F.count("*").alias("lines"), F.expr(fails)).drop(*table.key)
-
-
-def _file_statuses(headers: DataFrame, findings: DataFrame) -> DataFrame:
-    load_order = F.posexplode(F.lit(list(TABLES))).alias("step", "table_name")
-    files = headers.select("export_name").distinct().select("export_name", load_order)
-    totals = findings.groupBy(*CSV_FILE).agg(
-        F.sum("lines").alias("lines_read"), F.bool_or("fails").alias("fails")
-    )
-    failing_step = F.min(F.expr("IF(fails, step, NULL)")).over(Window.partitionBy("export_name"))
-    return (
-        files.join(totals, list(CSV_FILE), "left")
-        .withColumn("failing_step", failing_step)
-        .selectExpr(
-            *CSV_FILE,
-            "CASE WHEN step = failing_step THEN 'failed' WHEN step > failing_step THEN 'skipped'"
-            " ELSE 'loaded' END AS status",
-            "coalesce(lines_read, 0) AS lines_read",
-        )
-    )
-
-
 def _with_rollbacks(files: DataFrame, stored: Snapshot) -> DataFrame:
     """Add ``is_kept``: whether a file's export stays as it is stored, because its load fails.
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,15 +84,20 @@ def prepare_load(lines: DataFrame) -> DumpLoad:
     dump, rejected_records = split_records(parse_dump(lines))
     listed_edges = extraction.listed_edges(dump.records).select(SIMILAR_PRODUCTS.columns)
     counted_edges = count_copies(listed_edges, SIMILAR_PRODUCTS.key)
-    paths, links, edges, n_rows = run_together(
+
+    def category_tables() -> list[DataFrame]:
+        paths = materialize(categories.distinct_paths(dump))
+        return [categories.first_named_categories(paths), categories.closure_pairs(paths)]
+
+    (names, closure), links, edges, reviews, n_rows = run_together(
         lines.sparkSession,
-        partial(materialize, categories.distinct_paths(dump)),
-        partial(materialize, count_copies(categories.category_links(dump), PRODUCT_CATEGORIES.key)),
-        partial(materialize, edges_to_products(counted_edges, dump.records)),
-        partial(total, dump.records, "count(*) + ifnull(sum(downloaded), 0)"),
+        category_tables,
+        lambda: materialize(count_copies(categories.category_links(dump), PRODUCT_CATEGORIES.key)),
+        lambda: materialize(edges_to_products(counted_edges, dump.records)),
+        lambda: extraction.reviews_from(dump, materialize(extraction.review_offsets(dump.records))),
+        lambda: total(dump.records, "count(*) + ifnull(sum(downloaded), 0)"),
     )
-    listed = _listed_catalog(dump, paths)
-    catalog = replace(listed, product_categories=links, similar_products=edges)
+    catalog = Catalog(extraction.product_rows(dump.records), names, links, closure, reviews, edges)
     quarantine = {
         "quarantined_records": rejected_records,
         "quarantined_links": _further_copies(links),
@@ -132,12 +136,6 @@ def split_records(dump: Dump) -> tuple[Dump, DataFrame]:
 def dump_catalog(dump: Dump, scope: Sequence[str] = (), first_review_id: int = 0) -> Catalog:
     """The rows that the records spell out, with repeats and with edges to unknown products."""
     paths = materialize(categories.distinct_paths(dump, scope))
-    return _listed_catalog(dump, paths, scope, first_review_id)
-
-
-def _listed_catalog(
-    dump: Dump, paths: DataFrame, scope: Sequence[str] = (), first_review_id: int = 0
-) -> Catalog:
     return Catalog(
         products=extraction.product_rows(dump.records),
         categories=categories.first_named_categories(paths, scope),

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shelfwork.concurrency import map_together, run_together
 from shelfwork.functions.barriers import computed_once
 from shelfwork.functions.csv import split_line
-from shelfwork.functions.text import null_if_empty
+from shelfwork.functions.values import to_field
 from shelfwork.model import TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import flag_repeats
@@ -202,6 +202,20 @@ def data_lines(csv_lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     )
 
 
-def field_text(position: int) -> Column:
-    """The text of a field of ``data_lines``, counted from 0; null if it is empty."""
-    return null_if_empty(F.get("fields", position))
+def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """One table's ``data_lines``, typed, with a ``fault``: bad_shape, bad_value or null."""
+    values = [
+        to_field(F.expr(f"nullif(get(fields, {position}), '')"), field.kind).alias(field.name)
+        for position, field in enumerate(table.fields)
+    ]
+    unfit = " OR ".join(
+        f"{field.name} IS NULL" + ("" if field.required else f" AND fields[{position}] != ''")
+        for position, field in enumerate(table.fields)
+    )
+    fault = f"CASE WHEN fields IS NULL THEN 'bad_shape' WHEN {unfit} THEN 'bad_value' END"
+    return (
+        lines.where(F.col("table_name") == table.name)
+        .select("*", *values)
+        .selectExpr("*", f"{fault} AS fault")
+        .drop("fields")
+    )

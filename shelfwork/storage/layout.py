@@ -31,7 +31,7 @@ BY_ASIN = (*BUCKETED, PRODUCT_CATEGORIES.name, SIMILAR_PRODUCTS.name, LISTED_EDG
 WHOLE_TABLE = "all"
 
 # Buckets are made small enough to keep all tasks busy, within these numbers of rows.
-MIN_BUCKET_ROWS = 25_000
+MIN_BUCKET_ROWS = 100_000
 MAX_BUCKET_ROWS = 4_000_000
 
 # Spark's default for spark.sql.sources.bucketing.maxBuckets.

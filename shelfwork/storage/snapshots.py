@@ -151,7 +151,7 @@ class Snapshot:
             create_view(name, _select(self._columns(name), own_rows))
 
         everything = " UNION ALL ".join(map(padded, definitions))
-        if self._has_names(database):
+        if self.has_names(database):
             self.spark.sql(f"ALTER VIEW {database}.served AS {everything}")
             return
         create_view("served", everything)
@@ -159,12 +159,17 @@ class Snapshot:
         for view in VIEWS:
             create_view(view.name, view.sql(database, self.manifest.scope))
 
+    def has_names(self, database: str) -> bool:
+        """Whether the view that ``serve_as`` creates last is there, for this scope."""
+        view, key = f"{database}.{VIEWS[-1].name}", [*self.manifest.scope, "asin"]
+        if not self.spark.catalog.tableExists(view):
+            return False
+        return self.spark.table(view).columns[: len(key)] == key
+
     def files_database(self) -> str:
         """The database of the Parquet tables behind the names, which is created if absent."""
         database = f"{database_for(self.folder)}_files"
-        if database not in self._declared:
-            self._create_database(database, f"{self.folder}/_tables")
-            self._declared.add(database)
+        self._create_database(database, f"{self.folder}/_tables")
         return database
 
     def _with(self, tables: Mapping[str, StoredTable]) -> Snapshot:
@@ -207,6 +212,9 @@ class Snapshot:
     def _source(self, name: str, shards: str = "true", bucketed: bool = False) -> str:
         """A subquery on a partitioned table of this version's folders, declared if absent."""
         stored = self.manifest.table(name)
+        if not stored.parts:
+            nulls = (f"{_TYPES.get(c, 'string')}(NULL) AS {c}" for c in self._columns(name))
+            return f"(SELECT {', '.join(nulls)} WHERE false)"
         own_name = f"{name}_{_digest(repr((stored, bucketed)))}"
         table = f"{self.files_database()}.{own_name}"
         if table not in self._declared:
@@ -216,31 +224,26 @@ class Snapshot:
                 f" USING parquet PARTITIONED BY (load, shard) {buckets} LOCATION ?",
                 [f"{self.folder}/_tables/{own_name}"],
             )
-            if stored.parts:
-                partitions = " ".join(
-                    f"PARTITION (load = {part.load}, shard = '{part.shard}') LOCATION ?"
-                    for part in stored.parts
-                )
-                paths = [self._path(name, part) for part in stored.parts]
-                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}", paths)
+            partitions = " ".join(
+                f"PARTITION (load = {part.load}, shard = '{part.shard}') LOCATION ?"
+                for part in stored.parts
+            )
+            paths = [self._path(name, part) for part in stored.parts]
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}", paths)
             self._declared.add(table)
         # Only with a filter on its partitions does Spark look up a table's true size.
         return f"(SELECT * FROM {table} WHERE load > 0 AND {shards})"
 
-    def _has_names(self, database: str) -> bool:
-        """Whether the view that ``serve_as`` creates last is there, for this scope."""
-        view, key = f"{database}.{VIEWS[-1].name}", [*self.manifest.scope, "asin"]
-        if not self.spark.catalog.tableExists(view):
-            return False
-        return self.spark.table(view).columns[: len(key)] == key
-
     def _create_database(self, database: str, location: str) -> None:
+        if f"{database} at {location}" in self._declared:
+            return
         if not database.isidentifier():
             raise ValueError(f"not a valid database name: {database!r}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [location])
         home = unquote(self.spark.catalog.getDatabase(database).locationUri)
         if home != unquote(location):
             raise ValueError(f"database {database} belongs to another folder: {home}")
+        self._declared.add(f"{database} at {location}")
 
 
 def _select(columns: list[str], source: str) -> str:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.concurrency import run_together
 from shelfwork.model import PRODUCTS, SIMILAR_PRODUCTS, TABLES, Catalog, Table
 from shelfwork.operators.joins import union_all, without_keys_of
 from shelfwork.quality.constraints import IntegrityError
@@ -196,9 +198,15 @@ class Warehouse:
             )
         fresh = {name: rows[name] for name in rows if name not in kept}
         tables = {**kept, **self._laid_out(fresh, kept, n_rows)}
+        basis.files_database()
+
+        def declare_if_absent() -> None:
+            if not basis.has_names(self.database):
+                self.register()
+
         with self._loads.publishing(basis.load + 1) as folder:
             draft = Draft(basis, tables, folder)
-            draft.write(rows)
+            run_together(self.spark, partial(draft.write, rows), declare_if_absent)
             manifest = draft.manifest()
             self._refuse_emptying(basis.manifest, manifest, each_catalog=is_update)
             if check:
