@@ -153,7 +153,10 @@ def train_quality_model(texts: pa.Array, labels: np.ndarray, steps: int, seed: i
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows whose score reaches ``threshold``, unchanged. Repeated rows share their fate."""
+    """The rows whose score reaches ``threshold``, unchanged and with all their columns.
+
+    Repeated rows share their fate, and no input gives no output.
+    """
     return docs.where(model.score("text") >= threshold)
 
 

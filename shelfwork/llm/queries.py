@@ -18,7 +18,7 @@ from shelfwork.llm.simhash import near_duplicate_groups
 from shelfwork.llm.substring_dedup import remove_repeated_passages
 from shelfwork.llm.suffix_tree_model import fit_suffix_tree
 from shelfwork.llm.tokens import token_pieces
-from shelfwork.llm.toxicity import fit_toxicity_model, flag_toxic_documents
+from shelfwork.llm.toxicity import fit_toxicity_model, flag_toxic_documents, split_labels
 from shelfwork.llm.url_filters import build_url_filter
 
 DECISION_THRESHOLD = 0.7
@@ -100,8 +100,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic, decided by one threshold and by its language's."""
     docs = _documents(spark, data_dir)
-    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HOLDOUT)
-    flags = flag_toxic_documents(docs, labels, fit_toxicity_model(docs, labels), DECISION_THRESHOLD)
+    to_fit, spare = split_labels(_training_labels(spark, data_dir, "toxic", TOXICITY_HOLDOUT))
+    flags = flag_toxic_documents(docs, spare, fit_toxicity_model(docs, to_fit), DECISION_THRESHOLD)
     return _with_decision(flags, TOXICITY_HOLDOUT)
 
 

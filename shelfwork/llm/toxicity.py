@@ -1,9 +1,9 @@
 """A convolutional toxicity classifier, after Kim, "Convolutional neural networks for sentence
 classification" (2014), with thresholds calibrated by language.
 
-A word's embedding is the sum of those of its hash and of its beginnings, so that inflected forms
-share what is learnt. Filters of several widths slide over the whole text, and each keeps its
-maximum. The score reads only the text; the language only chooses a threshold.
+A word's embedding is the sum of the rows that it and its beginnings hash to in a table of fixed
+size, so that inflected forms share what is learnt. Filters of several widths slide over the whole
+text, and each keeps its maximum. The score reads only the text; the language chooses a threshold.
 """
 
 from __future__ import annotations
@@ -11,30 +11,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.arrays import bounds_of, segment_places
+from shelfwork.llm.arrays import bounds_of, pair_hashes, segment_places
 from shelfwork.llm.texts import Words, lower_ascii, text_function, text_runs
 from shelfwork.llm.training import Adam, Weights, labelled_sample, minibatches, sigmoid
 from shelfwork.operators.ranking import first_per_key
 from shelfwork.storage.scratch import materialize
 
-EMBEDDING_SIZE = 8
+BUCKETS = 1 << 20
+EMBEDDING_SIZE = 4
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_BYTES = (4, 7)
+STEM_BYTES = (4, 6, 8)
 
-# A hash gets an embedding of its own if it is in so many texts of the sample. Others get zeros.
-MIN_TEXTS = 3
-
-# A word's first embedding discounts its share of toxic texts by this many standard deviations.
-CAUTION = 3.0
+BATCH_TEXTS = 32
 WORD_DROPOUT = 0.2
 EMBEDDING_RATE = 0.05
 
+# Training begins with so many passes over the sample in which pooling is soft.
+WARM_UP_PASSES = 2
+WARM_UP_RATE = 0.3
+
 # Longer texts are convolved in stretches of this many words.
 STRETCH_WORDS = 1 << 15
 
@@ -49,13 +49,8 @@ _FILTER_MASK = np.arange(_SPAN).repeat(EMBEDDING_SIZE)[:, None] < np.repeat(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network, whose size is bounded by that of its training sample.
-
-    Row ``i`` of ``embeddings`` belongs to ``hashes[i]``. The last row is zero, and serves for
-    unknown hashes and for the padding that follows each text.
-    """
+    """A fitted network. Its last embedding is zero, for the padding that follows each text."""
 
-    hashes: pd.Index
     embeddings: np.ndarray
     weights: Weights
 
@@ -70,12 +65,13 @@ class ToxicityModel:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of every word and pad, and how many of these each text has."""
-        hashes, counts = _hashed_words(texts)
-        sizes = counts + _SPAN - 1
-        owners, places = segment_places(counts)
-        tokens = np.full((sizes.sum(), hashes.shape[1]), -1, np.int32)
-        rows = self.hashes.get_indexer(hashes.ravel())
-        tokens[bounds_of(sizes)[owners] + places] = rows.reshape(hashes.shape)
+        words = Words(lower_ascii(texts), _NOT_IN_WORDS)
+        forms = np.stack([words.hashes(), *map(words.prefixes, STEM_BYTES)], axis=1)
+        hashes = pair_hashes(np.arange(forms.shape[1], dtype=np.uint64), forms)
+        sizes = words.counts + _SPAN - 1
+        owners, places = segment_places(words.counts)
+        tokens = np.full((sizes.sum(), forms.shape[1]), -1, np.int32)
+        tokens[bounds_of(sizes)[owners] + places] = hashes % np.uint64(len(self.embeddings) - 1)
         return tokens, sizes
 
     def pool(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +123,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_rows: int = 10_000,
     max_bytes: int = 32 << 20,
-    steps: int = 600,
+    steps: int = 350,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit on a ``labelled_sample`` of at most ``max_rows`` documents and ``max_bytes`` of text.
@@ -141,14 +137,15 @@ def train_toxicity_model(
     texts: pa.Array, labels: np.ndarray, steps: int, seed: int
 ) -> ToxicityModel:
     random = np.random.default_rng(seed)
-    model = _initial_model(texts, labels, random)
+    model = _initial_model(random)
     encoded = []
     for tokens, sizes in map(model.encode, text_runs(texts)):
         encoded += np.split(tokens, bounds_of(sizes)[1:-1])
     sizes = np.array([len(tokens) for tokens in encoded])
+    model.embeddings[:, 0] = _warm_up(encoded, labels, random)
 
     optimizer = Adam(model.weights, rate=0.02, decay=0.01)
-    for batch in minibatches(len(encoded), 32, steps, random):
+    for batch in minibatches(len(encoded), BATCH_TEXTS, steps, random):
         tokens = np.concatenate([encoded[row] for row in batch])
         tokens[random.random(len(tokens)) < WORD_DROPOUT] = -1
         gradients, rows, at_rows = model.gradients(tokens, sizes[batch], labels[batch])
@@ -159,17 +156,8 @@ def train_toxicity_model(
     return model
 
 
-def _initial_model(
-    texts: pa.Array, labels: np.ndarray, random: np.random.Generator
-) -> ToxicityModel:
-    """A network whose filters start out drawn to the words that lean towards toxic texts.
-
-    Max pooling passes gradients only to the words that win it, which from a random start are
-    rarely the few that matter.
-    """
-    hashes, leanings = _leanings(texts, labels)
-    embeddings = random.normal(0, 0.01, (len(hashes) + 1, EMBEDDING_SIZE)).astype(np.float32)
-    embeddings[:-1, 0], embeddings[-1] = leanings, 0
+def _initial_model(random: np.random.Generator) -> ToxicityModel:
+    """Embeddings start at zero, and all filters respond to their first component."""
     filters = random.normal(0, 0.1, _FILTER_MASK.shape)
     filters[::EMBEDDING_SIZE] += 0.5
     weights = {
@@ -179,42 +167,56 @@ def _initial_model(
         "output_bias": np.zeros(1),
     }
     single = {name: value.astype(np.float32) for name, value in weights.items()}
-    return ToxicityModel(pd.Index(hashes), embeddings, single)
-
-
-def _leanings(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that enough texts have, and how far beyond chance those texts are toxic."""
-    by_label = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
-    remaining = iter(labels)
-    for hashes, counts in map(_hashed_words, text_runs(texts)):
-        for own, label in zip(np.split(hashes, bounds_of(counts)[1:-1]), remaining):
-            by_label[int(label)].append(pd.unique(own.ravel()))
-    clean, toxic = (np.sort(np.concatenate(parts)) for parts in by_label)
-    hashes, texts_with = np.unique(np.concatenate([clean, toxic]), return_counts=True)
-    hashes, texts_with = hashes[texts_with >= MIN_TEXTS], texts_with[texts_with >= MIN_TEXTS]
+    return ToxicityModel(np.zeros((BUCKETS + 1, EMBEDDING_SIZE), np.float32), single)
 
-    toxic_with = toxic.searchsorted(hashes, "right") - toxic.searchsorted(hashes)
-    chance = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
-    # The lower end of Wilson's interval for the toxic share.
-    spread = CAUTION * np.sqrt(toxic_with * (1 - toxic_with / texts_with) + CAUTION**2 / 4)
-    share = (toxic_with + CAUTION**2 / 2 - spread) / (texts_with + CAUTION**2)
-    return hashes, np.maximum(share - chance, 0) / (1 - chance)
 
+def _warm_up(
+    encoded: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """One component of the embeddings, trained through a single filter with soft pooling.
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word a row of its hash and its stems; and the number of words in each text."""
-    words = Words(lower_ascii(texts), _NOT_IN_WORDS)
-    return np.stack([words.hashes(), *map(words.prefixes, STEM_BYTES)], axis=1), words.counts
+    Max pooling passes gradients only to the words that win it, which from a blank start are rarely
+    the few that matter. Log-mean-exp pooling reaches every word, and nears the maximum as some grow
+    large. With AdaGrad's steps, a bucket that many texts push one way outgrows one that is rare.
+    """
+    values, squares = np.zeros((2, BUCKETS + 1), np.float32)
+    bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    steps = -(-WARM_UP_PASSES * len(encoded) // BATCH_TEXTS)
+    for batch in minibatches(len(encoded), BATCH_TEXTS, steps, random):
+        tokens = np.concatenate([encoded[row] for row in batch])
+        sizes = np.array([len(encoded[row]) for row in batch])
+        starts, responses = bounds_of(sizes)[:-1], sum(values[rows] for rows in tokens.T)
+        maxima = np.maximum.reduceat(responses, starts)
+        shares = np.exp(responses - maxima.repeat(sizes))
+        totals = np.add.reduceat(shares, starts)
+        errors = sigmoid(maxima + np.log(totals / sizes) + bias) - labels[batch]
+
+        at_words = shares * (errors / totals).repeat(sizes)
+        rows, places = np.unique(tokens, return_inverse=True)
+        slopes = np.bincount(places.ravel(), at_words.repeat(tokens.shape[1]))
+        squares[rows] += slopes**2
+        values[rows] -= WARM_UP_RATE * slopes / (np.sqrt(squares[rows]) + 1e-4)
+        values[-1] = 0
+        bias -= 0.5 * errors.mean()
+    # As much as a single text can add is taken off, and the rest is scaled to suit the filters.
+    return 0.3 * np.maximum(values - WARM_UP_PASSES * WARM_UP_RATE, 0)
+
+
+def split_labels(labels: DataFrame, one_in: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The labels to fit on, and those to calibrate on: a model is too sure of what it has seen."""
+    is_spare = F.pmod(F.hash("doc_id"), F.lit(one_in)) == 0
+    return labels.where(~is_spare), labels.where(is_spare)
 
 
 def calibrate_thresholds(
-    scored: DataFrame, labels: DataFrame, default: float, min_examples: int = 20
+    scored: DataFrame, labels: DataFrame, default: float, prior_examples: float = 5.0
 ) -> DataFrame:
-    """For each ``lang``, the ``threshold`` in hundredths with the best F1 over all labelled rows.
+    """For each ``lang`` with labelled rows, a ``threshold`` between ``default`` and its best one.
 
-    ``scored`` has doc_id, lang and score. Of equally good thresholds the nearest to ``default``
-    wins, then the lower. A null language is one of its own. Languages with fewer than
-    ``min_examples`` of either class get no row.
+    ``scored`` has doc_id, lang and score, and a null language is one of its own. The best threshold
+    is the one in hundredths with the highest F1; of equally good ones the nearest to ``default``,
+    then the lower. It weighs as much as the language has examples of its rarer class, and the
+    default as much as ``prior_examples``.
     """
     histogram = (
         scored.select("doc_id", "lang", "score")
@@ -224,18 +226,18 @@ def calibrate_thresholds(
     )
     outcomes = (
         histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(99))))
-        .groupBy("lang", (F.col("cut") / 100).alias("threshold"))
+        .groupBy("lang", (F.col("cut") / 100 - default).alias("shift"))
         .agg(
             F.expr("sum(if(bin >= cut, toxic, 0)) AS caught"),
             F.expr("sum(if(bin >= cut, toxic + clean, 0)) AS flagged"),
             F.sum("toxic").alias("toxic"),
-            F.sum("clean").alias("clean"),
+            F.least(F.sum("toxic"), F.sum("clean")).alias("examples"),
         )
-        .where(F.least("toxic", "clean") >= max(min_examples, 1))
     )
-    f1 = F.expr("2 * caught / (flagged + toxic)")
-    preference = [f1.desc(), F.abs(F.col("threshold") - default), "threshold"]
-    return materialize(first_per_key(outcomes, ["lang"], preference).select("lang", "threshold"))
+    f1 = F.expr("try_divide(2 * caught, flagged + toxic)")
+    best = first_per_key(outcomes, ["lang"], [f1.desc(), F.abs("shift"), "shift"])
+    weight = F.coalesce(F.try_divide("examples", F.col("examples") + prior_examples), F.lit(0))
+    return materialize(best.select("lang", (default + weight * F.col("shift")).alias("threshold")))
 
 
 def flag_toxic_documents(
@@ -243,8 +245,9 @@ def flag_toxic_documents(
 ) -> DataFrame:
     """One row per document: doc_id, lang, score, its language's ``threshold``, and ``flagged``.
 
-    A language that ``labels`` cannot calibrate has the default. Repeated rows and null ids or
-    languages are scored like any other, further columns are ignored, and no input gives no output.
+    ``labels`` calibrate the thresholds, and should be others than the model was fitted on. A
+    language without any has the default. Repeated rows and null ids or languages are scored like
+    any other, further columns are ignored, and no input gives no output.
     """
     scored = materialize(docs.select("doc_id", "lang", model.score("text").alias("score")))
     thresholds = calibrate_thresholds(scored, labels, default_threshold)

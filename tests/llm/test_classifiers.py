@@ -35,6 +35,10 @@ def toxicity_model() -> toxicity.ToxicityModel:
     return toxicity.train_toxicity_model(*planted(INSULT, 1), steps=100, seed=0)
 
 
+def logistic(value):
+    return 1 / (1 + np.exp(-value))
+
+
 def assert_slopes(weights: dict, gradients: dict, scores: Callable, labels: np.ndarray) -> None:
     """Each array's steepest gradient is the slope of the cross-entropy there."""
     for name, gradient in gradients.items():
@@ -63,12 +67,45 @@ def test_convolution_gradients():
     assert_slopes(weights, gradients, lambda: model.decide(model.pool(*tokens)[0]), labels)
 
 
+def test_quality_scores_equal_a_plain_forward_pass():
+    texts, labels = planted(JUNK, 0)
+    model = quality.train_quality_model(texts, labels, 20, 0)
+    weights, expected = model.weights, []
+    for text in texts[:6]:
+        passages, _ = quality.passage_features(pa.array([text.as_py()]))
+        codes = [np.tanh(one @ weights["encoder"] + weights["encoder_bias"]) for one in passages]
+        gated = [np.tanh(h @ weights["signal"]) * logistic(h @ weights["gate"]) for h in codes]
+        attention = [np.exp(one @ weights["attention"]) for one in gated]
+        mean = np.average(codes, axis=0, weights=attention)
+        expected.append(logistic(mean @ weights["output"] + weights["output_bias"][0]))
+    assert model.forward(*quality.passage_features(texts[:6])).scores == pytest.approx(expected)
+
+
+def test_toxicity_scores_equal_a_plain_forward_pass(monkeypatch):
+    model = toxicity.train_toxicity_model(*planted(INSULT, 1), 20, 0)
+    monkeypatch.setattr(toxicity, "STRETCH_WORDS", 7)
+    texts = ["", "ta", f"{prose(1, 20)} {INSULT}", f"{INSULT}s {prose(2, 30)}"]
+    weights, expected = model.weights, []
+    filters = weights["filters"].T.reshape(-1, 3, toxicity.EMBEDDING_SIZE)
+    widths = np.repeat(toxicity.FILTER_WIDTHS, toxicity.FILTERS_PER_WIDTH)
+    for text in texts:
+        buckets = [model.encode(pa.array([word]))[0][0] for word in text.split()]
+        words, pooled = [model.embeddings[own].sum(axis=0) for own in buckets], []
+        for taps, width, bias in zip(filters, widths, weights["filter_bias"]):
+            windows = (words[start : start + width] for start in range(len(words)))
+            pooled.append(max([0, *(bias + sum(map(np.dot, taps, one)) for one in windows)]))
+        expected.append(logistic(weights["output"] @ pooled + weights["output_bias"][0]))
+    scores = model.decide(model.pool(*model.encode(pa.array(texts)))[0])
+    assert scores == pytest.approx(expected, rel=1e-4) and len(set(scores)) > 2
+
+
 def test_attention_finds_one_bad_passage_at_the_end(spark, quality_model):
     docs = frame(spark, [(1, prose(900, 640) + JUNK, None, None), (2, prose(901, 700), None, None)])
     ((attention,),) = rows(docs.where("doc_id = 1").select(quality_model.attention("text")))
     assert len(attention) == 11 and attention[-1] > 0.5 and sum(attention) == pytest.approx(1)
     kept = quality.keep_good_documents(docs, quality_model, 0.7)
     assert bag(kept) == bag(docs.where("doc_id = 2"))
+    assert quality.keep_good_documents(frame(spark, []), quality_model, 0.7).collect() == []
 
 
 def test_one_insult_at_the_end_of_a_long_text_counts(spark, toxicity_model):
@@ -115,8 +152,11 @@ def test_thresholds_follow_each_language(spark):
         for label in (0, 1)
     ]
     table = spark.createDataFrame(scored, "doc_id long, lang string, score double, label int")
-    thresholds = dict(rows(toxicity.calibrate_thresholds(table, table, 0.7)))
-    assert thresholds == {"en": 0.7, "de": 0.4, None: 0.81}
+    best = {"en": (0.7, 20), "de": (0.4, 20), None: (0.81, 20), "fr": (0.2, 1)}
+    for prior in (0, 5):
+        thresholds = dict(rows(toxicity.calibrate_thresholds(table, table, 0.7, prior)))
+        blended = {lang: (n * own + prior * 0.7) / (n + prior) for lang, (own, n) in best.items()}
+        assert thresholds == pytest.approx(blended)
 
 
 @pytest.mark.parametrize(
