@@ -65,7 +65,17 @@ def test_every_prefix_of_the_schedule_is_balanced_and_reruns_agree(spark):
     assert max(slots.values()) == 16 and sum(n < 16 for n in slots.values()) <= len(targets)
     assert [doc_id for doc_id, _ in covered][:20] != sorted(doc_id for doc_id, _ in covered)[:20]
 
+    # Each source owns as many points as it has blocks, and slot n looks at n's bits in reverse.
+    owners = sorted(source for _, source in slots)
+    bits = (len(owners) - 1).bit_length()
+    points = (int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits))
+    assert list(slots) == [(n, owners[at]) for n, at in enumerate(points) if at < len(owners)]
+
     seen = Counter()
     for _, source in slots:
         seen[source] += 1
         assert abs(seen[source] - seen.total() * targets[source] / sum(targets.values())) < 5
+
+
+def test_no_documents_give_an_empty_mix(spark):
+    assert queries.production_mixture(frame(spark, [])).usage().collect() == []

@@ -91,3 +91,8 @@ def test_sequences_hold_their_pieces_and_are_padded_unless_a_power_of_two(spark)
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(None,), (0,), (5,), (9,)], "length long"), 8)
+
+
+def test_no_documents_give_no_sequences(spark):
+    packed = pack_pieces(queries.production_pieces(frame(spark, [])), queries.SEQUENCE_LENGTH)
+    assert assemble_sequences(packed, queries.SEQUENCE_LENGTH, 0).collect() == []

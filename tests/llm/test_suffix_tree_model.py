@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm import queries, sieve
 from shelfwork.llm.suffix_tree_model import fit_suffix_tree
-from tests.comparison import rows
+from tests.comparison import rows, sql_rows
 from tests.llm.corpus import frame, odd_documents, prose, words_of
 
 START, END = " start", " end"
@@ -99,5 +100,8 @@ def test_contexts_help_on_held_out_sample_texts(spark, sample_dir):
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     learnt, held_out = sorted(scores.groupBy("held_out", "train_tokens").agg(*sums).collect())
     assert learnt.n_known == learnt.n_tokens == learnt.train_tokens
+    documents = sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
+    training = [text for doc_id, text in documents if zlib.crc32(str(doc_id).encode()) % 5 != 1]
+    assert learnt.train_tokens == sum(len(words_of(text)) + 1 for text in training)
     assert held_out.n_known < held_out.n_tokens
     assert held_out.base_score < held_out.score < 0

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from itertools import count, permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +60,24 @@ def test_likeness_is_the_share_of_common_text(spark):
     assert rows(shares) == [case[2:] for case in cases]
 
 
+def test_likeness_equals_a_plain_count_of_matching_anchors(spark):
+    def numbered(text: str) -> dict[tuple[int, int], int]:
+        seen = defaultdict(count)
+        return {(value, next(seen[value])): place for value, place in anchors_of(text)}
+
+    parts = [prose(seed, words) for seed, words in enumerate([60, 40, 6, 5, 30])]
+    pairs = [("".join(parts), "".join(parts[n] for n in order)) for order in permutations(range(4))]
+    expected = []
+    for first, second in [*pairs, (parts[0] * 3, parts[0] * 2)]:
+        ours, theirs = numbered(first), numbered(second)
+        shifts = Counter(theirs[key] - ours[key] for key in ours.keys() & theirs.keys())
+        matches = sum(votes for shift, votes in shifts.items() if votes > 1 or shift == 0)
+        expected.append((first, second, 2 * matches / (len(ours) + len(theirs))))
+    table = spark.createDataFrame(expected, "a string, b string, plain double")
+    share = likeness(syncmer_fingerprint("a"), syncmer_fingerprint("b"))
+    assert rows(table.select("a", "b", share)) == expected
+
+
 def test_comparing_in_one_pass_equals_the_separate_functions(spark):
     docs = frame(spark, odd_documents()).withColumn("tail", F.expr("substr(text, 40)"))
     ours, tails, sources = map(syncmer_fingerprint, ["text", "tail", "source"])
