@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +54,29 @@ def review_rings(reviews: DataFrame, days: int = 7, min_share: float = 0.5) -> D
     ``min_share`` of their products. A ring is a connected group of them. Whichever are fewer get
     paired, a ring's customers or its waves, so the work grows with the square of neither.
 
-    Returns one row per member. ``ring`` is the ring's smallest customer id, and ``ring_score``,
-    the sum of its members' shares, puts large rings of single-purpose accounts first.
+    Returns one row per member. ``ring`` is the ring's smallest customer id. ``ring_score`` is the
+    logarithm of how much likelier its members' waves are for a group of that size than by chance. A
+    wave that many customers are in says little, so those who merely meet on the busiest days of
+    best sellers score about zero.
     """
-    waves = _waves_of_possible_members(reviews, days, min_share)
+    rated = signed_reviews(reviews).where(
+        "asin IS NOT NULL AND review_date IS NOT NULL AND rating BETWEEN 1 AND 5"
+    )
+    customers = materialize(
+        rated.groupBy("customer_id").agg(F.count_distinct("asin").alias("n_products"))
+    )
+    population = max(customers.count(), 1)
+    waves = _waves_of_possible_members(rated.join(customers, "customer_id"), days, min_share)
     in_step = materialize(_customers_in_step(waves))
     suspects = materialize(
-        in_step.groupBy("customer_id")
-        .agg(F.count_distinct("asin").alias("products_in_step"))
-        .join(waves.select("member.*").distinct(), "customer_id")
+        waves.groupBy("member.customer_id", "member.n_products", "item.asin")
+        .agg(F.least(F.max("crowd") / population, F.lit(1)).alias("chance"))
+        .join(in_step.select("customer_id", "asin").distinct(), ["customer_id", "asin"])
+        .groupBy("customer_id", "n_products")
+        .agg(
+            F.count("*").alias("products_in_step"),
+            (math.log(population) + F.sum(F.log("chance"))).alias("log_expected"),
+        )
         .withColumn("share_in_step", F.expr("products_in_step / n_products"))
         .where(F.col("share_in_step") >= min_share)
         .withColumn("node", F.monotonically_increasing_id())
@@ -68,23 +84,16 @@ def review_rings(reviews: DataFrame, days: int = 7, min_share: float = 0.5) -> D
     return _rings(in_step.join(suspects, "customer_id").select("pair", "node").distinct(), suspects)
 
 
-def _waves_of_possible_members(reviews: DataFrame, days: int, min_share: float) -> DataFrame:
+def _waves_of_possible_members(rated: DataFrame, days: int, min_share: float) -> DataFrame:
     """Each wave (``item``) with those of its customers (``member``) who could be in a ring.
 
     Nobody is in step in a wave of their own, which rules out most customers before any pairing.
+    ``crowd`` counts all the wave's reviews.
     """
-    rated = signed_reviews(reviews).where(
-        "asin IS NOT NULL AND review_date IS NOT NULL AND rating BETWEEN 1 AND 5"
-    )
-    repeat_customers = materialize(
-        rated.groupBy("customer_id")
-        .agg(F.count_distinct("asin").alias("n_products"))
-        .where("n_products > 1")
-    )
     half_period = f"floor(unix_date(review_date) / {days})"
     wave, member = ["asin", "period", "stance"], ["customer_id", "n_products"]
     waves = materialize(
-        rated.join(repeat_customers, "customer_id").selectExpr(
+        rated.selectExpr(
             *member,
             "asin",
             f"stack(2, {half_period} - 1, {half_period}) AS period",
@@ -92,7 +101,7 @@ def _waves_of_possible_members(reviews: DataFrame, days: int, min_share: float)
         )
     )
     crowded = materialize(waves.groupBy(wave).count().where("count > 1"))
-    in_company = materialize(waves.join(crowded, wave, "left_semi"))
+    in_company = materialize(waves.where("n_products > 1").join(crowded, wave))
     possible = materialize(
         in_company.groupBy(member)
         .agg(F.count_distinct("asin").alias("n_shared"))
@@ -101,7 +110,8 @@ def _waves_of_possible_members(reviews: DataFrame, days: int, min_share: float)
     return materialize(
         in_company.distinct()
         .join(possible, member, "left_semi")
-        .select(F.struct(wave).alias("item"), F.struct(member).alias("member"))
+        .select(F.struct(wave), F.struct(member), "count")
+        .toDF("item", "member", "crowd")
     )
 
 
@@ -149,11 +159,13 @@ def _rings(in_step: DataFrame, suspects: DataFrame) -> DataFrame:
     anchors = materialize(in_step.groupBy("pair").agg(F.min("node").alias("target")))
     links = in_step.join(anchors, "pair").where("node != target").select("node", "target")
     members = suspects.join(connected_components(materialize(links.distinct())), "node")
+    # Poisson's likelihood ratio, of the members found to the customers expected in their waves.
+    lift = "(ln(count(*)) - avg(log_expected))"
     rings = materialize(
         members.groupBy("label").agg(
             F.min("customer_id").alias("ring"),
             F.count("*").alias("ring_size"),
-            F.sum("share_in_step").alias("ring_score"),
+            F.expr(f"IF({lift} > 0, count(*) * ({lift} - 1 + exp(-{lift})), 0) AS ring_score"),
         )
     )
     return members.join(rings, "label").select(

@@ -203,3 +203,20 @@ def test_planted_review_rings_are_found_and_look_alikes_are_not(spark, tmp_path)
         *(("attack0", f"attack{n}", 2, 3) for n in range(2)),
         *(("praise0", f"praise{n}", 6, 3) for n in range(6)),
     ]
+
+
+def test_a_small_ring_outranks_a_larger_crowd_that_meets_on_best_sellers(spark, tmp_path):
+    # All accounts are made up for the test. Two best sellers each draw a fifth of them at launch.
+    random = Random(11)
+    reviews = [(f"rare{n}", n, f"c{n}") for n in range(1000)]
+    for asin, day in (("hit", 0), ("sequel", 500)):
+        reviews += [(asin, day, f"c{n}") for n in random.sample(range(1000), 200)]
+    reviews += [(asin, 900, f"ring{n}") for asin in ("dud", "flop") for n in range(3)]
+    held = [
+        (n, asin, date(2015, 1, 1) + timedelta(day), customer, 5, 0, 0)
+        for n, (asin, day, customer) in enumerate(reviews)
+    ]
+    rings = queries.held_review_rings(spark, write_tables(tmp_path, held_reviews=held))
+    crowd, ring = sorted(set(rows(rings, "ring_score", "ring_size")))
+    assert crowd[0] < 3 and crowd[1] > 25
+    assert ring[0] > 12 and ring[1] == 3
