@@ -70,3 +70,7 @@ def test_one_odd_row_of_each_group_stays_whole(spark):
     assert bag(simhash.drop_near_duplicates(docs)) == whole_rows(list(staying.values()))
     found = rows(docs.select(simhash.simhash("text", 4)))
     assert sorted(value % 2**64 for (value,) in found) == sorted(prints)
+
+
+def test_no_documents_give_no_groups(spark):
+    assert simhash.near_duplicate_groups(frame(spark, [])).collect() == []
