@@ -86,16 +86,21 @@ def merge_dump(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     known = materialize(looked_up(stored.products.select("asin"), "asin", mentioned))
     inserted = materialize(asins.join(known, "asin", "left_anti"))
     others_listed = _listed_edges(served).join(asins, "asin", "left_anti")
-    edges = edges_to_products(listed, known.union(inserted)).union(
-        of_known_products(looked_up(others_listed, "similar_asin", inserted), stored.products)
-    )
+    waiting = materialize(looked_up(others_listed, "similar_asin", inserted))
+    sources = looked_up(stored.products, "asin", waiting.select("asin"))
+    edges = edges_to_products(listed, known.union(inserted))
 
     def new_rows(table: Table) -> DataFrame:
         return crawled[table].join(stored[table], list(table.key), "left_anti")
 
-    tables = {table: crawled[table] for table in (PRODUCTS, PRODUCT_CATEGORIES, REVIEWS)}
-    tables |= {table: new_rows(table) for table in (CATEGORIES, CATEGORY_CLOSURE)}
-    tables[SIMILAR_PRODUCTS] = edges.distinct()
+    tables = {
+        PRODUCTS: crawled.products,
+        CATEGORIES: new_rows(CATEGORIES),
+        PRODUCT_CATEGORIES: crawled.product_categories.distinct(),
+        CATEGORY_CLOSURE: new_rows(CATEGORY_CLOSURE),
+        REVIEWS: crawled.reviews,
+        SIMILAR_PRODUCTS: edges.unionByName(of_known_products(waiting, sources)).distinct(),
+    }
     datasets = {
         LISTED_EDGES: listed if served.has(LISTED_EDGES) else listed.union(others_listed),
         "quarantined_records": rejected,

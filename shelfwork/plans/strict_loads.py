@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from shelfwork.dump.categories import category_links
 from shelfwork.dump.extraction import listed_edges
 from shelfwork.dump.records import Dump, parse_dump
 from shelfwork.graph.edges import edges_to_products
-from shelfwork.model import PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, Table
+from shelfwork.model import PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, TABLES, Table
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.repeats import count_copies
 from shelfwork.plans.dump_loads import dump_catalog
@@ -33,18 +31,22 @@ def load_faultless_files(lines: DataFrame, target: str) -> DataFrame:
     """Load the files that have neither a malformed record nor a repeated key; report on all.
 
     All files are judged and loaded together, each under its ``file_name`` in the warehouse at
-    ``target``. The report has a file's status, its records, and the rows written for it.
+    ``target``. What was loaded from other files, or from one that is now refused, stays. The report
+    has a file's status, its records, and the rows written for it.
     """
     dump = parse_dump(lines)
     verdicts = materialize(_judge_files(lines, dump))
-    accepted = dump.records.join(verdicts.where("status = 'loaded'"), "file_name", "left_semi")
+    sound_files = verdicts.where("status = 'loaded'")
+    accepted = dump.records.join(sound_files, "file_name", "left_semi")
     listed = dump_catalog(dump.with_records(accepted), _FILE)
     edges = edges_to_products(listed.similar_products, listed.products, _FILE)
     warehouse = Warehouse(lines.sparkSession, target, scope=_FILE)
-    warehouse.load(replace(listed, similar_products=edges))
+    tables = {table: listed[table] for table in TABLES.values()} | {SIMILAR_PRODUCTS: edges}
+    loaded = warehouse.update(warehouse.served(), tables, outdated=sound_files)
 
     written = (
-        warehouse.row_counts()
+        loaded.added()
+        .row_counts()
         .groupBy("file_name")
         .agg(
             *(

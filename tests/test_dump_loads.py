@@ -16,6 +16,7 @@ from shelfwork.model import REVIEWS, TABLES
 from shelfwork.plans.dump_loads import convert_to_csv, ingest
 from shelfwork.plans.publishing import dashboard_from_dump, product_summaries
 from shelfwork.plans.recrawls import merge_dump, staged_catalog
+from shelfwork.plans.strict_loads import load_faultless_files
 from shelfwork.quality.audits import load_totals
 from shelfwork.quality.constraints import IntegrityError, constraint_violations
 from shelfwork.reports import dashboard
@@ -279,3 +280,17 @@ def test_a_blank_line_is_a_fault_only_among_the_announced_reviews(spark):
     dump = frame(spark, "line_id bigint, file_name string, line string", numbered)
     expected = [("dump", 2, "bad_review_line", "AMONG"), ("dump", 3, "bad_review_line", "SPACES")]
     assert_rows(record_faults(dump_records(dump)), expected)
+
+
+def test_a_strict_load_keeps_other_files_and_those_that_it_refuses(spark, tmp_path):
+    def load(**files):
+        lines = [(name, line) for name, record in files.items() for line in ["", "", *record]]
+        numbered = frame(spark, "dump_lines", [(n, *line) for n, line in enumerate(lines)])
+        return load_faultless_files(numbered, str(tmp_path))
+
+    old, new = ["Id: 1", "ASIN: old"], ["Id: 1", "ASIN: new"]
+    load(a=old, b=old, c=old)
+    report = load(a=new, b=["Id: x"]).select("file_name", "status", "n_products")
+    assert_rows(report, [("a", "loaded", 1), ("b", "malformed", 0)])
+    stored = Warehouse(spark, str(tmp_path)).table("products").select("file_name", "asin")
+    assert_rows(stored, [("a", "new"), ("b", "old"), ("c", "old")])
