@@ -52,6 +52,7 @@ _OPTIONS = {
     "export": {"help": "which of the loaded CSV exports is meant"},
     "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of the saved reports"},
     "version": {"type": int, "help": "an earlier version to read instead of the served one"},
+    "keep": {"type": int, "default": 2, "help": "how many versions must stay readable"},
     "top": {"type": int, "help": "the length of every ranking"},
     "allow-empty": {"action": "store_true", "help": "let a load without products replace others"},
 }
@@ -140,6 +141,17 @@ def _roll_back(spark: SparkSession, args: Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).roll_back(args.version).row_counts()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Gather the files that appends and merges have scattered over several loads."""
+    return Warehouse.open(spark, args.warehouse).compact().row_counts()
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a warehouse that only older versions read, and that may be deleted."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> Mapping[str, DataFrame]:
     """Save and show the eight reports."""
     version = _chosen_version(Warehouse.open(spark, args.warehouse), args)
@@ -209,6 +221,8 @@ def _parser() -> ArgumentParser:
     command("migrate-categories", _migrate_categories, "input", "warehouse")
     command("versions", _versions, "warehouse")
     command("roll-back", _roll_back, "warehouse").add_argument("version", type=int)
+    command("compact", _compact, "warehouse")
+    command("unused", _unused, "warehouse", "keep")
     report_options = ("product", "metric", "export", "format", "top", "version")
     command("dashboard", _dashboard, "warehouse", "output", *report_options)
     command("sql", _sql, "warehouse", "version").add_argument("statement")

@@ -70,6 +70,11 @@ class StoredTable:
     def without(self, shards: set[str]) -> StoredTable:
         return self.only(lambda part: part.shard not in shards)
 
+    def compact_shards(self) -> set[str]:
+        """The shards whose rows one load has written."""
+        loads = Counter(part.shard for part in self.parts)
+        return {shard for shard, count in loads.items() if count == 1}
+
     def crowded_shards(self) -> list[str]:
         """The shards that are too large to be read by one task each, as buckets are."""
         sizes: Counter[str] = Counter()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cache
 from urllib.parse import unquote
@@ -107,21 +107,25 @@ class Snapshot:
         def shards(buckets: int) -> set[str]:
             return {row.shard for row in keys.select(shard_of(scope, buckets)).distinct().collect()}
 
-        def narrowed(stored: StoredTable) -> StoredTable:
+        def holding_keys(stored: StoredTable) -> StoredTable:
             if not scope and not stored.buckets:
                 return stored
             return stored.only(lambda part: part.shard in shards(stored.buckets))
 
-        return self._with({name: narrowed(stored) for name, stored in self.manifest.tables.items()})
+        return self._narrowed(holding_keys)
 
     def added(self) -> Snapshot:
         """Only the rows that this version's own load wrote."""
-        return self._with(
-            {
-                name: stored.only(lambda part: part.load == self.version)
-                for name, stored in self.manifest.tables.items()
-            }
-        )
+        return self._narrowed(lambda stored: stored.only(lambda part: part.load == self.version))
+
+    def scattered(self) -> Snapshot:
+        """Only the shards whose rows several loads have written."""
+        return self._narrowed(lambda stored: stored.without(stored.compact_shards()))
+
+    def folders(self) -> set[str]:
+        """All the folders that this version reads."""
+        tables = self.manifest.tables.items()
+        return {self._path(name, part) for name, stored in tables for part in stored.parts}
 
     def serve_as(self, database: str) -> None:
         """Make this version what the names of the tables and views in ``database`` stand for.
@@ -130,7 +134,7 @@ class Snapshot:
         resolves that view once per query, and no query can see tables of two versions.
         """
         self._create_database(database, self.folder)
-        self.files_database()
+        self.files_database()  # Created here once, and not by each of the threads below.
         definitions = map_together(self.spark, self._definition, TABLES)
         definitions[PRODUCT_REVIEWS] = self._definition(PRODUCT_REVIEWS)
         definitions[CATALOG_VERSION] = f"SELECT {self.version} AS version"
@@ -172,7 +176,8 @@ class Snapshot:
         self._create_database(database, f"{self.folder}/_tables")
         return database
 
-    def _with(self, tables: Mapping[str, StoredTable]) -> Snapshot:
+    def _narrowed(self, narrow: Callable[[StoredTable], StoredTable]) -> Snapshot:
+        tables = {name: narrow(stored) for name, stored in self.manifest.tables.items()}
         return replace(self, manifest=replace(self.manifest, tables=tables))
 
     def _path(self, name: str, part: Part) -> str:

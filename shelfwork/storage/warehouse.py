@@ -125,6 +125,17 @@ class Warehouse:
                     rows[name] = neighbours.union(rows[name].select(neighbours.columns))
         return self._publish(basis, kept, rows, is_update=True)
 
+    def compact(self) -> Snapshot:
+        """Gather each shard that several loads have added to into one folder. No row changes."""
+        basis = self.served()
+        scattered, kept, rows = basis.scattered(), {}, {}
+        for name, stored in basis.manifest.tables.items():
+            shards = scattered.manifest.table(name).shards()
+            kept[name] = stored.without(shards)
+            if shards:
+                rows[name] = scattered.dataset(name)
+        return self._publish(basis, kept, rows) if rows else basis
+
     def roll_back(self, version: int) -> Snapshot:
         """Serve an earlier version again. Only its manifest is written anew."""
         manifest = self.snapshot(version).manifest
@@ -147,12 +158,26 @@ class Warehouse:
         found = self._snapshot_at(version) if version in self._loads.numbers() else None
         if found is None or found.version != version:
             raise ValueError(f"{self.folder} has no version {version}")
+        if not all(Folder(self.spark, path).exists() for path in found.folders()):
+            raise FileNotFoundError(f"some files of version {version} in {self.folder} are gone")
         return found
 
     def history(self) -> list[int]:
         """The version that was served after each load and each rollback, oldest first."""
         return [self._snapshot_at(load).version for load in self._loads.numbers()]
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last ``keep`` served versions reads.
+
+        Versions share folders, so these, and not whole loads, are what their owner may delete.
+        """
+        if keep < 1:
+            raise ValueError("the served version must be kept")
+        snapshots = [self._snapshot_at(load) for load in reversed(self._loads.numbers())]
+        folders = list({one.version: one.folders() for one in snapshots}.values())
+        unused = set().union(*folders[keep:]).difference(*folders[:keep])
+        return sorted(path for path in unused if Folder(self.spark, path).exists())
+
     def table(self, name: str) -> DataFrame:
         return self.served().table(name)
 
@@ -198,7 +223,6 @@ class Warehouse:
             )
         fresh = {name: rows[name] for name in rows if name not in kept}
         tables = {**kept, **self._laid_out(fresh, kept, n_rows)}
-        basis.files_database()
 
         def declare_if_absent() -> None:
             if not basis.has_names(self.database):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from shutil import rmtree
 from threading import Event
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +140,22 @@ def test_values_are_checked_while_each_review_is_computed_once(spark, tmp_path):
         warehouse.load(replace(catalog, products=products, reviews=reviews), pytest.fail, n_rows=11)
     assert computed.value == 9 and warehouse.history() == []
     assert_rows(broken_keys(catalog, [REVIEWS]), [("products", "2", None, "missing_key")])
+
+
+def test_only_unused_folders_may_go_after_compaction(spark, tmp_path):
+    warehouse, catalog = Warehouse(spark, str(tmp_path)), made_up_catalog(spark, 2, 6)
+    early, late = (catalog.reviews.where(f"review_id % 2 = {rest}") for rest in (0, 1))
+    first = warehouse.replace({PRODUCTS: catalog.products, REVIEWS: early})
+    warehouse.update(first, {REVIEWS: late})
+    assert warehouse.unused_folders(keep=1) == []
+    assert [warehouse.compact().version for _ in range(2)] == [3, 3]
+    assert warehouse.unused_folders(keep=2) == []
+
+    unused = warehouse.unused_folders(keep=1)
+    assert unused == [f"{warehouse.folder}/load_{load}/reviews/shard=0" for load in (1, 2)]
+    for folder in unused:
+        rmtree(urlparse(folder).path)
+    assert len(warehouse.table("reviews").inputFiles()) == 1
+    assert_rows(warehouse.table("product_reviews").select(REVIEWS.columns), rows(catalog.reviews))
+    with pytest.raises(FileNotFoundError, match="version 2"):
+        warehouse.roll_back(2)
