@@ -1,10 +1,13 @@
-"""Moving a stored category tree to a newer dump's. The trees are made up."""
+"""Moving a stored category tree to a newer dump's. The small tree is made up."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+from shelfwork.definitions import definition
 from shelfwork.plans import queries
 from shelfwork.storage.warehouse import Warehouse
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows, sql_rows
 from tests.tables import write_tables
 
 
@@ -44,3 +47,34 @@ def test_ids_titles_parents_and_links_follow_the_dump(spark, tmp_path):
     )
     links = Warehouse(spark, target).table("product_categories")
     assert_rows(links, [("a", "7"), ("b", "7"), ("b", "3"), ("b", "x")])
+
+
+def test_the_sample_tree_matches_a_walk_up_from_every_category(spark, sample_dir):
+    titles, parents, above = {}, {}, None
+    mentions = sorted(sql_rows(sample_dir, definition("dump/extract_category_paths")))
+    for *_, pos, _, node, title in mentions:
+        titles.setdefault(node, title)
+        parents.setdefault(node, {above} if pos > 1 else set())
+        above = node
+    matched = queries.match_renumbered_categories(spark, sample_dir)
+    partners = dict(rows(matched.dropna(subset="stored_id"), "stored_id", "category_id"))
+    stored = dict(sql_rows(sample_dir, "SELECT category_id, title FROM categories"))
+    new_ids = {old: partners.get(old, old) for old in stored}
+    for old in stored.keys() - partners.keys():
+        titles[old], parents[old] = stored[old], set()
+    direct = "SELECT ancestor_id, descendant_id FROM category_closure WHERE depth = 1"
+    for parent, child in sql_rows(sample_dir, direct):
+        if parent in stored and child in stored and child not in partners:
+            parents[child].add(new_ids[parent])
+    links = sql_rows(sample_dir, "SELECT asin, category_id FROM product_categories")
+    n_links = Counter(new for _, new in {(asin, new_ids.get(old, old)) for asin, old in links})
+
+    former_ids, expected = {new: old for old, new in new_ids.items()}, []
+    for category, title in titles.items():
+        depths, level, depth = {}, {category}, 0
+        while level:
+            depths |= dict.fromkeys(level, depth)
+            level, depth = set().union(*map(parents.get, level)) - depths.keys(), depth + 1
+        details = (title, former_ids.get(category), n_links[category])
+        expected += [(ancestor, category, steps, *details) for ancestor, steps in depths.items()]
+    assert_rows(queries.migrate_category_tree(spark, sample_dir), expected)

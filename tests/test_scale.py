@@ -44,7 +44,8 @@ def like_a_cluster(configure):
 
 def final_plan(frame):
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    plans = frame._jdf.queryExecution().executedPlan().toString()
+    return plans.partition("\n+- == Initial Plan")[0]
 
 
 def largest_share(frame):
