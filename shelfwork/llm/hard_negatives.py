@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from shelfwork.llm.arrays import equal_runs, segment_places
 from shelfwork.llm.residues import ResidueSystem
 from shelfwork.llm.settings import freeing_shuffles
-from shelfwork.llm.shards import count_parts
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import first_per_key, top_k_per_group
+from shelfwork.session import shuffle_partitions
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # A block of rows or anchors has about this many components, and a task holds one of each.
 BLOCK_COMPONENTS = 1 << 21
 
+# Blocks are made smaller to fill all tasks, but not so small that they keep most of their rows.
+MIN_BLOCK_ROWS = 512
+
 # Scores are computed in tiles of about this many, which stay in the processor's cache.
 TILE_SCORES = 1 << 18
 
@@ -76,7 +79,8 @@ def mine_hard_negatives(
     scorer = _Scorer(ResidueSystem.covering(bound * (1 + 1e-9)), width)
     # What a row's id, label and findings weigh keeps blocks of very short vectors in bounds.
     block_rows = max(BLOCK_COMPONENTS // max(width, 4 * positives * negatives), 1)
-    search = _Search(rows, count_parts(rows.sparkSession, n_rows, block_rows), scorer)
+    to_fill_tasks = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_BLOCK_ROWS)
+    search = _Search(rows, max(n_rows // block_rows + 1, to_fill_tasks), scorer)
 
     anchor_blocks = n_anchors // block_rows + 1
     triples = []
