@@ -36,23 +36,6 @@ class DigestIndex:
     files: tuple[str, ...]
     shards: int
 
-    @classmethod
-    def build(cls, entries: DataFrame, size: int) -> DigestIndex:
-        """Index rows of about ``size`` bytes in all by their unique ``key``, for every executor."""
-        spark, shards = entries.sparkSession, size // SHARD_BYTES + 1
-        folder = f"{scratch_folder(spark, 'index')}/shards"
-        packed = (
-            entries.withColumn("digest", F.xxhash64("key"))
-            .groupBy(F.pmod("digest", F.lit(shards)))
-            .applyInArrow(_packed, "content binary")
-        )
-        # The text writer copies the bytes as they are, and readers stop before its line break.
-        packed.selectExpr("string(content)").write.option("maxRecordsPerFile", 1).text(folder)
-        files = [name for name in Folder(spark, folder).names() if name.startswith("part-")]
-        for name in files:
-            spark.sparkContext.addFile(f"{folder}/{name}")
-        return cls(tuple(files), shards)
-
     def find(self, keys: Sequence[str]) -> dict[str, dict]:
         """In a task: the entries of those of the keys that the index has."""
         digests = np.array([xxhash.xxh64_intdigest(key.encode(), SEED) for key in keys], np.uint64)
@@ -66,6 +49,23 @@ class DigestIndex:
         return found
 
 
+def build_digest_index(entries: DataFrame, size: int) -> DigestIndex:
+    """Index rows of about ``size`` bytes in all by their unique ``key``, for every executor."""
+    spark, shards = entries.sparkSession, size // SHARD_BYTES + 1
+    folder = f"{scratch_folder(spark, 'index')}/shards"
+    packed = (
+        entries.withColumn("digest", F.xxhash64("key"))
+        .groupBy(F.pmod("digest", F.lit(shards)))
+        .applyInArrow(_packed, "content binary")
+    )
+    # The text writer copies the bytes as they are, and readers stop before its line break.
+    packed.selectExpr("string(content)").write.option("maxRecordsPerFile", 1).text(folder)
+    files = [name for name in Folder(spark, folder).names() if name.startswith("part-")]
+    for name in files:
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return DigestIndex(tuple(files), shards)
+
+
 def probe(shard: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
     """The places of those keys that a shard has. A digest only points to strings to compare."""
     stored = shard["digest"].to_numpy()

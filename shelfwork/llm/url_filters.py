@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.digest_index import DigestIndex
+from shelfwork.llm.digest_index import DigestIndex, build_digest_index
 from shelfwork.operators.ranking import first_per_key
 from shelfwork.storage.scratch import materialize
 
@@ -128,7 +128,7 @@ def build_url_filter(
     if {default, unknown} - {"allow", "block", None}:
         raise ValueError(f"a verdict is 'allow' or 'block', not {unknown or default!r}")
     entries = entries.drop("unknown")
-    index = DigestIndex.build(entries, size) if size <= max_index_bytes else None
+    index = build_digest_index(entries, size) if size <= max_index_bytes else None
     return UrlFilter(entries, index, longest_host, default)
 
 

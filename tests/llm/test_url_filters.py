@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from shelfwork.definitions import definition
 from shelfwork.llm import digest_index, queries
@@ -75,6 +78,12 @@ def test_equal_digests_are_told_apart_by_their_strings():
     assert sorted(hits) == [0, 1, 3]
 
 
+def test_an_index_can_be_loaded_where_the_library_is_not_installed():
+    shipped = cloudpickle.dumps(digest_index.DigestIndex((), 1))
+    task = "import pickle, sys; sys.modules['shelfwork'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", task], input=shipped, check=True)
+
+
 def test_without_rules_the_default_holds_and_unknown_verdicts_are_refused(spark):
     pages = spark.createDataFrame([("http://a.test/",)], "url string")
     judged = build_url_filter(rule_table(spark, []), "block").judge(pages)
