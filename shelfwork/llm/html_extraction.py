@@ -24,8 +24,8 @@ REGION_SHARE = 1 / 3
 # A marked element within the article stays if it still has this share of the article's density.
 MARKED_SHARE = 0.2
 
-# Marked text of a lower density is no article, even on a page that has nothing better.
-MIN_DENSITY = 1.0
+# Marked text of a lower density is no article unless it says so, even if a page has nothing else.
+MIN_DENSITY = 0.5
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
@@ -48,7 +48,8 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse_page(html)
     peak = _measure(nodes)
-    if peak.density_sum >= MIN_DENSITY and _unmark(peak):
+    is_declared = any(node.article for node in nodes[peak.start : peak.end] if node.text)
+    if (peak.density_sum >= MIN_DENSITY or is_declared) and _unmark(peak):
         _measure(nodes)
     title = _title(nodes, peak)
     if title:
@@ -85,14 +86,16 @@ def _measure(nodes: list[Node]) -> Node:
     """Give each node its density, its children's sum, and the ``peak`` of its subtree.
 
     That is the node with the greatest sum, and the body's is returned. A node's ``trust`` is the
-    mean weight of its characters. Headings weigh next to nothing, as they alone are no article.
+    mean weight of its characters. Headings and bare links weigh next to nothing, as they alone are
+    no article.
     """
     for node in nodes:
         node.weight = node.mark * (node.parent.weight if node.parent else 1)
         node.trust, node.density_sum, node.peak = 0.0, 0.0, None
     for node in reversed(nodes):
         if node.text:
-            node.trust = node.weight * (FULL_MARK**2 if node.in_heading else 1)
+            is_label = node.in_heading or (node.links and not node.has_words)
+            node.trust = node.weight * (FULL_MARK**2 if is_label else 1)
         node.density = composite_density(node, nodes[0])
         if node.peak is None or node.density_sum >= node.peak.density_sum:
             node.peak = node

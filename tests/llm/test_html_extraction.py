@@ -151,6 +151,13 @@ def test_what_follows_the_paragraphs_of_an_article(element, markup, text):
     assert main_text(page) == f"{TITLE}\n\n{TEXT}{text}"
 
 
+def test_a_short_marked_article_outweighs_a_plain_menu():
+    short = [prose(seed, 15) for seed in range(3)]
+    page = f"<div>{LINKS * 3}</div><form><p>{'<p>'.join(short)}</form>"
+    assert main_text(page) == "\n\n".join(short)
+    assert main_text(f"<form>{LINKS}<article><p>Yes.</article></form>") == "Yes."
+
+
 def test_a_page_of_nothing_but_furniture_has_no_text():
     page = f'<header><h1>Site</h1></header>{LINKS}<div class="ad">Buy it.</div><div>© Us</div>'
     assert main_text(page) == ""
