@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.graph.numbered import both_ways, undirected
 from shelfwork.operators.joins import union_all
+from shelfwork.operators.mask_search import best_matches, bit_of, heaviest
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.operators.running import number_rows
 from shelfwork.operators.two_steps import paths_between, set_signatures, with_places
@@ -15,6 +16,12 @@ from shelfwork.storage.scratch import materialize, tidies_scratch
 # A product that lists more similar products than this is a hub.
 HUB_DEGREE = 64
 
+# Hubs become the bits of masks once more sets of hubs than this would read one hub's whole list.
+MAX_READERS = 256
+
+# A product that wants more candidates than this reads whole lists, which many tasks can share.
+MAX_WANTED_BY_MASK = 1024
+
 
 @tidies_scratch
 def two_hop_candidates(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -64,6 +71,7 @@ def _best_through_hubs(sources: DataFrame, to_hubs: DataFrame, from_hubs: DataFr
     """The targets of each set of hubs in order of ``place``, found for one product that lists it.
 
     Targets that only the set's largest hub has rank by asin, so that hub's first few suffice.
+    The other hubs' lists are read whole, unless that is so costly that masks take their place.
     """
     stand_ins = materialize(
         sources.groupBy("signature").agg(
@@ -71,23 +79,56 @@ def _best_through_hubs(sources: DataFrame, to_hubs: DataFrame, from_hubs: DataFr
         )
     )
     steps = materialize(to_hubs.join(stand_ins, "source"))
-    largest = materialize(
-        steps.groupBy("source", "wanted").agg(F.expr("max(struct(count, via)).via AS via"))
-    )
+    largest, others = _split_off_largest(steps)
+    found = []
+    if masked := _hubs_to_mask(steps, others):
+        bit = F.when(F.col("wanted") <= MAX_WANTED_BY_MASK, bit_of("via", masked)).otherwise(0)
+        largest, others = _split_off_largest(steps.where(bit == 0))
+        found.append(_best_by_masks(steps.where(bit != 0), largest, from_hubs, masked))
     in_order = materialize(number_rows(from_hubs, "place", group=["via"], order=["target"]))
-    candidates = union_all(
-        rows.select("source", "target")
-        for rows in (
-            with_places(largest).join(in_order, ["via", "place"]),
-            steps.join(largest, ["source", "via"], "left_anti").join(from_hubs, "via"),
-        )
-    )
+    found += [with_places(largest).join(in_order, ["via", "place"]), others.join(from_hubs, "via")]
+    candidates = union_all(rows.select("source", "target") for rows in found)
     paths = paths_between(candidates.distinct(), steps, from_hubs)
     counted = materialize(paths.groupBy("source", "target").count())
     ranked = number_rows(counted, "place", group=["source"], order=[F.desc("count"), "target"])
     return materialize(ranked.join(stand_ins, "source").select("signature", "place", "target"))
 
 
+def _split_off_largest(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each source's step to its largest hub, and all its other steps."""
+    largest = materialize(
+        steps.groupBy("source", "wanted").agg(F.expr("max(struct(count, via)).via AS via"))
+    )
+    return largest, steps.join(largest, ["source", "via"], "left_anti")
+
+
+def _hubs_to_mask(steps: DataFrame, others: DataFrame) -> list:
+    """The hubs with the most paths through them, if any list would be read whole too often."""
+    readers = F.count("*").alias("readers")
+    too_many = F.col("readers") > MAX_READERS
+    if others.groupBy("via").agg(readers).where(too_many).isEmpty():
+        return []
+    busy = steps.groupBy("via", "count").agg(readers).where(too_many)
+    return heaviest(busy.selectExpr("via", "double(count) * readers AS paths"), "via", "paths")
+
+
+def _best_by_masks(
+    steps: DataFrame, largest: DataFrame, from_hubs: DataFrame, masked: list
+) -> DataFrame:
+    """Each source's best targets by masked hubs: of all, and of its ``largest`` other hub's."""
+    mask = F.bit_or(bit_of("via", masked)).alias("mask")
+    sources = materialize(steps.groupBy("source", "wanted").agg(mask))
+    targets = materialize(from_hubs.where(F.col("via").isin(masked)).groupBy("target").agg(mask))
+    hub_seekers = sources.join(largest.select("source", "via"), "source")
+    hubs = hub_seekers.select("via").distinct()
+    hub_offers = from_hubs.join(hubs, "via", "left_semi").join(targets, "target")
+    pool = F.array_compact(F.array("via"))
+    return best_matches(
+        hub_seekers.unionByName(sources, allowMissingColumns=True).withColumn("pool", pool),
+        hub_offers.unionByName(targets, allowMissingColumns=True).withColumn("pool", pool),
+    )
+
+
 def edge_affinity(edges: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
     """Whether each edge is mutual, stays within a product group, and is backed by categories."""
     link_counts = links.groupBy("asin").agg(F.count_distinct("category_id").alias("n_links"))

@@ -7,6 +7,8 @@ largest members are tags everywhere and pair nothing at all.
 
 Where more members are heavy than an item has tags, the light members pair their items plainly,
 and the heavy ones only pair a few stand-ins for each set of items that have the same heavy members.
+If heavy members would still pair many stand-ins, the largest become the bits of a ``mask``. They
+then pair nothing either, and the best matches by mask are found by branch and bound.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.mask_search import best_matches, bit_of, heaviest
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.operators.two_steps import paths_between, set_signatures
 from shelfwork.session import shuffle_partitions
@@ -27,10 +30,16 @@ SLICE_SIZE = 128
 
 TAGS_FOR_TOP_K = 3
 
+# Masks are used once a member would have to bring more items than this to all its others.
+MAX_UNTAGGED = 256
+
 
 @dataclass(frozen=True)
 class _Sets:
-    """``items`` (item, node, size, tags) and the ``entries`` (member, degree, node, tags)."""
+    """``items`` (item, node, size, tags, mask) and ``entries`` (member, degree, node, tags, mask).
+
+    A member that has a bit in the masks is neither a tag nor in an entry.
+    """
 
     items: DataFrame
     entries: DataFrame
@@ -91,37 +100,62 @@ def _top_among_twins(memberships: DataFrame, k: int) -> DataFrame:
 
 
 def _top_by_tags(memberships: DataFrame, k: int) -> DataFrame:
-    sets = _tag_items(memberships, TAGS_FOR_TOP_K)
-    pairs = _count_shared(_meetings(sets).union(_first_with_same_tags(sets, k)))
+    useful = _numbered_members(memberships)
+    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
+    sets = _tag_items(useful, sizes, TAGS_FOR_TOP_K, masked=[])
+    if masked := _members_to_mask(sets):
+        sets = _tag_items(useful, sizes, TAGS_FOR_TOP_K, masked)
+    candidates = _meetings(sets).union(_first_with_same_tags(sets, k))
+    pairs = _count_shared(candidates.union(_best_by_masks(sets, k)) if masked else candidates)
     directed = pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)", "shared")
     return _with_items(top_k_per_group(directed, ["node"], [F.desc("shared"), "other"], k), sets)
 
 
-def _tag_items(memberships: DataFrame, n_tags: int) -> _Sets:
-    """Number members and items, the latter in order, leaving out those that cannot be in a pair."""
+def _numbered_members(memberships: DataFrame) -> DataFrame:
+    """The memberships of members with several items, with each one's number and ``degree``."""
     members = materialize(
         memberships.groupBy("member")
         .agg(F.count("*").alias("degree"))
         .where("degree > 1")
         .withColumn("member_no", F.monotonically_increasing_id())
     )
-    useful = materialize(
+    return materialize(
         memberships.join(members, "member").selectExpr("item", "member_no AS member", "degree")
     )
+
+
+def _tag_items(useful: DataFrame, sizes: DataFrame, n_tags: int, masked: list[int]) -> _Sets:
+    """Number the items in order, leaving out those that cannot be in a pair."""
+    useful = useful.withColumn("bit", bit_of("member", masked))
+    # Masked members are the largest, so an item's tags directly follow them in this order.
+    leading = len(masked) + max(n_tags, 2)
+    unmasked = "sort_array(collect_list(struct(rank, member)) FILTER (WHERE bit = 0)).member"
     items = materialize(
-        top_k_per_group(useful, ["item"], [F.desc("degree"), "member"], max(n_tags, 2))
+        top_k_per_group(useful, ["item"], [F.desc("degree"), "member"], leading)
         .groupBy("item")
         .agg(
-            F.expr(f"sort_array(collect_list(member) FILTER (WHERE rank <= {n_tags})) AS tags"),
+            F.expr(f"sort_array(slice({unmasked}, 1, {n_tags})) AS tags"),
+            F.bit_or("bit").alias("mask"),
             F.max("rank").alias("last_rank"),
         )
         .where("last_rank > 1")
-        .join(memberships.groupBy("item").agg(F.count("*").alias("size")), "item")
+        .join(sizes, "item")
         .sort("item")
-        .select("item", F.monotonically_increasing_id().alias("node"), "size", "tags")
+        .select("item", F.monotonically_increasing_id().alias("node"), "size", "tags", "mask")
     )
-    entries = useful.join(items, "item").select("member", "degree", "node", "tags")
-    return _Sets(items, entries, n_tags)
+    entries = useful.where("bit = 0").join(items, "item")
+    return _Sets(items, entries.select("member", "degree", "node", "tags", "mask"), n_tags)
+
+
+def _members_to_mask(sets: _Sets) -> list[int]:
+    """The largest members, down to the last one that is too often no tag of its items."""
+    large = (
+        sets.entries.where(F.col("degree") > MAX_UNTAGGED)
+        .groupBy("member", "degree")
+        .agg(F.expr("count_if(NOT array_contains(tags, member)) AS untagged"))
+    )
+    least = large.where(F.col("untagged") > MAX_UNTAGGED).agg(F.min("degree")).first()[0]
+    return heaviest(large.where(F.col("degree") >= least), "member", "degree") if least else []
 
 
 def _meetings(sets: _Sets) -> DataFrame:
@@ -129,13 +163,14 @@ def _meetings(sets: _Sets) -> DataFrame:
     n_slices = f"ceil(degree / {SLICE_SIZE})"
     partitions = shuffle_partitions(sets.items.sparkSession)
     untagged = sets.entries.where("NOT array_contains(tags, member)").selectExpr(
-        "member", f"explode(sequence(0, {n_slices} - 1)) AS slice", "node", "tags"
+        "member", f"explode(sequence(0, {n_slices} - 1)) AS slice", "node", "tags", "mask"
     )
     others = sets.entries.selectExpr(
         "member",
         f"pmod(xxhash64(node), {n_slices}) AS slice",
         "node AS other",
         "tags AS other_tags",
+        "mask AS other_mask",
     )
     # The join puts out far more than it takes in, so its tasks must not be merged by input size.
     pairs = others.repartition(partitions, "member", "slice").join(untagged, ["member", "slice"])
@@ -148,17 +183,42 @@ def _first_with_same_tags(sets: _Sets, k: int) -> DataFrame:
     Among the items that have a certain set of tags, only the first ``k`` besides the item itself
     can make its top ``k`` on the strength of those tags alone.
     """
+    holders = _with_tag_subsets(sets, min_size=2)
+    first = top_k_per_group(holders, ["subset"], ["node"], k + 1).drop("rank")
+    first = materialize(first.toDF("other", "other_tags", "other_mask", "subset"))
+    return _as_pairs(holders.join(first, "subset").where("node != other"), sets, 0)
+
+
+def _best_by_masks(sets: _Sets, k: int) -> DataFrame:
+    """Stand-ins for the pairs that share bits, and besides those nothing but tags.
+
+    Such a pair can make an item's top ``k`` only if, among all items that have the shared tags,
+    it does so by its bits.
+    """
+    holders = _with_tag_subsets(sets, min_size=0).where("mask != 0")
+    matches = best_matches(
+        holders.selectExpr("subset AS pool", "node AS source", "mask", f"{k + 1} AS wanted"),
+        holders.selectExpr("subset AS pool", "node AS target", "mask"),
+    )
+    ends = sets.items.select("node", "tags", "mask")
+    pairs = (
+        matches.where("source != target")
+        .selectExpr("source AS node", "target AS other")
+        .join(ends, "node")
+        .join(ends.toDF("other", "other_tags", "other_mask"), "other")
+    )
+    return _as_pairs(pairs, sets, 0)
+
+
+def _with_tag_subsets(sets: _Sets, min_size: int) -> DataFrame:
+    """Each item's node, tags and mask, once for every ``subset`` of its tags."""
     subsets = ", ".join(
         f"array({', '.join(f'get(tags, {position})' for position in positions)})"
-        for size in range(2, sets.n_tags + 1)
+        for size in range(min_size, sets.n_tags + 1)
         for positions in combinations(range(sets.n_tags), size)
     )
-    holders = sets.items.selectExpr("node", "tags", f"explode(array({subsets})) AS subset").where(
-        "element_at(subset, -1) IS NOT NULL"
-    )
-    first = top_k_per_group(holders, ["subset"], ["node"], k + 1)
-    first = materialize(first.selectExpr("subset", "node AS other", "tags AS other_tags"))
-    return _as_pairs(holders.join(first, "subset").where("node != other"), sets, 0)
+    holders = sets.items.selectExpr("node", "tags", "mask", f"explode(array({subsets})) AS subset")
+    return holders.where("size(array_compact(subset)) = size(subset)")
 
 
 def _as_pairs(pairs: DataFrame, sets: _Sets, meetings: int) -> DataFrame:
@@ -169,13 +229,13 @@ def _as_pairs(pairs: DataFrame, sets: _Sets, meetings: int) -> DataFrame:
     return pairs.selectExpr(
         "least(node, other) AS node",
         "greatest(node, other) AS other",
-        f"{shared_tags} AS shared_tags",
+        f"{shared_tags} + bit_count(mask & other_mask) AS carried",
         f"{meetings} AS meetings",
     )
 
 
 def _count_shared(pairs: DataFrame) -> DataFrame:
-    shared = F.expr("max(shared_tags) + sum(meetings) AS shared")
+    shared = F.expr("max(carried) + sum(meetings) AS shared")
     return pairs.groupBy("node", "other").agg(shared).where("shared > 1")
 
 
