@@ -3,17 +3,23 @@
 As rows, such keys would cost many times the text itself. So a task first reduces a block of text
 to its distinct keys, and sends all those of one hash shard as a single row, a *parcel* of packed
 records. A key is thereby sent once per block, however common it is.
+
+With very many shards, parcels would shrink to single records, and a common key would reach its
+shard from every block. Then parcels take several *hops* of a bounded fan-out. In between, a *relay*
+merges the equal keys of a *band* of senders, and holds about as much as one of them sent in all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.llm.arrays import equal_runs
@@ -24,8 +30,17 @@ from shelfwork.session import shuffle_partitions
 BLOCK_BYTES = 3 << 20
 SHARD_RECORDS = 1 << 20
 
+# A task takes up to so many blocks, relays or shards, one after another.
+PARTS_PER_TASK = 8
+
+# The most parcels that a block or a relay sends.
+MAX_FAN_OUT = 1024
+
 PARCELS = "shard int, block int, parcel binary"
 
+# From rows of parcels to their distinct keys and one record for each.
+Merge = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
 
 def count_parts(spark: SparkSession, amount: float, per_part: int) -> int:
     """Enough parts to keep each within ``per_part``, or up to 16 times more to fill all tasks."""
@@ -64,6 +79,57 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return (placed >> half).astype(np.int32), placed.astype(np.uint32)
 
 
+def _dealt(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """The rows by their ``part``, a number below ``parts``. Tasks get the parts in turn.
+
+    Dealt by hash to the session's partitions, a task's share would be uneven and grow with the
+    corpus.
+    """
+    busy = min(parts, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(max(busy, math.ceil(parts / PARTS_PER_TASK)), part).groupBy(part)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The ``hops`` from ``blocks`` to shards. Each cuts the keys into ``fan_out`` times as many."""
+
+    blocks: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def between(cls, blocks: int, shards: int) -> Route:
+        """The shortest route to at least so many shards."""
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= shards)
+        return cls(blocks, min(math.ceil(shards ** (1 / hops)), MAX_FAN_OUT), hops)
+
+    def shards(self, hop: int) -> int:
+        """Into how many parts the keys are cut after a hop, counted from 1."""
+        return self.fan_out**hop
+
+    def deliver(self, sent: DataFrame, merge: Merge) -> GroupedData:
+        """Take the parcels of the first hop all the way, and group them by their last shard."""
+        for hop in range(1, self.hops):
+            sent = self.pass_on(sent, hop, merge)
+        return _dealt(sent, "shard", self.shards(self.hops))
+
+    def pass_on(self, arrived: DataFrame, hop: int, merge: Merge) -> DataFrame:
+        """The parcels of the next hop, whose ``block`` is the band of the relay that sends them."""
+
+        def relay(group: pa.Table) -> pa.Table:
+            band = group["relay"][0].as_py() // self.shards(hop)
+            return parcels(*merge(group), self.shards(hop + 1), band)
+
+        return self.at_relays(arrived, hop).applyInArrow(relay, PARCELS)
+
+    def at_relays(self, rows: DataFrame, hop: int) -> GroupedData:
+        """Group a hop's parcels by the relay they go to, or the next hop's by that they left."""
+        shards = self.shards(hop)
+        bands = math.ceil(self.blocks / shards)
+        relay = F.col("block") % bands * shards + F.col("shard") % shards
+        return _dealt(rows.withColumn("relay", relay), "relay", bands * shards)
+
+
 class Block(Protocol):
     """Some rows, and a question about each of their distinct keys.
 
@@ -82,11 +148,14 @@ class Lookup:
     """A round trip: blocks of rows ask about their keys, shards answer, and the blocks finish.
 
     ``answer`` gets all the questions of a shard, followed by the shard's rows of the table if one
-    is given, and returns an answer to each question. The rows are shuffled once and read twice.
+    is given, and returns an answer to each question. ``combine`` gets questions in order of their
+    keys and the first place of each key, and returns one question per key whose answer is right for
+    all of that key's. The rows are shuffled once and read twice.
     """
 
     open_block: Callable[[pa.Table], Block]
     answer: Callable[..., np.ndarray]
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
     question_type: np.dtype
     answer_type: np.dtype
     schema: str
@@ -95,34 +164,81 @@ class Lookup:
         self, rows: DataFrame, blocks: int, shards: int, table: DataFrame | None = None
     ) -> DataFrame:
         """The output of all blocks. ``table`` is dealt to the shards by its column ``key``."""
+        route = Route.between(blocks, shards)
+
+        def by_block() -> GroupedData:
+            number = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
+            return _dealt(rows.withColumn("block", number), "block", blocks)
 
         def ask(group: pa.Table) -> pa.Table:
             block = self.open_block(group)
-            return parcels(block.keys, block.questions, shards, group["block"][0].as_py())
+            records = self._records(block.keys, block.questions, to_relay=route.hops > 1)
+            return parcels(block.keys, records, route.shards(1), group["block"][0].as_py())
 
         def finish(group: pa.Table, replies: pa.Table) -> pa.Table:
             block = self.open_block(group)
-            answers = np.empty(len(block.keys), self.answer_type)
-            _, order = _by_shard(block.keys, shards)
-            answers[order] = unpack(replies.sort_by("shard"), self.answer_type)
-            return block.finish(answers)
-
-        block_number = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
-        asking = rows.withColumn("block", block_number).groupBy("block")
-        questions = asking.applyInArrow(ask, PARCELS)
-        asked = questions.groupBy("shard")
+            return block.finish(self._answers(block.keys, replies, route.shards(1)))
+
+        replies = self._replies(by_block().applyInArrow(ask, PARCELS), route, 1, table)
+        answered = by_block().cogroup(_dealt(replies, "block", blocks))
+        return answered.applyInArrow(finish, self.schema)
+
+    def _replies(
+        self, questions: DataFrame, route: Route, hop: int, table: DataFrame | None
+    ) -> DataFrame:
+        """A parcel of answers for each of a hop's parcels, with the same shard and block."""
+        if hop == route.hops:
+            return self._replies_of_shards(questions, route.shards(hop), table)
+
+        def merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            records = unpack(asked, self._keyed_type)
+            records = records[records["key"].argsort()]
+            starts, _ = equal_runs(records["key"])
+            keys, combined = records["key"][starts], self.combine(records["question"], starts)
+            return keys, self._records(keys, combined, to_relay=hop + 1 < route.hops)
+
+        def hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+            keys, inverse = np.unique(unpack(asked, self._keyed_type)["key"], return_inverse=True)
+            answers = self._answers(keys, replies, route.shards(hop + 1))
+            return _reply(asked, self._keyed_type, answers[inverse])
+
+        replies = self._replies(route.pass_on(questions, hop, merge), route, hop + 1, table)
+        answered = route.at_relays(questions, hop).cogroup(route.at_relays(replies, hop))
+        return answered.applyInArrow(hand_back, PARCELS)
+
+    def _replies_of_shards(
+        self, questions: DataFrame, shards: int, table: DataFrame | None
+    ) -> DataFrame:
+        def reply(asked: pa.Table, *entries: pa.Table) -> pa.Table:
+            answers = self.answer(unpack(asked, self.question_type), *entries)
+            return _reply(asked, self.question_type, answers)
+
+        asked = _dealt(questions, "shard", shards)
         if table is None:
-            replies = asked.applyInArrow(lambda group: self._reply(group), PARCELS)
-        else:
-            known = table.withColumn("shard", shard_of("key", shards)).groupBy("shard")
-            replies = asked.cogroup(known).applyInArrow(
-                lambda group, entries: self._reply(group, entries), PARCELS
-            )
-        waiting = rows.withColumn("block", block_number).groupBy("block")
-        return waiting.cogroup(replies.groupBy("block")).applyInArrow(finish, self.schema)
-
-    def _reply(self, asked: pa.Table, *entries: pa.Table) -> pa.Table:
-        data, bounds = text_bytes(asked["parcel"])
-        answers = self.answer(data.view(self.question_type), *entries)
-        replies = binary_values(answers, bounds // self.question_type.itemsize)
-        return asked.select(["shard", "block"]).append_column("parcel", replies)
+            return asked.applyInArrow(lambda group: reply(group), PARCELS)
+        known = _dealt(table.withColumn("shard", shard_of("key", shards)), "shard", shards)
+        return asked.cogroup(known).applyInArrow(lambda group, rows: reply(group, rows), PARCELS)
+
+    @property
+    def _keyed_type(self) -> np.dtype:
+        return np.dtype([("key", "u8"), ("question", self.question_type)])
+
+    def _records(self, keys: np.ndarray, questions: np.ndarray, to_relay: bool) -> np.ndarray:
+        """The questions as they travel. A relay also needs their keys, to send them on."""
+        if not to_relay:
+            return questions
+        records = np.empty(len(keys), self._keyed_type)
+        records["key"], records["question"] = keys, questions
+        return records
+
+    def _answers(self, keys: np.ndarray, replies: pa.Table, shards: int) -> np.ndarray:
+        """What the replies to one sender say, in the order of its keys."""
+        answers = np.empty(len(keys), self.answer_type)
+        answers[_by_shard(keys, shards)[1]] = unpack(replies.sort_by("shard"), self.answer_type)
+        return answers
+
+
+def _reply(asked: pa.Table, record_type: np.dtype, answers: np.ndarray) -> pa.Table:
+    """The same parcels, with an answer in place of each record."""
+    bounds = text_bytes(asked["parcel"])[1] // record_type.itemsize
+    return asked.select(["shard", "block"]).append_column("parcel", binary_values(answers, bounds))

@@ -111,7 +111,7 @@ def _shared_passages(pieces: DataFrame, width: int, anchor_length: int) -> DataF
     size = total_bytes(pieces, "data")
     anchors = 2 * size / (width - anchor_length + 2)
     open_block = partial(_AnchoredBlock, width=width, anchor_length=anchor_length)
-    lookup = Lookup(open_block, _choose_homes, _QUESTION, np.dtype("i4"), _PASSAGES)
+    lookup = Lookup(open_block, _choose_homes, _least_claims, _QUESTION, np.dtype("i4"), _PASSAGES)
     blocks = count_parts(spark, size, BLOCK_BYTES)
     shards = count_parts(spark, anchors, SHARD_RECORDS)
     return materialize(lookup.run(pieces, blocks, shards))
@@ -183,6 +183,14 @@ class _AnchoredBlock:
         return owners, places - self._bounds[owners] + self._pieces["start"].to_numpy()[owners]
 
 
+def _least_claims(questions: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One question for each run of equal anchors, marked as shared if several blocks ask it."""
+    combined = questions[starts]
+    is_shared = np.diff(starts, append=len(questions)) > 1
+    combined["claim"] = np.minimum.reduceat(questions["claim"], starts) | is_shared
+    return combined
+
+
 def _choose_homes(questions: np.ndarray) -> np.ndarray:
     """The least section that claims each anchor, if more than one document may have it."""
     _, inverse, blocks = np.unique(questions["anchor"], return_inverse=True, return_counts=True)

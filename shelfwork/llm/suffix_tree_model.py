@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ from shelfwork.llm.shards import (
     PARCELS,
     SHARD_RECORDS,
     Lookup,
+    Route,
     count_parts,
     parcels,
     unpack,
@@ -49,7 +50,7 @@ BYTES_PER_GRAM = 8
 # The grams of this much text are added up before they are shuffled.
 TALLY_BYTES = 6 << 20
 
-_TALLY = np.dtype([("context", "u8"), ("suffix", "u8"), ("count", "u4")])
+_TALLY = np.dtype([("context", "u8"), ("suffix", "u8"), ("count", "u8")])
 _FACTS = np.dtype([("count", "i8"), ("log_probability", "f4"), ("log_backoff", "f4")])
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -89,7 +90,7 @@ class SuffixTreeModel:
             max_depth=self.max_depth,
             root_total=_root_total(self.train_tokens, self.vocabulary_size),
         )
-        lookup = Lookup(open_block, _find_facts, np.dtype("u8"), _FACTS, _SCORES)
+        lookup = Lookup(open_block, _find_facts, np.take, np.dtype("u8"), _FACTS, _SCORES)
         blocks = count_parts(spark, size, BLOCK_BYTES)
         shards = count_parts(spark, size / BYTES_PER_GRAM + self.tree.count(), SHARD_RECORDS)
         facts = self.tree.drop("leads_on").dropna(how="all", subset=list(_FACTS.names))
@@ -164,50 +165,57 @@ def _frequent_grams(texts: DataFrame, max_length: int, min_count: int) -> list[D
     but its first), so each pass sends only grams of which the pass before found both.
     """
     spark = texts.sparkSession
-    shards = count_parts(spark, total_bytes(texts, "text") / BYTES_PER_GRAM, SHARD_RECORDS)
+    size = total_bytes(texts, "text")
+    shards = count_parts(spark, size / BYTES_PER_GRAM, SHARD_RECORDS)
+    route = Route.between(count_parts(spark, size, TALLY_BYTES), shards)
     levels: list[DataFrame] = []
     sieve = None
     for length in range(1, max_length + 1):
         if levels:
             sieve = broadcast_sieve(union_all(levels).where(F.col("count") >= min_count))
-        levels.append(_count_grams(texts, length, sieve, shards, min_count if levels else 1))
+        levels.append(_count_grams(texts, length, sieve, route, min_count if levels else 1))
         if sieve:
             sieve.destroy()
     return levels
 
 
 def _count_grams(
-    texts: DataFrame, length: int, sieve: Broadcast | None, shards: int, min_count: int
+    texts: DataFrame, length: int, sieve: Broadcast | None, route: Route, min_count: int
 ) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All runs of a task join one band, so a retry that cuts other runs sends the same sums.
+        sender = TaskContext.get().partitionId()
         for batch in batches:
             for run in text_runs(batch["text"], TALLY_BYTES):
                 grams = next(islice(_grams(_tokens(run)[0], sieve), length - 1, None))
-                keys, tallies = _sum_tallies(grams.keys, grams.contexts, grams.suffixes, None)
-                records = np.rec.fromarrays(tallies, dtype=_TALLY)
-                yield from parcels(keys, records, shards).to_batches()
+                keys, records = _sum_tallies(grams.keys, grams.contexts, grams.suffixes, None)
+                yield from parcels(keys, records, route.shards(1), sender).to_batches()
 
-    def total(group: pa.Table) -> pa.Table:
+    def merge(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         records = unpack(group, _TALLY)
         contexts, suffixes = records["context"], records["suffix"]
         keys = pair_hashes(contexts, suffixes) if length > 1 else suffixes
-        keys, tallies = _sum_tallies(keys, contexts, suffixes, records["count"])
-        frequent = tallies[-1] >= min_count
-        columns = [column[frequent].astype(np.int64) for column in (keys, *tallies)]
-        return pa.table(columns, ["key", *_TALLY.names])
+        return _sum_tallies(keys, contexts, suffixes, records["count"])
+
+    def total(group: pa.Table) -> pa.Table:
+        keys, records = merge(group)
+        frequent = records["count"] >= min_count
+        columns = {"key": keys, **{name: records[name] for name in _TALLY.names}}
+        return pa.table({name: data[frequent].astype(np.int64) for name, data in columns.items()})
 
-    by_shard = texts.mapInArrow(tally, PARCELS).groupBy("shard")
+    by_shard = route.deliver(texts.mapInArrow(tally, PARCELS), merge)
     schema = "key bigint, context bigint, suffix bigint, count bigint"
     return materialize(by_shard.applyInArrow(total, schema))
 
 
 def _sum_tallies(
     keys: np.ndarray, contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None
-) -> tuple[np.ndarray, list[np.ndarray]]:
+) -> tuple[np.ndarray, np.ndarray]:
     distinct, inverse = np.unique(keys, return_inverse=True)
     examples = np.empty(len(distinct), np.int64)
     examples[inverse] = np.arange(len(keys))
-    return distinct, [contexts[examples], suffixes[examples], np.bincount(inverse, counts)]
+    tallies = [contexts[examples], suffixes[examples], np.bincount(inverse, counts)]
+    return distinct, np.rec.fromarrays(tallies, dtype=_TALLY)
 
 
 def _with_probabilities(grams: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
