@@ -77,10 +77,15 @@ def tidies_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, D
     return run
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder for output that need not outlive the application."""
+def scratch_folder(spark: SparkSession, purpose: str, scoped: bool = False) -> str:
+    """A new, empty folder for output that need not outlive the application.
+
+    If it is ``scoped``, it is discarded like a table that was materialized at the same time.
+    """
     folder = OwnFolder(spark, _shared_root(spark), f"shelfwork-{purpose}")
     folder.remove_at_exit()
+    if scoped:
+        _SCOPE.get({})[folder.name] = folder
     return folder.path
 
 
