@@ -186,10 +186,11 @@ def find_exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``find_exact_duplicates`` keeps, unchanged, whatever their columns.
 
-    The rows are first written to scratch, since a locator has to point into a file.
+    The rows are first written to scratch, since a locator has to point into a file. That copy goes
+    with the caller's scratch scope.
     """
     spark = docs.sparkSession
-    inbox = f"{scratch_folder(spark, 'inbox')}/documents"
+    inbox = f"{scratch_folder(spark, 'inbox', scoped=True)}/documents"
     rest = F.struct("*").dropFields("text").alias("rest")
     staged = docs.select(F.col("doc_id").cast("bigint"), "text", rest)
     staged.write.parquet(inbox, compression="zstd")

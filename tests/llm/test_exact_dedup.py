@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from shelfwork.definitions import definition
 from shelfwork.llm import queries
 from shelfwork.llm.exact_dedup import StreamingDeduplicator, drop_exact_duplicates
+from shelfwork.storage.scratch import discard_all_but, scratch_scope
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import bag, fold, frame, odd_documents, whole_rows
 
@@ -65,3 +68,14 @@ def test_state_survives_restarts_and_replays_and_bytes_settle_collisions(spark,
     assert bag(restarted().decisions(), *DECISION) == decisions_of(documents + late)
     assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_the_copy_of_the_corpus_goes_with_the_scratch_scope(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "A")], "doc_id long, text string")
+    with scratch_scope():
+        kept = drop_exact_duplicates(docs)
+        discard_all_but(kept)
+        assert kept.collect() == [(2, "A")]
+        files = [Path(urlparse(file).path) for file in kept.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
