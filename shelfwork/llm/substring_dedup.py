@@ -206,13 +206,15 @@ def _choose_homes(questions: np.ndarray) -> np.ndarray:
 def _first_holders(passages: pa.Table, width: int) -> pa.Table:
     """For runs of windows of a shard's passages, the smallest id of a document that has them."""
     data, bounds = text_bytes(passages["data"])
-    # Zero bytes between the passages keep a repetition from running on through all of them.
     text = np.insert(data, bounds[1:], 0)
     ends = bounds[1:] + np.arange(len(passages))
     starts = np.append(0, ends[:-1] + 1)
     owners = np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(bounds) + 1)
 
-    suffixes = suffix_array(text)
+    # A symbol below every byte ends each passage, so that no repetition runs on through them all.
+    symbols = text.astype(np.uint16) + 1
+    symbols[ends] = 0
+    suffixes = suffix_array(symbols)
     suffixes = suffixes[suffixes + width <= ends[owners[suffixes]]]
     classes = np.flatnonzero(_differs_from_last(text, suffixes, width))
     least = np.minimum.reduceat(passages["doc_id"].to_numpy()[owners[suffixes]], classes)

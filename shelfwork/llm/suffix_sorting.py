@@ -33,7 +33,7 @@ class _Wave(NamedTuple):
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes of fewer than 2**31 bytes, in ascending order of the suffixes."""
+    """The starts of the suffixes, in ascending order, of fewer than 2**31 8- or 16-bit symbols."""
     groups = _Groups(text)
     waves = list(groups.finish_descending())
 

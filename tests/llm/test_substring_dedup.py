@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwork.llm import queries, substring_dedup
+from shelfwork.llm import queries, substring_dedup, suffix_sorting
 from shelfwork.llm.substring_dedup import remove_repeated_passages
 from shelfwork.llm.suffix_sorting import suffix_array
 from tests.comparison import sql_rows
@@ -42,6 +43,18 @@ def test_suffixes_are_sorted(alphabet):
             assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
 
 
+@pytest.mark.parametrize("byte", [b"\x00", b"\xff"])
+def test_a_run_of_one_byte_ends_with_its_passage(monkeypatch, byte):
+    waves, wave = [], suffix_sorting._Wave
+    monkeypatch.setattr(suffix_sorting, "_Wave", lambda *parts: waves.append(0) or wave(*parts))
+    data, ids = [byte * 1000] * 20 + [b"x" * 50], range(21)
+    passages = pa.table({"data": data, "doc_id": ids, "passage": ids, "home": ids})
+    found = substring_dedup._first_holders(passages, 50)
+    assert found["first_id"].to_pylist() == [0] * 20 + [20]
+    assert found["windows"].to_pylist() == [951] * 20 + [1]
+    assert len(waves) < 100
+
+
 def test_sample_matches_brute_force(spark, sample_dir):
     documents = sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
     expected = [
