@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.graph.numbered import ProductGraph, both_ways, undirected
-from shelfwork.operators.joins import salt_hot_keys
+from shelfwork.operators.joins import SaltedTable, salt_hot_keys
+from shelfwork.session import shuffle_partitions
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # How many edges a label travels before the graph is contracted.
@@ -22,40 +23,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the nearby node with the least hash, and goes on with the
     graph of merged nodes. That shrinks any graph by a constant factor on average, so even a
-    long chain takes only a logarithmic number of passes, each cheaper than the last.
+    long chain takes only a logarithmic number of passes, each cheaper than the last. Merging makes
+    hubs even where the graph had none, so every join is salted.
     """
+    edges = edges.select("node", "target")
     mergers: list[DataFrame] = []
     while not mergers or not edges.isEmpty():
-        merger = materialize(_nearby_leaders(edges, seed=len(mergers)))
-        mergers.append(merger)
-        between_leaders = (
-            edges.join(merger, "node")
-            .join(merger.selectExpr("node AS target", "label AS target_label"), "target")
-            .selectExpr("label AS node", "target_label AS target")
-        )
-        edges = materialize(undirected(between_leaders))
+        neighbors = _salt_hubs(both_ways(edges), "node")
+        mergers.append(materialize(_nearby_leaders(neighbors, seed=len(mergers))))
+        edges = materialize(_between_leaders(neighbors.with_rows(edges), mergers[-1]))
 
     labels = mergers.pop()
     for merger in reversed(mergers):
         onward = labels.selectExpr("node AS label", "label AS final_label")
-        labels = merger.join(onward, "label", "left").selectExpr(
-            "node", "coalesce(final_label, label) AS label"
-        )
+        merged = _salt_hubs(merger, "label").join(onward, "left")
+        labels = merged.selectExpr("node", "coalesce(final_label, label) AS label")
     return labels
 
 
-def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _salt_hubs(rows: DataFrame, key: str) -> SaltedTable:
+    """Salting copies a hub's label once per partition, which pays as soon as it has more rows."""
+    return salt_hot_keys(rows, key, min_rows=shuffle_partitions(rows.sparkSession))
+
+
+def _between_leaders(edges: SaltedTable, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that remain when both ends give way to their leaders."""
+    # The first end stays in the row for the salt, since all of a hub's may have one leader.
+    turned = edges.join(leaders).selectExpr("target AS node", "label AS target", "node AS first")
+    return undirected(edges.with_rows(turned).join(leaders).selectExpr("label AS node", "target"))
+
+
+def _nearby_leaders(neighbors: SaltedTable, seed: int) -> DataFrame:
     """For each node, the node with the least hash within a few edges of it."""
-    neighbors = both_ways(edges)
-    salted = salt_hot_keys(neighbors, "node")
-    offers = neighbors.withColumn("label", F.col("node"))
+    offers = neighbors.rows.withColumn("label", F.col("node"))
     for _ in range(STEPS_PER_CONTRACTION):
         labels = (
             offers.selectExpr("stack(2, node, target) AS node", "label")
             .groupBy("node")
             .agg(F.expr(f"min_by(label, xxhash64(label, {seed})) AS label"))
         )
-        offers = salted.join(labels)
+        offers = neighbors.join(labels)
     return labels
 
 

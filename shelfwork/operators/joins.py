@@ -74,20 +74,23 @@ class SaltedTable:
         """A subset of the rows, salted alike."""
         return replace(self, rows=rows)
 
-    def join(self, other: DataFrame) -> DataFrame:
-        """The inner join with ``other``, which must have few rows per key."""
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join with ``other``, which must have few rows per key."""
         if not self.hot_keys:
-            return self.rows.join(other, self.key)
+            return self.rows.join(other, self.key, how)
         is_hot = F.col(self.key).isin(self.hot_keys)
         salts = F.when(is_hot, shuffle_partitions(other.sparkSession)).otherwise(1)
         salted = self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), salts))
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [self.key, "_salt"]).drop("_salt")
+        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
 
 
-def salt_hot_keys(rows: DataFrame, key: str) -> SaltedTable:
-    """Find the keys that outweigh an average shuffle partition; there are fewer than partitions."""
+def salt_hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> SaltedTable:
+    """Find the keys that outweigh an average shuffle partition; there are fewer than partitions.
+
+    Keys of up to ``min_rows`` rows, by default ``MIN_HOT_ROWS``, are left as they are.
+    """
     row_count = rows.count()
-    limit = max(MIN_HOT_ROWS, row_count // shuffle_partitions(rows.sparkSession) + 1)
+    limit = max(min_rows or MIN_HOT_ROWS, row_count // shuffle_partitions(rows.sparkSession) + 1)
     hot = rows.groupBy(key).count().where(f"count > {limit}")
     return SaltedTable(rows, key, [row[key] for row in hot.collect()] if row_count > limit else [])

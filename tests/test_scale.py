@@ -13,9 +13,10 @@ from shelfwork.dump import framing
 from shelfwork.dump.extraction import numbered_reviews
 from shelfwork.dump.records import parse_dump
 from shelfwork.graph.co_reviews import review_rings
+from shelfwork.graph.groups import connected_components
 from shelfwork.graph.neighborhoods import clustering, two_hop_candidates
 from shelfwork.model import EXAMPLE_PRODUCT
-from shelfwork.operators.joins import salt_hot_keys, with_keys_of
+from shelfwork.operators.joins import SaltedTable, salt_hot_keys, with_keys_of
 from shelfwork.operators.overlap import top_overlaps
 from shelfwork.operators.running import aggregate_before, number_rows
 from shelfwork.reports.dashboard import better_selling_similar, top_reviewers_by_group
@@ -85,6 +86,19 @@ def test_salting_spreads_a_hot_key(spark, like_a_cluster):
     assert rows(joined.selectExpr("count(*)", "count(DISTINCT id)")) == [(CROWD * 2, CROWD * 2)]
 
 
+def test_every_join_of_a_contraction_spreads_a_hub(spark, like_a_cluster, monkeypatch):
+    shares, join = [], SaltedTable.join
+
+    def measured(*arguments):
+        shares.append(largest_share(joined := join(*arguments)))
+        return joined
+
+    monkeypatch.setattr(SaltedTable, "join", measured)
+    star = spark.range(1, 1000).selectExpr("id * (id % 2) AS node", "id * (1 - id % 2) AS target")
+    assert_rows(connected_components(star).groupBy("label").count().drop("label"), [(1000,)])
+    assert len(shares) >= 6 and max(shares) < 0.3
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_aggregates_equal_a_window_but_spread_a_group(spark, like_a_cluster, descending):
     frame = spark.range(-1000, 1000).selectExpr(
