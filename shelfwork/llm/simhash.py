@@ -13,14 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.graph.groups import connected_components
 from shelfwork.llm.arrays import bounds_of, segment_places
 from shelfwork.llm.documents import keep_rows, row_key
-from shelfwork.llm.texts import lower_ascii, text_function
+from shelfwork.llm.span_hashes import xxh64_spans
+from shelfwork.llm.texts import lower_ascii, text_bytes, text_function
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
 SEED = 42
@@ -74,26 +74,42 @@ def simhash(text: Column | str, shingle_words: int) -> Column:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    words = [text.split() for text in lower_ascii(texts).cast(pa.large_binary()).to_pylist()]
-    counts = np.fromiter(map(len, words), np.int64)
-    joined = b" ".join(b" ".join(text) for text in words if text) + b" "
-    word_starts = np.append(0, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1)
-
+    joined, word_starts, counts = _single_spaced(lower_ascii(texts))
     widths = np.minimum(counts, shingle_words)
     shingles = counts - widths + (counts > 0)
     owners, places = segment_places(shingles)
     firsts = bounds_of(counts)[owners] + places
-    spans = zip(word_starts[firsts].tolist(), (word_starts[firsts + widths[owners]] - 1).tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[start:end], SEED) for start, end in spans], "<u8")
-
-    hash_bytes = hashes.view(np.uint8).reshape(-1, 8)
-    votes = [
-        np.unpackbits(hash_bytes[start:end], axis=1).sum(axis=0, dtype=np.int32)
-        for start, end in pairwise(bounds_of(shingles).tolist())
-    ]
-    majority = np.array(votes) > shingles[:, None] // 2
-    return pa.array(np.packbits(majority, axis=1).view("<i8").ravel())
+    starts, ends = word_starts[firsts], word_starts[firsts + widths[owners]] - 1
+    votes = _bit_counts(xxh64_spans(joined, starts, ends, SEED), shingles)
+    majority = votes > shingles[:, None] // 2
+    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _single_spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words with one space after each, the bounds of those, and each text's number of words."""
+    data, bounds = text_bytes(texts)
+    data = np.insert(data, bounds[1:], ord(" "))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    ends_word = np.append(False, in_word[:-1] & ~in_word[1:])
+    ends = np.flatnonzero(ends_word)
+    data[ends] = ord(" ")
+    joined = data[in_word | ends_word]
+    counts = np.diff(np.searchsorted(ends, bounds + np.arange(len(bounds))))
+    return joined, np.append(0, np.flatnonzero(joined == ord(" ")) + 1), counts
+
+
+def _bit_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For runs of hashes of the given sizes, how many have each bit, lowest bit first.
+
+    One addition counts eight bits, each in a byte of its own, so it covers up to 255 hashes.
+    """
+    chunks = -(-sizes // 255)
+    runs, places = segment_places(chunks)
+    starts = bounds_of(sizes)[runs] + 255 * places
+    sums = [np.add.reduceat(hashes >> bit & 0x0101010101010101, starts) for bit in range(8)]
+    by_chunk = np.stack([lanes.view(np.uint8) for lanes in sums], axis=1).reshape(-1, 64)
+    totals = np.vstack([np.zeros(64, np.int64), by_chunk.cumsum(axis=0, dtype=np.int64)])
+    return np.diff(totals[bounds_of(chunks)], axis=0)
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:

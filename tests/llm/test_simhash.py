@@ -5,10 +5,13 @@ from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from shelfwork.llm import queries, simhash
+from shelfwork.llm.span_hashes import xxh64_spans
 from tests.comparison import rows, sql_rows
 from tests.llm.corpus import bag, frame, odd_documents, whole_rows, words_of
 
@@ -33,6 +36,19 @@ def components(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[i
     return found
 
 
+def test_span_hashes_equal_single_calls():
+    data = np.random.default_rng(0).integers(0, 256, 100, np.uint8)
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxh64_intdigest(data[start:end], 42) for start, end in zip(starts, ends)]
+    assert xxh64_spans(data, starts, ends, 42).tolist() == expected
+
+
+@pytest.mark.parametrize("texts", [[None], ["", " \t"], ["a " * 900, "", "B\x0bc\x1cd", "é" * 99]])
+def test_a_batch_equals_single_texts(texts):
+    found = simhash._fingerprints(pa.array(texts, pa.string()), 4).to_pylist()
+    assert [value % 2**64 for value in found] == [fingerprint_of(text) for text in texts]
+
+
 def test_sample_matches_brute_force(spark, sample_dir):
     documents = sql_rows(sample_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id DESC")
     prints = {doc_id: fingerprint_of(text) for doc_id, text in documents}
