@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.graph.groups import connected_components
+from shelfwork.operators.dealing import plan_deal, with_group_sizes
+from shelfwork.operators.dictionaries import Dictionary, dictionary_of
 from shelfwork.operators.joins import of_known_products
 from shelfwork.operators.overlap import top_overlaps
 from shelfwork.reports.customers import signed_reviews
@@ -20,6 +22,18 @@ def audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return of_known_products(pairs, products).toDF("item", "member")
 
 
+def numbered_audiences(reviews: DataFrame, asins: Dictionary) -> DataFrame:
+    """Each of the ``asins`` (``item``) with each customer (``member``) who signed a review of it.
+
+    Both are numbers. A row also has the ``customer_id``, and the ``member_degree``: how many of
+    the products that customer reviewed.
+    """
+    signed = signed_reviews(reviews).selectExpr("asin AS item", "customer_id")
+    pairs, deal = asins.encode(signed, "item", how="inner"), plan_deal(signed, "customer_id")
+    sized = with_group_sizes(pairs, deal, "member_degree", number="member", distinct=True)
+    return materialize(sized)
+
+
 @tidies_scratch
 def co_reviewed(
     reviews: DataFrame, products: DataFrame, similar_raw: DataFrame, k: int = 5

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.graph.co_reviews import audiences
+from shelfwork.graph.co_reviews import numbered_audiences
 from shelfwork.learning.shortlists import best_offers, fill_lists
+from shelfwork.operators.dealing import Deal, plan_deal
+from shelfwork.operators.dictionaries import dictionary_of
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
 # How often products, and then customers, move to the cluster that suits them best.
@@ -25,52 +27,66 @@ def recommend(
     A product scores by its customers in the customer's cluster, smoothed towards its popularity
     overall. Every review counts, and the work is linear in their number.
     """
-    history = materialize(audiences(reviews, products))
-    sizes = materialize(history.groupBy("member").count())
-    clusters = taste_clusters(materialize(history.join(sizes.where("count > 1"), "member", "semi")))
+    asins = dictionary_of(products.select("asin"))
+    history = numbered_audiences(reviews, asins)
+    varied = history.where("member_degree > 1").select("item", "member", "member_degree")
+    clusters = taste_clusters(varied)
 
     popularity = history.groupBy(F.col("item").alias("asin")).agg(
         (F.count("*") * PRIOR_REVIEWS / history.count()).alias("score")
     )
-    priors = materialize(products.select("asin").join(popularity, "asin", "left").fillna(0))
+    on_offer = asins.encode(products.select("asin"), "asin")
+    priors = materialize(on_offer.join(popularity, "asin", "left").fillna(0, ["score"]))
     favorites = materialize(
-        history.join(clusters, "member")
+        varied.join(clusters, "member")
         .groupBy("cluster", F.col("item").alias("asin"))
         .count()
         .join(priors, "asin")
         .selectExpr("cluster", "asin", "count + score AS score")
     )
 
-    active = sizes.where(F.col("count") >= min_history)
-    subjects = active.join(clusters, "member").selectExpr(
-        "member AS subject", "cluster", f"count + {k} AS wanted"
+    active = history.where(F.col("member_degree") >= min_history)
+    subjects = materialize(
+        active.selectExpr("member", "customer_id AS subject", f"member_degree + {k} AS wanted")
+        .dropDuplicates(["member"])
+        .join(clusters, "member")
+        .drop("member")
     )
-    reviewed = history.join(active, "member").selectExpr("member AS subject", "item AS asin")
+    reviewed = active.selectExpr("customer_id AS subject", "item AS asin")
     lists = fill_lists(best_offers(subjects, favorites, by=["cluster"]), reviewed, priors, k)
-    return materialize(lists.withColumnRenamed("subject", "customer_id"))
+    return asins.decode(lists, "asin").withColumnRenamed("subject", "customer_id")
 
 
+@tidies_scratch
 def taste_clusters(history: DataFrame) -> DataFrame:
     """Each ``member``'s ``cluster``, by label propagation that raises the bipartite modularity.
 
+    ``history`` has distinct pairs of ``item`` and ``member``, with the ``member_degree``.
     Customers start out grouped by their product whose audience is nearest to the square root of
     the history's size: large enough to learn from, yet not a product that everyone knows.
     """
     total = history.count()
-    clusters = materialize(
-        history.join(materialize(history.groupBy("item").count()), "item")
-        .groupBy("member")
-        .agg(F.expr(f"max_by(item, struct(-abs(ln(count / sqrt({total}))), item)) AS cluster"))
-    )
+    audiences = materialize(history.groupBy("item").agg(F.count("*").alias("item_degree")))
+    edges = materialize(history.join(audiences, "item"))
+    deals = {side: plan_deal(edges, side) for side in ("item", "member")}
+
+    seeds = edges.selectExpr("*", "item AS cluster", "item_degree AS volume")
+    clusters = _best_clusters(seeds, deals["member"], f"-abs(ln(volume / sqrt({total})))")
     for side, other in [("item", "member"), ("member", "item")] * ITERATIONS:
-        votes = materialize(history.join(clusters, other).groupBy(side, "cluster").count())
-        degrees = votes.groupBy(side).agg(F.sum("count").alias("degree"))
-        volumes = materialize(votes.groupBy("cluster").agg(F.sum("count").alias("volume")))
-        beyond_chance = f"count - degree * (volume / {total})"
-        clusters = materialize(
-            votes.join(volumes, "cluster")
-            .join(degrees, side)
-            .groupBy(side)
-            .agg(F.expr(f"max_by(cluster, struct({beyond_chance}, cluster)) AS cluster"))
-        )
-    return clusters
+        # A cluster's volume is looked up once per voter rather than once per vote.
+        volumes = materialize(clusters.groupBy("cluster").agg(F.sum("degree").alias("volume")))
+        votes = edges.join(clusters.drop("degree").join(volumes, "cluster"), other)
+        clusters = _best_clusters(votes, deals[side], f"count - degree * (volume / {total})")
+    return clusters.drop("degree")
+
+
+def _best_clusters(votes: DataFrame, deal: Deal, merit: str) -> DataFrame:
+    """Each of the deal's keys with its ``degree``, and the ``cluster`` of the greatest merit."""
+    side = deal.key
+
+    def tally(ballots: DataFrame) -> DataFrame:
+        best = F.expr(f"max(struct({merit} AS merit, cluster)).cluster AS cluster")
+        return ballots.groupBy(ballots.columns).count().groupBy(side, "degree").agg(best)
+
+    ballots = votes.selectExpr(side, f"{side}_degree AS degree", "cluster", "volume")
+    return materialize(deal.run(ballots, tally))

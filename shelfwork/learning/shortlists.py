@@ -4,40 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwork.operators.dealing import Deal, plan_deal
 from shelfwork.operators.joins import union_all
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.operators.running import number_rows
+from shelfwork.operators.totals import total
 from shelfwork.operators.two_steps import with_places
 from shelfwork.storage.scratch import materialize
 
+# A subject asks for this many consecutive offers at a time.
+OFFERS_PER_PAGE = 8
 
-def fill_lists(scores: DataFrame, excluded: DataFrame, priors: DataFrame, k: int) -> DataFrame:
+
+def fill_lists(
+    scores: DataFrame, excluded: DataFrame, priors: DataFrame, k: int, deal: Deal | None = None
+) -> DataFrame:
     """The best ``k`` products for each subject; fewer only if no more exist.
 
     ``excluded`` (subject, asin) names the subjects and what each must not be offered. A product
     counts with the greatest of its ``scores`` (subject, asin, score) and of its score in
-    ``priors`` (asin, score), which covers all products.
+    ``priors`` (asin, score), which covers all products. Without a ``deal`` by subject, the work
+    is laid out for about ``k`` scores per exclusion.
     """
+
+    def best_allowed(rows: DataFrame) -> DataFrame:
+        allowed = (
+            rows.groupBy("subject", "asin")
+            .agg(F.max("score").alias("best"), F.bool_or(F.isnull("score")).alias("is_excluded"))
+            .where("NOT is_excluded")
+        )
+        return top_k_per_group(allowed, ["subject"], [F.desc("best"), "asin"], k)
+
     subjects = materialize(excluded.groupBy("subject").agg((F.count("*") + k).alias("wanted")))
     fallbacks = best_offers(subjects, priors, by=[])
     offers = union_all(rows.select("subject", "asin", "score") for rows in (scores, fallbacks))
-    allowed = (
-        offers.unionByName(excluded, allowMissingColumns=True)
-        .groupBy("subject", "asin")
-        .agg(F.max("score").alias("best"), F.bool_or(F.isnull("score")).alias("is_excluded"))
-        .where("NOT is_excluded")
-    )
-    lists = top_k_per_group(allowed, ["subject"], [F.desc("best"), "asin"], k)
+    deal = deal or plan_deal(excluded, "subject", fan_out=k)
+    lists = deal.run(offers.unionByName(excluded, allowMissingColumns=True), best_allowed)
     return lists.select("subject", "rank", "asin")
 
 
 def best_offers(subjects: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each subject, the ``wanted`` best of the offers that agree with it in the ``by`` columns.
 
-    If it wants a list's length more than it excludes, no further offer could enter its list.
+    If it wants a list's length more than it excludes, no further offer could enter its list. It
+    also gets the rest of the last page. Both tables are read several times.
     """
-    placed = number_rows(offers, "place", group=by, order=[F.desc("score"), "asin"])
-    return with_places(subjects).join(materialize(placed), [*by, "place"])
+    readers = subjects.withColumn("wanted", F.ceil(F.col("wanted") / OFFERS_PER_PAGE))
+    pages = _pages(offers, by, last_page=total(readers, "max(wanted)") or 0)
+    opened = with_places(readers).join(materialize(pages), [*by, "place"])
+    return opened.selectExpr("*", "inline(page)").drop("place", "page")
+
+
+def _pages(offers: DataFrame, by: Sequence[str], last_page: int) -> DataFrame:
+    """Each group's offers, best first, cut into pages that have a ``place`` from 1."""
+    order = [F.desc("score"), "asin"]
+
+    def bound(placed: DataFrame) -> DataFrame:
+        return (
+            placed.withColumn("place", F.ceil(F.col("position") / OFFERS_PER_PAGE))
+            .where(F.col("place") <= last_page)
+            .groupBy(*by, "place")
+            .agg(F.collect_list(F.struct("asin", "score")).alias("page"))
+        )
+
+    def of_small_groups(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return bound(rows.withColumn("position", position))
+
+    def of_large_groups(rows: DataFrame) -> DataFrame:
+        return bound(number_rows(rows, "position", group=by, order=order))
+
+    if not by:
+        return of_large_groups(offers)
+    return plan_deal(offers, by[0]).run(offers, of_small_groups, of_large_groups)
