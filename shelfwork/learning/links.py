@@ -7,15 +7,22 @@ known lists it accounts for. A product scores by its best offer.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.learning.shortlists import fill_lists
+from shelfwork.operators.dealing import plan_deal
+from shelfwork.operators.dictionaries import dictionary_of
 from shelfwork.operators.joins import of_known_products, union_all
 from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.operators.two_steps import paths_between
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
+# A circle is one number, whose remainder by this is its kind.
+_KINDS = 4
+
 
 @tidies_scratch
 def suggest_links(
@@ -25,31 +32,42 @@ def suggest_links(
 
     All edges and category links count. The most listed products fill up where offers are too few.
     """
-    edges = materialize(edges)
-    listings = edges.groupBy(F.col("similar_asin").alias("asin")).count()
-    listings = materialize(products.select("asin").join(listings, "asin", "left").fillna(0))
-    memberships, offered = _circles(edges, of_known_products(links, products))
-    subjects = wanted.selectExpr("asin AS source")
-
-    weights = _fit_weights(edges, memberships.join(subjects, "source", "left_anti"), offered)
-    appeals = offered.join(listings.selectExpr("asin AS target", "count + 1 AS appeal"), "target")
-    totals = materialize(appeals.groupBy("via").agg(F.sum("appeal").alias("total")))
-    weight = F.lit(0.0)
-    for kind, value in weights.items():
-        weight = F.when(F.col("via.kind") == kind, value).otherwise(weight)
-    offers = appeals.join(totals, "via").select(
-        "via", F.col("target").alias("asin"), (weight * F.expr("appeal / total")).alias("score")
-    )
+    edges = materialize(edges.toDF("source", "target"))
+    products, wanted = products.select("asin"), wanted.select("asin")
+    ends = edges.selectExpr("stack(2, source, target) AS asin")
+    asins = dictionary_of(union_all([products, wanted, ends]))
+    categories = dictionary_of(links.select("category_id"))
+    edges = materialize(asins.encode(edges, "source", "target"))
+    links = of_known_products(categories.encode(links, "category_id"), products)
+    subjects = materialize(asins.encode(wanted, "asin").toDF("source").distinct())
+
+    listed = edges.groupBy(F.col("target").alias("asin")).count()
+    listings = asins.encode(products, "asin").join(listed, "asin", "left")
+    listings = materialize(listings.fillna(0, ["count"]))
+    memberships, offered = _circles(edges, asins.encode(links, "asin"))
+    own = materialize(memberships.join(subjects, "source").toDF("subject", "via"))
+
+    weights = _fit_weights(edges.join(subjects, "source", "left_anti"), memberships, own, offered)
+    weight = F.get(F.lit(weights), F.pmod("via", F.lit(_KINDS)).cast("int"))
+    appeals = listings.selectExpr("asin", "count + 1 AS appeal")
+    appeals = materialize(offered.toDF("asin", "via").join(appeals, "asin"))
+    totals = appeals.groupBy("via").agg(F.sum("appeal").alias("total"))
 
     # An offer that k others of its circle beat, besides the subject itself, can enter no list.
-    leading = materialize(top_k_per_group(offers, ["via"], [F.desc("score"), "asin"], k + 1))
+    leading = materialize(
+        top_k_per_group(appeals, ["via"], [(weight * F.col("appeal")).desc(), "asin"], k + 1)
+        .join(own.select("via").distinct(), "via")
+        .join(totals, "via")
+    )
+    excluded = subjects.selectExpr("source AS subject", "source AS asin")
     lists = fill_lists(
-        scores=memberships.join(subjects, "source").toDF("subject", "via").join(leading, "via"),
-        excluded=wanted.selectExpr("asin AS subject", "asin"),
+        scores=own.join(leading, "via").withColumn("score", weight * F.expr("appeal / total")),
+        excluded=excluded,
         priors=listings.selectExpr("asin", f"count / {max(edges.count(), 1)} AS score"),
         k=k,
+        deal=plan_deal(own.select("subject").union(subjects), "subject", fan_out=k + 1),
     )
-    return lists.toDF("asin", "rank", "suggested_asin")
+    return asins.decode(lists, "subject", "asin").toDF("asin", "rank", "suggested_asin")
 
 
 def _circles(edges: DataFrame, links: DataFrame) -> list[DataFrame]:
@@ -57,29 +75,35 @@ def _circles(edges: DataFrame, links: DataFrame) -> list[DataFrame]:
 
     None of them looks at the subject's own list.
     """
+    edges, links = materialize(edges.distinct()), materialize(links.distinct())
     listers = edges.toDF("name", "source")
+    themselves = materialize(listers.select("name").distinct()).withColumn("target", F.col("name"))
     kinds = {
-        "lists_it": (listers, edges.selectExpr("asin AS name", "asin AS target")),
+        "lists_it": (listers, themselves),
         "listed_beside_it": (listers, edges.toDF("name", "target")),
         "lists_its_lister": (listers, edges.toDF("target", "name")),
         "shares_a_category": (links.toDF("source", "name"), links.toDF("target", "name")),
     }
     return [
-        materialize(
-            union_all(
-                sides[side].selectExpr(end, f"struct('{kind}' AS kind, name) AS via")
-                for kind, sides in kinds.items()
-            ).distinct()
+        union_all(
+            sides[side].selectExpr(end, f"coalesce(name, -1) * {_KINDS} + {kind} AS via")
+            for kind, sides in enumerate(kinds.values())
         )
         for side, end in enumerate(["source", "target"])
     ]
 
 
-def _fit_weights(edges: DataFrame, memberships: DataFrame, offered: DataFrame) -> dict[str, float]:
-    """For each kind of circle, how many entries of a member's list a circle holds on average."""
-    hits = paths_between(edges.toDF("source", "target"), memberships, offered)
-    trials = union_all(
-        rows.select("via.kind", F.lit(rows is hits).alias("is_hit")) for rows in (hits, memberships)
-    )
-    rate = F.expr("count_if(is_hit) / count_if(NOT is_hit)")
-    return dict(trials.groupBy("kind").agg(rate).collect())
+def _fit_weights(
+    edges: DataFrame, memberships: DataFrame, held_out: DataFrame, offered: DataFrame
+) -> list[float]:
+    """For each kind of circle, how many entries of a member's list a circle holds on average.
+
+    ``held_out`` are those of the memberships whose members' lists are not among the ``edges``.
+    """
+    hits = _count_kinds(paths_between(edges, memberships, offered))
+    trials = _count_kinds(memberships) - _count_kinds(held_out)
+    return [hits[kind] / max(trials[kind], 1) for kind in range(_KINDS)]
+
+
+def _count_kinds(rows: DataFrame) -> Counter[int]:
+    return Counter(dict(rows.groupBy(F.pmod("via", F.lit(_KINDS))).count().collect()))

@@ -5,19 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.joins import union_all
+from shelfwork.operators.ranking import top_k_per_group
 from shelfwork.storage.scratch import materialize
 
 # One task lists at most this many places for one row.
 _PAGE = 1024
 
+# An end with more steps than this is a hub, whose steps are never gathered in one row.
+MAX_GATHERED = 64
+
 
 def paths_between(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
     """The paths (source, target, via) that join the given distinct ``pairs`` (source, target).
 
-    ``first`` (source, via) and ``second`` (via, target) hold distinct steps. Each pair is followed
-    from its end with fewer steps, so a hub at the other end costs nothing.
+    ``first`` (source, via) and ``second`` (via, target) hold distinct steps. Ends with few steps
+    are compared as arrays, which takes one row per pair. Any other pair is followed from its end
+    with fewer steps, so a hub at the other end costs nothing.
     """
     first, second = first.select("source", "via"), second.select("via", "target")
+    outs, ins = _gathered(first, "source", "outs"), _gathered(second, "target", "ins")
+    compared = materialize(
+        pairs.join(outs, "source")
+        .join(ins, "target")
+        .selectExpr(
+            *("source", "target", "outs IS NULL AS from_hub", "ins IS NULL AS to_hub"),
+            "coalesce(array_intersect(outs, ins), outs, ins) AS vias",
+        )
+        .where("vias IS NULL OR size(vias) > 0")
+    )
+    leads = compared.withColumn("via", F.explode("vias"))
+    paths = [leads.where("NOT from_hub AND NOT to_hub")]
+    if not compared.where("from_hub OR to_hub").isEmpty():
+        first, second = _steps_of_hubs(first, outs), _steps_of_hubs(second, ins)
+        paths += [
+            leads.where("from_hub").join(first, ["source", "via"], "left_semi"),
+            leads.where("to_hub").join(second, ["via", "target"], "left_semi"),
+            _paths_between_hubs(compared.where("from_hub AND to_hub"), first, second),
+        ]
+    return union_all(rows.select("source", "target", "via") for rows in paths)
+
+
+def _gathered(steps: DataFrame, end: str, name: str) -> DataFrame:
+    """Each ``end`` with the array of its ``via``, or with null if it is a hub."""
+    leading = top_k_per_group(steps, [end], ["via"], MAX_GATHERED + 1)
+    vias = F.when(F.count("*") <= MAX_GATHERED, F.collect_list("via"))
+    return materialize(leading.groupBy(end).agg(vias.alias(name)))
+
+
+def _steps_of_hubs(steps: DataFrame, gathered: DataFrame) -> DataFrame:
+    end, vias = gathered.columns
+    return materialize(steps.join(materialize(gathered.where(F.isnull(vias)).select(end)), end))
+
+
+def _paths_between_hubs(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
     sized = materialize(
         pairs.join(materialize(first.groupBy("source").agg(F.count("*").alias("outs"))), "source")
         .join(materialize(second.groupBy("target").agg(F.count("*").alias("ins"))), "target")

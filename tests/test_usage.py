@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwork.learning.links import suggest_links
 from shelfwork.learning.recommendations import recommend
 from tests.comparison import rows
 from tests.usage import measured
@@ -40,3 +41,18 @@ def test_disk_use_of_recommendations(spark, tmp_path, reviews, products):
     with measured(spark, tmp_path / "log") as usage:
         assert len(rows(recommend(reviews, products))) == 5905 * 10
     assert 0 < usage.disk / REVIEWS < 550
+
+
+def test_disk_use_of_suggested_links(spark, tmp_path, products):
+    entries = spark.range(5 * PRODUCTS, numPartitions=2).selectExpr(
+        f"{code('id DIV 5')} AS asin",
+        f"{code(f'(id DIV 5 + 1 + pmod(hash(id), 40)) % {PRODUCTS}')} AS similar_asin",
+        f"{code('id DIV 100 + id % 5')} AS category_id",
+        "id DIV 5 % 5 = 0 AS is_wanted",
+    )
+    edges = entries.where("NOT is_wanted").select("asin", "similar_asin")
+    wanted = entries.where("is_wanted").select("asin").distinct()
+    with measured(spark, tmp_path / "log") as usage:
+        lists = suggest_links(edges, products, entries.select("asin", "category_id"), wanted)
+        assert len(rows(lists)) == PRODUCTS
+    assert 0 < usage.disk / PRODUCTS < 4000
