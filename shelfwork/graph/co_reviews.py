@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.graph.groups import connected_components
@@ -12,9 +12,13 @@ from shelfwork.operators.dealing import plan_deal, with_group_sizes
 from shelfwork.operators.dictionaries import Dictionary, dictionary_of
 from shelfwork.operators.joins import of_known_products
 from shelfwork.operators.overlap import top_overlaps
+from shelfwork.operators.totals import total
 from shelfwork.reports.customers import signed_reviews
 from shelfwork.storage.scratch import materialize, tidies_scratch
 
+# A review's ``slot`` is its half period and whether it is low, middling or high, in one number.
+_STANCES = 3
+
 
 def audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each known product (``item``) with each customer (``member``) who signed a review of it."""
@@ -76,96 +80,105 @@ def review_rings(reviews: DataFrame, days: int = 7, min_share: float = 0.5) -> D
     rated = signed_reviews(reviews).where(
         "asin IS NOT NULL AND review_date IS NOT NULL AND rating BETWEEN 1 AND 5"
     )
-    customers = materialize(
-        rated.groupBy("customer_id").agg(F.count_distinct("asin").alias("n_products"))
+    rated = rated.selectExpr(
+        "customer_id",
+        "asin",
+        f"floor(unix_date(review_date) / {days}) * {_STANCES} + int(sign(rating - 3)) AS slot",
     )
-    population = max(customers.count(), 1)
-    waves = _waves_of_possible_members(rated.join(customers, "customer_id"), days, min_share)
-    in_step = materialize(_customers_in_step(waves))
+    deal = plan_deal(rated, "customer_id")
+    rated = materialize(with_group_sizes(rated, deal, "n_products", of="asin", number="member"))
+    population = max(total(rated, "count(DISTINCT member)"), 1)
+    edges = _with_degrees(_waves_of_possible_members(rated, min_share))
+    in_step = materialize(_customers_in_step(edges))
+    names = rated.where("n_products > 1").select("member", "customer_id").dropDuplicates(["member"])
     suspects = materialize(
-        waves.groupBy("member.customer_id", "member.n_products", "item.asin")
-        .agg(F.least(F.max("crowd") / population, F.lit(1)).alias("chance"))
-        .join(in_step.select("customer_id", "asin").distinct(), ["customer_id", "asin"])
-        .groupBy("customer_id", "n_products")
+        edges.groupBy("member", "product")
+        .agg(
+            F.max("n_products").alias("n_products"),
+            F.least(F.max("crowd") / population, F.lit(1)).alias("chance"),
+        )
+        .join(in_step.select("member", "product").distinct(), ["member", "product"])
+        .groupBy("member", "n_products")
         .agg(
             F.count("*").alias("products_in_step"),
             (math.log(population) + F.sum(F.log("chance"))).alias("log_expected"),
         )
         .withColumn("share_in_step", F.expr("products_in_step / n_products"))
         .where(F.col("share_in_step") >= min_share)
-        .withColumn("node", F.monotonically_increasing_id())
+        .join(names, "member")
+        .withColumn("node", F.col("member"))
     )
-    return _rings(in_step.join(suspects, "customer_id").select("pair", "node").distinct(), suspects)
+    return _rings(in_step.join(suspects, "member").select("pair", "node").distinct(), suspects)
 
 
-def _waves_of_possible_members(rated: DataFrame, days: int, min_share: float) -> DataFrame:
-    """Each wave (``item``) with those of its customers (``member``) who could be in a ring.
+@tidies_scratch
+def _waves_of_possible_members(rated: DataFrame, min_share: float) -> DataFrame:
+    """Each ``wave`` with those of its customers (``member``) who could be in a ring.
 
     Nobody is in step in a wave of their own, which rules out most customers before any pairing.
     ``crowd`` counts all the wave's reviews.
     """
-    half_period = f"floor(unix_date(review_date) / {days})"
-    wave, member = ["asin", "period", "stance"], ["customer_id", "n_products"]
-    waves = materialize(
-        rated.selectExpr(
-            *member,
-            "asin",
-            f"stack(2, {half_period} - 1, {half_period}) AS period",
-            "int(sign(rating - 3)) AS stance",
-        )
+    waves = rated.selectExpr(
+        "member", "n_products", "asin", f"stack(2, slot - {_STANCES}, slot) AS slot"
     )
-    crowded = materialize(waves.groupBy(wave).count().where("count > 1"))
-    in_company = materialize(waves.where("n_products > 1").join(crowded, wave))
-    possible = materialize(
-        in_company.groupBy(member)
-        .agg(F.count_distinct("asin").alias("n_shared"))
+    by_product = plan_deal(rated, "asin", fan_out=2)
+    waves = with_group_sizes(waves, by_product, "crowd", within=["slot"], number="wave")
+    in_company = materialize(waves.where("crowd > 1 AND n_products > 1").drop("slot"))
+    by_member = plan_deal(in_company, "member")
+    return materialize(
+        with_group_sizes(in_company, by_member, "n_shared", of="asin", distinct=True)
         .where(f"n_shared >= greatest(2, {min_share} * n_products)")
+        .drop("n_shared")
     )
-    return materialize(
-        in_company.distinct()
-        .join(possible, member, "left_semi")
-        .select(F.struct(wave), F.struct(member), "count")
-        .toDF("item", "member", "crowd")
+
+
+def _with_degrees(waves: DataFrame) -> DataFrame:
+    """Add ``wave_size`` and ``n_waves``. A ``product`` is known by the least of its waves."""
+    wave_sizes = materialize(
+        waves.groupBy("asin", "wave")
+        .agg(F.count("*").alias("wave_size"))
+        .withColumn("product", F.min("wave").over(Window.partitionBy("asin")))
+        .drop("asin")
     )
+    customer_sizes = materialize(waves.groupBy("member").agg(F.count("*").alias("n_waves")))
+    return materialize(waves.drop("asin").join(customer_sizes, "member").join(wave_sizes, "wave"))
 
 
-def _customers_in_step(waves: DataFrame) -> DataFrame:
-    """Customers with the products they are in step on, and the ``pair`` that shows it.
+def _customers_in_step(edges: DataFrame) -> DataFrame:
+    """Each ``member`` with each ``product`` they are in step on, and the ``pair`` that shows it.
 
     Two customers and two waves make a cycle of four corners. Each cycle is found from its corner
     of the highest degree, as two paths to the opposite corner; those two corners are the pair. So
     an edge costs only as much as the smaller degree of its ends.
     """
-    wave_sizes = materialize(waves.groupBy("item").agg(F.count("*").alias("wave_size")))
-    customer_sizes = materialize(waves.groupBy("member").agg(F.count("*").alias("n_waves")))
-    edges = materialize(
-        waves.join(wave_sizes, "item")
-        .join(customer_sizes, "member")
-        .selectExpr(
-            "struct(wave_size AS degree, item.asin AS name, item AS wave) AS wave",
-            "struct(n_waves AS degree, member.customer_id AS name, nullif(item, item) AS wave) who",
-        )
-        .selectExpr("stack(2, wave, who, who, wave) AS (middle, corner)")
+    to_waves = edges.selectExpr(
+        *("member AS middle", "member AS via", "wave AS corner", "product AS name"),
+        *("wave_size AS degree", "n_waves AS onward", "wave_size >= n_waves AS rises"),
     )
-    paths = (
-        edges.where("corner > middle")
-        .join(edges.toDF("middle", "opposite"), "middle")
-        .where("opposite < corner AND opposite.name != corner.name")
-        .selectExpr("struct(corner, opposite) AS pair", "middle.name AS via")
+    to_customers = edges.selectExpr(
+        *("wave AS middle", "product AS via", "member AS corner", "member AS name"),
+        *("n_waves AS degree", "wave_size AS onward", "n_waves > wave_size AS rises"),
     )
-    cycles = materialize(
-        paths.groupBy("pair").agg(F.expr("min(via) < max(via) AS closed")).where("closed")
+    # Either kind of pair is numbered on its own, so one takes the even numbers and one the odd.
+    of_waves = _cycles(to_waves).selectExpr("2 * pair AS pair", "via AS member", "side AS product")
+    return of_waves.union(_cycles(to_customers).selectExpr("2 * pair + 1", "side", "via"))
+
+
+def _cycles(steps: DataFrame) -> DataFrame:
+    """Each ``pair`` of corners that several ``via`` join, with each of those and either name."""
+    rising = steps.where("rises")
+    opposites = steps.selectExpr(
+        "middle", "corner AS opposite", "name AS other_name", "degree AS other_degree"
     )
-    is_of_waves = "pair.corner.wave IS NOT NULL"
-    return (
-        paths.join(cycles, "pair", "left_semi")
-        .selectExpr("*", "stack(2, pair.corner.name, pair.opposite.name) AS side")
-        .selectExpr(
-            "pair",
-            f"if({is_of_waves}, via, side) AS customer_id",
-            f"if({is_of_waves}, side, via) AS asin",
-        )
+    paths = (
+        rising.join(opposites, "middle")
+        .where("other_degree < degree OR other_degree = degree AND opposite < corner")
+        .where("other_name != name")
+        .select("corner", "name", "via", "opposite", "other_name")
     )
+    deal = plan_deal(rising, "corner", fan_out=total(rising, "avg(onward)") or 1)
+    paths = with_group_sizes(paths, deal, "n_via", within=["opposite"], of="via", number="pair")
+    return paths.where("n_via > 1").selectExpr("pair", "via", "stack(2, name, other_name) AS side")
 
 
 def _rings(in_step: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwork.graph.co_reviews import review_rings
 from shelfwork.learning.links import suggest_links
 from shelfwork.learning.recommendations import recommend
 from tests.comparison import rows
@@ -56,3 +57,12 @@ def test_disk_use_of_suggested_links(spark, tmp_path, products):
         lists = suggest_links(edges, products, entries.select("asin", "category_id"), wanted)
         assert len(rows(lists)) == PRODUCTS
     assert 0 < usage.disk / PRODUCTS < 4000
+
+
+def test_disk_use_of_review_rings(spark, tmp_path, reviews):
+    # The ring's accounts are made up for the test.
+    ring = spark.range(6).selectExpr("'p' || id % 2", "'c' || id % 3", "DATE '2020-01-01'", "1")
+    with measured(spark, tmp_path / "log") as usage:
+        found = rows(review_rings(reviews.union(ring)), "ring", "customer_id")
+        assert sorted(found) == [("c0", "c0"), ("c0", "c1"), ("c0", "c2")]
+    assert 0 < usage.disk / REVIEWS < 550
