@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.concurrency import map_together
 from shelfwork.model import PRODUCT_ATTRIBUTES, REVIEW_CONTENT
+from shelfwork.operators.dealing import tasks_for
 from shelfwork.operators.joins import union_all
 
 
@@ -56,35 +59,63 @@ def collapse_identical_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values and total text length of every column of the tables."""
-    value_counts = (
-        union_all(_cells(name, rows) for name, rows in tables.items())
-        .groupBy("table_name", "column_name", "is_text", "value")
-        .agg(F.sum("weight").alias("n"))
+    """Rows, nulls, exact distinct values and total text length of every column of the tables.
+
+    The tables are read twice: their size decides how many tasks share the values, so that the
+    memory of a task does not grow with them.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    sizes = map_together(spark, lambda name: tables[name].count(), tables)
+    cells = sum(sizes[name] * len(rows.columns) for name, rows in tables.items())
+    labels, counts = [], []
+    for table, rows in tables.items():
+        counts.append(_batch_counts(rows, first_column=len(labels)))
+        for name, kind in rows.dtypes:
+            label = {"table_name": table, "column_name": name, "is_text": kind == "string"}
+            labels.append(F.struct(*(F.lit(value).alias(key) for key, value in label.items())))
+
+    # A null that weighs nothing keeps each column of an empty table in view.
+    placeholders = spark.range(len(labels), numPartitions=1).selectExpr(
+        "int(id) AS column_no", "string(NULL) AS value", "0L AS n"
     )
-    return value_counts.groupBy("table_name", "column_name").agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr("sum(n) FILTER (WHERE value IS NULL) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("sum(n * coalesce(length(value), 0)) FILTER (WHERE is_text) AS total_chars"),
-    )
-
-
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row per value. A row of nulls that weighs nothing keeps an empty table in view."""
-    placeholder = rows.sparkSession.sql("SELECT 0 AS weight")
-    cells = ", ".join(f"'{name}', {kind == 'string'}, string({name})" for name, kind in rows.dtypes)
     return (
-        rows.withColumn("weight", F.lit(1))
-        .unionByName(placeholder, allowMissingColumns=True)
+        union_all([*counts, placeholders])
+        .repartition(tasks_for(spark, cells), "column_no", "value")
+        .groupBy("column_no", "value")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("column_no")
+        .agg(
+            F.expr("sum(n) AS row_count"),
+            F.expr("sum(n) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("sum(n * coalesce(length(value), 0)) AS chars"),
+        )
+        .withColumn("label", F.get(F.array(*labels), F.col("column_no")))
         .selectExpr(
-            f"'{table_name}' AS table_name",
-            "weight",
-            f"stack({len(rows.columns)}, {cells}) AS (column_name, is_text, value)",
+            *("label.table_name", "label.column_name", "row_count", "null_count", "distinct_count"),
+            "IF(label.is_text, chars, NULL) AS total_chars",
         )
     )
 
 
+def _batch_counts(rows: DataFrame, first_column: int) -> DataFrame:
+    """How often (``n``) each ``value`` of each column occurs within each batch of rows.
+
+    That thins out common values before the shuffle. Spark's own partial aggregate would do so by
+    holding every different value of a task's whole input at once.
+    """
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, column in enumerate(batch.columns, first_column):
+                values, counts = column.value_counts().flatten()
+                numbers = pa.repeat(pa.scalar(number, pa.int32()), len(values))
+                yield pa.record_batch([numbers, values, counts], ["column_no", "value", "n"])
+
+    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    return texts.mapInArrow(count_values, "column_no int, value string, n bigint")
+
+
 def _reviews_present(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("asin").agg(
         F.count("*").alias("present"), F.max("review_date").alias("last_review_date")

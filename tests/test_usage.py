@@ -7,7 +7,9 @@ import pytest
 from shelfwork.graph.co_reviews import review_rings
 from shelfwork.learning.links import suggest_links
 from shelfwork.learning.recommendations import recommend
-from tests.comparison import rows
+from shelfwork.operators import dealing
+from shelfwork.quality.audits import column_profiles
+from tests.comparison import assert_rows, rows
 from tests.usage import measured
 
 PRODUCTS, REVIEWS = 10_000, 60_000
@@ -66,3 +68,16 @@ def test_disk_use_of_review_rings(spark, tmp_path, reviews):
         found = rows(review_rings(reviews.union(ring)), "ring", "customer_id")
         assert sorted(found) == [("c0", "c0"), ("c0", "c1"), ("c0", "c2")]
     assert 0 < usage.disk / REVIEWS < 550
+
+
+def test_a_longer_table_is_profiled_in_the_same_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100_000)
+
+    def task_memory(size: int) -> int:
+        table = spark.range(size, numPartitions=1).selectExpr("id", "IF(id % 2 = 0, 'ab', NULL) s")
+        expected = [("t", "id", size, 0, size, None), ("t", "s", size, size // 2, 1, size)]
+        with measured(spark, tmp_path / str(size)) as usage:
+            assert_rows(column_profiles({"t": table}), expected)
+        return usage.task_memory
+
+    assert task_memory(2_000_000) < 1.25 * task_memory(400_000)
