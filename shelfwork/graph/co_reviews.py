@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfwork.graph.groups import connected_components
 from shelfwork.operators.dealing import plan_deal, with_group_sizes
 from shelfwork.operators.dictionaries import Dictionary, dictionary_of
-from shelfwork.operators.joins import of_known_products
 from shelfwork.operators.overlap import top_overlaps
 from shelfwork.operators.totals import total
 from shelfwork.reports.customers import signed_reviews
@@ -20,12 +19,6 @@ from shelfwork.storage.scratch import materialize, tidies_scratch
 _STANCES = 3
 
 
-def audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Each known product (``item``) with each customer (``member``) who signed a review of it."""
-    pairs = signed_reviews(reviews).select("asin", "customer_id").distinct()
-    return of_known_products(pairs, products).toDF("item", "member")
-
-
 def numbered_audiences(reviews: DataFrame, asins: Dictionary) -> DataFrame:
     """Each of the ``asins`` (``item``) with each customer (``member``) who signed a review of it.
 
@@ -46,9 +39,11 @@ def co_reviewed(
 
     ``listed`` tells whether the product already names the other one as similar.
     """
-    listed = similar_raw.selectExpr("asin", "similar_asin AS other_asin", "true AS listed")
+    listed = similar_raw.selectExpr("asin", "similar_asin AS other_asin").distinct()
+    asins = dictionary_of(products.select("asin"))
+    best = top_overlaps(numbered_audiences(reviews, asins).select("item", "member"), k)
     return (
-        top_overlaps(materialize(audiences(reviews, products)), k)
+        asins.decode(best, "other_item", "item")
         .selectExpr(
             "item AS asin",
             "other_item AS other_asin",
@@ -56,7 +51,7 @@ def co_reviewed(
             "shared AS shared_customers",
             "shared / (size + other_size - shared) AS jaccard",
         )
-        .join(listed.distinct(), ["asin", "other_asin"], "left")
+        .join(listed.withColumn("listed", F.lit(True)), ["asin", "other_asin"], "left")
         .fillna(False)
     )
 

@@ -19,8 +19,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.dealing import plan_deal
 from shelfwork.operators.mask_search import best_matches, bit_of, heaviest
 from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.totals import total
 from shelfwork.operators.two_steps import paths_between, set_signatures
 from shelfwork.session import shuffle_partitions
 from shelfwork.storage.scratch import materialize
@@ -53,26 +55,30 @@ def top_overlaps(memberships: DataFrame, k: int) -> DataFrame:
     The result has ``item``, ``other_item``, their ``size`` and ``other_size``, the number of
     members ``shared``, and the ``rank`` by that number, descending, and then by the other item.
     """
-    heavy = materialize(memberships.groupBy("member").count().where(F.col("count") > SLICE_SIZE))
+    degrees = materialize(memberships.groupBy("member").count())
+    heavy = materialize(degrees.where(F.col("count") > SLICE_SIZE))
     if heavy.count() <= TAGS_FOR_TOP_K:
         return _top_by_tags(memberships, k)
 
     of_heavy = materialize(memberships.join(heavy, "member", "left_semi").select("item", "member"))
-    of_light = memberships.join(heavy, "member", "left_anti").select("item", "member")
-    by_light = (
-        of_light.toDF("source", "member")
-        .join(of_light.toDF("target", "member"), "member")
-        .where("source != target")
-        .selectExpr("source", "target", "1 AS shared")
-    )
-    by_heavy = _top_among_twins(of_heavy, k).selectExpr("source", "target", "0 AS shared")
+    pairing = degrees.where(F.col("count").between(2, SLICE_SIZE))
+    by_light = _light_pairs(memberships.join(pairing, "member", "left_semi"), of_heavy)
     pair = ["source", "target"]
-    candidates = materialize(by_light.union(by_heavy).groupBy(pair).agg(F.sum("shared").alias("n")))
+    by_heavy = _top_among_twins(of_heavy, k).selectExpr(*pair, "0 AS shared", "true AS is_open")
+
+    def still_possible(pairs: DataFrame) -> DataFrame:
+        counts = (F.sum("shared").alias("n"), F.bool_or("is_open").alias("is_open"))
+        return pairs.groupBy(pair).agg(*counts).where("n > 1 OR is_open")
+
+    fan_out = (total(pairing, "sum(count * (count - 1))") or 0) / memberships.count()
+    deal = plan_deal(memberships.selectExpr("item AS source"), "source", fan_out + 1)
+    candidates = materialize(deal.run(by_light.union(by_heavy), still_possible))
     through_heavy = paths_between(
-        candidates, of_heavy.toDF("source", "via"), of_heavy.toDF("target", "via")
+        candidates.where("is_open"), of_heavy.toDF("source", "via"), of_heavy.toDF("target", "via")
     )
     totals = (
-        candidates.union(through_heavy.selectExpr(*pair, "1 AS n"))
+        candidates.drop("is_open")
+        .union(through_heavy.selectExpr(*pair, "1 AS n"))
         .groupBy(F.col("source").alias("item"), F.col("target").alias("other_item"))
         .agg(F.sum("n").alias("shared"))
         .where("shared > 1")
@@ -82,6 +88,28 @@ def top_overlaps(memberships: DataFrame, k: int) -> DataFrame:
     return best.join(sizes, "item").join(sizes.toDF("other_item", "other_size"), "other_item")
 
 
+def _light_pairs(of_light: DataFrame, of_heavy: DataFrame) -> DataFrame:
+    """A row for each ``source``, ``target`` and light member that they share.
+
+    Every heavy member marks its items with one of 64 bits. A pair ``is_open`` if its items have a
+    mark in common. Any other pair, as most are, certainly shares no heavy member.
+    """
+    marks = F.expr("bit_or(shiftleft(1L, pmod(hash(member), 64))) AS marks")
+    marked = materialize(of_heavy.groupBy("item").agg(marks))
+    baskets = (
+        of_light.join(marked, "item", "left")
+        .groupBy("member")
+        .agg(F.expr("collect_list(struct(item, coalesce(marks, 0L) AS marks)) AS basket"))
+    )
+    return (
+        materialize(baskets.select("basket"))
+        .selectExpr("basket", "inline(basket) AS (source, marks)")
+        .selectExpr("source", "marks", "inline(basket) AS (target, other_marks)")
+        .where("source != target")
+        .selectExpr("source", "target", "1 AS shared", "(marks & other_marks) != 0 AS is_open")
+    )
+
+
 def _top_among_twins(memberships: DataFrame, k: int) -> DataFrame:
     """Each item (``source``) with its top ``k`` (``target``), worked out once per set of members.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwork.graph.co_reviews import review_rings
+from shelfwork.graph.co_reviews import co_reviewed, review_rings
 from shelfwork.learning.links import suggest_links
 from shelfwork.learning.recommendations import recommend
 from shelfwork.operators import dealing
@@ -81,3 +81,10 @@ def test_a_longer_table_is_profiled_in_the_same_memory(spark, tmp_path, monkeypa
         return usage.task_memory
 
     assert task_memory(2_000_000) < 1.25 * task_memory(400_000)
+
+
+def test_disk_use_of_co_reviews(spark, tmp_path, reviews, products):
+    listed = products.selectExpr("asin", "asin AS similar_asin")
+    with measured(spark, tmp_path / "log") as usage:
+        assert rows(co_reviewed(reviews, products, listed))
+    assert 0 < usage.disk / REVIEWS < 400
