switch_catalog_versions: stop repeating scans and joins

Symptom: Every size report read the reviews, links and edges twice, and both loads ran the same joins several times.
Evidence: At ten times sf0.1 the five size reports read 39.8 of 65.4 million rows. Reviews were joined to products once more just to size the buckets. The dump's accepted records were picked anew for each reader, and its paths joined twice.
Fix: Work each result out once: count a table through its summary view in one aggregate, size the buckets from the unjoined source, and save the accepted records and their paths for all readers. Each stage still reads its counts from the target.
Effect: at 1 GB of input CPU 2448 -> 1745 s, shuffle 6.65 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.36 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 7461 -> 5570 s, shuffle 40.26 -> 39.14 GB, spill 0.58 -> 0.36 GB, read 20.17 -> 18.99 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 973 -> 942 MB; with hot keys, at 1 GB of input CPU 2280 -> 1949 s, shuffle 6.69 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.37 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -50,6 +50,24 @@ class Dump:
         )
 
 
+@dataclass(frozen=True)
+class SavedDump(Dump):
+    """A dump whose records were chosen, and joined to their paths, once for all its readers."""
+
+    saved_paths: DataFrame
+
+    @classmethod
+    def of(cls, dump: Dump) -> SavedDump:
+        chosen = dump.with_records(materialize(dump.records))
+        return cls(chosen.records, chosen.lines, materialize(chosen.paths()))
+
+    def with_records(self, records: DataFrame) -> Dump:
+        return Dump(records, self.lines)
+
+    def paths(self) -> DataFrame:
+        return self.saved_paths
+
+
 def parse_dump(lines: DataFrame, paths: bool = True, reviews: bool = True) -> Dump:
     """Parse dump lines once and save them. Sound paths or reviews are left out if not asked for."""
     wanted = f"({paths} AND kind = 'path') OR ({reviews} AND kind = 'review')"

@@ -25,6 +25,11 @@ def consistent_catalog(catalog: Catalog) -> Catalog:
     return Catalog(**{name: consistent_rows(catalog, table) for name, table in TABLES.items()})
 
 
+def catalog_size(catalog: Catalog) -> int:
+    """Its products and reviews, orphans included: enough to size a load, and it takes no join."""
+    return catalog.products.select("asin").union(catalog.reviews.select("asin")).count()
+
+
 def consistent_rows(catalog: Catalog, table: Table) -> DataFrame:
     """The table's rows without those that point to a missing parent. Nulls point nowhere."""
     if table == SIMILAR_PRODUCTS:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwork.concurrency import run_together
 from shelfwork.dump import categories, extraction
 from shelfwork.dump.framing import RECORD
-from shelfwork.dump.records import Dump, parse_dump
+from shelfwork.dump.records import Dump, SavedDump, parse_dump
 from shelfwork.graph.edges import edges_to_products
 from shelfwork.model import PRODUCT_CATEGORIES, REVIEWS, SIMILAR_PRODUCTS, Catalog
 from shelfwork.operators.repeats import count_copies, flag_repeats
@@ -81,7 +81,8 @@ def prepare_load(lines: DataFrame) -> DumpLoad:
     Reviews are most of a dump and are computed only once, as they are written: how many there are
     is known from the records. Links and edges are saved, as the quarantine reads them too.
     """
-    dump, rejected_records = split_records(parse_dump(lines))
+    accepted, rejected_records = split_records(parse_dump(lines))
+    dump = SavedDump.of(accepted)
     listed_edges = extraction.listed_edges(dump.records).select(SIMILAR_PRODUCTS.columns)
     counted_edges = count_copies(listed_edges, SIMILAR_PRODUCTS.key)
 

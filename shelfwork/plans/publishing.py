@@ -13,7 +13,7 @@ from shelfwork.plans.csv_loads import load_with_quarantine
 from shelfwork.plans.dump_loads import OnError, ingest
 from shelfwork.reports.by_export import reports_by_export
 from shelfwork.reports.dashboard import Metric, all_reports
-from shelfwork.reports.views import VIEWS
+from shelfwork.reports.views import CATEGORY_COUNT, RATING_COUNT, SIMILAR_COUNT, VIEWS
 from shelfwork.sources.csv_files import publish_csv
 from shelfwork.storage.datasets import publish_datasets
 from shelfwork.storage.scratch import scratch_scope
@@ -47,6 +47,13 @@ _GROUP_SUMMARIES = f"""
     GROUP BY product_group
 """
 
+# The column of each summary view that adds up to the number of rows in its table.
+_VIEW_TOTALS = {
+    SIMILAR_COUNT: "total_similar",
+    CATEGORY_COUNT: "total_category",
+    RATING_COUNT: "total_reviews",
+}
+
 
 def product_summaries(warehouse: Warehouse) -> DataFrame:
     """Every product with its figures from the three views."""
@@ -59,11 +66,18 @@ def group_summaries(warehouse: Warehouse) -> DataFrame:
 
 
 def relation_sizes(spark: SparkSession, database: str) -> DataFrame:
-    """The rows of each table and summary view as a SQL reader finds them, with their version."""
-    counts = " UNION ALL ".join(
-        f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM {database}.{name}"
-        for name in [*TABLES, *(view.name for view in VIEWS)]
-    )
+    """The rows of each table and summary view as a SQL reader finds them, with their version.
+
+    A table that has a summary view is counted through it, so that one scan serves both.
+    """
+    sources = {name: f"1 AS total FROM {database}.{name}" for name in TABLES}
+    sizes = {name: f"ifnull(sum(total) FILTER (WHERE source = '{name}'), 0)" for name in TABLES}
+    for view in VIEWS:
+        sources[view.table.name] = f"{_VIEW_TOTALS[view]} AS total FROM {database}.{view.name}"
+        sizes[view.name] = f"count_if(source = '{view.table.name}')"
+    rows = " UNION ALL ".join(f"SELECT '{name}' AS source, {sql}" for name, sql in sources.items())
+    pairs = ", ".join(f"'{name}', {size}" for name, size in sizes.items())
+    counts = f"SELECT stack({len(sizes)}, {pairs}) AS (relation_name, row_count) FROM ({rows})"
     version = f"(SELECT version FROM {database}.{CATALOG_VERSION}) AS version"
     return spark.sql(f"SELECT relation_name, {version}, row_count FROM ({counts})")
 

@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """Bytes shuffled, spilled and written by all tasks, and the most memory that one held."""
+    """All tasks' bytes shuffled, spilled or written, one's most memory, and the rows they read."""
 
     disk: int = 0
     task_memory: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -47,3 +48,4 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Usage]:
             usage.disk += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             usage.disk += task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
             usage.task_memory = max(usage.task_memory, task["Peak Execution Memory"])
+            usage.rows_read += task["Input Metrics"]["Records Read"]
