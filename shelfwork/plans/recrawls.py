@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.dump.extraction import first_records
-from shelfwork.dump.records import dump_records, parse_dump
+from shelfwork.dump.records import SavedDump, dump_records, parse_dump
 from shelfwork.graph.edges import edges_to_products
 from shelfwork.model import (
     CATEGORIES,
@@ -76,7 +76,8 @@ def merge_dump(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     served = warehouse.served()
     if served.manifest.scope:
         raise ValueError(f"{warehouse.folder} holds CSV exports; dumps merge only into one catalog")
-    dump, rejected = split_records(parse_dump(lines))
+    accepted, rejected = split_records(parse_dump(lines))
+    dump = SavedDump.of(accepted)
     stored = served.catalog()
     crawled = dump_catalog(dump, first_review_id=served.manifest.last_review_id + 1)
     asins = crawled.products.select("asin")
@@ -85,8 +86,8 @@ def merge_dump(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     mentioned = asins.union(listed.select("similar_asin"))
     known = materialize(looked_up(stored.products.select("asin"), "asin", mentioned))
     inserted = materialize(asins.join(known, "asin", "left_anti"))
-    others_listed = _listed_edges(served).join(asins, "asin", "left_anti")
-    waiting = materialize(looked_up(others_listed, "similar_asin", inserted))
+    to_inserted = looked_up(_listed_edges(served), "similar_asin", inserted)
+    waiting = materialize(to_inserted.join(asins, "asin", "left_anti"))
     sources = looked_up(stored.products, "asin", waiting.select("asin"))
     edges = edges_to_products(listed, known.union(inserted))
 
@@ -101,6 +102,7 @@ def merge_dump(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         REVIEWS: crawled.reviews,
         SIMILAR_PRODUCTS: edges.unionByName(of_known_products(waiting, sources)).distinct(),
     }
+    others_listed = _listed_edges(served).join(asins, "asin", "left_anti")
     datasets = {
         LISTED_EDGES: listed if served.has(LISTED_EDGES) else listed.union(others_listed),
         "quarantined_records": rejected,

@@ -8,6 +8,7 @@ from shelfwork.dump.records import SavedDump, parse_dump
 from shelfwork.plans.catalog_loads import catalog_size
 from shelfwork.plans.dump_loads import prepare_load
 from shelfwork.plans.publishing import relation_sizes
+from shelfwork.plans.recrawls import copy_catalog, merge_dump
 from shelfwork.storage.warehouse import Warehouse
 from tests.comparison import assert_rows, rows
 from tests.tables import frame
@@ -76,3 +77,26 @@ def test_a_load_finds_the_paths_of_its_records_once(spark, tmp_path):
 def test_fewer_records_of_a_saved_dump_have_only_their_own_paths(spark):
     saved = SavedDump.of(parse_dump(made_up_dump(spark)))
     assert (saved.paths().count(), saved.well_formed().paths().count()) == (5, 4)
+
+
+def test_a_merge_finds_paths_once_and_leaves_odd_stored_rows_alone(spark, tmp_path):
+    kept_edges = [("2", "3"), ("2", "3"), ("gone", "3"), (None, "3"), ("1", None)]
+    stored = replace(
+        made_up_catalog(spark, 3, 0),
+        reviews=frame(spark, "reviews", [review(1, "0"), review(2, None), review(2, None)]),
+        similar_products=frame(spark, "similar_raw", [("0", "3"), *kept_edges]),
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "catalog"))
+    copy_catalog(stored, warehouse)
+    with measured(spark, tmp_path / "log") as usage:
+        actions = merge_dump(made_up_dump(spark), warehouse)
+
+    assert_rows(actions, [("0", "replaced"), ("1", "kept"), ("2", "kept"), ("3", "inserted")])
+    assert_rows(warehouse.table("similar_products"), [("2", "3"), ("3", "0")])
+    crawled_edges = [("3", "0"), ("3", "0"), ("3", "gone")]
+    assert_rows(warehouse.dataset("similar_raw"), kept_edges + crawled_edges)
+    links = [("0", "1"), ("1", "1"), ("2", "1"), ("3", "2")]
+    assert_rows(warehouse.table("product_categories"), links)
+    assert_rows(warehouse.table("reviews").groupBy("asin").count(), [(None, 2), ("3", N_REVIEWS)])
+    # The parsed lines are read for the records, for the paths and for the reviews.
+    assert usage.rows_read < 3.5 * N_REVIEWS
