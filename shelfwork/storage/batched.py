@@ -35,14 +35,15 @@ class AppendTable:
         """The numbers of the published batches, in ascending order."""
         return [batch for batch in self._folders.numbers() if before is None or batch < before]
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Publish a batch. Giving its ``n_rows`` spares a bucketed table a pass to count them."""
         published = self.batches()
         if batch in published:
             return
         if published and batch < published[-1]:
             raise ValueError(f"batch {batch} cannot follow batch {published[-1]}")
         with self._folders.publishing(batch) as draft:
-            self._write(rows.select(self.schema.names), draft)
+            self._write(rows.select(self.schema.names), draft, n_rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_batch(*self.batches(before))
@@ -52,7 +53,7 @@ class AppendTable:
             return self.spark.sql("SELECT 0 LIMIT 0").to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folders.path, batches))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, n_rows: int | None) -> None:
         rows.write.parquet(folder)
 
 
@@ -80,8 +81,8 @@ class BucketedTable(AppendTable):
             paths = [path for path in paths if Folder(self.spark, path).exists()]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        buckets = max(isqrt(rows.count()) // 32, 1)
+    def _write(self, rows: DataFrame, folder: str, n_rows: int | None) -> None:
+        buckets = max(isqrt(rows.count() if n_rows is None else n_rows) // 32, 1)
         if buckets == 1:
             rows.write.parquet(f"{folder}/buckets_1")
             return
@@ -122,20 +123,24 @@ class KeyedTable:
         self.key = list(key)
         self.columns = self._snapshots.schema.names
 
-    def seed(self, rows: DataFrame) -> None:
+    def has_begun(self) -> bool:
+        """Whether the table has been seeded or has taken a batch."""
+        return self._layers() != ([], [])
+
+    def seed(self, rows: DataFrame, n_rows: int | None = None) -> None:
         """Write the rows to start from, unless the table has begun. Absent columns are null."""
-        if self._layers() == ([], []):
+        if not self.has_begun():
             no_rows = self._snapshots.read_batch()
-            self.replace(SEED_BATCH, no_rows.unionByName(rows, allowMissingColumns=True))
+            self.replace(SEED_BATCH, no_rows.unionByName(rows, allowMissingColumns=True), n_rows)
 
     def next_batch(self) -> int:
         """The number after that of the latest batch."""
         snapshot, change_sets = self._layers()
         return max(snapshot + change_sets, default=SEED_BATCH) + 1
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
+    def replace(self, batch: int, rows: DataFrame, n_rows: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._snapshots.append(batch, rows)
+        self._snapshots.append(batch, rows, n_rows)
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Insert or replace one row per key; drop a key whose row has ``removed`` set to true."""

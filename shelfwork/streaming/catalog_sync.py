@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwork.model import PRODUCTS, REVIEWS
@@ -35,20 +35,24 @@ class CatalogSync(StreamJob):
         self._newest_events = review_table(spark, f"{folder}/events")
 
         self.products.seed(products)
-        judged = _with_is_live(reviews, products)
-        self.live.seed(judged.where("is_live"))
-        self.waiting.seed(judged.where("NOT is_live"))
+        if not (self.live.has_begun() and self.waiting.has_begun()):
+            self._seed_reviews(_with_is_live(reviews, products))
 
     @scratch_scope()
     def process(self, rows: DataFrame, batch: int) -> None:
-        merge_newest(self.products, batch, rows.where("review_id IS NULL AND asin IS NOT NULL"))
+        # No filter reaches the files of a micro-batch, so each use of it reads both feeds whole.
+        product_events = rows.where("review_id IS NULL AND asin IS NOT NULL")
+        product_events = materialize(product_events.select(self.products.columns))
+        merge_newest(self.products, batch, product_events)
         merge_newest(self._newest_events, batch, rows.where("review_id IS NOT NULL"))
 
         changed = self._newest_events.changed_in(batch).select(REVIEWS.columns)
         still_waiting = without_keys_of(self.waiting.read(before=batch), changed, REVIEWS.key)
         released = with_keys_of(still_waiting, self.products.changed_in(batch), PRODUCTS.key)
-        known = self.products.read(before=batch + 1, matching=rows.select("asin"))
-        judged = materialize(_with_is_live(changed.unionByName(released), known))
+        known = self.products.read(before=batch + 1, matching=changed.select("asin"))
+        judged = materialize(
+            _with_is_live(changed, known).unionByName(released.withColumn("is_live", F.lit(True)))
+        )
         self.live.commit(batch, judged.withColumn("removed", ~F.col("is_live")))
         self.waiting.commit(batch, judged.withColumn("removed", F.col("is_live")))
 
@@ -63,6 +67,15 @@ class CatalogSync(StreamJob):
             .select("review_id", "status", "asin", "rating", "product_group", "sales_rank")
         )
 
+    @scratch_scope()
+    def _seed_reviews(self, judged: DataFrame) -> None:
+        """The pass that sets the waiting reviews aside also counts the rows of both tables."""
+        sizes = Observation()
+        counts = map(F.expr, ("count_if(is_live) AS live", "count_if(NOT is_live) AS waiting"))
+        waiting = materialize(judged.observe(sizes, *counts).where("NOT is_live"))
+        self.live.seed(judged.where("is_live"), sizes.get["live"])
+        self.waiting.seed(waiting, sizes.get["waiting"])
+
 
 def _with_is_live(reviews: DataFrame, products: DataFrame) -> DataFrame:
     marked = reviews.join(products.selectExpr("asin", "true AS is_known"), "asin", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from shelfwork.dump.records import SavedDump, parse_dump
 from shelfwork.plans.catalog_loads import catalog_size
@@ -10,8 +11,10 @@ from shelfwork.plans.dump_loads import prepare_load
 from shelfwork.plans.publishing import relation_sizes
 from shelfwork.plans.recrawls import copy_catalog, merge_dump
 from shelfwork.storage.warehouse import Warehouse
+from shelfwork.streaming.catalog_sync import CatalogSync, both_feeds
 from tests.comparison import assert_rows, rows
 from tests.tables import frame
+from tests.test_streaming import review_event
 from tests.test_warehouse import made_up_catalog
 from tests.usage import measured
 
@@ -100,3 +103,45 @@ def test_a_merge_finds_paths_once_and_leaves_odd_stored_rows_alone(spark, tmp_pa
     assert_rows(warehouse.table("reviews").groupBy("asin").count(), [(None, 2), ("3", N_REVIEWS)])
     # The parsed lines are read for the records, for the paths and for the reviews.
     assert usage.rows_read < 3.5 * N_REVIEWS
+
+
+def test_a_sync_reads_stored_reviews_once_per_table_and_not_on_a_restart(spark, tmp_path):
+    catalog, folder = made_up_catalog(spark, 100, N_REVIEWS), tmp_path / "job"
+    stored = catalog.products.where("asin != '1'"), catalog.reviews
+    with measured(spark, tmp_path / "start") as start:
+        CatalogSync(*stored, str(folder))
+    with measured(spark, tmp_path / "restart") as restart:
+        job = CatalogSync(*stored, str(folder))
+    assert_rows(job.result().groupBy("status").count(), [("live", N_REVIEWS - 34), ("waiting", 34)])
+    assert (folder / "live/snapshots/batch_-1/buckets_2").exists()
+    assert start.rows_read < 2.5 * N_REVIEWS and restart.rows_read == 0
+
+
+def test_a_sync_keeps_null_keys_and_repeated_rows(spark, tmp_path):
+    products = [(1, asin, None, None, None, None) for asin in ("twice", "twice", None)]
+    reviews = [review(1, "twice"), review(2, None), review(None, "new"), *[review(3, "new")] * 2]
+    job = CatalogSync(
+        frame(spark, "products", products), frame(spark, "reviews", reviews), str(tmp_path)
+    )
+    live = [(1, "twice"), (1, "twice"), (2, None)]
+    waiting = [(None, "new"), (3, "new"), (3, "new")]
+    assert_rows(job.live.read().select("review_id", "asin"), live)
+    assert_rows(job.waiting.read().select("review_id", "asin"), waiting)
+
+    day = datetime(2025, 1, 1)
+    arrived = [(n, n, asin, *[None] * 4, day, day) for n, asin in enumerate(["new", None])]
+    events = [review_event(n, n, asin) for n, asin in enumerate([None, "never", "new"], 4)]
+    feeds = frame(spark, "product_feed", arrived * 2), frame(spark, "review_feed", events * 2)
+    job.process(both_feeds(*feeds), 0)
+    live += [*waiting, (4, None), (6, "new")]
+    assert_rows(job.live.read().select("review_id", "asin"), live)
+    assert_rows(job.waiting.read().select("review_id", "asin"), [(5, "never")])
+
+
+def test_a_sync_starts_from_empty_tables(spark, tmp_path):
+    for stored, expected in (([], []), ([review(1, "new")], [(1, "waiting")])):
+        tables = frame(spark, "products", []), frame(spark, "reviews", stored)
+        job = CatalogSync(*tables, str(tmp_path / str(len(stored))))
+        feeds = (frame(spark, feed, []) for feed in ("product_feed", "review_feed"))
+        job.process(both_feeds(*feeds), 0)
+        assert_rows(job.result().select("review_id", "status"), expected)
